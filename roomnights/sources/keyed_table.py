@@ -1,0 +1,54 @@
+"""A table that can be updated by key, for readers who want plain rows with nothing left to merge."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roomnights.operators.joins import skew_join
+from roomnights.session import materialize, shuffle_partitions
+from roomnights.sources.tables import Table
+from roomnights.sources.warehouse import Warehouse
+
+_BUCKET = "key_bucket"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table partitioned by a hash of its key. An update rewrites only the buckets that it touches."""
+
+    table: Table
+    key: str
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse, name: str, key: str, buckets: int | None = None) -> Self:
+        """``buckets`` applies to a new table only, and defaults to the session's shuffle partitions."""
+        properties = {"key_buckets": buckets or shuffle_partitions(warehouse.spark)}
+        return cls(warehouse.mart_table(name, partition_by=_BUCKET, properties=properties), key)
+
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_BUCKET)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.table.replace(self._bucketed(rows, self.table.properties["key_buckets"]))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows that have one of their keys."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows = materialize(self._bucketed(rows, int(self.table.stored_properties()["key_buckets"])), "upsert")
+        touched = self.table.partitions_of(rows)
+        if touched:
+            stored = self.table.read().where(F.col(_BUCKET).isin(touched))
+            kept = skew_join(stored, rows.select(self.key).distinct(), [self.key], "left_anti")
+            self.table.overwrite_partitions(kept.unionByName(rows))
+
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.hash(self.key), F.lit(buckets))).hint("rebalance", _BUCKET)
