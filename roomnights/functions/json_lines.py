@@ -1,4 +1,4 @@
-"""Strict decoding of JSON lines with Spark's own parser.
+"""Strict reading of JSON lines with Spark's own parser.
 
 Left alone, ``from_json`` accepts single quotes, ignores whatever follows the first value, rewrites
 numbers (``1.50`` becomes ``1.5``) and returns a nested object as if it were a string. These
@@ -7,58 +7,80 @@ expressions close those gaps without leaving the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_ANY_NUMERIC_FIELD = r'"\s*+:\s*+[-0-9]'
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
-_NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?=\s*+:)|[^"]++)*+){_STRING}'
+# The tokens of JSON. Quantifiers are possessive, so that no line can make a match backtrack.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+_ANY_NUMERIC_FIELD = rf'"{_SPACE}:{_SPACE}[-0-9]'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
+_NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?={_SPACE}:)|[^"]++)*+){_STRING}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only JSON white space."""
-    return line.rlike(r"^[ \t\r\n]*+\z")
+    return line.rlike(rf"^{_SPACE}\z")
+
 
+def is_plain_record(line: Column, required: str, optional: Sequence[str]) -> Column:
+    """A quick proof that a line is a flat object with a required text field and only optional others.
+
+    It misses unusual spellings of such an object, so false only means that ``field_types`` must tell.
+    """
+    colon = f"{_SPACE}:{_SPACE}"
+    scalar = f"(?:{_STRING}|null|true|false|{_NUMBER})"
+    field = f'{_SPACE}(?:"{required}"{colon}{_STRING}|"(?:{"|".join(optional)})"{colon}{scalar}){_SPACE}'
+    return line.contains(f'"{required}":') & line.rlike(rf"^{_SPACE}\{{{field}(?:,{field})*+\}}{_SPACE}\z")
 
-def object_fields(line: Column) -> Column:
-    """Map the top-level fields of a line to their text; null unless it is exactly one JSON object.
 
-    Strings are unescaped; numbers and booleans keep their JSON text. A repeated key appears once
-    per occurrence, in order.
+def outline(line: Column) -> Column:
+    """The line with its string values emptied. It has the same fields, types and faults."""
+    return F.regexp_replace(line, _NEXT_STRING_VALUE, '$1""')
 
-    The line is parsed inside a list, followed by a seal that holds its hash. The parser finds the
-    seal in second place only if the line ends where its object does.
+
+def field_types(line: Column) -> Column:
+    """The top-level fields of a line as structs of ``field`` and ``json_type``.
+
+    The result is null unless the line is exactly one JSON object. Of a repeated key, the last value
+    counts. Parsing the outline keeps a string from being taken for another type. It is parsed inside
+    a list, followed by a seal that holds the line's hash: the parser finds the seal in second place
+    only if the line ends where its object does.
     """
-    numbers_quoted = F.when(
-        line.rlike(_ANY_NUMERIC_FIELD), F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"')
-    ).otherwise(line)
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit('{"items":['), numbers_quoted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT)
+    sealed = F.concat(F.lit('{"items":['), outline(line), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def fields_of(parsed: Column) -> Column:
+        document = F.get(parsed["items"], 0)
+        names, entries = F.reverse(F.map_keys(document)), F.reverse(F.map_entries(document))
+        last_of_each = F.when(F.size(F.array_distinct(names)) == F.size(document), entries).otherwise(
+            F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
+        )
+        is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
+        return F.when(is_intact, F.transform(last_of_each, _typed_field))
+
+    return with_value(F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT), fields_of)
 
-    def document(result: Column) -> Column:
-        intact = result["corrupt"].isNull() & (F.get(result["items"], 1)["seal"] == seal)
-        return F.when(intact, F.get(result["items"], 0))
 
-    # Passing the result through a one-element array keeps the line from being parsed once per use.
-    return F.transform(F.array(parsed), document)[0]
+def field_values(line: Column, fields: Sequence[str]) -> Column:
+    """The fields of a sound, flat object as a struct of text. Numbers and booleans keep their JSON text."""
+    numbers_quoted = F.when(line.rlike(_ANY_NUMERIC_FIELD), F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'))
+    return F.from_json(numbers_quoted.otherwise(line), ", ".join(f"`{name}` string" for name in fields))
 
 
-def value_types(line: Column) -> Column:
-    """The JSON type of each top-level value of a well-formed object, in the order of its fields."""
-    strings_emptied = F.regexp_replace(line, _NEXT_STRING_VALUE, '$1""')
-    return F.transform(F.map_values(F.from_json(strings_emptied, "map<string, string>")), _type_of)
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _type_of(value: Column) -> Column:
-    return (
+def _typed_field(entry: Column) -> Column:
+    value = entry["value"]
+    json_type = (
         F.when(value == "", "string")
         .when(value.isNull(), "null")
         .when(value.isin("true", "false"), "boolean")
@@ -66,3 +88,4 @@ def _type_of(value: Column) -> Column:
         .when(value.startswith("["), "array")
         .otherwise("number")
     )
+    return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))

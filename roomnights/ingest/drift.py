@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import (
-    ALL_RAW_COLUMNS,
-    accepted_records,
-    declared_fields,
-    is_record,
-    parse_lines,
-    typed_fields,
-)
+from roomnights.functions.json_lines import field_types, outline
+from roomnights.ingest.records import ALL_RAW_COLUMNS, accepted_records, declared_fields, is_record
 from roomnights.operators.joins import skew_join
 from roomnights.session import materialize
 from roomnights.sources.schemas import RAW_ID
 
 
 def field_usage(lines: DataFrame) -> DataFrame:
-    """Which fields and JSON types each export carries, and which of them are new or undeclared."""
+    """Which fields and JSON types each export carries, and which of them are new or undeclared.
+
+    Lines are counted by their outline first. An export has few outlines, and only those are parsed.
+    """
     export, usage = ["batch_id", "entity"], ["entity", "field", "json_type"]
+    outlines = lines.where(is_record()).groupBy(*export, outline(F.col("line")).alias("outline")).count()
     # The extra null entry counts the line itself, also when its object has no fields.
-    entries = F.inline(F.array_append(typed_fields(), F.lit(None).cast("struct<field: string, json_type: string>")))
+    whole_line = F.lit(None).cast("struct<field: string, json_type: string>")
     counts = materialize(
-        parse_lines(lines.where(is_record()))
-        .where(F.col("names").isNotNull())
-        .select(*export, entries)
+        outlines.select(*export, "count", F.inline(F.array_append(field_types(F.col("outline")), whole_line)))
         .groupBy(*export, "field", "json_type")
-        .agg(F.count("*").alias("line_count")),
+        .agg(F.sum("count").alias("line_count")),
         "field_counts",
     )
     object_lines = counts.where(F.col("field").isNull()).select(*export, F.col("line_count").alias("object_lines"))

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import field_values, is_record, judge_lines, parse_lines
+from roomnights.ingest.records import decode, is_record, judge_lines
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import report_rows
 from roomnights.sources.warehouse import Warehouse
@@ -71,10 +71,14 @@ def load_every_batch(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return report.read()
 
 
-def load_latest(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Leave the raw tables as ``load_every_batch`` does, without writing exports that a later one replaces."""
-    latest = {export.entity: export for batch in inspect_batches(lines) for export in batch if export.accepted}
-    load_exports(warehouse, lines, latest.values())
+def load_latest(warehouse: Warehouse, lines: DataFrame) -> list[Export]:
+    """Leave the raw tables as ``load_every_batch`` does, without writing exports that a later one replaces.
+
+    Returns the decisions on all exports, oldest first.
+    """
+    exports = [export for batch in inspect_batches(lines) for export in batch]
+    load_exports(warehouse, lines, {export.entity: export for export in exports if export.accepted}.values())
+    return exports
 
 
 def _decide(batch_id: int, tallies: Mapping[str, Row]) -> list[Export]:
@@ -94,7 +98,7 @@ def _load(warehouse: Warehouse, lines: DataFrame, export: Export) -> int:
     if not export.accepted:
         return table.read().count()
     own_lines = lines.where((F.col("batch_id") == export.batch_id) & (F.col("entity") == export.entity.name))
-    table.replace(parse_lines(own_lines.where(is_record())).select(*field_values(export.entity.raw_columns)))
+    table.replace(decode(own_lines.where(is_record()), export.entity.raw_columns))
     stored_rows = table.read().count()
     if stored_rows != export.line_count:
         raise LoadError(f"{table.name} holds {stored_rows} rows, but batch {export.batch_id} has {export.line_count}.")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, field_values, is_record, judge_lines
+from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, decode, is_record, judge_lines
 from roomnights.operators.joins import union_all
 from roomnights.session import concurrently, materialize
 from roomnights.sources.schemas import ENTITIES, Entity
@@ -30,11 +30,12 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     rerun, also after a stop between two tables, adds only what is missing.
     """
     rejected = F.col("reason").isNotNull()
-    judged = judge_lines(lines.where(is_record())).select(
-        *PROVENANCE, "reason", "field", F.when(rejected, F.col("line")).alias("line"), *field_values(ALL_RAW_COLUMNS)
+    parted = judge_lines(lines.where(is_record())).withColumns(
+        {"rejected_line": F.when(rejected, F.col("line")), "line": F.when(~rejected, F.col("line"))}
     )
-    judged = materialize(judged, "judged_lines")
-    routes = [(quarantine_table(warehouse), judged.where(rejected).select(*PROVENANCE, "reason", "field", "line"))]
+    judged = materialize(decode(parted, ALL_RAW_COLUMNS, [*PROVENANCE, "reason", "field", "rejected_line"]), "lines")
+    faults = judged.where(rejected).select(*PROVENANCE, "reason", "field", F.col("rejected_line").alias("line"))
+    routes = [(quarantine_table(warehouse), faults)]
     for entity in ENTITIES:
         records = judged.where(~rejected & (F.col("entity") == entity.name))
         routes.append((accepted_table(warehouse, entity), records.select(*PROVENANCE, *entity.raw_columns)))

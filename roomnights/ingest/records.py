@@ -6,13 +6,13 @@ declared fields, but an unreadable date is for staging to deal with.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.functions.json_lines import is_blank, object_fields, value_types
-from roomnights.sources.schemas import ENTITIES, RAW_ID
+from roomnights.functions.json_lines import field_types, field_values, is_blank, is_plain_record, with_value
+from roomnights.sources.schemas import ENTITIES, RAW_ID, Entity
 
 PROVENANCE = ("file_name", "line_no", "batch_id", "entity")
 ALL_RAW_COLUMNS = tuple(dict.fromkeys(name for entity in ENTITIES for name in entity.raw_columns))
@@ -25,56 +25,24 @@ def is_record() -> Column:
 
 def declared_fields() -> Column:
     """The fields that a line's entity may have."""
-    return F.coalesce(*[F.when(F.col("entity") == entity.name, F.lit(entity.raw_columns)) for entity in ENTITIES])
+    return _by_entity(lambda entity: F.lit(entity.raw_columns))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the arrays ``names`` and ``values``, null for a line that is not one JSON object.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add ``reason`` and ``field`` for the first rule that a line breaks, else nulls.
 
-    They run from the last field to the first, so that a search finds the value of a repeated key
-    that counts.
+    Nearly all lines are cleared by one pattern match. Only the others are parsed to find their fault.
     """
-    # A generator is a fence for the optimizer, which would otherwise copy the parser into each filter.
-    fields = F.explode(F.array(object_fields(F.col("line"))))
-    return (
-        lines.withColumn("fields", fields)
-        .withColumns({"names": F.reverse(F.map_keys("fields")), "values": F.reverse(F.map_values("fields"))})
-        .drop("fields")
-    )
-
-
-def field_values(names: Sequence[str]) -> list[Column]:
-    """The text of the named fields of a parsed line; null where a field is absent or null."""
-    return [F.get("values", (F.array_position("names", name) - 1).cast("int")).alias(name) for name in names]
+    line = F.col("line")
+    is_plain = _by_entity(lambda entity: is_plain_record(line, RAW_ID, entity.raw_columns[1:]))
+    verdict = F.when(~is_plain, with_value(field_types(line), _first_fault))
+    # A generator is a fence for the optimizer, which would otherwise copy the verdict into each filter.
+    return lines.select("*", F.inline(F.array(verdict)))
 
 
-def typed_fields() -> Column:
-    """The distinct fields of a parsed line, as structs of ``field`` and ``json_type``."""
-    pairs = F.arrays_zip(F.col("names").alias("field"), F.reverse(value_types(F.col("line"))).alias("json_type"))
-    return F.filter(pairs, lambda pair, index: F.array_position("names", pair["field"]) == index + 1)
-
-
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines and add ``reason`` and ``field`` for the first rule that each breaks, else nulls."""
-    (record_id,) = field_values([RAW_ID])
-    unknown = F.array_min(F.array_except("names", declared_fields()))
-    # Telling a nested value from text that looks like one takes a second parse, so few lines get it.
-    looks_nested = F.exists("values", lambda value: value.startswith("{") | value.startswith("["))
-    nested_fields = F.filter(typed_fields(), lambda pair: pair["json_type"].isin("object", "array"))
-    nested = F.when(looks_nested, F.array_min(nested_fields)["field"])
-    malformed = F.col("names").isNull()
-    reason = (
-        F.when(malformed, "malformed")
-        .when(F.col("missing").isNotNull(), "missing_id")
-        .when(F.col("unknown").isNotNull(), "unknown_field")
-        .when(F.col("nested").isNotNull(), "nested_value")
-    )
-    return (
-        parse_lines(lines)
-        .withColumns({"missing": F.when(~malformed & record_id.isNull(), RAW_ID), "unknown": unknown, "nested": nested})
-        .withColumns({"reason": reason, "field": F.coalesce("missing", "unknown", "nested")})
-        .drop("missing", "unknown", "nested")
-    )
+def decode(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns of accepted lines, followed by their ``fields`` as text."""
+    return lines.select(*keep, field_values(F.col("line"), fields).alias("record")).select(*keep, "record.*")
 
 
 def violations(lines: DataFrame) -> DataFrame:
@@ -86,4 +54,26 @@ def violations(lines: DataFrame) -> DataFrame:
 def accepted_records(lines: DataFrame) -> DataFrame:
     """The lines that keep the load schema, decoded into the raw columns of all entities."""
     judged = judge_lines(lines.where(is_record()))
-    return judged.where(F.col("reason").isNull()).select(*PROVENANCE, *field_values(ALL_RAW_COLUMNS))
+    return decode(judged.where(F.col("reason").isNull()), ALL_RAW_COLUMNS, PROVENANCE)
+
+
+def _first_fault(fields: Column) -> Column:
+    def least_field(condition: Callable[[Column], Column]) -> Column:
+        return F.array_min(F.filter(fields, condition))["field"]
+
+    def fault(reason: str, field: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), field.cast("string").alias("field"))
+
+    record_id = least_field(lambda entry: (entry["field"] == RAW_ID) & (entry["json_type"] != "null"))
+    unknown = least_field(lambda entry: ~F.array_contains(declared_fields(), entry["field"]))
+    nested = least_field(lambda entry: entry["json_type"].isin("object", "array"))
+    return (
+        F.when(fields.isNull(), fault("malformed", F.lit(None)))
+        .when(record_id.isNull(), fault("missing_id", F.lit(RAW_ID)))
+        .when(unknown.isNotNull(), fault("unknown_field", unknown))
+        .when(nested.isNotNull(), fault("nested_value", nested))
+    )
+
+
+def _by_entity(value_for: Callable[[Entity], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("entity") == entity.name, value_for(entity)) for entity in ENTITIES])

@@ -25,12 +25,14 @@ def has_nights() -> Column:
     return F.col("check_out_date") > F.col("check_in_date")
 
 
-def is_valid_stay() -> Column:
-    return (F.col("status") == ACTIVE) & has_nights()
-
-
 def as_intervals(tenancies: DataFrame) -> DataFrame:
-    return tenancies.withColumnsRenamed({"check_in_date": START, "check_out_date": END})
+    """Turn the stay dates into interval columns.
+
+    They pass through a generator, which the optimizer does not push filters through. Otherwise each
+    filter on them would move below staging and parse the dates once more.
+    """
+    dates = F.stack(F.lit(1), "check_in_date", "check_out_date").alias(START, END)
+    return tenancies.select("*", dates).drop("check_in_date", "check_out_date")
 
 
 def as_stay_dates(stays: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def as_stay_dates(stays: DataFrame) -> DataFrame:
 
 def valid_stays(tenancies: DataFrame) -> DataFrame:
     """The tenancies that can occupy a room, with their dates as interval columns."""
-    return as_intervals(tenancies.where(is_valid_stay()))
+    return as_intervals(tenancies.where(F.col("status") == ACTIVE)).where(F.col(START) < F.col(END))
 
 
 def distinct_stays(tenancies: DataFrame, *columns: str) -> DataFrame:

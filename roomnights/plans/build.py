@@ -29,9 +29,15 @@ _BUILD_SCHEMA = (
 
 
 class BuildOutcome(NamedTuple):
+    exports: list[load.Export]
     mart: DataFrame
     tests: suite.SuiteOutcome
 
+    @property
+    def is_current(self) -> bool:
+        """Whether the newest batch was loaded whole. If not, the mart rests at least partly on older data."""
+        return bool(self.exports) and self.exports[-1].accepted
+
 
 class BuildStep(NamedTuple):
     """What became of one model or test in a gated build."""
@@ -65,8 +71,7 @@ def load_build_and_test(exports: str | DataFrame, warehouse: Warehouse) -> Build
             raise ValueError("The location of the exports is missing.")
         exports = read_export_files(warehouse.spark, exports)
     with _recorded_run(warehouse, "load_build_and_test"):
-        load.load_latest(warehouse, exports)
-        return BuildOutcome(build_models(warehouse), suite.run_suite(warehouse))
+        return BuildOutcome(load.load_latest(warehouse, exports), build_models(warehouse), suite.run_suite(warehouse))
 
 
 def build_behind_gate(warehouse: Warehouse) -> list[BuildStep]:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.sources.dataset import table_path
 from roomnights.sources.schemas import ENTITIES
+from roomnights.sources.tables import report_rows
 
 TABLES = [*[entity.raw_table for entity in ENTITIES], *[entity.feed for entity in ENTITIES], "export_lines"]
 
@@ -21,6 +23,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """The rows, spread over several partitions."""
+    return report_rows(spark, rows, schema).repartition(3)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in ascending order, nulls last, with instants as plain UTC times."""
     return _tuples(_normalised(result))
