@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 from roomnights.session import shared_folder, unique_name
-from roomnights.sources.dataset import table_path
+from roomnights.sources.dataset import read_raw, table_path
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
 
@@ -52,8 +52,10 @@ class Warehouse:
         """A scratch warehouse whose raw tables are those of a data folder, read in place without a copy."""
         warehouse = cls.scratch(spark)
         for entity in entities:
+            # The reader refuses a missing path, which the catalog would take for an empty table.
+            schema = read_raw(spark, data_dir, entity).schema
             path = _absolute(table_path(data_dir, entity.raw_table))
-            spark.catalog.createTable(warehouse.raw_table(entity.raw_table).name, path, "parquet", entity.raw_schema)
+            spark.catalog.createTable(warehouse.raw_table(entity.raw_table).name, path, "parquet", schema)
         return warehouse
 
     def create_namespace(self, namespace: str) -> None:

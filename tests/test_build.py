@@ -56,6 +56,11 @@ def test_nothing_is_written_without_exports(spark, warehouse, location):
     assert not any(map(spark.catalog.databaseExists, (warehouse.raw, warehouse.staging, warehouse.marts)))
 
 
+def test_a_missing_data_folder_is_an_error_and_not_an_empty_mart(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        queries.monthly_occupancy(spark, str(tmp_path / "mistyped"))
+
+
 @pytest.fixture
 def sound_then_faulty(spark, folder_of):
     """Two loadable batches: the first passes all tests, the second has more nights and a repeated id."""
