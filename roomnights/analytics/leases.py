@@ -14,7 +14,7 @@ from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 
 def time_to_fill(portfolio: Portfolio, full_at: Fraction = Fraction(4, 5)) -> DataFrame:

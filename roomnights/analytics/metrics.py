@@ -12,7 +12,7 @@ from roomnights.models.occupancy import count_nights, occupancy_rate, room_count
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.joins import skew_join, union_all
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 
 def rollup(mart: DataFrame) -> DataFrame:

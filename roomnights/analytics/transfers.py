@@ -17,8 +17,8 @@ from roomnights.models.availability import room_listings
 from roomnights.models.occupancy import valid_stays
 from roomnights.operators import intervals
 from roomnights.operators.components import connected_components
-from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.operators.joins import salted_join, skew_join
+from roomnights.scratch import materialize
 
 _TENANT_DAY = ["tenant_id", "day"]
 _DAYS_PER_MASK = 64
@@ -57,7 +57,7 @@ def transfer_links(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
     left = others.where(~F.col("is_start")).select(*_TENANT_DAY, F.col("property_id").alias("origin"))
     entered = others.where("is_start").select(*_TENANT_DAY, F.col("property_id").alias("target"))
     moves = (
-        skew_join(left, entered, _TENANT_DAY, condition=F.col("origin") != F.col("target"))
+        salted_join(left, entered, _TENANT_DAY, F.col("origin") != F.col("target"))
         .groupBy(F.least("origin", "target").alias("low"), F.greatest("origin", "target").alias("high"))
         .agg((F.min("tenant_id") != F.max("tenant_id")).alias("has_two"))
     )

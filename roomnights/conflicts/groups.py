@@ -2,11 +2,14 @@
 
 Within a room, such a chain is simply a run of overlapping intervals. Only an id with rows in several
 runs connects anything further, so the graph that is left to search is small.
+
+Partners are counted, not listed. The exception is two scattered ids, each with several stays of which
+none encloses the others: they can meet in more than one place, so those pairs are made distinct.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.conflicts.double_bookings import active_bookings
@@ -14,35 +17,27 @@ from roomnights.operators import intervals
 from roomnights.operators.components import connected_components
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join
-from roomnights.operators.overlaps import bound_counts, overlapping_pairs
-from roomnights.session import materialize
-
-_SHAPE = ["room_id", START, END, "owner"]
+from roomnights.operators.overlaps import overlap_sums, overlapping_pairs, signed_outline
+from roomnights.scratch import materialize
 
 
 def conflict_groups(tenancies: DataFrame) -> DataFrame:
     """Each tenancy id that overlaps another, with its group, the group's size and its direct partners."""
-    bookings = materialize(_with_owner(_contested(active_bookings(tenancies).distinct())), "contested")
-    shapes = bookings.groupBy(*_SHAPE, "run").agg(F.count("*").alias("ids"))
-    is_plain = F.col("owner").isNull() & (F.col(START) < F.col(END))
-    odd_links = materialize(_links(overlapping_pairs(shapes, ["room_id"], involving=~is_plain)), "odd_links")
-
-    partners = (
-        _count_plain_partners(shapes.where(is_plain))
-        .unionByName(_count_odd_partners(odd_links))
-        .groupBy("party")
-        .agg(F.sum("partners").alias("partner_count"), F.min(F.when(F.col("partners") > 0, F.col("run"))).alias("node"))
+    outlines = materialize(_outlines(_contested(active_bookings(tenancies))), "outlines")
+    counted = materialize(_with_partner_counts(outlines), "counted")
+    stays = counted.where(F.col("run").isNotNull())
+    scattered = stays.where("is_scattered").select("tenancy_id", "room_id", START, END, "run")
+
+    first_runs = scattered.groupBy("tenancy_id").agg(F.min("run").alias("first_run"))
+    roots = connected_components(skew_join(scattered, first_runs, ["tenancy_id"]), "run", "first_run")
+    linked = (
+        counted.unionByName(_scattered_partners(scattered), allowMissingColumns=True)
+        .groupBy("tenancy_id")
+        .agg(F.sum("partners").alias("partner_count"), F.min("run").alias("node"))
         .where(F.col("partner_count") > 0)
     )
-    owned_runs = odd_links.where(F.col("party.owner").isNotNull()).select("party", "run").distinct()
-    first_runs = owned_runs.groupBy("party").agg(F.min("run").alias("first_run"))
-    roots = connected_components(skew_join(owned_runs, first_runs, ["party"]), "run", "first_run")
-
-    members = skew_join(bookings.select("tenancy_id", _party().alias("party")).distinct(), partners, ["party"])
-    members = skew_join(members, roots, ["node"], "left").select(
-        "tenancy_id", F.coalesce("root", "node").alias("root"), "partner_count"
-    )
-    members = materialize(members, "members")
+    members = skew_join(linked, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    members = materialize(members.drop("node"), "members")
     groups = members.groupBy("root").agg(F.min("tenancy_id").alias("group_id"), F.count("*").alias("group_size"))
     return skew_join(members, groups, ["root"]).select("tenancy_id", "group_id", "group_size", "partner_count")
 
@@ -57,38 +52,32 @@ def _contested(bookings: DataFrame) -> DataFrame:
     return skew_join(labelled, shared.where("is_shared"), ["run"], "left_semi")
 
 
-def _with_owner(bookings: DataFrame) -> DataFrame:
-    """Mark the rows of ids that have several. The other ids are interchangeable if their dates agree."""
-    repeated = bookings.groupBy("tenancy_id").count().where(F.col("count") > 1)
-    return skew_join(bookings, repeated.select("tenancy_id", F.col("tenancy_id").alias("owner")), ["tenancy_id"], "left")
+def _outlines(bookings: DataFrame) -> DataFrame:
+    """Signed intervals that count each id once, with ``is_scattered`` for the ids that need several."""
+    outlines = signed_outline(bookings, ["tenancy_id", "room_id", "run"])
+    ids = outlines.groupBy("tenancy_id").agg((F.count("*") > 1).alias("is_scattered"))
+    return skew_join(outlines, ids, ["tenancy_id"])
 
 
-def _party(prefix: str = "") -> Column:
-    """What partners are counted for: an id with several rows, or all the other ids of one room and dates."""
-    owner = F.col(f"{prefix}owner")
-    dates = F.struct("room_id", F.col(prefix + START).alias(START), F.col(prefix + END).alias(END))
-    return F.struct(owner.alias("owner"), F.when(owner.isNull(), dates).alias("dates"))
+def _with_partner_counts(outlines: DataFrame) -> DataFrame:
+    """Add ``partners``, which sums to an id's partners, except for those of one scattered id with another.
 
-
-def _count_plain_partners(shapes: DataFrame) -> DataFrame:
-    """Among ids with one non-empty stay, nearly all of them, partners follow from two running counts."""
-    counts = bound_counts(shapes, ["room_id"], F.col("ids"))
-    at_end = counts.select("room_id", F.col("day").alias(END), "started_before")
-    at_start = counts.select("room_id", F.col("day").alias(START), "ended_by")
-    return skew_join(skew_join(shapes, at_end, ["room_id", END]), at_start, ["room_id", START]).select(
-        _party().alias("party"), "run", (F.col("started_before") - F.col("ended_by") - 1).alias("partners")
+    ``run`` is kept only on the stays that belong to it. An empty or reversed one does if it overlaps any.
+    """
+    sign, is_scattered = F.col("sign"), F.col("is_scattered")
+    sums = overlap_sums(outlines, ["room_id"], all_ids=sign, single_ids=(~is_scattered).cast("int"))
+    itself = (F.col(START) < F.col(END)).cast("int")
+    return skew_join(outlines, sums, ["room_id", START, END]).withColumns(
+        {
+            "partners": F.when(is_scattered, sign * F.col("single_ids")).otherwise(F.col("all_ids") - itself),
+            "run": F.when((sign > 0) & (F.col("all_ids") > 0), F.col("run")),
+        }
     )
 
 
-def _links(pairs: DataFrame) -> DataFrame:
-    """Pairs of shapes as links in both directions between different parties."""
-    directions = [
-        F.struct(_party(own).alias("party"), _party(other).alias("partner"), F.col(f"{other}ids").alias("partners"))
-        for own, other in (("first.", "second."), ("second.", "first."))
-    ]
-    links = pairs.select(F.col("first.run").alias("run"), F.inline(F.array(*directions)))
-    return links.where(F.col("party") != F.col("partner"))
-
-
-def _count_odd_partners(links: DataFrame) -> DataFrame:
-    return links.groupBy("party", "partner", "partners").agg(F.min("run").alias("run")).drop("partner")
+def _scattered_partners(stays: DataFrame) -> DataFrame:
+    """One row per scattered id and other scattered id that it overlaps."""
+    ids = F.col("first.tenancy_id"), F.col("second.tenancy_id")
+    pairs = overlapping_pairs(stays, ["room_id"]).where(ids[0] != ids[1])
+    links = pairs.select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high")).distinct()
+    return links.select(F.explode(F.array("low", "high")).alias("tenancy_id"), F.lit(1).alias("partners"))

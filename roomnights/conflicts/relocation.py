@@ -23,7 +23,8 @@ from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.versions import latest
-from roomnights.session import materialize, shuffle_partitions
+from roomnights.scratch import materialize
+from roomnights.session import shuffle_partitions
 
 _STAY = ["tenancy_id", "room_id", START, END]
 

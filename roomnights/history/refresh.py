@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from roomnights.functions.dates import next_month
 from roomnights.history.current import VersionLog
 from roomnights.models.availability import BY_LISTING, lease_intervals, room_availability
-from roomnights.models.mart import mart_rows, mart_table, publish_mart, read_mart
+from roomnights.models.mart import mart_rows, mart_table, publish_mart, read_mart, stored_months
 from roomnights.models.occupancy import spells_within, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
-from roomnights.session import concurrently, materialize
+from roomnights.scratch import materialize, scratch_scope
+from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, Entity
 from roomnights.sources.warehouse import Warehouse
@@ -30,8 +31,8 @@ def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last
         raise ValueError(f"The first month of a backfill, {first_month}, lies after its last, {last_month}.")
     windows = intervals.clip(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), start, end)
     tenancies = portfolio.tenancies.where((F.col("check_in_date") < end) & (F.col("check_out_date") > start))
-    stored_months = map(date.fromisoformat, mart_table(warehouse).partitions())
-    _replace_months(warehouse, mart_rows(spells_within(windows, tenancies)), [m for m in stored_months if start <= m < end])
+    months = [month for month in stored_months(warehouse) if start <= month < end]
+    _replace_months(warehouse, mart_rows(spells_within(windows, tenancies)), months)
 
 
 class IncrementalMart:
@@ -45,7 +46,8 @@ class IncrementalMart:
         self.warehouse = warehouse
         self.table = mart_table(warehouse)
         self.fixed = dict(fixed or {})
-        self.documents = {entity: VersionLog(warehouse, entity, "mart") for entity in ENTITIES if entity not in self.fixed}
+        fed = [entity for entity in ENTITIES if entity not in self.fixed]
+        self.documents = {entity: VersionLog(warehouse, entity, "mart") for entity in fed}
 
     def is_initialized(self) -> bool:
         return self.table.exists() and "finished_increment" in self.table.stored_properties()
@@ -66,20 +68,23 @@ class IncrementalMart:
             raise ValueError(f"Increment {started} was stopped and must be run again first.")
         self.table.set_properties(started_increment=increment)
         concurrently(self.warehouse.spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
+        with scratch_scope(self.warehouse.spark):
+            self._refresh(increment, changes, is_rerun=started == increment)
+        self.table.set_properties(finished_increment=increment)
+
+    def read(self) -> DataFrame:
+        return read_mart(self.warehouse)
 
+    def _refresh(self, increment: int, entities: Collection[Entity], is_rerun: bool) -> None:
         portfolio = self._portfolio()
         windows = materialize(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), "windows")
-        affected = materialize(self._affected(increment, changes, portfolio, windows), "affected")
+        affected = materialize(self._affected(increment, entities, portfolio, windows), "affected")
         months = self.table.partitions_of(intervals.split_by(affected, "month"))
-        if months and started == increment:
+        if months and is_rerun:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
             backfill(self.warehouse, portfolio, min(months), max(months))
         elif months:
             _replace_months(self.warehouse, self._patched_rows(months, affected, portfolio, windows), months)
-        self.table.set_properties(finished_increment=increment)
-
-    def read(self) -> DataFrame:
-        return read_mart(self.warehouse)
 
     def _portfolio(self) -> Portfolio:
         return Portfolio(*[self.fixed[e] if e in self.fixed else self.documents[e].read() for e in ENTITIES])
@@ -105,12 +110,13 @@ class IncrementalMart:
         windows = intervals.intersect(windows, affected, ["property_id"])
         tenancies = skew_join(now.tenancies, windows.select("room_id").distinct(), ["room_id"], "left_semi")
         in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
-        kept = skew_join(self.read().where(F.col("month").isin(months)), affected, ["property_id"], "left_anti", in_span)
+        kept = skew_join(self.table.read_partitions(months), affected, ["property_id"], "left_anti", in_span)
         return kept.unionByName(mart_rows(spells_within(windows, tenancies)))
 
 
 def _replace_months(warehouse: Warehouse, rows: DataFrame, months: Collection[date]) -> None:
     """Store ``rows`` as the whole content of their months, and drop those of ``months`` that have none."""
-    table, rows = mart_table(warehouse), materialize(rows, "months")
-    table.overwrite_partitions(rows)
-    table.drop_partitions(set(months) - set(table.partitions_of(rows)))
+    with scratch_scope(warehouse.spark):
+        table, rows = mart_table(warehouse), materialize(rows, "months")
+        table.overwrite_partitions(rows)
+        table.drop_partitions(set(months) - set(table.partitions_of(rows)))

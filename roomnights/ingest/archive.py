@@ -30,16 +30,13 @@ class ExportArchive:
         self.ledger = warehouse.raw_table("archived_files")
         self.ledger.create_if_absent(StructType.fromDDL(_LEDGER_SCHEMA.format(instant="timestamp")))
 
-    def batch_ids(self, lines: DataFrame) -> list[int]:
-        return sorted(self.lines.partitions_of(lines))
-
     def append_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Archive the new files of one batch, and enter them in the ledger from what was stored."""
         in_batch = F.col("batch_id") == batch_id
         new_lines = self._unlisted(lines.where(in_batch))
         if new_lines.isEmpty():
             return
-        self.lines.append_missing(new_lines, [*FILE_KEY, "line_no"])
+        self.lines.append_missing(new_lines, [*FILE_KEY, "line_no"], [batch_id])
         self.ledger.append(file_checksums(self._unlisted(self.lines.read().where(in_batch))))
 
     def _unlisted(self, lines: DataFrame) -> DataFrame:

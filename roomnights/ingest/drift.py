@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.functions.json_lines import field_types, outline
-from roomnights.ingest.records import ALL_RAW_COLUMNS, accepted_records, declared_fields, is_record
+from roomnights.ingest.records import ALL_RAW_COLUMNS, accepted_records, batch_ids, declared_fields, is_record
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 from roomnights.sources.schemas import RAW_ID
 
 
@@ -42,8 +42,7 @@ def field_usage(lines: DataFrame) -> DataFrame:
 
 def document_changes(lines: DataFrame) -> DataFrame:
     """The ids that each batch adds, changes or removes. A rejected line counts as absent."""
-    batch_ids = sorted(row.batch_id for row in lines.select("batch_id").distinct().collect())
-    batches = F.lit(batch_ids).cast("array<bigint>")
+    batches = F.lit(batch_ids(lines)).cast("array<bigint>")
     # Comparison n sets batch n against batch n - 1, counting from 0. A record takes part in two.
     position = (F.array_position(batches, F.col("batch_id")) - 1).cast("int")
     sides = F.stack(F.lit(2), position, F.lit(True), position + 1, F.lit(False)).alias("comparison", "is_newer")
@@ -54,7 +53,7 @@ def document_changes(lines: DataFrame) -> DataFrame:
         accepted_records(lines)
         .select("batch_id", "entity", F.col(RAW_ID).alias("record_id"), content.alias("content"))
         .select("entity", "record_id", "content", sides)
-        .where(F.col("comparison").between(1, len(batch_ids) - 1))
+        .where(F.col("comparison").between(1, F.size(batches) - 1))
         .groupBy(*document, "content")
         .agg(F.bool_or("is_newer").alias("in_newer"), F.bool_or(~F.col("is_newer")).alias("in_older"))
         .groupBy(*document)

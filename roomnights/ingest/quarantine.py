@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, decode, is_record, judge_lines
+from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, accepted_records, batch_ids, violations
 from roomnights.operators.joins import union_all
-from roomnights.session import concurrently, materialize
+from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
@@ -26,20 +26,15 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append each line to its entity's table or, unchanged, to the quarantine.
 
-    Lines are parsed once for all four tables. Those that a table already holds are left out, so a
+    Each table is written straight from its own lines. Those that it already holds are left out, so a
     rerun, also after a stop between two tables, adds only what is missing.
     """
-    rejected = F.col("reason").isNotNull()
-    parted = judge_lines(lines.where(is_record())).withColumns(
-        {"rejected_line": F.when(rejected, F.col("line")), "line": F.when(~rejected, F.col("line"))}
-    )
-    judged = materialize(decode(parted, ALL_RAW_COLUMNS, [*PROVENANCE, "reason", "field", "rejected_line"]), "lines")
-    faults = judged.where(rejected).select(*PROVENANCE, "reason", "field", F.col("rejected_line").alias("line"))
-    routes = [(quarantine_table(warehouse), faults)]
+    routes = [(quarantine_table(warehouse), violations(lines, keep=["line"]))]
     for entity in ENTITIES:
-        records = judged.where(~rejected & (F.col("entity") == entity.name))
-        routes.append((accepted_table(warehouse, entity), records.select(*PROVENANCE, *entity.raw_columns)))
-    concurrently(warehouse.spark, lambda route: route[0].append_missing(route[1], LINE_KEY), routes)
+        own_lines = lines.where(F.col("entity") == entity.name)
+        routes.append((accepted_table(warehouse, entity), accepted_records(own_lines, entity.raw_columns)))
+    batches = batch_ids(lines)
+    concurrently(warehouse.spark, lambda route: route[0].append_missing(route[1], LINE_KEY, batches), routes)
 
 
 def stored_records(warehouse: Warehouse) -> DataFrame:

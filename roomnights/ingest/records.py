@@ -18,6 +18,11 @@ PROVENANCE = ("file_name", "line_no", "batch_id", "entity")
 ALL_RAW_COLUMNS = tuple(dict.fromkeys(name for entity in ENTITIES for name in entity.raw_columns))
 
 
+def batch_ids(lines: DataFrame) -> list[int]:
+    """The exports that the lines belong to, oldest first."""
+    return sorted(row.batch_id for row in lines.select("batch_id").distinct().collect())
+
+
 def is_record() -> Column:
     """Whether a line is meant as a document. Blank lines and those of unknown entities are ignored."""
     return F.col("entity").isin([entity.name for entity in ENTITIES]) & ~is_blank(F.col("line"))
@@ -45,16 +50,16 @@ def decode(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) ->
     return lines.select(*keep, field_values(F.col("line"), fields).alias("record")).select(*keep, "record.*")
 
 
-def violations(lines: DataFrame) -> DataFrame:
+def violations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line that breaks the load schema, with its place and reason."""
     judged = judge_lines(lines.where(is_record()))
-    return judged.where(F.col("reason").isNotNull()).select(*PROVENANCE, "reason", "field")
+    return judged.where(F.col("reason").isNotNull()).select(*PROVENANCE, "reason", "field", *keep)
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The lines that keep the load schema, decoded into the raw columns of all entities."""
+def accepted_records(lines: DataFrame, fields: Sequence[str] = ALL_RAW_COLUMNS) -> DataFrame:
+    """The lines that keep the load schema, decoded into ``fields``."""
     judged = judge_lines(lines.where(is_record()))
-    return decode(judged.where(F.col("reason").isNull()), ALL_RAW_COLUMNS, PROVENANCE)
+    return decode(judged.where(F.col("reason").isNull()), fields, PROVENANCE)
 
 
 def _first_fault(fields: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roomnights.learning.features import unambiguous_bookings, with_context
 from roomnights.models.occupancy import ACTIVE, CANCELLED, has_nights
 from roomnights.models.staging import Portfolio
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 _FEATURES = ["log_nights", "room_type", "city", "account", "has_room"]
 _HASHED_FEATURES = 2**12

@@ -19,7 +19,7 @@ from roomnights.learning.features import property_cities
 from roomnights.models.occupancy import property_months
 from roomnights.models.staging import Portfolio
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 _FEATURES = ["city_season", "level", "own_season", "momentum", "opening", "settling", "closing"]
 # An average is shrunk towards its parent as if it had this many more room-nights at the parent's rate.

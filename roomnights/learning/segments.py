@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 _MONTHS = range(1, 13)
 _MIN_PARTITIONS = 4

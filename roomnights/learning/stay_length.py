@@ -14,7 +14,7 @@ from roomnights.learning.features import unambiguous_bookings, with_context
 from roomnights.models.occupancy import ACTIVE, has_nights
 from roomnights.models.staging import Portfolio
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 _FACTORS = ("room_type", "account", "property_id")
 # Each effect is shrunk as if this many more stays had shown none.

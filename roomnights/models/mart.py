@@ -11,7 +11,7 @@ from roomnights.models.availability import BY_LISTING
 from roomnights.models.occupancy import count_nights, spells
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
@@ -55,6 +55,10 @@ def read_mart(warehouse: Warehouse) -> DataFrame:
     return mart_table(warehouse).read().select(*MART_COLUMNS)
 
 
+def stored_months(warehouse: Warehouse) -> list[date]:
+    return [date.fromisoformat(value) for value in mart_table(warehouse).partitions()]
+
+
 def publish_mart(warehouse: Warehouse, portfolio: Portfolio) -> DataFrame:
     """Replace the stored mart in full, so that no stale month survives, and return its rows."""
     mart_table(warehouse).replace(compute_mart(portfolio))
@@ -68,9 +72,8 @@ def expire_months(warehouse: Warehouse, as_of: date, retention_days: int = PARTI
     """
     table = mart_table(warehouse)
     before = materialize(_rows_per_month(table, "rows_before"), "months")
-    months = [date.fromisoformat(value) for value in table.partitions()]
     first_kept = (as_of - timedelta(days=retention_days)).replace(day=1)
-    table.drop_partitions(month for month in months if month < first_kept)
+    table.drop_partitions(month for month in stored_months(warehouse) if month < first_kept)
     expires_on = F.date_add(F.add_months("month", 1), retention_days)
     return before.join(_rows_per_month(table, "rows_after"), "month", "left").select(
         "month",

@@ -15,6 +15,7 @@ from roomnights.models.availability import BY_LISTING, BY_PROPERTY, room_availab
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
+from roomnights.operators.joins import spread
 
 ACTIVE = "active"
 CANCELLED = "cancelled"
@@ -59,10 +60,14 @@ def spells(portfolio: Portfolio, grain: Sequence[str] = BY_PROPERTY) -> DataFram
     return spells_within(room_availability(portfolio.properties, portfolio.rooms, grain), portfolio.tenancies)
 
 
+def available_nights(properties: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The denominator at the daily grain: every date on which a room could be let."""
+    return _night_by_night(room_availability(properties, rooms, BY_LISTING))
+
+
 def room_nights(portfolio: Portfolio) -> DataFrame:
     """The daily grain, for audits: every available room-night and whether it was occupied."""
-    days = intervals.each_day(spells(portfolio, BY_LISTING), "calendar_date")
-    return days.select("calendar_date", *BY_LISTING, "room_id", "is_occupied")
+    return _night_by_night(spells(portfolio, BY_LISTING), "is_occupied")
 
 
 def room_counts(portfolio: Portfolio, grain: Sequence[str]) -> DataFrame:
@@ -93,3 +98,8 @@ def count_nights(room_spells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def property_months(portfolio: Portfolio) -> DataFrame:
     """Nights and rate per property and month, whatever names and cities the property is listed under."""
     return count_nights(intervals.split_by(spells(portfolio), "month"), ["property_id", "month"])
+
+
+def _night_by_night(room_intervals: DataFrame, *columns: str) -> DataFrame:
+    days = intervals.each_day(spread(room_intervals, [*BY_LISTING, "room_id"]), "calendar_date")
+    return days.select("calendar_date", *BY_LISTING, "room_id", *columns)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomnights.models import availability, occupancy
-from roomnights.models.availability import BY_LISTING
 from roomnights.models.staging import publish_staging_view, read_portfolio, read_staged
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
@@ -59,8 +58,7 @@ def room_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_room_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denominator of occupancy, night by night: every date on which a room could be let."""
     properties, rooms, _ = read_portfolio(spark, data_dir)
-    windows = availability.room_availability(properties, rooms, BY_LISTING)
-    return intervals.each_day(windows, "calendar_date").select("calendar_date", *BY_LISTING, "room_id")
+    return occupancy.available_nights(properties, rooms)
 
 
 def active_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

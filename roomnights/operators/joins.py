@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Joins that withstand hot keys, and unions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomnights.scratch import materialize
+from roomnights.session import shuffle_partitions
+
 _MORE_PARTITIONS_THAN_ANY_PLAN = 2**31 - 1
 
 
@@ -44,6 +47,31 @@ def skew_join(
     return _hide_partitioning(joined).drop(*right_keys.values())
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, rows_per_salt: int = 500
+) -> DataFrame:
+    """An inner join of many rows to many, whose result can be far larger than its input.
+
+    Adaptive execution goes by the size of the input, so it would not split such a key. The crowded
+    keys of ``right`` are counted first and dealt out over salts, and ``left`` goes to each of those.
+    The counts are stored, which lets Spark broadcast them if their size allows.
+    """
+    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    crowded = materialize(counts.where(F.col("salts") > 1), "crowded_keys")
+    salts, salted_keys = F.coalesce("salts", F.lit(1)), [*keys, "salt"]
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return spread(skew_join(rows, crowded, keys, "left").withColumn("salt", salt).drop("salts"), salted_keys)
+
+    every_salt, one_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.xxhash64(*right.columns), salts)
+    return salted(left, every_salt).join(salted(right, one_salt), salted_keys).where(condition).drop("salt")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share rows among all tasks before they multiply. Judged by their present size, they would get few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no data, but promises no partitioning."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)

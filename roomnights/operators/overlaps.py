@@ -1,4 +1,4 @@
-"""Find overlapping intervals without comparing all the intervals of a key with each other.
+"""List or count overlapping intervals without comparing all the intervals of a key with each other.
 
 Two intervals overlap when each starts before the other ends. An empty or reversed interval meets
 that condition if another encloses both of its dates, so such intervals are accepted here.
@@ -7,17 +7,21 @@ that condition if another encloses both of its dates, so such intervals are acce
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomnights.operators.intervals import END, START, bounds
-from roomnights.operators.joins import skew_join
-from roomnights.session import shuffle_partitions
+from roomnights.operators.intervals import END, START
+from roomnights.operators.joins import salted_join, spread
 
 _BUCKET_DAYS = 128
 _COPIES_PER_CHUNK = 10_000
 
+# The dates of the years 1 to 9999 fit in 22 bits. One more leading bit keeps prefixes of different lengths apart.
+_DATE_BITS = 22
+_NUMBER_OF_1970 = 2**_DATE_BITS + date(1970, 1, 1).toordinal()
+
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], involving: Column | None = None) -> DataFrame:
     """Each overlapping pair of distinct rows once, as structs ``first`` and ``second`` in order of start.
@@ -27,10 +31,20 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], involving: Colu
     The second of a pair always starts inside the first. So each interval is listed under the time
     buckets that it covers, and meets only the intervals that start in one of them.
     """
-    if involving is None:
-        return _starting_within(intervals, intervals, keys)
-    marked, unmarked = intervals.where(involving), intervals.where(~involving)
-    return _starting_within(marked, intervals, keys).unionByName(_starting_within(unmarked, marked, keys))
+    row = F.struct(START, END, *[name for name in intervals.columns if name not in {*keys, START, END}])
+    covered_buckets = F.explode(F.sequence(_bucket(F.col(START)), _bucket(F.date_sub(END, 1))))
+    is_involved = F.lit(True) if involving is None else involving
+    firsts = intervals.where(F.col(START) < F.col(END)).select(
+        *keys, row.alias("first"), covered_buckets.alias("bucket"), is_involved.alias("first_is_involved")
+    )
+    # A second that is not involved itself meets only the firsts that are.
+    meets = F.lit([True]) if involving is None else F.when(involving, F.lit([True, False])).otherwise(F.lit([True]))
+    seconds = intervals.select(
+        *keys, row.alias("second"), _bucket(F.col(START)).alias("bucket"), F.explode(meets).alias("first_is_involved")
+    )
+    first, second = F.col("first"), F.col("second")
+    overlap = (second[START] < first[END]) & (first[START] < second[END]) & (first < second)
+    return salted_join(firsts, seconds, [*keys, "bucket", "first_is_involved"], overlap).select(*keys, first, second)
 
 
 def shared_dates() -> list[Column]:
@@ -41,50 +55,65 @@ def shared_dates() -> list[Column]:
     ]
 
 
-def bound_counts(intervals: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """For each key and ``day`` that bounds an interval, the weight ``started_before`` and ``ended_by`` it.
+def overlap_sums(intervals: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
+    """For each distinct interval of a key, the summed weights of those that overlap it, itself included.
 
-    These count overlaps without listing them: a non-empty interval overlaps those that started
-    before its end, except the ones that had ended by its start.
+    No pair is listed. A start lies before an end if, written in binary, the two share a prefix after
+    which the start has a 0 and the end a 1. So intervals meet under at most 22 prefixes each, and
+    under one prefix the other half of the condition is a running sum over the calendar.
     """
-    starting, ending = weight * F.col("is_start").cast("int"), weight * (~F.col("is_start")).cast("int")
-    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shapes = intervals.groupBy(*keys, START, END).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
+    offers = shapes.select(*keys, _prefixes(START, next_bit=0), F.col(END).alias("day"), *weights)
+    questions = shapes.select(*keys, _prefixes(END, next_bit=1), F.col(START).alias("day"), END)
+    place = [*keys, "prefix", "day"]
+    later = Window.partitionBy(*keys, "prefix").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    answers = (
+        offers.unionByName(questions, allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(*[F.sum(name).alias(name) for name in weights])
+        .select(*place, *[F.sum(name).over(later).alias(name) for name in weights])
+    )
     return (
-        bounds(intervals)
-        .groupBy(*keys, "day")
-        .agg(F.sum(starting).alias("starting"), F.sum(ending).alias("ending"))
-        .select(
-            *keys,
-            "day",
-            (F.sum("starting").over(so_far) - F.col("starting")).alias("started_before"),
-            F.sum("ending").over(so_far).alias("ended_by"),
-        )
+        questions.join(answers, place)
+        .groupBy(*keys, F.col("day").alias(START), END)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weights])
     )
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Expand counted rows into their copies, sharing out a very large count among tasks."""
-    first_copies = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_CHUNK))
-    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), times))
+def signed_outline(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Restate each key's intervals so that whatever overlaps any of them overlaps a total ``sign`` of 1.
+
+    An interval inside another is dropped, and the others get the sign 1. Those that something overlaps
+    are always neighbours, so each two neighbours add an interval with the sign -1, from the later
+    start to the earlier end: exactly what overlaps both overlaps that one.
+    """
+    by_start = Window.partitionBy(*keys).orderBy(START)
+    reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.withColumn("first_copy", F.explode(first_copies))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first_copy")
-        .withColumn("copy", F.explode(copies))
-        .drop(times, "first_copy", "copy")
+        intervals.groupBy(*keys, START)
+        .agg(F.max(END).alias(END))
+        .withColumn("reach", reach)
+        .where(F.col("reach").isNull() | (F.col("reach") < F.col(END)))
+        .select(*keys, START, F.stack(F.lit(2), END, F.lit(1), "reach", F.lit(-1)).alias(END, "sign"))
+        .where(F.col(END).isNotNull())
     )
 
 
-def _starting_within(covering: DataFrame, starting: DataFrame, keys: Sequence[str]) -> DataFrame:
-    row = F.struct(START, END, *[name for name in covering.columns if name not in {*keys, START, END}])
-    covered_buckets = F.sequence(_bucket(F.col(START)), _bucket(F.date_sub(END, 1)))
-    firsts = covering.where(F.col(START) < F.col(END)).select(
-        *keys, row.alias("first"), F.explode(covered_buckets).alias("bucket")
-    )
-    seconds = starting.select(*keys, row.alias("second"), _bucket(F.col(START)).alias("bucket"))
-    first, second = F.col("first"), F.col("second")
-    overlap = (second[START] < first[END]) & (first[START] < second[END]) & (first < second)
-    return skew_join(firsts, seconds, [*keys, "bucket"], condition=overlap).drop("bucket")
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Expand counted rows into their copies, sharing out a very large count among tasks."""
+    first_copies = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_CHUNK))
+    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), times))
+    chunks = rows.withColumn("first_copy", F.explode(first_copies))
+    return spread(chunks, chunks.columns).withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
 
 
 def _bucket(day: Column) -> Column:
     return F.floor(F.unix_date(day) / _BUCKET_DAYS)
+
+
+def _prefixes(day: str, next_bit: int) -> Column:
+    """One row per binary prefix of a date that is followed by ``next_bit``."""
+    number = F.unix_date(day) + _NUMBER_OF_1970
+    heads = F.transform(F.lit(list(range(_DATE_BITS))), lambda bits: F.call_function("shiftright", number, bits))
+    followed = F.filter(heads, lambda head: head % 2 == next_bit)
+    return F.explode(F.transform(followed, lambda head: F.shiftright(head, 1))).alias("prefix")

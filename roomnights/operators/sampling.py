@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators.intervals import END, START, nights
 from roomnights.operators.ordering import with_running_total
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 
 _SLICES = 4096
 

@@ -1,22 +1,30 @@
-"""Session set-up, and the shared scratch space in which jobs keep intermediate tables."""
+"""Session set-up, and small helpers for running jobs in one."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
+import contextvars
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state never expires here, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Increments and micro-batches repeat their plans. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -34,39 +42,10 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as
-    the process.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    own_folder = tempfile.mkdtemp(prefix="roomnights-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{unique_name(label)}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
-
-    This cuts the lineage, survives the loss of any executor and, unlike an RDD checkpoint, gives
-    the optimizer true sizes and column pruning.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def sql_string(value: object) -> str:
+    """A value as a SQL string literal, for the statements that take no parameters."""
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def concurrently[Item, Result](
@@ -74,5 +53,7 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Submit one independent Spark job per item at once, so that small jobs don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
     return [future.result() for future in futures]

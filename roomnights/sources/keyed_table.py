@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.operators.joins import skew_join
-from roomnights.session import materialize, shuffle_partitions
+from roomnights.scratch import materialize, scratch_scope
+from roomnights.session import shuffle_partitions
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
@@ -43,12 +44,12 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        rows = materialize(self._bucketed(rows, int(self.table.stored_properties()["key_buckets"])), "upsert")
-        touched = self.table.partitions_of(rows)
-        if touched:
-            stored = self.table.read().where(F.col(_BUCKET).isin(touched))
-            kept = skew_join(stored, rows.select(self.key).distinct(), [self.key], "left_anti")
-            self.table.overwrite_partitions(kept.unionByName(rows))
+        with scratch_scope(self.table.spark):
+            rows = materialize(self._bucketed(rows, int(self.table.stored_properties()["key_buckets"])), "upsert")
+            if touched := self.table.partitions_of(rows):
+                stored = self.table.read_partitions(touched)
+                kept = skew_join(stored, rows.select(self.key).distinct(), [self.key], "left_anti")
+                self.table.overwrite_partitions(kept.unionByName(rows))
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.hash(self.key), F.lit(buckets))).hint("rebalance", _BUCKET)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomnights.session import shuffle_partitions, unique_name
+from roomnights.session import shuffle_partitions, sql_string, unique_name
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,9 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        return self.read().where(F.col(self.partition_by).isin(list(values)))
+
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text."""
         specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -64,12 +67,13 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that offering them again adds nothing."""
+    def append_missing(self, rows: DataFrame, key: Sequence[str], partitions: Sequence[object] | None = None) -> None:
+        """Append the rows whose key is not stored yet, so that offering them again adds nothing.
+
+        Naming the ``partitions`` that the rows fall into spares reading the others.
+        """
         if self.exists():
-            stored = self.read()
-            if self.partition_by in key:
-                stored = stored.where(F.col(self.partition_by).isin(self.partitions_of(rows)))
+            stored = self.read() if partitions is None else self.read_partitions(partitions)
             rows = rows.join(stored, list(key), "left_anti")
         self.append(rows)
 
@@ -78,7 +82,7 @@ class Table:
         self._insert(rows, overwrite=True)
 
     def drop_partitions(self, values: Iterable[object]) -> None:
-        specs = ", ".join(f"PARTITION ({self.partition_by} = '{value}')" for value in values)
+        specs = ", ".join(f"PARTITION ({self.partition_by} = {sql_string(value)})" for value in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
@@ -142,5 +146,5 @@ def report_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 
 def _properties_clause(properties: Mapping[str, object]) -> str:
-    pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    pairs = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in properties.items())
     return f"TBLPROPERTIES ({pairs})"

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-from roomnights.session import shared_folder, unique_name
+from roomnights.scratch import absolute, scratch_namespace, scratch_path
+from roomnights.session import sql_string
 from roomnights.sources.dataset import read_raw, table_path
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
 
+_LAYERS = ("raw", "staging", "marts")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -31,8 +32,8 @@ class Warehouse:
     location: str | None = None
 
     def __post_init__(self) -> None:
-        for layer, namespace in (("raw", self.raw), ("staging", self.staging), ("marts", self.marts)):
-            if not re.fullmatch(r"\w+", namespace or "", re.ASCII):
+        for layer in _LAYERS:
+            if not re.fullmatch(r"\w+", getattr(self, layer) or "", re.ASCII):
                 raise ValueError(f"The {layer} namespace needs a name of letters, digits and underscores.")
 
     @classmethod
@@ -40,12 +41,12 @@ class Warehouse:
         """The warehouse made of ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``."""
         if not name:
             raise ValueError("The warehouse needs a name.")
-        return cls(spark, f"{name}_raw", f"{name}_staging", f"{name}_marts", location)
+        return cls(spark, *[f"{name}_{layer}" for layer in _LAYERS], location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the shared scratch folder, for runs that publish nothing."""
-        return cls.named(spark, unique_name("roomnights"), shared_folder(spark))
+        return cls(spark, *[scratch_namespace(layer) for layer in _LAYERS], scratch_path(spark, "warehouse"))
 
     @classmethod
     def over_folder(cls, spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Self:
@@ -54,16 +55,15 @@ class Warehouse:
         for entity in entities:
             # The reader refuses a missing path, which the catalog would take for an empty table.
             schema = read_raw(spark, data_dir, entity).schema
-            path = _absolute(table_path(data_dir, entity.raw_table))
+            path = absolute(table_path(data_dir, entity.raw_table))
             spark.catalog.createTable(warehouse.raw_table(entity.raw_table).name, path, "parquet", schema)
         return warehouse
 
     def create_namespace(self, namespace: str) -> None:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
         if self.location:
-            folder = f"{_absolute(self.location).rstrip('/')}/{namespace}"
-            escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{escaped}'"
+            folder = f"{absolute(self.location).rstrip('/')}/{namespace}"
+            statement += f" LOCATION {sql_string(folder)}"
         self.spark.sql(statement)
 
     def table(self, namespace: str, name: str, **layout) -> Table:
@@ -75,8 +75,3 @@ class Warehouse:
 
     def mart_table(self, name: str, **layout) -> Table:
         return self.table(self.marts, name, **layout)
-
-
-def _absolute(path: str) -> str:
-    """The catalog resolves a relative path against its own folder rather than the working directory."""
-    return path if urlparse(path).scheme else os.path.abspath(path)

@@ -15,7 +15,7 @@ from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.overlaps import overlapping_pairs
 from roomnights.operators.versions import latest
-from roomnights.session import materialize
+from roomnights.scratch import materialize
 from roomnights.sources.change_log import ChangeLog, with_step
 from roomnights.sources.schemas import RAW_ID, TENANCIES
 from roomnights.sources.warehouse import Warehouse
@@ -104,11 +104,11 @@ class OrphanAlerts(StreamJob):
 
     def close(self) -> None:
         last_step = int(self.waiting.stored_properties()["last_step"])
-        self.alerts.append_missing(with_step(self._waiting_after(last_step), last_step), ["step", "change_id"])
+        self.alerts.append_missing(with_step(self._waiting_after(last_step), last_step), ["change_id"], [last_step])
         self.waiting.drop_partitions([last_step])
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("step")
 
     def _waiting_after(self, step: int) -> DataFrame:
-        return self.waiting.read().where(F.col("step") == step).drop("step")
+        return self.waiting.read_partitions([step]).drop("step")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomnights.session import scratch_path
+from roomnights.scratch import scratch_path, scratch_scope
 
 
 class StreamJob(ABC):
@@ -44,10 +44,14 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .start()
         )
 
+    def _store_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.store(batch, batch_no)
+
 
 def replay(job: StreamJob, *feeds: DataFrame, arrival: str = "ingested_at", runs: int = 2) -> DataFrame:
     """Stream stored feeds through a job in order of arrival, and return its final result.

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roomnights.session import materialize, shared_folder
+from roomnights.scratch import materialize, shared_folder
 from roomnights.sources.change_log import ChangeLog
 from roomnights.sources.keyed_table import KeyedTable
 from roomnights.sources.warehouse import Warehouse
