@@ -87,11 +87,13 @@ def expiry_exposure(portfolio: Portfolio, first_year: int, years: int = 2) -> Da
             F.count_distinct("tenant_id").alias("stranded_tenants"),
         )
     )
-    rates = count_nights(spells_within(intervals.clip(windows, *previous_year), recent), ["property_id"])
+    rates = count_nights(spells_within(intervals.clip(windows, *previous_year), recent), ["property_id"]).select(
+        "property_id", F.col("occupancy_rate").alias(f"rate_{first_year - 1}")
+    )
     return (
         closing_rooms.groupBy("property_id")
         .agg(F.date_sub(F.max("closed_from"), 1).alias("last_available_date"), F.count("*").alias("closing_rooms"))
         .join(stranded, "property_id", "left")
         .fillna(0, ["stranded_tenancies", "stranded_tenants"])
-        .join(rates.select("property_id", F.col("occupancy_rate").alias(f"rate_{first_year - 1}")), "property_id", "left")
+        .join(rates, "property_id", "left")
     )

@@ -24,7 +24,8 @@ def rollup(mart: DataFrame) -> DataFrame:
     ]
 
     def level_name(columns: dict[str, str], otherwise: str) -> Column:
-        return F.coalesce(*[F.when(F.grouping(column) == 0, name) for name, column in columns.items()], F.lit(otherwise))
+        names = [F.when(F.grouping(column) == 0, name) for name, column in columns.items()]
+        return F.coalesce(*names, F.lit(otherwise))
 
     return (
         mart.withColumns({period: F.trunc("month", period) for period in periods})
@@ -93,8 +94,8 @@ def best_and_worst(portfolio: Portfolio, places: int = 3) -> DataFrame:
     def side(name: str, by_rate: Column) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(by_rate, F.desc("available_room_nights"), "property_id")
         figures = [column for column in properties.columns if column not in group]
-        ranked = properties.select(*group, F.lit(name).alias("side"), F.row_number().over(order).alias("place"), *figures)
-        return ranked.where(F.col("place") <= places)
+        ranked = properties.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+        return ranked.select(*group, F.lit(name).alias("side"), "place", *figures)
 
     listed = union_all([side("best", F.desc("occupancy_rate")), side("worst", F.asc("occupancy_rate"))])
     return skew_join(listed, city_rates, group, null_safe=True)

@@ -5,7 +5,8 @@ from roomnights.models.sql import NIGHT_COUNTS, PROPERTY_MONTHS, month_of, on_mo
 
 _DISTINCT_STAYS = "SELECT DISTINCT room_id, check_in_date, check_out_date FROM stays"
 _LISTINGS = "SELECT DISTINCT room_id, property_id FROM rooms WHERE property_id IS NOT NULL"
-_PERIODS = {level: f"date_trunc('{level}', month)::DATE" for level in ("month", "quarter", "year")} | {"all": "NULL::DATE"}
+_PERIODS = {level: f"date_trunc('{level}', month)::DATE" for level in ("month", "quarter", "year")}
+_PERIODS["all"] = "NULL::DATE"
 _SCOPES = {"property": "property_id", "city": "city", "portfolio": "NULL::VARCHAR"}
 
 OCCUPANCY_ROLLUP_SQL = on_model(
@@ -138,7 +139,8 @@ TENANT_PEAK_ROOMS_SQL = on_model("""
 TENANT_RESIDENCIES_SQL = on_model(
     """
     SELECT r.*, count(*) AS stay_count, count(DISTINCT room_id) AS room_count,
-           (residency_start - lag(residency_end_exclusive) OVER (PARTITION BY r.tenant_id ORDER BY residency_start))::INT
+           (residency_start - lag(residency_end_exclusive)
+                              OVER (PARTITION BY r.tenant_id ORDER BY residency_start))::INT
                AS days_since_previous
     FROM residencies r JOIN (SELECT DISTINCT tenant_id, room_id, check_in_date, check_out_date FROM stays) s
       ON s.tenant_id = r.tenant_id AND check_in_date BETWEEN residency_start AND residency_end_exclusive
@@ -170,7 +172,8 @@ PROPERTY_TRANSFER_GROUPS_SQL = on_model(
         SELECT node, neighbour
         FROM (SELECT was.tenant_id, unnest([was.property_id, now.property_id]) AS node,
                      unnest([now.property_id, was.property_id]) AS neighbour
-              FROM placed was JOIN placed now ON was.tenant_id = now.tenant_id AND was.check_out_date = now.check_in_date)
+              FROM placed was JOIN placed now
+              ON was.tenant_id = now.tenant_id AND was.check_out_date = now.check_in_date)
         WHERE node <> neighbour GROUP BY ALL HAVING count(DISTINCT tenant_id) >= 2""",
 )
 
@@ -178,7 +181,8 @@ PROPERTY_TRANSFER_GROUPS_SQL = on_model(
 GAP_LENGTHS_SQL = on_model("""
     SELECT property_id, list(nights ORDER BY nights) AS lengths
     FROM (FROM spells WINDOW room AS (PARTITION BY property_id, room_id ORDER BY spell_start)
-          QUALIFY lag(spell_end_exclusive) OVER room = spell_start AND lead(spell_start) OVER room = spell_end_exclusive)
+          QUALIFY lag(spell_end_exclusive) OVER room = spell_start
+              AND lead(spell_start) OVER room = spell_end_exclusive)
     WHERE NOT is_occupied GROUP BY ROLLUP (property_id) HAVING count(*) > 0""")
 EXACT_DISTINCT_TENANTS_SQL = on_model("""
     SELECT ['city_year', 'city', 'year', 'total'][grouping(city, year) + 1] AS level, city, year,

@@ -39,7 +39,10 @@ def transfer_groups(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("root", "node"))
     )
     return skew_join(members, sizes, ["group_id"], "left").select(
-        F.col("node").alias("property_id"), "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"), "link_count"
+        F.col("node").alias("property_id"),
+        "group_id",
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        "link_count",
     )
 
 

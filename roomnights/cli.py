@@ -1,4 +1,4 @@
-"""Load exports, build and test the occupancy mart, and run the analyses.
+"""Load exports, build and test the occupancy mart, keep it up to date and run the analyses.
 
 A command exits with 1 if an export was not loaded or a data test failed.
 """
@@ -6,37 +6,48 @@ A command exits with 1 if an export was not loaded or a data test failed.
 from __future__ import annotations
 
 import argparse
-import importlib
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomnights.history.refresh import backfill
+from roomnights.history.refresh import IncrementalMart, backfill
+from roomnights.ingest import quarantine
+from roomnights.ingest.archive import ExportArchive
 from roomnights.ingest.load import load_every_batch
 from roomnights.models.mart import PARTITION_RETENTION_DAYS, expire_months, read_mart
 from roomnights.models.staging import published_portfolio
 from roomnights.plans import build
 from roomnights.quality import audits, suite
+from roomnights.registry import all_queries
+from roomnights.scratch import scratch_scope
 from roomnights.session import create_session
+from roomnights.sources.dataset import read_changes
 from roomnights.sources.export_files import read_export_files
+from roomnights.sources.schemas import ENTITIES
 from roomnights.sources.warehouse import Warehouse
+from roomnights.streaming.deployment import FEED_JOBS, follow_exports, follow_feeds
 
 _SHOWN_ROWS = 100
 
+_log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
-    return 0 if options.command(SparkSession.getActiveSession() or create_session(), options) else 1
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("roomnights").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or create_session()
+    with scratch_scope(spark):
+        return 0 if options.command(spark, options) else 1
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load the exports, build the models and test them."""
     outcome = build.load_build_and_test(options.exports, _warehouse(spark, options))
-    for export in outcome.exports:
-        print(f"batch {export.batch_id}, {export.entity.name}: {export.status}, {export.violation_count} bad lines")
     _show(outcome.tests.report)
     return outcome.is_current and outcome.tests.passed
 
@@ -48,6 +59,22 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     return {row.status for row in report.collect()} == {"loaded"}
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Store the good records of JSONL exports, and set the rejected lines aside."""
+    warehouse = _warehouse(spark, options)
+    quarantine.route_lines(warehouse, read_export_files(spark, options.exports))
+    _show(quarantine.outcome_counts(warehouse).orderBy("batch_id", "entity", "outcome"))
+    return True
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Keep JSONL exports unchanged, with a checksum of each file."""
+    archive = ExportArchive(_warehouse(spark, options))
+    archive.append(read_export_files(spark, options.exports))
+    _show(archive.ledger.read())
+    return True
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Publish the staging views and replace the mart."""
     if not options.gate:
@@ -61,8 +88,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the declared data tests."""
-    outcome = suite.run_suite(_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    outcome = suite.run_suite(warehouse)
     _show(outcome.report)
+    if options.store_failures:
+        _show(audits.store_failing_records(warehouse))
     return outcome.passed
 
 
@@ -78,6 +108,17 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge one increment of the three change feeds and replace the affected months of the mart."""
+    warehouse = _warehouse(spark, options)
+    changes = {entity: read_changes(spark, options.changes, entity) for entity in ENTITIES}
+    mart = IncrementalMart(warehouse)
+    if not mart.is_initialized():
+        mart.initialize({entity: warehouse.read_raw(entity) for entity in ENTITIES})
+    mart.apply(options.increment, changes)
+    return True
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Recompute a range of the mart's months from the raw tables as they are now."""
     warehouse = _warehouse(spark, options)
@@ -91,9 +132,22 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream_exports(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run the lenient load on JSONL files as they land."""
+    follow_exports(_warehouse(spark, options), options.exports, options.checkpoint, options.every).awaitTermination()
+    return True
+
+
+def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a streaming job on the change feeds."""
+    warehouse = _warehouse(spark, options)
+    follow_feeds(options.job, warehouse, options.changes, options.checkpoint, options.every).awaitTermination()
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one query over a folder of Parquet tables."""
-    result = options.query(spark, options.data)
+    result = all_queries()[options.query](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -104,46 +158,52 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomnights", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    target = argparse.ArgumentParser(add_help=False)
+    target, exports, changes, stream = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     target.add_argument("--warehouse", required=True, help="NAME, for NAME_raw, NAME_staging and NAME_marts")
     target.add_argument("--location", help="the folder for new namespaces, instead of the catalog's")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--exports", required=True, help="a folder of JSONL export files")
+    exports.add_argument("--exports", required=True, help="a folder of JSONL export files")
+    changes.add_argument("--changes", required=True, help="a folder with an <entity>_changes.parquet for each feed")
+    stream.add_argument("--checkpoint", required=True, help="the shared folder that holds this job's progress")
+    stream.add_argument("--every", help="an interval such as '1 minute'; without it the job stops once caught up")
 
-    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Command, *parents: argparse.ArgumentParser, **layout) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents, **layout)
         subparser.set_defaults(command=run)
         return subparser
 
     day = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-    command("run", _run, target, source)
-    command("load", _load, target, source)
-    command("build", _build, target).add_argument("--gate", action="store_true", help="only if staging passes its tests")
-    command("test", _test, target)
+    command("run", _run, target, exports)
+    command("load", _load, target, exports)
+    command("quarantine", _quarantine, target, exports)
+    command("archive", _archive, target, exports)
+    models = command("build", _build, target)
+    models.add_argument("--gate", action="store_true", help="only if staging passes its tests")
+    tests = command("test", _test, target)
+    tests.add_argument("--store-failures", action="store_true", help="also store the offending records as tables")
     command("validate", _validate, target)
     command("preview", _preview, target)
+    refresh = command("refresh", _refresh, target, changes)
+    refresh.add_argument("--increment", type=int, required=True, help="its number, from 1; a finished one is skipped")
     months = command("backfill", _backfill, target)
     months.add_argument("--first-month", **day)
     months.add_argument("--last-month", **day)
     retention = command("expire", _expire, target)
     retention.add_argument("--as-of", **day)
     retention.add_argument("--retention-days", type=int, default=PARTITION_RETENTION_DAYS)
-    query = command("query", _query)
-    query.add_argument("query", type=_find_query, help="PACKAGE.NAME, such as analytics.occupancy_trends")
+    command("stream-exports", _stream_exports, target, exports, stream)
+    command("stream-changes", _stream_changes, target, changes, stream).add_argument("job", choices=FEED_JOBS)
+
+    listing = "\n".join(f"  {name:36}{function.__doc__}" for name, function in all_queries().items())
+    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    query.add_argument("query", choices=all_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet files")
     query.add_argument("--output", help="a new Parquet folder for the result, which is otherwise shown")
     return parser
 
 
-def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    package, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"roomnights.{package}.queries"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
-
-
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("This session's catalog is in memory: a later command will not find the tables of this one.")
     return Warehouse.named(spark, options.warehouse, options.location)
 
 

@@ -22,7 +22,8 @@ def active_bookings(tenancies: DataFrame) -> DataFrame:
 def pair_columns() -> list[Column]:
     """The room, the two ids in text order and the shared dates of a pair of overlapping bookings."""
     ids = "first.tenancy_id", "second.tenancy_id"
-    return [F.col("room_id"), F.least(*ids).alias("tenancy_id_a"), F.greatest(*ids).alias("tenancy_id_b"), *shared_dates()]
+    in_order = F.least(*ids).alias("tenancy_id_a"), F.greatest(*ids).alias("tenancy_id_b")
+    return [F.col("room_id"), *in_order, *shared_dates()]
 
 
 def overlapping_bookings(tenancies: DataFrame) -> DataFrame:

@@ -33,9 +33,11 @@ def timestamp_sql(column: str) -> str:
     )
 
 
+def folded_sql(column: str) -> str:
+    """The text in lower case, without surrounding Unicode white space."""
+    return rf"lower(regexp_replace({column}, r'(?U)^\s++|(?<!\s)\s++\z', ''))"
+
+
 def status_sql(column: str) -> str:
-    """A status in lower case without surrounding Unicode white space. Clean values skip the regex."""
-    return (
-        f"CASE WHEN {column} IN ('active', 'cancelled') THEN {column}"
-        rf" ELSE lower(regexp_replace({column}, r'(?U)^\s++|(?<!\s)\s++\z', '')) END"
-    )
+    """A status, folded. Clean values skip the regex."""
+    return f"CASE WHEN {column} IN ('active', 'cancelled') THEN {column} ELSE {folded_sql(column)} END"

@@ -12,7 +12,7 @@ from roomnights.functions.dates import first_midnight_from, midnight, utc_date
 from roomnights.history.current import PRECEDENCE, ranked_versions
 from roomnights.models.availability import BY_LISTING, WHOLE_PORTFOLIO, room_availability
 from roomnights.models.mart import MART_KEY
-from roomnights.models.occupancy import count_nights, occupancy_rate, spells, spells_within, valid_stays
+from roomnights.models.occupancy import count_nights, occupancy_rate, spells_within, valid_stays
 from roomnights.models.staging import Portfolio, stage
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.functions.dates import midnight
 from roomnights.functions.parsing import timestamp_sql
 from roomnights.models.staging import ARRIVAL, stage_changes
+from roomnights.operators.joins import skew_join
 from roomnights.operators.versions import latest
+from roomnights.scratch import materialize
 from roomnights.sources.change_log import BASE_STEP, ChangeLog
 from roomnights.sources.keyed_table import KeyedTable
 from roomnights.sources.schemas import RAW_ID, Entity
@@ -39,12 +41,19 @@ def current_versions(entity: Entity, raw: DataFrame, changes: DataFrame | None =
     return stage_changes(latest(ranked_versions(raw, changes), [RAW_ID], PRECEDENCE), entity)
 
 
-def superseding(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The staged changes that bring a new id or beat its stored version, one per id."""
-    incoming = stage_changes(changes, entity)
-    rivals = stored.join(incoming.select(entity.key).distinct(), entity.key, "left_semi")
-    contest = incoming.withColumn("is_stored", F.lit(False)).unionByName(rivals.withColumn("is_stored", F.lit(True)))
-    return latest(contest, [entity.key], [*PRECEDENCE, "is_stored"]).where(~F.col("is_stored")).drop("is_stored")
+def replacements(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per id that the changes bring or win: its ``new`` version, and the ``old`` one or null."""
+    key, incoming = entity.key, stage_changes(changes, entity)
+    rivals = stored.join(incoming.select(key).distinct(), key, "left_semi")
+    version = F.struct(*PRECEDENCE, *[name for name in incoming.columns if name not in PRECEDENCE])
+    return (
+        incoming.select(key, version.alias("new"))
+        .unionByName(rivals.select(key, version.alias("old")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        .drop(key)
+    )
 
 
 def increments(changes: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
@@ -67,7 +76,7 @@ class CurrentTable:
         self.table.replace(current_versions(self.entity, raw))
 
     def merge(self, changes: DataFrame) -> None:
-        self.table.upsert(superseding(self.entity, self.read(), changes))
+        self.table.upsert(replacements(self.entity, self.read(), changes).select("new.*"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -90,18 +99,18 @@ class VersionLog:
     def initialize(self, raw: DataFrame) -> None:
         self.log.reset(current_versions(self.entity, raw))
 
-    def merge(self, step: int, changes: DataFrame) -> None:
+    def merge(self, step: int, changes: DataFrame) -> DataFrame:
+        """Store the winners of one increment and return its ``replacements``."""
         if step <= BASE_STEP:
             raise ValueError(f"Increments are numbered from {BASE_STEP + 1}.")
         self.log.compact_if_due(step)
-        self.log.write(step, superseding(self.entity, self.log.current(before=step), changes))
+        replaced = materialize(replacements(self.entity, self.log.history(before=step), changes), "replacements")
+        self.log.write(step, replaced.select("new.*"))
+        return replaced
 
     def read(self) -> DataFrame:
         return self.log.current()
 
-    def new_versions(self, step: int) -> DataFrame:
-        return self.log.written_by(step)
-
-    def replaced_versions(self, step: int) -> DataFrame:
-        key = self.entity.key
-        return self.log.current(before=step).join(self.new_versions(step).select(key), key, "left_semi")
+    def read_matching(self, wanted: DataFrame, column: str, condition: Column | None = None) -> DataFrame:
+        """The current versions that agree with a ``wanted`` row on a column and meet a condition with it."""
+        return self.log.current(only=lambda rows: skew_join(rows, wanted, [column], "left_semi", condition))

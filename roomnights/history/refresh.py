@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -12,7 +13,7 @@ from roomnights.functions.dates import next_month
 from roomnights.history.current import VersionLog
 from roomnights.models.availability import BY_LISTING, lease_intervals, room_availability
 from roomnights.models.mart import mart_rows, mart_table, publish_mart, read_mart, stored_months
-from roomnights.models.occupancy import spells_within, valid_stays
+from roomnights.models.occupancy import distinct_stays, room_spans, spells_within, touches_span
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
@@ -20,9 +21,11 @@ from roomnights.operators.joins import skew_join, union_all
 from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
-from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, Entity
+from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomnights.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last_month: date) -> None:
     """Recompute the months from ``first_month`` through ``last_month`` from ``portfolio``."""
@@ -38,8 +41,8 @@ def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last
 class IncrementalMart:
     """A stored mart that follows change feeds, recomputing only the property-months that they affect.
 
-    ``fixed`` holds the staged rows of the entities that have no feed. Progress is recorded in the
-    mart's table properties, so an increment can be offered again whether or not it had finished.
+    ``fixed`` holds the staged rows of properties or rooms that have no feed. Progress is recorded in
+    the mart's table properties, so an increment can be offered again whether or not it had finished.
     """
 
     def __init__(self, warehouse: Warehouse, fixed: Mapping[Entity, DataFrame] | None = None) -> None:
@@ -60,59 +63,65 @@ class IncrementalMart:
 
     def apply(self, increment: int, changes: Mapping[Entity, DataFrame]) -> None:
         """Merge one increment, numbered from 1, and refresh the mart."""
-        progress = self.table.stored_properties()
+        spark, progress = self.warehouse.spark, self.table.stored_properties()
         started, finished = int(progress["started_increment"]), int(progress["finished_increment"])
         if increment <= finished:
+            _log.info("Skipped increment %d: the mart is at increment %d.", increment, finished)
             return
         if finished < started != increment:
             raise ValueError(f"Increment {started} was stopped and must be run again first.")
         self.table.set_properties(started_increment=increment)
-        concurrently(self.warehouse.spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
-        with scratch_scope(self.warehouse.spark):
-            self._refresh(increment, changes, is_rerun=started == increment)
+        with scratch_scope(spark):
+            merged = concurrently(spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
+            months = self._refresh(dict(zip(changes, merged, strict=True)), is_rerun=started == increment)
         self.table.set_properties(finished_increment=increment)
+        _log.info("Increment %d affected %d months of the mart.", increment, len(months))
 
     def read(self) -> DataFrame:
         return read_mart(self.warehouse)
 
-    def _refresh(self, increment: int, entities: Collection[Entity], is_rerun: bool) -> None:
-        portfolio = self._portfolio()
-        windows = materialize(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), "windows")
-        affected = materialize(self._affected(increment, entities, portfolio, windows), "affected")
+    def _refresh(self, replacements: Mapping[Entity, DataFrame], is_rerun: bool) -> list[date]:
+        properties = self._current(PROPERTIES)
+        windows = materialize(room_availability(properties, self._current(ROOMS), BY_LISTING), "windows")
+        affected = materialize(_affected_months(replacements, properties, windows), "affected")
         months = self.table.partitions_of(intervals.split_by(affected, "month"))
         if months and is_rerun:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
-            backfill(self.warehouse, portfolio, min(months), max(months))
+            backfill(self.warehouse, self._portfolio(), min(months), max(months))
         elif months:
-            _replace_months(self.warehouse, self._patched_rows(months, affected, portfolio, windows), months)
+            _replace_months(self.warehouse, self._patched_rows(months, affected, windows), months)
+        return months
 
-    def _portfolio(self) -> Portfolio:
-        return Portfolio(*[self.fixed[e] if e in self.fixed else self.documents[e].read() for e in ENTITIES])
-
-    def _affected(self, increment: int, entities: Collection[Entity], now: Portfolio, windows: DataFrame) -> DataFrame:
-        """Per property, the runs of whole months that an old or a new version has any bearing on."""
-        spans = []
-        for entity in entities:
-            log = self.documents[entity]
-            versions = log.new_versions(increment).unionByName(log.replaced_versions(increment))
-            if entity is PROPERTIES:
-                spans.append(lease_intervals(versions))
-            elif entity is ROOMS:
-                parents = versions.select("property_id").distinct()
-                spans.append(skew_join(lease_intervals(now.properties), parents, ["property_id"], "left_semi"))
-            else:
-                spans.append(intervals.intersect(valid_stays(versions), windows, ["room_id"]))
-        whole_months = intervals.widen_to_months(union_all(span.select("property_id", START, END) for span in spans))
-        return intervals.merge(whole_months, ["property_id"])
-
-    def _patched_rows(self, months: list[date], affected: DataFrame, now: Portfolio, windows: DataFrame) -> DataFrame:
+    def _patched_rows(self, months: list[date], affected: DataFrame, windows: DataFrame) -> DataFrame:
         """The new content of the affected partitions: recomputed where affected, as stored elsewhere."""
         windows = intervals.intersect(windows, affected, ["property_id"])
-        tenancies = skew_join(now.tenancies, windows.select("room_id").distinct(), ["room_id"], "left_semi")
+        tenancies = self.documents[TENANCIES].read_matching(room_spans(windows), "room_id", touches_span())
         in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
         kept = skew_join(self.table.read_partitions(months), affected, ["property_id"], "left_anti", in_span)
         return kept.unionByName(mart_rows(spells_within(windows, tenancies)))
 
+    def _current(self, entity: Entity) -> DataFrame:
+        return self.fixed[entity] if entity in self.fixed else self.documents[entity].read()
+
+    def _portfolio(self) -> Portfolio:
+        return Portfolio(*map(self._current, ENTITIES))
+
+
+def _affected_months(replacements: Mapping[Entity, DataFrame], properties: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per property, the runs of whole months that an old or a new version has any bearing on."""
+    spans = []
+    for entity, pairs in replacements.items():
+        versions = pairs.select(F.inline(F.array_compact(F.array("new", "old"))))
+        if entity is PROPERTIES:
+            spans.append(lease_intervals(versions))
+        elif entity is ROOMS:
+            parents = versions.select("property_id").distinct()
+            spans.append(skew_join(lease_intervals(properties), parents, ["property_id"], "left_semi"))
+        else:
+            spans.append(intervals.intersect(distinct_stays(versions), windows, ["room_id"]))
+    whole_months = intervals.widen_to_months(union_all(span.select("property_id", START, END) for span in spans))
+    return intervals.merge(whole_months, ["property_id"])
+
 
 def _replace_months(warehouse: Warehouse, rows: DataFrame, months: Collection[date]) -> None:
     """Store ``rows`` as the whole content of their months, and drop those of ``months`` that have none."""

@@ -73,7 +73,8 @@ OCCUPANCY_FROM_ROOM_ACTIVATION_SQL = on_model(
            occupied_room_nights / nullif(available_room_nights, 0) AS occupancy_rate
     FROM (SELECT *, (night >= activated) IS NOT FALSE AS is_active FROM nights LEFT JOIN activations USING (room_id))
     GROUP BY 1, 2, 3, 4""",
-    activations=f"SELECT _id AS room_id, min({timestamp_of('updatedAt')})::DATE AS activated FROM room_changes GROUP BY 1",
+    activations=f"""
+        SELECT _id AS room_id, min({timestamp_of("updatedAt")})::DATE AS activated FROM room_changes GROUP BY 1""",
 )
 OCCUPANCY_BY_HISTORIC_ROOM_TYPE_SQL = on_model(
     f"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomnights.ingest.records import batch_ids
 from roomnights.operators.joins import skew_join
 from roomnights.sources.warehouse import Warehouse
 
@@ -30,17 +31,26 @@ class ExportArchive:
         self.ledger = warehouse.raw_table("archived_files")
         self.ledger.create_if_absent(StructType.fromDDL(_LEDGER_SCHEMA.format(instant="timestamp")))
 
+    def append(self, lines: DataFrame) -> list[int]:
+        """Archive all batches, oldest first, and return their ids."""
+        batches = batch_ids(lines)
+        for batch_id in batches:
+            self.append_batch(lines, batch_id)
+        return batches
+
     def append_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Archive the new files of one batch, and enter them in the ledger from what was stored."""
         in_batch = F.col("batch_id") == batch_id
-        new_lines = self._unlisted(lines.where(in_batch))
-        if new_lines.isEmpty():
-            return
-        self.lines.append_missing(new_lines, [*FILE_KEY, "line_no"], [batch_id])
-        self.ledger.append(file_checksums(self._unlisted(self.lines.read().where(in_batch))))
-
-    def _unlisted(self, lines: DataFrame) -> DataFrame:
-        return skew_join(lines, self.ledger.read().select(*FILE_KEY), FILE_KEY, "left_anti")
+        listed = self.ledger.read().where(in_batch).select(*FILE_KEY)
+        is_first_offer = listed.isEmpty()
+
+        def unlisted(rows: DataFrame) -> DataFrame:
+            rows = rows.where(in_batch)
+            return rows if is_first_offer else skew_join(rows, listed, FILE_KEY, "left_anti")
+
+        if is_first_offer or not unlisted(lines).isEmpty():
+            self.lines.append_missing(unlisted(lines), [*FILE_KEY, "line_no"], [batch_id])
+            self.ledger.append(file_checksums(unlisted(self.lines.read())))
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:

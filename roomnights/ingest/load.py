@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from typing import Literal, NamedTuple
 
@@ -17,6 +18,8 @@ _REPORT_SCHEMA = (
     "batch_id bigint, entity string, status string, line_count bigint, violation_count bigint, stored_rows bigint"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class LoadError(RuntimeError):
     """A raw table does not hold as many rows as the export that was just loaded into it."""
@@ -89,6 +92,8 @@ def _decide(batch_id: int, tallies: Mapping[str, Row]) -> list[Export]:
         tally = tallies.get(entity.name, Row(line_count=0, violation_count=0))
         status = "skipped" if blocked else "refused" if tally.violation_count else "loaded"
         blocked = status != "loaded"
+        if blocked:
+            _log.warning("Batch %d: %s %s, with %d bad lines.", batch_id, entity.name, status, tally.violation_count)
         exports.append(Export(batch_id, entity, status, tally.line_count, tally.violation_count))
     return exports
 
@@ -102,4 +107,5 @@ def _load(warehouse: Warehouse, lines: DataFrame, export: Export) -> int:
     stored_rows = table.read().count()
     if stored_rows != export.line_count:
         raise LoadError(f"{table.name} holds {stored_rows} rows, but batch {export.batch_id} has {export.line_count}.")
+    _log.info("Batch %d: loaded %d rows into %s.", export.batch_id, stored_rows, table.name)
     return stored_rows

@@ -30,9 +30,8 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every batch and return the ledger of files. The last batch is offered twice, as by a retry."""
     archive, lines = ExportArchive(Warehouse.scratch(spark)), read_export_lines(spark, data_dir)
-    batch_ids = records.batch_ids(lines)
-    for batch_id in batch_ids + batch_ids[-1:]:
-        archive.append_batch(lines, batch_id)
+    if batch_ids := archive.append(lines):
+        archive.append_batch(lines, batch_ids[-1])
     return archive.ledger.read()
 
 

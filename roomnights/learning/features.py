@@ -34,9 +34,9 @@ def property_cities(properties: DataFrame) -> DataFrame:
 
 def with_context(bookings: DataFrame, portfolio: Portfolio, is_training: Column) -> DataFrame:
     """Add ``room_type``, ``property_id``, ``city`` and ``account``, each null where there is none."""
-    rooms = latest(portfolio.rooms.select("room_id", "updated_at", "property_id", "room_type"), ["room_id"], ["updated_at"])
+    rooms = portfolio.rooms.select("room_id", "updated_at", "property_id", "room_type")
     places = skew_join(
-        rooms.select("room_id", "property_id", _tidy("room_type")),
+        latest(rooms, ["room_id"], ["updated_at"]).select("room_id", "property_id", _tidy("room_type")),
         property_cities(portfolio.properties),
         ["property_id"],
         "left",

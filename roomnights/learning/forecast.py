@@ -68,7 +68,9 @@ def _describe(months: DataFrame, overall_rate: float) -> DataFrame:
     )
     lifetime, past = Window.partitionBy("property_id"), _earlier_blocks("property_id")
     usual_rate = overall_rate + F.col("city_season")
-    age, months_left = F.col("offset") - F.min("offset").over(lifetime), F.max("offset").over(lifetime) - F.col("offset")
+    age = F.col("offset") - F.min("offset").over(lifetime)
+    months_left = F.max("offset").over(lifetime) - F.col("offset")
+    past_seasons = _earlier_blocks("property_id", "month_of_year")
     last_known = F.max(F.struct("offset", "occupancy_rate", usual_rate.alias("usual_rate"))).over(past)
     last_surprise = F.col("last_known.occupancy_rate") - F.col("last_known.usual_rate") - F.col("level")
     fading = F.pow(F.lit(_MOMENTUM_KEPT_PER_MONTH), F.col("offset") - F.col("last_known.offset"))
@@ -85,7 +87,7 @@ def _describe(months: DataFrame, overall_rate: float) -> DataFrame:
         )
         .withColumns(
             {
-                "own_season": _excess_over(usual_rate + F.col("level"), _earlier_blocks("property_id", "month_of_year")),
+                "own_season": _excess_over(usual_rate + F.col("level"), past_seasons),
                 "momentum": F.coalesce(last_surprise * fading, F.lit(0.0)),
             }
         )

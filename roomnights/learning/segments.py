@@ -56,8 +56,8 @@ def season_segments(property_months: DataFrame, before: date, segments: int = 4,
         .withColumn("segment", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("least_id")) - 1)
     )
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return skew_join(clustered, means, ["cluster"]).select("property_id", "peak_month", "segment", distance.alias("distance"))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return skew_join(clustered, means, ["cluster"]).select("property_id", "peak_month", "segment", distance)
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:

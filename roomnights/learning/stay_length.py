@@ -29,10 +29,8 @@ def predicted_lengths(portfolio: Portfolio, cutoff: date) -> DataFrame:
     )
     stays = with_context(materialize(stays, "stays"), portfolio, is_training)
     log_nights = F.log("nights").cast("decimal(12, 8)")
-    cells = materialize(
-        stays.where(is_training).groupBy(*_FACTORS).agg(F.count("*").alias("stays"), F.sum(log_nights).alias("residual")),
-        "training",
-    )
+    totals = F.count("*").alias("stays"), F.sum(log_nights).alias("residual")
+    cells = materialize(stays.where(is_training).groupBy(*_FACTORS).agg(*totals), "training")
     mean = cells.agg(_mean_residual(prior_stays=0)).first()[0] or 0
 
     # Sums are decimal, so the fit is the same in whatever order the rows are added up.

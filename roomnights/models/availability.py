@@ -56,6 +56,25 @@ def reporting_calendar(properties: DataFrame) -> DataFrame:
     return intervals.each_day(span, "calendar_date").withColumn("month", F.trunc("calendar_date", "month"))
 
 
+def calendar_dimension(properties: DataFrame) -> DataFrame:
+    """The reporting calendar with the periods that each date belongs to and its number of open properties."""
+    open_leases = intervals.merge(lease_intervals(properties), BY_PROPERTY)
+    # Counting year by year gives every window a key. The calendar supplies the dates in between.
+    counts = intervals.stack(intervals.split_by(open_leases, "year"), ["year"], open_properties=F.lit(1))
+    open_days = intervals.each_day(counts, "calendar_date").drop("year")
+    return (
+        reporting_calendar(properties)
+        .join(open_days, "calendar_date", "left")
+        .select(
+            "calendar_date",
+            (F.weekday("calendar_date") + 1).alias("iso_weekday"),
+            *[F.trunc("calendar_date", period).alias(period) for period in ("week", "month", "quarter", "year")],
+            F.dayofmonth(F.last_day("calendar_date")).alias("days_in_month"),
+            F.coalesce("open_properties", F.lit(0)).alias("open_properties"),
+        )
+    )
+
+
 def room_availability(properties: DataFrame, rooms: DataFrame, grain: Sequence[str] = BY_PROPERTY) -> DataFrame:
     """The longest unbroken intervals in which each room is available, per ``grain``.
 

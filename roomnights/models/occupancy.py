@@ -50,6 +50,16 @@ def distinct_stays(tenancies: DataFrame, *columns: str) -> DataFrame:
     return valid_stays(tenancies).select(*columns, "room_id", START, END).distinct()
 
 
+def room_spans(room_intervals: DataFrame) -> DataFrame:
+    """Per room, the one span of dates that holds all of its intervals."""
+    return room_intervals.groupBy("room_id").agg(F.min(START).alias("span_start"), F.max(END).alias("span_end"))
+
+
+def touches_span() -> Column:
+    """Whether a tenancy can have a night within a row of ``room_spans``."""
+    return (F.col("check_in_date") < F.col("span_end")) & (F.col("check_out_date") > F.col("span_start"))
+
+
 def spells_within(windows: DataFrame, tenancies: DataFrame) -> DataFrame:
     """Tile room windows with occupied and vacant spells. Overlapping stays count once."""
     return intervals.tile(windows, valid_stays(tenancies), ["room_id"], "is_occupied")

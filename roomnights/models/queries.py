@@ -43,6 +43,11 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.reporting_calendar(read_staged(spark, data_dir, PROPERTIES))
 
 
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar that reports join on: each date with its week, month, quarter, year and open properties."""
+    return availability.calendar_dimension(read_staged(spark, data_dir, PROPERTIES))
+
+
 def room_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room inventory as date ranges: when each room was available under each property."""
     properties, rooms, _ = read_portfolio(spark, data_dir)

@@ -29,6 +29,10 @@ def timestamp_of(text: str) -> str:
                      THEN ({text}[-6:-6] || '1')::INT * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT) ELSE 0 END) END"""
 
 
+def folded(text: str) -> str:
+    return f"lower(regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g'))"
+
+
 def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
@@ -48,8 +52,7 @@ ROOM_COLUMNS = f"""_id AS room_id, propertyId AS property_id, room_number, type
     {timestamp_of("updatedAt")} AS updated_at, {timestamp_of("deletedAt")} AS deleted_at"""
 TENANCY_COLUMNS = f"""_id AS tenancy_id, roomId AS room_id, tenant_id,
     {date_of("checkInDate")} AS check_in_date, {date_of("checkOutDate")} AS check_out_date,
-    lower(regexp_replace(status, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS status,
-    {timestamp_of("updatedAt")} AS updated_at"""
+    {folded("status")} AS status, {timestamp_of("updatedAt")} AS updated_at"""
 
 STG_PROPERTIES_SQL = f"SELECT {PROPERTY_COLUMNS} FROM raw_properties"
 STG_ROOMS_SQL = f"SELECT {ROOM_COLUMNS} FROM raw_rooms"
@@ -111,6 +114,13 @@ DATE_BOUNDS_SQL = on_model(_BOUNDS)
 DATE_SPINE_SQL = on_model(f"""
     SELECT calendar_date, {month_of("calendar_date")} AS month
     FROM (SELECT {dates_from("min_date", "max_date + 1")} AS calendar_date FROM ({_BOUNDS}))""")
+CALENDAR_DIMENSION_SQL = on_model(f"""
+    SELECT calendar_date, isodow(calendar_date)::INT AS iso_weekday, calendar_date - (iso_weekday - 1) AS week,
+           {month_of("calendar_date")} AS month, date_trunc('quarter', calendar_date)::DATE AS quarter,
+           date_trunc('year', calendar_date)::DATE AS year, day(last_day(calendar_date))::INT AS days_in_month,
+           (SELECT count(DISTINCT property_id) FROM leases
+            WHERE lease_start_date <= calendar_date AND calendar_date <= last_available_date) AS open_properties
+    FROM (SELECT {dates_from("min_date", "max_date + 1")} AS calendar_date FROM ({_BOUNDS}))""")
 ROOM_WINDOWS_SQL = on_model("""
     SELECT property_id, room_id, min(night) AS available_from, max(night) + 1 AS available_to_exclusive,
            count(*) AS nights

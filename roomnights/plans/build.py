@@ -122,6 +122,6 @@ def _recorded_run(warehouse: Warehouse, job: str) -> Iterator[None]:
 
 def _test_steps(report: DataFrame) -> list[BuildStep]:
     return [
-        BuildStep(row.relation_name, row.check_name, row.column_name, "passed" if row.passed else "failed", row.failures)
-        for row in report.collect()
+        BuildStep(relation, check, column, "passed" if passed else "failed", failures)
+        for relation, check, column, failures, passed in report.collect()
     ]

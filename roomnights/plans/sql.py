@@ -4,12 +4,14 @@ from roomnights.ingest.sql import EXPORTS
 from roomnights.models.sql import MODEL, PROPERTY_COLUMNS, ROOM_COLUMNS, TENANCY_COLUMNS, on_model, with_tables
 from roomnights.quality.sql import TEST_FAILURES
 
+_STAGED_COLUMNS = {"properties": PROPERTY_COLUMNS, "rooms": ROOM_COLUMNS, "tenancies": TENANCY_COLUMNS}
+
 
 def _on_exports(statement: str, batch_id: str) -> str:
     """A statement over the model of one batch. ``batch_id`` may refer to the entity as ``records.entity``."""
     staged = {
         entity: f"SELECT {columns} FROM records WHERE entity = '{entity}' AND batch_id = ({batch_id})"
-        for entity, columns in (("properties", PROPERTY_COLUMNS), ("rooms", ROOM_COLUMNS), ("tenancies", TENANCY_COLUMNS))
+        for entity, columns in _STAGED_COLUMNS.items()
     }
     return with_tables(EXPORTS | MODEL | staged, statement)
 

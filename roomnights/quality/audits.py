@@ -16,7 +16,7 @@ from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.ordering import sorted_by, with_rank
-from roomnights.quality import mart_checks
+from roomnights.quality import mart_checks, staging_checks
 from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS
 from roomnights.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def layer_row_counts(warehouse: Warehouse) -> DataFrame:
     """The row counts of the raw tables and of their staging views, which should be the same."""
     staged = published_portfolio(warehouse)
     return row_counts(
-        {entity.raw_table: warehouse.raw_table(entity.raw_table).read() for entity in ENTITIES}
+        {entity.raw_table: warehouse.read_raw(entity) for entity in ENTITIES}
         | {entity.staging_view: staged.of(entity) for entity in ENTITIES}
     )
 
@@ -107,7 +107,26 @@ def store_validation_report(warehouse: Warehouse) -> DataFrame:
         "over_capacity": mart.where(mart_checks.over_capacity()),
         "rate_out_of_range": mart.where(mart_checks.rate_out_of_range()),
     }
-    tables = {section: warehouse.mart_table(f"validation_{section}") for section in sections}
+    return _store_sections(warehouse, "validation", sections)
+
+
+def store_failing_records(warehouse: Warehouse) -> DataFrame:
+    """Store the records that break each kind of check as ``failing_<section>`` tables and return their sizes."""
+    portfolio, mart = published_portfolio(warehouse), read_mart(warehouse)
+    sections = {
+        "not_null": staging_checks.missing_required_values(portfolio),
+        "unique": staging_checks.repeated_ids(portfolio),
+        "relationships": staging_checks.broken_references(portfolio),
+        "accepted_values": staging_checks.unknown_statuses(portfolio.tenancies),
+        "mart_rows": mart_checks.invalid_rows(mart),
+        "accounting_identity": mart_checks.unbalanced_rows(mart),
+        "mart_completeness": mart_checks.incomplete_rows(portfolio.properties, portfolio.rooms, mart),
+    }
+    return _store_sections(warehouse, "failing", sections)
+
+
+def _store_sections(warehouse: Warehouse, prefix: str, sections: Mapping[str, DataFrame]) -> DataFrame:
+    tables = {section: warehouse.mart_table(f"{prefix}_{section}") for section in sections}
     concurrently(warehouse.spark, lambda section: tables[section].replace(sections[section]), sections)
     return row_counts({section: table.read() for section, table in tables.items()}).select(
         F.array_position(F.lit(list(sections)), F.col("relation_name")).cast("int").alias("section_no"),

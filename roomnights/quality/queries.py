@@ -15,7 +15,7 @@ from roomnights.models.staging import publish_staging, read_portfolio, read_stag
 from roomnights.operators.joins import union_all
 from roomnights.operators.sampling import sample_days
 from roomnights.plans.build import build_from_folder
-from roomnights.quality import audits, monitoring, profiling, reconciliation, staging_checks, suite
+from roomnights.quality import audits, diagnosis, monitoring, profiling, reconciliation, staging_checks, suite
 from roomnights.sources.dataset import EXPORT_DATE, read_changes, read_raw
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
 from roomnights.sources.warehouse import Warehouse
@@ -46,6 +46,32 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.run_suite(build_from_folder(spark, data_dir)).report
 
 
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated ids whose copies disagree, and on which columns: the repeats that can change the mart."""
+    return union_all(
+        diagnosis.disagreeing_copies(read_staged(spark, data_dir, entity), entity.key).select(
+            staging_checks.relation_name(entity), "*"
+        )
+        for entity in ENTITIES
+    )
+
+
+def repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphaned references that are only padded or recased, with the id that was surely meant."""
+    portfolio = read_portfolio(spark, data_dir)
+    return union_all(
+        diagnosis.repairable_references(portfolio.of(child), portfolio.of(parent), parent.key).select(
+            staging_checks.relation_name(child), F.lit(parent.key).alias("column_name"), "*"
+        )
+        for child, parent in staging_checks.PARENT_OF.items()
+    )
+
+
+def mart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The properties and rooms that give the mart no night at all, each with the reason."""
+    return diagnosis.never_available(read_staged(spark, data_dir, PROPERTIES), read_staged(spark, data_dir, ROOMS))
+
+
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the raw tables beside those of their staging views."""
     warehouse = Warehouse.over_folder(spark, data_dir)

@@ -91,7 +91,9 @@ def _night_adjustments(portfolio: Portfolio) -> DataFrame:
         "occupied": intervals.intersect(occupied, windows, ["room_id"]),
         "listed": intervals.intersect(occupied, listed_windows, ["room_id"]),
     }
-    tagged = union_all(rows.select("property_id", START, END, F.lit(step).alias("step")) for step, rows in steps.items())
+    tagged = union_all(
+        rows.select("property_id", START, END, F.lit(step).alias("step")) for step, rows in steps.items()
+    )
     nights = {step: intervals.sum_nights(F.col("step") == step) for step in steps}
     return (
         intervals.split_by(tagged, "month")

@@ -3,8 +3,8 @@
 from collections.abc import Iterable
 
 from roomnights.conflicts.sql import OVERLAPS
-from roomnights.models.sql import PROPERTY_MONTHS, date_of, dates_from, month_of, on_model, timestamp_of, utc
-from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS
+from roomnights.models.sql import PROPERTY_MONTHS, date_of, dates_from, folded, month_of, on_model, timestamp_of, utc
+from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
 
 _REQUIRED = [
     ("properties", "property_id", "property_id"),
@@ -191,3 +191,40 @@ SNAPSHOT_FEED_RECONCILIATION_SQL = _union(
         WHERE export_updated_at IS DISTINCT FROM feed_updated_at"""
     for entity in (PROPERTIES, ROOMS)
 )
+CONFLICTING_COPIES_SQL = on_model(
+    _union(
+        f"""SELECT '{entity.staging_view}' AS relation_name, {entity.key} AS id_value, '{column}' AS column_name,
+                   count(*) AS n_records, count(DISTINCT [{column}]) AS n_values
+            FROM {entity.name} GROUP BY {entity.key} HAVING n_values > 1"""
+        for entity in ENTITIES
+        for column in entity.staged_columns[1:]
+    )
+)
+REPAIRABLE_REFERENCES_SQL = on_model(
+    _union(
+        f"""SELECT '{child.staging_view}' AS relation_name, '{parent.key}' AS column_name, missing_key,
+                   min({parent.key}) AS suggested_key, n_records
+            FROM (SELECT {parent.key} AS missing_key, count(*) AS n_records FROM {child.name} GROUP BY 1)
+            JOIN {parent.name} ON {folded("missing_key")} = {folded(parent.key)}
+            GROUP BY missing_key, n_records HAVING count(DISTINCT {parent.key}) = 1 AND suggested_key <> missing_key"""
+        for child, parent in ((ROOMS, PROPERTIES), (TENANCIES, ROOMS))
+    )
+)
+MART_EXCLUSIONS_SQL = on_model(
+    """
+    SELECT DISTINCT 'property' AS entity_type, property_id AS entity_id,
+           CASE WHEN property_id NOT IN (SELECT property_id FROM leases) THEN 'missing_lease_date'
+                WHEN property_id NOT IN (SELECT property_id FROM properties WHERE lease_start_date <= lease_end_date)
+                THEN 'reversed_lease'
+                WHEN property_id NOT IN (FROM opened) THEN 'deleted_before_lease'
+                WHEN property_id IN (SELECT property_id FROM rooms) THEN 'rooms_deleted_before_lease'
+                ELSE 'no_rooms' END AS reason
+    FROM properties ANTI JOIN nights USING (property_id)
+    UNION ALL
+    SELECT 'room', room_id,
+           CASE WHEN bool_or(property_id IN (FROM opened)) THEN 'deleted_before_lease'
+                WHEN bool_or(property_id IN (SELECT property_id FROM properties)) THEN 'property_never_available'
+                WHEN count(property_id) > 0 THEN 'unknown_property' ELSE 'no_property' END
+    FROM rooms ANTI JOIN nights USING (room_id) GROUP BY room_id""",
+    opened="SELECT property_id FROM leases WHERE lease_start_date <= last_available_date",
+)

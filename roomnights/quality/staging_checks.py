@@ -23,7 +23,7 @@ ACCEPTED_STATUSES = (ACTIVE, CANCELLED)
 def missing_required_values(portfolio: Portfolio) -> DataFrame:
     return union_all(
         checks.missing_values(portfolio.of(entity), columns).select(
-            _relation_name(entity), "column_name", F.col(entity.key).alias("record_id")
+            relation_name(entity), "column_name", F.col(entity.key).alias("record_id")
         )
         for entity, columns in REQUIRED_COLUMNS.items()
     )
@@ -32,7 +32,7 @@ def missing_required_values(portfolio: Portfolio) -> DataFrame:
 def repeated_ids(portfolio: Portfolio) -> DataFrame:
     return union_all(
         checks.repeated_values(portfolio.of(entity), entity.key).select(
-            _relation_name(entity),
+            relation_name(entity),
             F.lit(entity.key).alias("column_name"),
             F.col(entity.key).alias("id_value"),
             "n_records",
@@ -45,7 +45,7 @@ def broken_references(portfolio: Portfolio) -> DataFrame:
     """Rooms without a property and tenancies without a room. A soft-deleted parent is still a parent."""
     return union_all(
         checks.orphans(portfolio.of(child), portfolio.of(parent), parent.key).select(
-            _relation_name(child),
+            relation_name(child),
             F.lit(parent.key).alias("column_name"),
             F.col(child.key).alias("record_id"),
             F.col(parent.key).alias("missing_key"),
@@ -58,5 +58,5 @@ def unknown_statuses(tenancies: DataFrame) -> DataFrame:
     return checks.unaccepted_values(tenancies, "status", ACCEPTED_STATUSES)
 
 
-def _relation_name(entity: Entity) -> Column:
+def relation_name(entity: Entity) -> Column:
     return F.lit(entity.staging_view).alias("relation_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,6 +16,8 @@ from roomnights.sources.warehouse import Warehouse
 
 BASE_STEP = 0
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -46,20 +48,20 @@ class ChangeLog:
         if step > BASE_STEP and step % self.compact_after == 0:
             self.reset(self.current(before=step))
 
-    def written_by(self, step: int) -> DataFrame:
-        return self.table.read().where(F.col("step") == step).drop("step")
+    def history(self, before: int | None = None) -> DataFrame:
+        """Every stored row with its ``step``, superseded or not, optionally only those before a step."""
+        return self.table.read() if before is None else self.table.read().where(F.col("step") < before)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, optionally as it stood before a step.
+    def current(self, before: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The latest row of each key, optionally as it stood before a step, and ``only`` if a filter keeps it.
 
-        Only the later steps are grouped. The base, which holds nearly all rows, is merely filtered.
+        Only the later steps are grouped. The base, which holds nearly all rows, is filtered first
+        and then loses the keys that those steps supersede.
         """
-        rows = self.table.read()
-        if before is not None:
-            rows = rows.where(F.col("step") < before)
+        rows = self.history(before)
         base, updates = rows.where(F.col("step") == BASE_STEP), rows.where(F.col("step") > BASE_STEP)
-        unchanged = skew_join(base, updates.select(*self.key), self.key, "left_anti", null_safe=True)
-        return unchanged.unionByName(latest(updates, self.key, ["step"])).select(*rows.columns).drop("step")
+        unchanged = skew_join(only(base), updates.select(*self.key), self.key, "left_anti", null_safe=True)
+        return unchanged.unionByName(only(latest(updates, self.key, ["step"]))).drop("step")
 
 
 def with_step(rows: DataFrame, step: int) -> DataFrame:

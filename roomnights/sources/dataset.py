@@ -26,6 +26,11 @@ def read_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
     return spark.read.schema(entity.feed_schema).parquet(table_path(data_dir, entity.feed))
 
 
+def stream_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """The change feed of an entity as a stream of the files that land in its directory."""
+    return spark.readStream.schema(entity.feed_schema).parquet(table_path(data_dir, entity.feed))
+
+
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed lines of JSONL exports, each with its file, position and batch."""
     return spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(data_dir, "export_lines"))

@@ -18,18 +18,22 @@ _ENTITY_PREFIX = "^(" + "|".join(entity.name for entity in ENTITIES) + ")(?![a-z
 
 
 def read_export_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read export files as unparsed lines, in the shape of ``EXPORT_LINE_SCHEMA``.
+    """Read export files as unparsed lines, in the shape of ``EXPORT_LINE_SCHEMA``."""
+    return as_export_lines(_with_origin(spark.read.text(location, recursiveFileLookup=True)))
+
+
+def stream_export_text(spark: SparkSession, location: str) -> DataFrame:
+    """The text of export files as they land. Each micro-batch is ready for ``as_export_lines``."""
+    return _with_origin(spark.readStream.text(location, recursiveFileLookup=True))
+
+
+def as_export_lines(text: DataFrame) -> DataFrame:
+    """Give the lines of whole files their number, batch and entity.
 
     A large file is still split among tasks. A line's number is its position in its split plus the
     number of lines in the file's earlier splits.
     """
-    lines = spark.read.text(location, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+    lines = text.withColumn("position", F.monotonically_increasing_id())
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
     shifts = (
         lines.groupBy("file_name", "split")
@@ -57,6 +61,15 @@ def write_export_files(raw_tables: Mapping[Entity, DataFrame], location: str) ->
         documents.union(blank_line).write.text(f"{location}/{entity.name}")
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def _batch_of(path: Column) -> Column:
     return F.coalesce(F.regexp_extract(path, "/batch_id=([0-9]+)/", 1).try_cast("bigint"), F.lit(1))
 

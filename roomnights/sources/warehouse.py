@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.scratch import absolute, scratch_namespace, scratch_path
 from roomnights.session import sql_string
@@ -73,5 +73,8 @@ class Warehouse:
     def raw_table(self, name: str, **layout) -> Table:
         return self.table(self.raw, name, **layout)
 
+    def read_raw(self, entity: Entity) -> DataFrame:
+        return self.spark.table(f"{self.raw}.{entity.raw_table}")
+
     def mart_table(self, name: str, **layout) -> Table:
         return self.table(self.marts, name, **layout)

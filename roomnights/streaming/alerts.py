@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomnights.conflicts.double_bookings import pair_columns
 from roomnights.functions.dates import is_later_by
 from roomnights.history.current import VersionLog
-from roomnights.models.occupancy import valid_stays
+from roomnights.models.occupancy import room_spans, touches_span, valid_stays
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.overlaps import overlapping_pairs
@@ -38,8 +38,7 @@ class DoubleBookingAlerts(StreamJob):
             self.tenancies.initialize(raw_tenancies)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.tenancies.merge(batch_no + 1, batch)
-        changed = self.tenancies.new_versions(batch_no + 1)
+        changed = self.tenancies.merge(batch_no + 1, batch).select("new.*")
         verdicts = [self._collisions(changed).withColumn("is_open", F.lit(True))]
         if batch_no > 0:
             self.alerts.compact_if_due(batch_no)
@@ -52,10 +51,8 @@ class DoubleBookingAlerts(StreamJob):
         return self.alerts.current().where("is_open").drop("is_open")
 
     def _collisions(self, changed: DataFrame) -> DataFrame:
-        spans = valid_stays(changed).groupBy("room_id").agg(F.min(START).alias("earliest"), F.max(END).alias("latest"))
-        within_span = (F.col(START) < F.col("latest")) & (F.col(END) > F.col("earliest"))
         nearby = (
-            skew_join(valid_stays(self.tenancies.read()), spans, ["room_id"], "left_semi", within_span)
+            valid_stays(self.tenancies.read_matching(room_spans(valid_stays(changed)), "room_id", touches_span()))
             .join(changed.select("tenancy_id", F.lit(True).alias("is_changed")), "tenancy_id", "left")
             .select("tenancy_id", "room_id", START, END, F.col("is_changed").isNotNull().alias("is_changed"))
         )

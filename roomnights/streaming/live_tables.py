@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from roomnights.history.refresh import IncrementalMart
 from roomnights.ingest import quarantine
+from roomnights.sources.export_files import as_export_lines
 from roomnights.sources.schemas import PROPERTIES, ROOMS, TENANCIES
 from roomnights.sources.warehouse import Warehouse
 from roomnights.streaming.job import StreamJob
@@ -24,6 +25,13 @@ class ExportIngest(StreamJob):
         return quarantine.outcome_counts(self.warehouse)
 
 
+class ExportFileIngest(ExportIngest):
+    """The same, straight from the text of JSONL files. A micro-batch always holds whole files."""
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        quarantine.route_lines(self.warehouse, as_export_lines(batch))
+
+
 class LiveMart(StreamJob):
     """The monthly mart over fixed, staged properties and rooms, kept current as tenancies change."""
 

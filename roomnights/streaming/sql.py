@@ -30,11 +30,13 @@ STREAM_MONTHLY_OCCUPANCY_SQL = CORRECTED_MART
 STREAM_DOUBLE_BOOKING_ALERTS_SQL = on_model(
     f"""
     FROM ({OVERLAPS})
-    WHERE overlap_start < overlap_end_exclusive AND (tenancy_id_a IN (FROM streamed) OR tenancy_id_b IN (FROM streamed))""",
+    WHERE overlap_start < overlap_end_exclusive
+      AND (tenancy_id_a IN (FROM streamed) OR tenancy_id_b IN (FROM streamed))""",
     tenancies=winners(TENANCIES),
     streamed="SELECT tenancy_id FROM tenancies WHERE change_id IS NOT NULL",
 )
 STREAM_ORPHAN_ALERTS_SQL = """
     SELECT change_id, ingested_at, _id AS tenancy_id, roomId AS room_id FROM tenancy_changes t
     WHERE roomId IS NOT NULL AND roomId NOT IN (SELECT _id FROM raw_rooms)
-      AND NOT EXISTS (FROM room_changes r WHERE r._id = t.roomId AND r.ingested_at <= t.ingested_at + INTERVAL 1 HOUR)"""
+      AND NOT EXISTS (FROM room_changes r
+                      WHERE r._id = t.roomId AND r.ingested_at <= t.ingested_at + INTERVAL 1 HOUR)"""

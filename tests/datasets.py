@@ -114,12 +114,13 @@ class Awkward:
 
     def tenancy(self) -> dict:
         check_in = self.day()
+        lengths = -15, 0, 1, 15, 15, 15, 30, 30, 45, 150
         return {
             "_id": self.id("t", 1500, hot_share=0.03),
             "roomId": self.reference("r", 46),
             "tenant_id": self.reference("u", 8),
             "checkInDate": self.date_text(check_in),
-            "checkOutDate": self.date_text(check_in + timedelta(days=self.pick(-15, 0, 1, 15, 15, 15, 30, 30, 45, 150))),
+            "checkOutDate": self.date_text(check_in + timedelta(days=self.pick(*lengths))),
             "status": self.rarely(self.pick(*["active"] * 4, "\u00a0ACTIVE\t", "Cancelled\n"), "canceled", "", None),
             "updatedAt": self.instant_text(),
         }
@@ -144,7 +145,8 @@ class Awkward:
             "rooms": self.documents(self.room, 30),
             "tenancies": self.documents(self.tenancy, 80),
         }
-        broken = ['{"_id": "r', "[1]", '{"_id": null}', '{"_id": "r", "Type": 1, "b": 2}', '{"_id": "r", "type": {}}', "{}"]
+        broken = ['{"_id": "r', "[1]", '{"_id": null}', '{"_id": "r", "Type": 1, "b": 2}']
+        broken += ['{"_id": "r", "type": {}}', "{}"]
         return [
             *exported(1, **sound),
             *exported(2, **messy, notes=["not an entity"]),
@@ -173,5 +175,5 @@ class Awkward:
 
     def instant_text(self) -> str | None:
         day = self.pick("2024-11-30", "2025-06-15", "2025-12-31", "2026-01-01", "2026-02-27")
-        time = self.pick("", " 00:00:00", "T00:00:00.000001Z", "T00:20:00Z", " 00:40:00", "T01:30:00+05:30", "T23:00:00-05:00")
-        return self.rarely(day + time, "12:30:00", "2025", "1735689600", "", None)
+        times = "", " 00:00:00", "T00:00:00.000001Z", "T00:20:00Z", " 00:40:00", "T01:30:00+05:30", "T23:00:00-05:00"
+        return self.rarely(day + self.pick(*times), "12:30:00", "2025", "1735689600", "", None)

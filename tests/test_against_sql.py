@@ -1,21 +1,21 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB on the same folder."""
 
-import importlib
+import importlib.util
 
 import pytest
 
+from roomnights.registry import QUERY_PACKAGES, queries_of
 from tests.comparison import assert_same_rows, run_sql
 
-PACKAGES = ("models", "ingest", "plans", "quality", "history", "analytics", "conflicts", "streaming")
-
 
 def stated_queries():
     """Each query ``name`` whose package has a statement ``NAME_SQL``."""
-    for package in PACKAGES:
-        statements = vars(importlib.import_module(f"roomnights.{package}.sql"))
-        for name, query in vars(importlib.import_module(f"roomnights.{package}.queries")).items():
-            if f"{name.upper()}_SQL" in statements:
-                yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
+    for package in QUERY_PACKAGES:
+        if importlib.util.find_spec(f"roomnights.{package}.sql"):
+            statements = vars(importlib.import_module(f"roomnights.{package}.sql"))
+            for name, query in queries_of(package).items():
+                if f"{name.upper()}_SQL" in statements:
+                    yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])

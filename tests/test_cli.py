@@ -1,10 +1,17 @@
+"""The commands, end to end. The exports and their bad lines are made up for the tests."""
+
 import json
 
 import pytest
 
 from roomnights.cli import main
 from roomnights.session import unique_name
-from tests.datasets import a_property, a_room, a_stay
+from roomnights.sources.dataset import read_changes, read_raw, table_path
+from roomnights.sources.schemas import ENTITIES, ROOMS
+from tests.comparison import rows_of
+from tests.datasets import a_property, a_room, a_stay, delivered
+
+FOUR_NIGHTS = a_stay("t", "2028-02-01", "2028-02-05")
 
 
 def write_export(folder, **entities):
@@ -18,7 +25,7 @@ def test_the_commands_take_an_export_to_a_tested_mart(spark, tmp_path, capsys):
     name = unique_name("cli")
     target = ["--warehouse", name, "--location", str(tmp_path / "it's a warehouse")]
     inventory = {"properties": [a_property()], "rooms": [a_room()]}
-    sound = write_export(tmp_path / "sound", **inventory, tenancies=[a_stay("t", "2028-02-01", "2028-02-05")])
+    sound = write_export(tmp_path / "sound", **inventory, tenancies=[FOUR_NIGHTS])
     repeated = write_export(tmp_path / "repeated", **inventory, tenancies=[a_stay("t", "2028-02-01", "2028-02-09")] * 2)
     incomplete = write_export(tmp_path / "incomplete", **inventory)
 
@@ -30,7 +37,8 @@ def test_the_commands_take_an_export_to_a_tested_mart(spark, tmp_path, capsys):
     assert "2028-02-01" in capsys.readouterr().out
     assert main(["load", "--exports", incomplete, *target]) == 1
     assert main(["load", "--exports", repeated, *target]) == 0
-    assert main(["build", "--gate", *target]) == main(["test", *target]) == 1
+    assert main(["build", "--gate", *target]) == main(["test", "--store-failures", *target]) == 1
+    assert rows_of(spark.table(f"{name}_marts.failing_unique")) == [("stg_tenancies", "tenancy_id", "t", 2)]
     assert occupied_nights() == [4]
     assert main(["backfill", "--first-month", "2028-02-01", "--last-month", "2028-02-01", *target]) == 0
     assert occupied_nights() == [8]
@@ -38,8 +46,65 @@ def test_the_commands_take_an_export_to_a_tested_mart(spark, tmp_path, capsys):
     assert occupied_nights() == []
 
 
-def test_a_query_is_found_by_package_and_name(spark, small_dir, tmp_path):
-    assert main(["query", "models.date_bounds", "--data", small_dir, "--output", str(tmp_path / "bounds")]) == 0
-    assert spark.read.parquet(str(tmp_path / "bounds")).columns == ["min_date", "max_date"]
+def test_a_query_is_found_by_name_and_leaves_no_scratch(spark, small_dir, tmp_path):
+    namespaces = spark.sql("SHOW NAMESPACES").collect()
+    assert main(["query", "stg_rooms", "--data", small_dir, "--output", str(tmp_path / "rooms")]) == 0
+    assert spark.read.parquet(str(tmp_path / "rooms")).count() == read_raw(spark, small_dir, ROOMS).count()
+    assert spark.sql("SHOW NAMESPACES").collect() == namespaces
     with pytest.raises(SystemExit):
-        main(["query", "models.nothing", "--data", small_dir])
+        main(["query", "nothing", "--data", small_dir])
+
+
+def test_bad_lines_can_be_archived_and_quarantined_in_a_batch_or_a_stream(spark, tmp_path):
+    name = unique_name("cli")
+    exports = ["--warehouse", name, "--exports", write_export(tmp_path / "landing", rooms=[a_room(), {"door": 1}])]
+    stream = ["stream-exports", *exports, "--checkpoint", str(tmp_path / "checkpoint")]
+    assert main(["archive", *exports]) == main(["quarantine", *exports]) == main(stream) == 0
+    write_export(tmp_path / "landing" / "batch_id=2", rooms=[{"door": 2}, a_room("r2"), a_room("r3")])
+    assert main(stream) == 0
+    assert spark.table(f"{name}_raw.archived_files").first().line_count == 2
+    assert rows_of(spark.table(f"{name}_raw.quarantine").select("batch_id", "line_no")) == [(1, 2), (2, 1)]
+    accepted = spark.table(f"{name}_raw.accepted_rooms").select("batch_id", "line_no", "_id")
+    assert rows_of(accepted) == [(1, 1, "r"), (2, 2, "r2"), (2, 3, "r3")]
+
+
+@pytest.fixture
+def loaded(spark, tmp_path):
+    """The name of a warehouse whose raw tables hold one room with a stay of four nights."""
+    name = unique_name("cli")
+    export = write_export(tmp_path / "export", properties=[a_property()], rooms=[a_room()], tenancies=[FOUR_NIGHTS])
+    assert main(["load", "--exports", export, "--warehouse", name]) == 0
+    return name
+
+
+@pytest.fixture
+def changes(spark, tmp_path, folder_of):
+    """Feeds as directories of files. One booking overlaps the stored stay, and one is for an unknown room."""
+    bookings = [a_stay("new", "2028-02-03", "2028-02-11"), a_stay("lost", None, None, "nowhere")]
+    folder = folder_of(
+        tenancy_changes=delivered(*[("2026-01-01", booking) for booking in bookings]),
+        room_changes=delivered(("2026-01-02", a_room())),
+    )
+    for entity in ENTITIES:
+        read_changes(spark, folder, entity).write.parquet(table_path(str(tmp_path / "feeds"), entity.feed))
+    return str(tmp_path / "feeds")
+
+
+def test_an_increment_can_be_offered_twice(spark, loaded, changes):
+    for _ in range(2):
+        assert main(["refresh", "--warehouse", loaded, "--changes", changes, "--increment", "1"]) == 0
+        assert spark.table(f"{loaded}_marts.monthly_occupancy").first().occupied_room_nights == 10
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "value"),
+    [
+        ("mart", "monthly_occupancy", "occupied_room_nights", 10),
+        ("double-bookings", "double_booking_alerts", "tenancy_id_a", "new"),
+        ("orphans", "orphan_alerts", "room_id", "nowhere"),
+    ],
+)
+def test_a_streaming_job_follows_the_feeds(spark, loaded, changes, tmp_path, job, table, column, value):
+    checkpoint = str(tmp_path / "checkpoint")
+    assert main(["stream-changes", job, "--warehouse", loaded, "--changes", changes, "--checkpoint", checkpoint]) == 0
+    assert rows_of(spark.table(f"{loaded}_marts.{table}").select(column)) == [(value,)]

@@ -19,7 +19,8 @@ def data_dir(request):
 
 
 def test_distinct_tenants_are_within_five_percent(spark, data_dir):
-    estimates, exact = rows_of(approx_distinct_tenants(spark, data_dir)), rows_of(run_sql(EXACT_DISTINCT_TENANTS_SQL, data_dir))
+    estimates = rows_of(approx_distinct_tenants(spark, data_dir))
+    exact = rows_of(run_sql(EXACT_DISTINCT_TENANTS_SQL, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert [row[3] for row in estimates] == pytest.approx([row[3] for row in exact], rel=0.05)
 
@@ -47,7 +48,8 @@ def test_dominant_references_are_exactly_those_above_the_share(spark, data_dir):
 
 def test_the_audit_sample_stands_for_each_city(spark, data_dir):
     population, samples = defaultdict(set), defaultdict(list)
-    for city, *night in rows_of(run_sql(on_model("SELECT DISTINCT city, room_id, night, is_occupied FROM nights"), data_dir)):
+    city_nights = on_model("SELECT DISTINCT city, room_id, night, is_occupied FROM nights")
+    for city, *night in rows_of(run_sql(city_nights, data_dir)):
         population[city].add(tuple(night))
     for city, *night, weight in rows_of(room_night_audit_sample(spark, data_dir)):
         samples[city].append(tuple(night))
@@ -57,7 +59,8 @@ def test_the_audit_sample_stands_for_each_city(spark, data_dir):
     for city, nights in population.items():
         sample, dates = samples[city], sorted(night[1] for night in nights)
         assert len(sample) == len(set(sample) & nights) == min(400, len(nights))
-        assert sum(n[2] for n in sample) / len(sample) == pytest.approx(sum(n[2] for n in nights) / len(nights), abs=0.12)
+        occupied_share = sum(n[2] for n in nights) / len(nights)
+        assert sum(n[2] for n in sample) / len(sample) == pytest.approx(occupied_share, abs=0.12)
         for day in dates[:: len(dates) // 20 + 1]:
             share_before = bisect.bisect_left(dates, day) / len(dates)
             assert sum(n[1] < day for n in sample) / len(sample) == pytest.approx(share_before, abs=0.12)

@@ -113,7 +113,8 @@ def test_an_increment_stopped_while_swapping_partitions_can_be_run_again(warehou
 
 
 def test_a_backfill_stays_within_its_months(spark, warehouse, folder_of):
-    files = publish_mart(warehouse, read_portfolio(spark, folder_of(raw_properties=[LEASE], raw_rooms=[a_room()]))).inputFiles()
+    vacant = read_portfolio(spark, folder_of(raw_properties=[LEASE], raw_rooms=[a_room()]))
+    files = publish_mart(warehouse, vacant).inputFiles()
     corrected = folder_of(
         raw_properties=[LEASE],
         raw_rooms=[a_room(deletedAt="2028-03-01")],

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import a_property, a_room, a_stay, exported
 
 STAY = a_stay("t", "2028-02-01", "2028-02-05")
+UNDECLARED = STAY | {"deletedAt": None}
 
 
 def stored_ids(warehouse):
@@ -22,7 +23,7 @@ def test_a_refused_export_keeps_its_table_and_skips_the_later_ones(spark, wareho
     folder = folder_of(
         export_lines=[
             *exported(1, properties=[a_property("p1")], rooms=[a_room("r1"), "", a_room("r1")], tenancies=[STAY]),
-            *exported(2, properties=[a_property("p2")], rooms=[a_room("r2"), "{"], tenancies=[STAY | {"deletedAt": None}]),
+            *exported(2, properties=[a_property("p2")], rooms=[a_room("r2"), "{"], tenancies=[UNDECLARED]),
             *exported(3, properties=[a_property("p3")], rooms=[a_room("r3")]),
         ]
     )
@@ -81,7 +82,8 @@ def test_every_line_is_accepted_or_quarantined_once(spark, warehouse, folder_of)
 def test_the_archive_is_appended_to_and_completes_a_stopped_batch(spark, warehouse, folder_of, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     texts = [f"línea {number}" for number in range(40)] + ["", "{"]
-    lines = read_export_lines(spark, folder_of(export_lines=(exported(1, rooms=texts) + exported(2, notes=texts))[::-1]))
+    batches = exported(1, rooms=texts) + exported(2, notes=texts)
+    lines = read_export_lines(spark, folder_of(export_lines=reversed(batches)))
     archive = ExportArchive(warehouse)
     archive.append_batch(lines, 1)
     first_files = set(archive.lines.read().inputFiles())

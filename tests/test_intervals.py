@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.overlaps import overlapping_pairs, repeat_rows
+from roomnights.operators.overlaps import overlap_sums, overlapping_pairs, repeat_rows, signed_outline
 from tests.comparison import rows_of, table_of
 
 ORIGIN = date(1969, 11, 1)
@@ -31,6 +31,10 @@ def days(start, end):
     return [start + timedelta(offset) for offset in range((end - start).days)]
 
 
+def overlap(one, other):
+    return one[1] < other[2] and other[1] < one[2]
+
+
 def covered(rows):
     return {(key, day) for key, start, end in rows for day in days(start, end)}
 
@@ -80,8 +84,8 @@ def test_stack_counts_the_intervals_over_each_day(spark, rows):
 def test_split_by_puts_every_day_in_its_period(spark, rows, period):
     first_day = {"month": {"day": 1}, "year": {"month": 1, "day": 1}}[period]
     expected = Counter(day.replace(**first_day) for _, start, end in rows for day in days(start, end))
-    found = intervals.split_by(table_of(spark, rows, SCHEMA), period).groupBy(period).agg(intervals.sum_nights().alias("n"))
-    assert dict(rows_of(found)) == expected
+    pieces = intervals.split_by(table_of(spark, rows, SCHEMA), period)
+    assert dict(rows_of(pieces.groupBy(period).agg(intervals.sum_nights().alias("nights")))) == expected
 
 
 @few_large_examples
@@ -91,10 +95,7 @@ def test_overlapping_pairs_match_comparing_all_pairs(spark, rows):
     for number, (key, start, end) in enumerate(rows):
         by_key[key].append((number, start, end))
     expected = sorted(
-        (one[0], other[0])
-        for group in by_key.values()
-        for one, other in combinations(group, 2)
-        if one[1] < other[2] and other[1] < one[2]
+        (one[0], other[0]) for group in by_key.values() for one, other in combinations(group, 2) if overlap(one, other)
     )
     numbered = table_of(spark, [(*row, number) for number, row in enumerate(rows)], f"{SCHEMA}, number int")
     numbers = "first.number", "second.number"
@@ -107,6 +108,25 @@ def test_overlapping_pairs_match_comparing_all_pairs(spark, rows):
     assert found(F.col("number") % 3 == 0) == [(a, b) for a, b in expected if a % 3 == 0 or b % 3 == 0]
 
 
+@few_large_examples
+@given(spans(min_length=-6))
+@example([(0, date.min, date.max), (0, date.max, date.min), (0, date.min, date.min), (0, ORIGIN, ORIGIN)] * 2)
+def test_overlap_sums_match_comparing_all_pairs(spark, rows):
+    expected = [(*one, sum(one[0] == other[0] and overlap(one, other) for other in rows)) for one in sorted(set(rows))]
+    assert rows_of(overlap_sums(table_of(spark, rows, SCHEMA), ["key"], overlaps=F.lit(1))) == expected
+
+
+@few_large_examples
+@given(spans(min_length=-6), spans(min_length=-6))
+def test_an_outline_counts_its_key_once_for_whatever_overlaps_it(spark, rows, probes):
+    outline = rows_of(signed_outline(table_of(spark, rows, SCHEMA), ["key"]))
+    for probe in probes:
+        signs = Counter()
+        for piece in outline:
+            signs[piece[0]] += piece[3] * overlap(piece, probe)
+        assert signs == Counter({row[0] for row in rows if overlap(row, probe)})
+
+
 def test_touching_intervals_share_a_run_only_on_request(spark):
     first, second, third = date(2024, 1, 1), date(2024, 1, 10), date(2024, 1, 20)
     rows = table_of(spark, [(1, first, second), (1, second, third)], SCHEMA)

@@ -75,10 +75,12 @@ def test_outcomes_from_the_cutoff_on_do_not_reach_the_model(spark, folder_of, qu
     stays = [
         row | {"_id": f"t{number}"}
         for number, row in enumerate(tables["raw_tenancies"])
-        if len(row["checkInDate"] or "") == len(row["checkOutDate"] or "") == 10 and row["checkInDate"] < row["checkOutDate"]
+        if len(row["checkInDate"] or "") == len(row["checkOutDate"] or "") == 10
+        and row["checkInDate"] < row["checkOutDate"]
     ]
     changed = [row | change if row["checkInDate"] >= cutoff and row["status"] == "active" else row for row in stays]
-    before, after = [query(spark, folder_of(**tables | {"raw_tenancies": rows})).toArrow() for rows in (stays, changed[::-1])]
+    folders = [folder_of(**tables | {"raw_tenancies": rows}) for rows in (stays, changed[::-1])]
+    before, after = [query(spark, folder).toArrow() for folder in folders]
     predictions = [*key, before.column_names[-1]]
     assert before.num_rows > 10
     assert_same_rows(after.select(predictions), before.select(predictions))
@@ -92,7 +94,8 @@ def test_the_forecast_beats_the_last_rate_and_the_overall_rate(spark, request, f
     def error(predicted):
         return np.sqrt(np.mean((predicted - months.actual_rate) ** 2))
 
-    assert error(months.predicted_rate) <= 0.97 * min(error(months.baseline_rate), error(scalar(OVERALL_RATE, data_dir)))
+    naive_error = min(error(months.baseline_rate), error(scalar(OVERALL_RATE, data_dir)))
+    assert error(months.predicted_rate) <= 0.97 * naive_error
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])

@@ -44,7 +44,9 @@ RULES = {
     "nested and overlapping stays count once": case([(29, 24)], stays=[feb(1, 20), feb(3, 5), feb(10, 25)]),
     "a stay creates no availability": case([(29, 29)], stays=[{"check_in": "0001-01-01", "check_out": "9999-12-31"}]),
     "copies of a room unite their nights": case([(29, 0)], rooms=[{}, {"deletedAt": "2028-02-10"}]),
-    "copies of a lease unite their nights": case([(19, 10)], [{"end": "2028-02-09"}, {"start": "2028-02-20"}], stays=[feb(5, 25)]),
+    "copies of a lease unite their nights": case(
+        [(19, 10)], [{"end": "2028-02-09"}, {"start": "2028-02-20"}], stays=[feb(5, 25)]
+    ),
     "each name of a property has its own row": case([(29, 5), (29, 5)], [{}, {"name": None}], stays=[feb(10, 15)]),
     "a lease can run to the end of the calendar": case([(31, 0)], [{"start": "9999-12-01", "end": "9999-12-31"}]),
 }

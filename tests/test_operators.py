@@ -3,14 +3,14 @@
 import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from roomnights.operators.components import connected_components
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import skew_join
+from roomnights.operators.joins import salted_join, skew_join
 from roomnights.operators.ordering import sorted_by, with_rank
 from roomnights.operators.sampling import sample_days
 from roomnights.operators.versions import latest, version_history
@@ -39,6 +39,15 @@ def test_skew_join_lets_spark_split_a_hot_key_against_a_grouped_side(spark, set_
     assert "skew=true" in final_plan(skew_join(facts, lookup, ["key"]))
 
 
+def test_salted_join_shares_the_pairs_of_a_crowded_key_among_tasks(spark):
+    rows = spark.range(900).selectExpr("if(id < 600, -1, id div 2) AS key", "id")
+    left, right = rows.withColumnRenamed("id", "low"), rows.withColumnRenamed("id", "high")
+    pairs = salted_join(left, right, ["key"], F.col("low") < F.col("high"), rows_per_salt=10)
+    found = rows_of(pairs.select("low", "high", F.spark_partition_id().alias("task")))
+    assert [row[:2] for row in found] == [*combinations(range(600), 2), *[(n, n + 1) for n in range(600, 900, 2)]]
+    assert max(Counter(task for _, _, task in found).values()) < len(found) / 3
+
+
 def test_null_keys_match_only_on_request(spark):
     left, right = table_of(spark, [(None, 1)], "key int, a int"), table_of(spark, [(None, 2)], "key int, b int")
     assert rows_of(skew_join(left, right, ["key"], "left")) == [(None, 1, None)]
@@ -63,7 +72,8 @@ def test_version_history_is_the_same_within_and_across_slices(spark):
         starts = [next(same) for _, same in groupby(own, key=lambda edit: edit[2])]
         for number, (start, following) in enumerate(pairwise([*starts, None]), start=1):
             expected.append((key, number, start[2], start[1], following and following[1], following is None))
-    table = table_of(spark, [(k, at.replace(tzinfo=UTC), v) for k, at, v in edits], "key int, at timestamp, value string")
+    in_utc = [(key, at.replace(tzinfo=UTC), value) for key, at, value in edits]
+    table = table_of(spark, in_utc, "key int, at timestamp, value string")
     assert rows_of(version_history(table, "key", "at", ["value"])) == expected
 
 

@@ -50,8 +50,8 @@ def test_row_checks_name_what_each_row_breaks(damaged_mart):
         ("overfull", "occupied_within_available"),
         ("overfull", "rate_in_range"),
     ]
-    unbalanced = mart_checks.unbalanced_rows(damaged_mart).collect()
-    assert [(row.property_id, row.balance) for row in unbalanced] == [("negative", 0), ("overfull", 0), ("unbalanced", -2)]
+    balances = [(row.property_id, row.balance) for row in mart_checks.unbalanced_rows(damaged_mart).collect()]
+    assert balances == [("negative", 0), ("overfull", 0), ("unbalanced", -2)]
 
 
 def test_the_suite_counts_the_failures_of_a_damaged_mart(quarter, damaged_mart):
@@ -67,7 +67,13 @@ def test_the_suite_counts_the_failures_of_a_damaged_mart(quarter, damaged_mart):
 
 @pytest.mark.parametrize(
     ("months", "strict", "failed"),
-    [([JAN, MAR], False, False), ([FEB, MAR], False, True), ([JAN, FEB], False, True), ([], False, False), ([], True, True)],
+    [
+        ([JAN, MAR], False, False),
+        ([FEB, MAR], False, True),
+        ([JAN, FEB], False, True),
+        ([], False, False),
+        ([], True, True),
+    ],
 )
 def test_coverage_looks_only_at_the_first_and_last_month(spark, quarter, months, strict, failed):
     assert mart_checks.period_coverage(quarter.properties, mart_of(spark, *months), strict).first().failed is failed
@@ -105,7 +111,11 @@ def test_stored_audit_sections_keep_their_order_from_file_to_file(spark, awkward
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     warehouse = build_from_folder(spark, awkward_dir)
     audits.store_validation_report(warehouse)
-    orders = {"cancelled": ["check_in_date"], "overlaps": ["room_id", "overlap_start"], "monthly_report": audits.REPORT_ORDER}
+    orders = {
+        "cancelled": ["check_in_date"],
+        "overlaps": ["room_id", "overlap_start"],
+        "monthly_report": audits.REPORT_ORDER,
+    }
     for section, order in orders.items():
         files = sorted(warehouse.mart_table(f"validation_{section}").read().inputFiles())
         assert is_ascending([row for file in files for row in spark.read.parquet(file).collect()], *order)

@@ -1,5 +1,7 @@
 """Streaming jobs under crashes, other reading orders and a lagging feed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -59,7 +61,7 @@ def booking_alerts(warehouse, data_dir):
 @pytest.mark.parametrize(
     ("job_for", "statement"),
     [
-        pytest.param(lambda warehouse, _: DistinctVersions(warehouse), sql.STREAM_DEDUPLICATE_CHANGES_SQL, id="versions"),
+        pytest.param(lambda warehouse, _: DistinctVersions(warehouse), sql.STREAM_DEDUPLICATE_CHANGES_SQL, id="log"),
         pytest.param(lambda warehouse, _: TenancyState(warehouse), sql.STREAM_TENANCY_STATE_SQL, id="state"),
         pytest.param(lambda warehouse, _: DailyActivity(warehouse), sql.STREAM_DAILY_ACTIVITY_SQL, id="activity"),
         pytest.param(live_mart, sql.STREAM_MONTHLY_OCCUPANCY_SQL, id="mart"),
@@ -68,9 +70,13 @@ def booking_alerts(warehouse, data_dir):
 )
 def test_a_shuffled_feed_and_a_crash_change_nothing(spark, warehouse, awkward_dir, feed, job_for, statement):
     changes = read_changes(spark, awkward_dir, TENANCIES)
-    for chunk in range(3):
-        job = feed(lambda: job_for(warehouse, awkward_dir), changes.where(F.col("change_id") % 3 == chunk), crash=chunk == 1)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    in_use = {*shared.iterdir(), Path(warehouse.location)}
+    for number in range(3):
+        chunk = changes.where(F.col("change_id") % 3 == number)
+        job = feed(lambda: job_for(warehouse, awkward_dir), chunk, crash=number == 1)
     assert_same_rows(job.read(), run_sql(statement, awkward_dir))
+    assert set(shared.iterdir()) == in_use
 
 
 def test_a_file_that_arrives_twice_is_stored_once(spark, warehouse, awkward_dir, feed):

@@ -1,12 +1,10 @@
-"""Stored tables: whole replacement, keyed updates, the change log and the scratch folder."""
+"""Stored tables: whole replacement, keyed updates and the change log."""
 
 import dataclasses
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from roomnights.scratch import materialize, shared_folder
 from roomnights.sources.change_log import ChangeLog
 from roomnights.sources.keyed_table import KeyedTable
 from roomnights.sources.warehouse import Warehouse
@@ -72,18 +70,14 @@ def test_a_change_log_reads_the_same_across_compaction_and_reruns(spark, warehou
     assert rows_of(log.current()) == [("a", 3), ("b", 0), ("c", 2), (None, 1)]
 
 
+def test_a_filter_on_a_change_log_never_revives_a_superseded_row(spark, warehouse):
+    log = ChangeLog.in_warehouse(warehouse, "numbers", ["key"])
+    for step, rows in enumerate([[("a", 1), ("b", 1), ("c", 0)], [("a", 0), ("c", 1), ("d", 1)], [("d", 0)]]):
+        log.write(step, table_of(spark, rows, SCHEMA))
+    assert rows_of(log.current(only=lambda rows: rows.where("value = 1"))) == [("b", 1), ("c", 1)]
+
+
 @pytest.mark.parametrize("name", ["", None, "two words", "a.b"])
 def test_a_warehouse_needs_a_usable_name(spark, name):
     with pytest.raises(ValueError, match="name"):
         Warehouse.named(spark, name)
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (file,) = materialize(spark.range(1, numPartitions=1), "one").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
