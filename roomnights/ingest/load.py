@@ -9,7 +9,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import decode, is_record, judge_lines
+from roomnights.ingest.records import breaks_schema, decode, is_record
+from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import report_rows
 from roomnights.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 
 class LoadError(RuntimeError):
-    """A raw table does not hold as many rows as the export that was just loaded into it."""
+    """An export gave another number of rows than it had when it was judged, so it was not published."""
 
 
 class Export(NamedTuple):
@@ -41,13 +42,11 @@ class Export(NamedTuple):
 
 def inspect_batches(lines: DataFrame) -> list[list[Export]]:
     """Judge all lines in one pass, and decide on the three exports of each batch, oldest batch first."""
+    name = F.when(F.col("entity").isin([entity.name for entity in ENTITIES]), F.col("entity"))
     tallies = (
-        judge_lines(lines.withColumn("is_record", is_record()))
-        .groupBy("batch_id", F.when(F.col("entity").isin([e.name for e in ENTITIES]), F.col("entity")).alias("name"))
-        .agg(
-            F.count_if("is_record").alias("line_count"),
-            F.count_if(F.col("is_record") & F.col("reason").isNotNull()).alias("violation_count"),
-        )
+        lines.select("batch_id", name.alias("name"), F.when(is_record(), breaks_schema()).alias("is_rejected"))
+        .groupBy("batch_id", "name")
+        .agg(F.count("is_rejected").alias("line_count"), F.count_if("is_rejected").alias("violation_count"))
     )
     batches: dict[int, dict[str, Row]] = {}
     for tally in tallies.collect():
@@ -55,20 +54,25 @@ def inspect_batches(lines: DataFrame) -> list[list[Export]]:
     return [_decide(batch_id, batches[batch_id]) for batch_id in sorted(batches)]
 
 
-def load_exports(warehouse: Warehouse, lines: DataFrame, exports: Iterable[Export]) -> list[int]:
-    """Load the accepted exports in order. Returns, for every export, its table's row count afterwards."""
+def load_exports(warehouse: Warehouse, lines: DataFrame, exports: Iterable[Export]) -> None:
+    """Load the accepted exports in order. Raw tables that nothing was ever loaded into are empty."""
     for entity in ENTITIES:
         warehouse.raw_table(entity.raw_table).create_if_absent(entity.raw_schema)
-    return [_load(warehouse, lines, export) for export in exports]
+    for export in exports:
+        if export.accepted:
+            _load(warehouse, lines, export)
 
 
 def load_every_batch(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Run the strict load once per batch, then store and return the report of what became of each export."""
-    exports = [export for batch in inspect_batches(lines) for export in batch]
-    outcomes = [
-        (export.batch_id, export.entity.name, export.status, export.line_count, export.violation_count, stored_rows)
-        for export, stored_rows in zip(exports, load_exports(warehouse, lines, exports), strict=True)
-    ]
+    outcomes = []
+    for exports in inspect_batches(lines):
+        load_exports(warehouse, lines, exports)
+        stored = concurrently(warehouse.spark, lambda export: warehouse.read_raw(export.entity).count(), exports)
+        outcomes += [
+            (export.batch_id, export.entity.name, export.status, export.line_count, export.violation_count, rows)
+            for export, rows in zip(exports, stored, strict=True)
+        ]
     report = warehouse.raw_table("load_report")
     report.replace(report_rows(warehouse.spark, outcomes, _REPORT_SCHEMA))
     return report.read()
@@ -98,14 +102,13 @@ def _decide(batch_id: int, tallies: Mapping[str, Row]) -> list[Export]:
     return exports
 
 
-def _load(warehouse: Warehouse, lines: DataFrame, export: Export) -> int:
+def _load(warehouse: Warehouse, lines: DataFrame, export: Export) -> None:
     table = warehouse.raw_table(export.entity.raw_table)
-    if not export.accepted:
-        return table.read().count()
     own_lines = lines.where((F.col("batch_id") == export.batch_id) & (F.col("entity") == export.entity.name))
-    table.replace(decode(own_lines.where(is_record()), export.entity.raw_columns))
-    stored_rows = table.read().count()
-    if stored_rows != export.line_count:
-        raise LoadError(f"{table.name} holds {stored_rows} rows, but batch {export.batch_id} has {export.line_count}.")
-    _log.info("Batch %d: loaded %d rows into %s.", export.batch_id, stored_rows, table.name)
-    return stored_rows
+
+    def verify(written: DataFrame) -> None:
+        if (rows := written.count()) != export.line_count:
+            raise LoadError(f"Batch {export.batch_id} gave {table.name} {rows} rows instead of {export.line_count}.")
+
+    table.replace(decode(own_lines.where(is_record()), export.entity.raw_columns), verify)
+    _log.info("Batch %d: loaded %d rows into %s.", export.batch_id, export.line_count, table.name)

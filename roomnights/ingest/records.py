@@ -33,16 +33,9 @@ def declared_fields() -> Column:
     return _by_entity(lambda entity: F.lit(entity.raw_columns))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` and ``field`` for the first rule that a line breaks, else nulls.
-
-    Nearly all lines are cleared by one pattern match. Only the others are parsed to find their fault.
-    """
-    line = F.col("line")
-    is_plain = _by_entity(lambda entity: is_plain_record(line, RAW_ID, entity.raw_columns[1:]))
-    verdict = F.when(~is_plain, with_value(field_types(line), _first_fault))
-    # A generator is a fence for the optimizer, which would otherwise copy the verdict into each filter.
-    return lines.select("*", F.inline(F.array(verdict)))
+def breaks_schema() -> Column:
+    """Whether a record is rejected. Nearly all are cleared by one pattern match; only the others are parsed."""
+    return ~_is_plain() & _fault().isNotNull()
 
 
 def decode(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -51,15 +44,23 @@ def decode(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) ->
 
 
 def violations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every line that breaks the load schema, with its place and reason."""
-    judged = judge_lines(lines.where(is_record()))
-    return judged.where(F.col("reason").isNotNull()).select(*PROVENANCE, "reason", "field", *keep)
+    """Every line that breaks the load schema, with its place, the first ``reason`` and the ``field`` at fault."""
+    # A generator is a fence for the optimizer, which would otherwise parse a line again for the filter.
+    suspects = lines.where(is_record() & ~_is_plain()).select(*PROVENANCE, F.inline(F.array(_fault())), *keep)
+    return suspects.where(F.col("reason").isNotNull())
 
 
 def accepted_records(lines: DataFrame, fields: Sequence[str] = ALL_RAW_COLUMNS) -> DataFrame:
     """The lines that keep the load schema, decoded into ``fields``."""
-    judged = judge_lines(lines.where(is_record()))
-    return decode(judged.where(F.col("reason").isNull()), fields, PROVENANCE)
+    return decode(lines.where(is_record() & ~breaks_schema()), fields, PROVENANCE)
+
+
+def _is_plain() -> Column:
+    return _by_entity(lambda entity: is_plain_record(F.col("line"), RAW_ID, entity.raw_columns[1:]))
+
+
+def _fault() -> Column:
+    return with_value(field_types(F.col("line")), _first_fault)
 
 
 def _first_fault(fields: Column) -> Column:

@@ -37,7 +37,8 @@ def cancellation_scores(portfolio: Portfolio, cutoff: date) -> DataFrame:
     )
     # Equal examples become one weighted row, so each pass of the optimiser reads a small table.
     label = F.col("was_cancelled").cast("double").alias("label")
-    training = materialize(examples.where(is_training).groupBy(label, *_FEATURES).count(), "training")
+    weighted = examples.where(is_training).groupBy(label, *_FEATURES).count()
+    training = materialize(weighted.sortWithinPartitions(*weighted.columns), "training")
     scored = examples.where(~is_training)
 
     cancelled, total = training.agg(F.sum(F.col("label") * F.col("count")), F.sum("count")).first()

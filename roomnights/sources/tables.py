@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -86,15 +86,17 @@ class Table:
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the table whole or not at all.
 
         An overwrite in place would empty the table before writing. Instead the rows go to a draft
-        table, which takes over the name only when it is complete.
+        table, which takes over the name only when it is complete and ``verify`` has not raised.
         """
         draft, previous = self._sibling(unique_name("draft")), self._sibling("previous")
         try:
             draft.append(rows)
+            if verify:
+                verify(draft.read())
             if self.exists():
                 previous._drop()
                 self._rename_to(previous)

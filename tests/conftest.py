@@ -22,8 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "6g",
-        # The data is tiny, so large memory pages and the optimising compiler only cost time.
-        "spark.buffer.pageSize": "4m",
+        # The data is tiny, so the optimising compiler only costs time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }

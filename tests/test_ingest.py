@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 
+import pytest
+
 from roomnights.ingest import load, quarantine
 from roomnights.ingest.archive import ExportArchive
 from roomnights.sources.dataset import read_export_lines, read_raw
@@ -43,6 +45,17 @@ def test_a_refused_export_keeps_its_table_and_skips_the_later_ones(spark, wareho
     assert stored_ids(warehouse) == [["p2"], ["r1", "r1"], ["t"]]
 
 
+def test_an_export_that_lost_lines_after_it_was_judged_is_not_published(spark, warehouse, folder_of):
+    first = exported(1, properties=[a_property("p1")], rooms=[a_room()], tenancies=[STAY])
+    second = exported(2, properties=[a_property("p2"), a_property("p3")], rooms=[a_room()], tenancies=[STAY])
+    lines = read_export_lines(spark, folder_of(export_lines=first + second))
+    batches = load.inspect_batches(lines)
+    load.load_exports(warehouse, lines, batches[0])
+    with pytest.raises(load.LoadError, match="1 rows instead of 2"):
+        load.load_exports(warehouse, lines.where("line_no = 1"), batches[1])
+    assert stored_ids(warehouse) == [["p1"], ["r"], ["t"]]
+
+
 def test_tables_survive_a_round_trip_through_files(spark, warehouse, awkward_dir, tmp_path):
     raw_tables = {entity: read_raw(spark, awkward_dir, entity) for entity in ENTITIES}
     raw_tables[ENTITIES[1]] = raw_tables[ENTITIES[1]].limit(0)
