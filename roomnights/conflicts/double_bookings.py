@@ -11,7 +11,8 @@ from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.ordering import sorted_by
-from roomnights.operators.overlaps import overlapping_pairs, repeat_rows, shared_dates
+from roomnights.operators.overlaps import contested, overlapping_pairs, repeat_rows, shared_dates
+from roomnights.scratch import materialize
 
 
 def active_bookings(tenancies: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def overlapping_bookings(tenancies: DataFrame) -> DataFrame:
     Repeated rows repeat their pairs, but are joined once and multiplied afterwards.
     """
     bookings = active_bookings(tenancies)
+    counted = materialize(contested(bookings, ["room_id"]).groupBy(*bookings.columns).count(), "contested")
     pairs = (
-        overlapping_pairs(bookings.groupBy(*bookings.columns).count(), ["room_id"])
+        overlapping_pairs(counted, ["room_id"])
         .where(F.col("first.tenancy_id") != F.col("second.tenancy_id"))
         .select(*pair_columns(), (F.col("first.count") * F.col("second.count")).alias("copies"))
     )
@@ -42,7 +44,7 @@ def overlapping_bookings(tenancies: DataFrame) -> DataFrame:
 
 def nights_booked_twice(portfolio: Portfolio) -> DataFrame:
     """Per property and month, the available room-nights that two or more tenancy ids cover."""
-    per_tenancy = intervals.merge(valid_stays(portfolio.tenancies), ["room_id", "tenancy_id"])
+    per_tenancy = intervals.merge(contested(valid_stays(portfolio.tenancies), ["room_id"]), ["room_id", "tenancy_id"])
     crowded = intervals.stack(per_tenancy, ["room_id"], depth=F.lit(1)).where(F.col("depth") >= 2)
     available = intervals.intersect(crowded, room_availability(portfolio.properties, portfolio.rooms), ["room_id"])
     return (

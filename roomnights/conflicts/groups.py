@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.conflicts.double_bookings import active_bookings
-from roomnights.operators import intervals
 from roomnights.operators.components import connected_components
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join
-from roomnights.operators.overlaps import overlap_sums, overlapping_pairs, signed_outline
+from roomnights.operators.overlaps import contested, overlap_sums, overlapping_pairs, signed_outline
 from roomnights.scratch import materialize
 
 
 def conflict_groups(tenancies: DataFrame) -> DataFrame:
     """Each tenancy id that overlaps another, with its group, the group's size and its direct partners."""
-    outlines = materialize(_outlines(_contested(active_bookings(tenancies))), "outlines")
+    outlines = materialize(_outlines(active_bookings(tenancies)), "outlines")
     counted = materialize(_with_partner_counts(outlines), "counted")
     stays = counted.where(F.col("run").isNotNull())
     scattered = stays.where("is_scattered").select("tenancy_id", "room_id", START, END, "run")
@@ -42,19 +41,10 @@ def conflict_groups(tenancies: DataFrame) -> DataFrame:
     return skew_join(members, groups, ["root"]).select("tenancy_id", "group_id", "group_size", "partner_count")
 
 
-def _contested(bookings: DataFrame) -> DataFrame:
-    """The bookings whose ``run`` holds more than one tenancy id."""
-    runs = intervals.label_runs(bookings, ["room_id"], join_touching=False)
-    labelled = skew_join(bookings, runs, ["room_id", START]).select(
-        *bookings.columns, F.struct("room_id", "run_start").alias("run")
-    )
-    shared = labelled.groupBy("run").agg((F.min("tenancy_id") != F.max("tenancy_id")).alias("is_shared"))
-    return skew_join(labelled, shared.where("is_shared"), ["run"], "left_semi")
-
-
 def _outlines(bookings: DataFrame) -> DataFrame:
-    """Signed intervals that count each id once, with ``is_scattered`` for the ids that need several."""
-    outlines = signed_outline(bookings, ["tenancy_id", "room_id", "run"])
+    """Signed intervals that count each contested id once, with ``is_scattered`` for the ids that need several."""
+    in_runs = contested(bookings, ["room_id"])
+    outlines = signed_outline(in_runs, ["tenancy_id", "room_id", "run_start"])
     ids = outlines.groupBy("tenancy_id").agg((F.count("*") > 1).alias("is_scattered"))
     return skew_join(outlines, ids, ["tenancy_id"])
 
@@ -70,7 +60,7 @@ def _with_partner_counts(outlines: DataFrame) -> DataFrame:
     return skew_join(outlines, sums, ["room_id", START, END]).withColumns(
         {
             "partners": F.when(is_scattered, sign * F.col("single_ids")).otherwise(F.col("all_ids") - itself),
-            "run": F.when((sign > 0) & (F.col("all_ids") > 0), F.col("run")),
+            "run": F.when((sign > 0) & (F.col("all_ids") > 0), F.struct("room_id", "run_start")),
         }
     )
 

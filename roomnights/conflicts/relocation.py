@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.models.availability import room_availability
-from roomnights.models.occupancy import as_stay_dates, distinct_stays
+from roomnights.models.occupancy import as_stay_dates, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import skew_join, union_all
+from roomnights.operators.joins import skew_join, spread, union_all
+from roomnights.operators.overlaps import contested
 from roomnights.operators.versions import latest
 from roomnights.scratch import materialize
-from roomnights.session import shuffle_partitions
 
 _STAY = ["tenancy_id", "room_id", START, END]
+_CELL = ["property_id", "cell"]
+_MOVE_SCHEMA = f"tenancy_id string, room_id string, {START} date, {END} date, target_room_id string"
 
 
 def displaced_stays(stays: DataFrame) -> DataFrame:
@@ -60,8 +62,9 @@ def displaced_stays(stays: DataFrame) -> DataFrame:
 
 def propose_relocations(portfolio: Portfolio, cell_size: int = 50_000) -> DataFrame:
     """One row per displaced stay with ``target_room_id``, null if every candidate went to another stay."""
-    stays = materialize(distinct_stays(portfolio.tenancies, "tenancy_id").dropna(), "stays")
-    displaced = materialize(displaced_stays(stays), "displaced")
+    stays = valid_stays(portfolio.tenancies)
+    rivals = materialize(contested(stays, ["room_id"]).select(*_STAY).distinct(), "contested")
+    displaced = materialize(displaced_stays(rivals), "displaced")
     windows = room_availability(portfolio.properties, portfolio.rooms)
     requests = skew_join(displaced, windows.select("room_id", "property_id").distinct(), ["room_id"])
     vacancies = _uncovered(windows, stays)
@@ -127,13 +130,8 @@ def _match(market: DataFrame, attempt: int, cell_size: int) -> DataFrame:
     market = market.withColumn("lot", F.xxhash64(F.lit(attempt), *market.columns))
     entrants = latest(market.where(_is_request()), _STAY, ["lot"]).unionByName(market.where(~_is_request()))
     cell_counts = market.groupBy("property_id").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    return (
-        skew_join(entrants, cell_counts, ["property_id"])
-        .select("property_id", F.pmod("lot", "cells").alias("cell"), *_STAY)
-        .repartition(shuffle_partitions(market.sparkSession), "property_id", "cell")
-        .groupBy("property_id", "cell")
-        .applyInPandas(best_fit, f"tenancy_id string, room_id string, {START} date, {END} date, target_room_id string")
-    )
+    dealt = skew_join(entrants, cell_counts, ["property_id"]).withColumn("cell", F.pmod("lot", "cells"))
+    return spread(dealt.select(*_CELL, *_STAY), _CELL).groupBy(*_CELL).applyInPandas(best_fit, _MOVE_SCHEMA)
 
 
 def _without_clashes(placed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
-LINE_KEY = ("batch_id", "file_name", "line_no")
+LINE_KEY = ["batch_id", "file_name", "line_no"]
 
 
 def accepted_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -23,18 +23,24 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.raw_table("quarantine", partition_by="batch_id")
 
 
-def route_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+def route_lines(warehouse: Warehouse, lines: DataFrame, may_repeat: bool = False) -> None:
     """Append each line to its entity's table or, unchanged, to the quarantine.
 
     Each table is written straight from its own lines. Those that it already holds are left out, so a
-    rerun, also after a stop between two tables, adds only what is missing.
+    rerun, also after a stop between two tables, adds only what is missing. With ``may_repeat``,
+    ``lines`` itself can hold a line twice.
     """
     routes = [(quarantine_table(warehouse), violations(lines, keep=["line"]))]
     for entity in ENTITIES:
         own_lines = lines.where(F.col("entity") == entity.name)
         routes.append((accepted_table(warehouse, entity), accepted_records(own_lines, entity.raw_columns)))
     batches = batch_ids(lines)
-    concurrently(warehouse.spark, lambda route: route[0].append_missing(route[1], LINE_KEY, batches), routes)
+
+    def append(route: tuple[Table, DataFrame]) -> None:
+        table, rows = route
+        table.append_missing(rows.dropDuplicates(LINE_KEY) if may_repeat else rows, LINE_KEY, batches)
+
+    concurrently(warehouse.spark, append, routes)
 
 
 def stored_records(warehouse: Warehouse) -> DataFrame:

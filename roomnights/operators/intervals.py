@@ -51,16 +51,14 @@ def merge(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _runs(intervals, keys).select(*keys, START, END)
 
 
-def label_runs(intervals: DataFrame, keys: Sequence[str], join_touching: bool = True) -> DataFrame:
+def label_runs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tell for each key and start date which run it belongs to.
 
     ``run_start`` names the run, and ``previous_run_end`` is where the key's run before it ended.
-    Without ``join_touching``, an interval that starts where the others end opens a new run.
     """
     by_start = _by_start(keys)
     reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col(START) > F.col("reach") if join_touching else F.col(START) >= F.col("reach")
-    opens_run = F.col("reach").isNull() | after_gap
+    opens_run = F.col("reach").isNull() | (F.col(START) > F.col("reach"))
     return (
         _longest_per_start(intervals, keys)
         .withColumn("reach", reach)

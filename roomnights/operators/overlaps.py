@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import salted_join, spread
+from roomnights.operators.joins import salted_join, skew_join, spread
 
 _BUCKET_DAYS = 128
 _COPIES_PER_CHUNK = 10_000
@@ -23,6 +23,23 @@ _DATE_BITS = 22
 _NUMBER_OF_1970 = 2**_DATE_BITS + date(1970, 1, 1).toordinal()
 
 
+def contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the intervals that stand alone, usually nearly all, and give the others their ``run_start``.
+
+    A run is a longest chain of overlaps; an interval that starts where the others end opens a new one.
+    """
+    by_start = Window.partitionBy(*keys).orderBy(START)
+    reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (
+        intervals.groupBy(*keys, START)
+        .agg(F.max(END).alias(END), (F.count("*") > 1).alias("is_shared"))
+        .withColumns({"is_reached": F.col(START) < reach, "reaches_next": F.lead(START).over(by_start) < F.col(END)})
+        .where(F.col("is_shared") | F.col("is_reached") | F.col("reaches_next"))
+    )
+    run_start = F.max(F.when(F.col("is_reached"), None).otherwise(F.col(START))).over(by_start)
+    return skew_join(intervals, starts.select(*keys, START, run_start.alias("run_start")), [*keys, START])
+
+
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], involving: Column | None = None) -> DataFrame:
     """Each overlapping pair of distinct rows once, as structs ``first`` and ``second`` in order of start.
 

@@ -71,7 +71,7 @@ class OrphanAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, raw_rooms: DataFrame, grace: timedelta = timedelta(hours=1)) -> None:
         self.exported_rooms = raw_rooms.select(F.col(RAW_ID).alias("room_id")).distinct()
         self.grace = grace
-        self.sightings = warehouse.mart_table("room_sightings", partition_by="step")
+        self.sightings = ChangeLog.in_warehouse(warehouse, "room_sightings", ["room_id"])
         self.waiting = warehouse.mart_table("deliveries_awaiting_room", partition_by="step")
         self.alerts = warehouse.mart_table("orphan_alerts", partition_by="step")
 
@@ -84,9 +84,8 @@ class OrphanAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         is_room = F.col("change_id").isNull()
-        seen = [F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen")]
-        self.sightings.overwrite_partitions(with_step(batch.where(is_room).groupBy("room_id").agg(*seen), batch_no))
-        sightings = self.sightings.read().drop("step")
+        self._record_sightings(batch.where(is_room), batch_no)
+        sightings = self.sightings.history().drop("step")
         room_clock = F.timestamp_micros(F.lit(sightings.agg(F.unix_micros(F.max("last_seen"))).first()[0]))
 
         suspects = skew_join(batch.where(~is_room), self.exported_rooms, ["room_id"], "left_anti")
@@ -98,6 +97,8 @@ class OrphanAlerts(StreamJob):
         self.alerts.overwrite_partitions(with_step(unknown.where(overdue), batch_no))
         self.waiting.overwrite_partitions(with_step(unknown.where(~overdue), batch_no))
         self.waiting.set_properties(last_step=batch_no)
+        # The step before this one is kept for a retry of this micro-batch.
+        self.waiting.drop_partitions([batch_no - 2])
 
     def close(self) -> None:
         last_step = int(self.waiting.stored_properties()["last_step"])
@@ -107,5 +108,14 @@ class OrphanAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read().drop("step")
 
+    def _record_sightings(self, rooms: DataFrame, step: int) -> None:
+        seen = rooms.select("room_id", *[F.col("ingested_at").alias(name) for name in ("first_seen", "last_seen")])
+        if step > 0:
+            self.sightings.compact_if_due(step)
+            earlier = self.sightings.history(before=step).drop("step")
+            seen = seen.unionByName(earlier.join(rooms.select("room_id").distinct(), "room_id", "left_semi"))
+        bounds = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        self.sightings.write(step, seen.groupBy("room_id").agg(*bounds))
+
     def _waiting_after(self, step: int) -> DataFrame:
         return self.waiting.read_partitions([step]).drop("step")

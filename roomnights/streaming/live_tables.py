@@ -19,7 +19,7 @@ class ExportIngest(StreamJob):
         self.warehouse = warehouse
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        quarantine.route_lines(self.warehouse, batch.dropDuplicates(list(quarantine.LINE_KEY)))
+        quarantine.route_lines(self.warehouse, batch, may_repeat=True)
 
     def read(self) -> DataFrame:
         return quarantine.outcome_counts(self.warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.overlaps import overlap_sums, overlapping_pairs, repeat_rows, signed_outline
+from roomnights.operators.overlaps import contested, overlap_sums, overlapping_pairs, repeat_rows, signed_outline
 from tests.comparison import rows_of, table_of
 
 ORIGIN = date(1969, 11, 1)
@@ -127,11 +127,18 @@ def test_an_outline_counts_its_key_once_for_whatever_overlaps_it(spark, rows, pr
         assert signs == Counter({row[0] for row in rows if overlap(row, probe)})
 
 
-def test_touching_intervals_share_a_run_only_on_request(spark):
+@few_large_examples
+@given(spans())
+def test_contested_keeps_exactly_the_intervals_that_overlap_another(spark, rows):
+    expected = [one for one in rows if sum(one[0] == other[0] and overlap(one, other) for other in rows) > 1]
+    assert rows_of(contested(table_of(spark, rows, SCHEMA), ["key"]).drop("run_start")) == sorted(expected)
+
+
+def test_touching_intervals_share_a_run_of_days_but_not_of_overlaps(spark):
     first, second, third = date(2024, 1, 1), date(2024, 1, 10), date(2024, 1, 20)
-    rows = table_of(spark, [(1, first, second), (1, second, third)], SCHEMA)
+    rows = table_of(spark, [(1, first, second), (1, second, third)] * 2, SCHEMA)
     assert rows_of(intervals.label_runs(rows, ["key"]))[1] == (1, second, first, None)
-    assert rows_of(intervals.label_runs(rows, ["key"], join_touching=False))[1] == (1, second, second, second)
+    assert [row[-1] for row in rows_of(contested(rows, ["key"]))] == [first, first, second, second]
 
 
 def test_a_large_count_is_repeated_by_several_tasks(spark):
