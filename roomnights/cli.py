@@ -1,6 +1,6 @@
 """Load exports, build and test the occupancy mart, keep it up to date and run the analyses.
 
-A command exits with 1 if an export was not loaded or a data test failed.
+A command exits with 1 if an export was not loaded, a data test failed or totals don't reconcile.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomnights.history.current import CurrentTable
+from roomnights.history.dimensions import Dimension
 from roomnights.history.refresh import IncrementalMart, backfill
 from roomnights.ingest import quarantine
 from roomnights.ingest.archive import ExportArchive
@@ -19,13 +21,13 @@ from roomnights.ingest.load import load_every_batch
 from roomnights.models.mart import PARTITION_RETENTION_DAYS, expire_months, read_mart
 from roomnights.models.staging import published_portfolio
 from roomnights.plans import build
-from roomnights.quality import audits, suite
+from roomnights.quality import audits, reconciliation, suite
 from roomnights.registry import all_queries
 from roomnights.scratch import scratch_scope
 from roomnights.session import create_session
-from roomnights.sources.dataset import read_changes
+from roomnights.sources.dataset import NAMESPACE_PREFIX, read_changes
 from roomnights.sources.export_files import read_export_files
-from roomnights.sources.schemas import ENTITIES
+from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS
 from roomnights.sources.warehouse import Warehouse
 from roomnights.streaming.deployment import FEED_JOBS, follow_exports, follow_feeds
 
@@ -102,12 +104,38 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bridge the booking application's totals to the warehouse's, and show what stays unexplained."""
+    warehouse = _warehouse(spark, options)
+    reported = spark.read.csv(options.totals, reconciliation.REPORTED_SCHEMA, header=True, mode="FAILFAST")
+    table = warehouse.mart_table("totals_reconciliation")
+    portfolio, mart = published_portfolio(warehouse), read_mart(warehouse)
+    table.replace(reconciliation.against_reported_totals(portfolio, mart, reported))
+    unexplained = table.read().where("NOT reconciled")
+    _show(unexplained)
+    return unexplained.isEmpty()
+
+
 def _preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show the first rows of the mart and its size."""
     _show(audits.preview(read_mart(_warehouse(spark, options)), _SHOWN_ROWS))
     return True
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge changes into the tables of current documents and the histories of properties and rooms."""
+    warehouse = _warehouse(spark, options)
+    changes = {entity: read_changes(spark, options.changes, entity) for entity in ENTITIES}
+    for entity in ENTITIES:
+        current = CurrentTable(warehouse, entity)
+        if not current.exists():
+            current.initialize(warehouse.read_raw(entity))
+        current.merge(changes[entity])
+    for entity in (PROPERTIES, ROOMS):
+        Dimension(warehouse, entity).merge(changes[entity])
+    return True
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Merge one increment of the three change feeds and replace the affected months of the mart."""
     warehouse = _warehouse(spark, options)
@@ -146,8 +174,9 @@ def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run one query over a folder of Parquet tables."""
-    result = all_queries()[options.query](spark, options.data)
+    """Run one query over a folder of Parquet tables, or over the raw tables of a warehouse."""
+    data = options.data or NAMESPACE_PREFIX + Warehouse.named(spark, options.warehouse).raw
+    result = all_queries()[options.query](spark, data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -181,7 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     tests = command("test", _test, target)
     tests.add_argument("--store-failures", action="store_true", help="also store the offending records as tables")
     command("validate", _validate, target)
+    totals = command("reconcile", _reconcile, target)
+    totals.add_argument("--totals", required=True, help=f"CSV with a header: {reconciliation.REPORTED_SCHEMA}")
     command("preview", _preview, target)
+    command("merge", _merge, target, changes)
     refresh = command("refresh", _refresh, target, changes)
     refresh.add_argument("--increment", type=int, required=True, help="its number, from 1; a finished one is skipped")
     months = command("backfill", _backfill, target)
@@ -196,14 +228,19 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:36}{function.__doc__}" for name, function in all_queries().items())
     query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("query", choices=all_queries(), metavar="NAME", help="one of the queries below")
-    query.add_argument("--data", required=True, help="a folder of <table>.parquet files")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="a folder of <table>.parquet files")
+    tables.add_argument("--warehouse", help="NAME, to read the tables of NAME_raw")
     query.add_argument("--output", help="a new Parquet folder for the result, which is otherwise shown")
     return parser
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        _log.warning("This session's catalog is in memory: a later command will not find the tables of this one.")
+        _log.warning(
+            "This session's catalog is in memory, so it neither finds nor replaces the tables of other commands. "
+            "To keep a warehouse, submit with --conf spark.sql.catalogImplementation=hive."
+        )
     return Warehouse.named(spark, options.warehouse, options.location)
 
 

@@ -17,6 +17,7 @@ from roomnights.scratch import materialize
 from roomnights.sources.schemas import ENTITIES, Entity
 
 BOOKED_NIGHTS = "booked_room_nights"
+REPORTED_SCHEMA = "measure string, property_id string, month date, reported_total bigint"
 
 
 def snapshot_against_feed(snapshot: DataFrame, feed: DataFrame, entity: Entity, taken_at: datetime) -> DataFrame:
@@ -44,8 +45,8 @@ def snapshot_against_feed(snapshot: DataFrame, feed: DataFrame, entity: Entity,
 def against_reported_totals(portfolio: Portfolio, mart: DataFrame, reported: DataFrame) -> DataFrame:
     """Bridge the totals of the booking application to those of the warehouse.
 
-    ``reported`` has ``measure``, ``property_id``, ``month`` and ``reported_total``. A measure is an
-    entity's name, for its number of documents, or ``booked_room_nights`` of a property and month.
+    ``reported`` has the columns of ``REPORTED_SCHEMA``. A measure is an entity's name, for its number
+    of documents, or ``booked_room_nights`` of a property and month.
 
     The two systems rightly differ. The warehouse has ``repeated`` records, and repeated nights where
     a property is listed under two names. It leaves out nights ``outside_availability`` and counts

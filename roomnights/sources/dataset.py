@@ -1,13 +1,19 @@
-"""Read a data folder: one Parquet file or directory per table, named ``<table>.parquet``."""
+"""Read a data folder: one Parquet file or directory per table, named ``<table>.parquet``.
+
+Wherever a batch job takes a data folder, ``namespace:<name>`` stands for the tables of a catalog namespace.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomnights.sources.schemas import EXPORT_LINE_SCHEMA, Entity
 
+NAMESPACE_PREFIX = "namespace:"
+
 # The day on which the raw tables of a data folder were exported. Later nights are advance bookings.
 EXPORT_DATE = date(2026, 1, 1)
 
@@ -16,14 +22,19 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def namespace_of(data_dir: str) -> str | None:
+    """The catalog namespace that stands in for a folder, if any."""
+    return data_dir.removeprefix(NAMESPACE_PREFIX) if str(data_dir).startswith(NAMESPACE_PREFIX) else None
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The full export of an entity, with every value as text."""
-    return spark.read.schema(entity.raw_schema).parquet(table_path(data_dir, entity.raw_table))
+    return _read(spark, data_dir, entity.raw_table, entity.raw_schema)
 
 
 def read_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The change feed of an entity: one row per delivery of a whole document."""
-    return spark.read.schema(entity.feed_schema).parquet(table_path(data_dir, entity.feed))
+    return _read(spark, data_dir, entity.feed, entity.feed_schema)
 
 
 def stream_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -33,4 +44,10 @@ def stream_changes(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed lines of JSONL exports, each with its file, position and batch."""
-    return spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(data_dir, "export_lines"))
+    return _read(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    if namespace := namespace_of(data_dir):
+        return spark.table(f"{namespace}.{table}").select(*schema.names)
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))

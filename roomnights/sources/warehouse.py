@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.scratch import absolute, scratch_namespace, scratch_path
 from roomnights.session import sql_string
-from roomnights.sources.dataset import read_raw, table_path
+from roomnights.sources.dataset import namespace_of, read_raw, table_path
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
 
@@ -52,6 +52,8 @@ class Warehouse:
     def over_folder(cls, spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Self:
         """A scratch warehouse whose raw tables are those of a data folder, read in place without a copy."""
         warehouse = cls.scratch(spark)
+        if namespace := namespace_of(data_dir):
+            return replace(warehouse, raw=namespace)
         for entity in entities:
             # The reader refuses a missing path, which the catalog would take for an empty table.
             schema = read_raw(spark, data_dir, entity).schema

@@ -96,6 +96,29 @@ def test_an_increment_can_be_offered_twice(spark, loaded, changes):
         assert spark.table(f"{loaded}_marts.monthly_occupancy").first().occupied_room_nights == 10
 
 
+def test_changes_are_merged_into_current_tables_and_histories(spark, loaded, changes):
+    assert main(["merge", "--warehouse", loaded, "--changes", changes]) == 0
+    tenancies = spark.table(f"{loaded}_marts.current_tenancies")
+    assert rows_of(tenancies.select("tenancy_id", "change_id")) == [("lost", 2), ("new", 1), ("t", None)]
+    assert spark.catalog.tableExists(f"{loaded}_marts.room_history")
+
+
+def test_a_query_reads_a_warehouse_without_changing_it(spark, loaded, tmp_path):
+    assert main(["query", "monthly_occupancy", "--warehouse", loaded, "--output", str(tmp_path / "mart")]) == 0
+    assert spark.read.parquet(str(tmp_path / "mart")).first().occupied_room_nights == 4
+    assert spark.table(f"{loaded}_raw.raw_rooms").count() == 1
+    assert not spark.catalog.databaseExists(f"{loaded}_marts")
+
+
+def test_totals_that_the_rules_do_not_explain_fail_the_reconciliation(loaded, tmp_path):
+    assert main(["build", "--warehouse", loaded]) == 0
+    for nights, exit_code in ((4, 0), (5, 1)):
+        totals = tmp_path / f"totals_{nights}.csv"
+        rows = [f"booked_room_nights,p,2028-02-01,{nights}", *[f"{entity.name},,,1" for entity in ENTITIES]]
+        totals.write_text("\n".join(["measure,property_id,month,reported_total", *rows]))
+        assert main(["reconcile", "--warehouse", loaded, "--totals", str(totals)]) == exit_code
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column", "value"),
     [
