@@ -34,6 +34,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def next_month(day: date) -> date:
-    """The first day of the month after the one that holds ``day``."""
-    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+def month_literal(day: date) -> Column:
+    """The month of a date. It is sent as text, since Spark cannot take Python dates before the year 1000."""
+    return F.trunc(F.lit(day.isoformat()).cast("date"), "month")

@@ -12,7 +12,7 @@ from roomnights.functions.dates import first_midnight_from, midnight, utc_date
 from roomnights.history.current import PRECEDENCE, ranked_versions
 from roomnights.models.availability import BY_LISTING, WHOLE_PORTFOLIO, room_availability
 from roomnights.models.mart import MART_KEY
-from roomnights.models.occupancy import count_nights, occupancy_rate, spells_within, valid_stays
+from roomnights.models.occupancy import count_nights, monthly_pieces, occupancy_rate, spells_within, valid_stays
 from roomnights.models.staging import Portfolio, stage
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
@@ -35,7 +35,7 @@ def restatements(published: Portfolio, corrected_tenancies: DataFrame, before: d
         "corrected_occupied": corrected & occupied,
     }
     return (
-        intervals.split_by(both, "month")
+        monthly_pieces(both)
         .groupBy(*MART_KEY)
         .agg(*[intervals.sum_nights(condition).alias(name) for name, condition in counts.items()])
         .withColumn("night_change", F.col("corrected_occupied") - F.col("published_occupied"))
@@ -51,7 +51,7 @@ def occupancy_since_activation(portfolio: Portfolio, room_edits: DataFrame) -> D
     room_spells = spells_within(skew_join(windows, activations, ["room_id"], "left"), portfolio.tenancies)
     active_nights = F.greatest(F.datediff(END, F.greatest(START, "activated_on")), F.lit(0))
     return (
-        intervals.split_by(room_spells, "month")
+        monthly_pieces(room_spells)
         .groupBy(*MART_KEY)
         .agg(
             intervals.sum_nights().alias("assumed_room_nights"),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.functions.dates import next_month
+from roomnights.functions.dates import month_literal
 from roomnights.history.current import VersionLog
 from roomnights.models.availability import BY_LISTING, lease_intervals, room_availability
 from roomnights.models.mart import mart_rows, mart_table, publish_mart, read_mart, stored_months
@@ -29,12 +29,13 @@ _log = logging.getLogger(__name__)
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last_month: date) -> None:
     """Recompute the months from ``first_month`` through ``last_month`` from ``portfolio``."""
-    start, end = first_month.replace(day=1), next_month(last_month)
-    if start >= end:
+    first_month = first_month.replace(day=1)
+    if first_month > last_month:
         raise ValueError(f"The first month of a backfill, {first_month}, lies after its last, {last_month}.")
+    start, end = month_literal(first_month), F.add_months(month_literal(last_month), 1)
     windows = intervals.clip(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), start, end)
     tenancies = portfolio.tenancies.where((F.col("check_in_date") < end) & (F.col("check_out_date") > start))
-    months = [month for month in stored_months(warehouse) if start <= month < end]
+    months = [month for month in stored_months(warehouse) if first_month <= month <= last_month]
     _replace_months(warehouse, mart_rows(spells_within(windows, tenancies)), months)
 
 

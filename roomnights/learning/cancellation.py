@@ -22,6 +22,8 @@ from roomnights.scratch import materialize
 _FEATURES = ["log_nights", "room_type", "city", "account", "has_room"]
 _HASHED_FEATURES = 2**12
 _TYPICAL_NIGHTS = 30
+# A fixed penalty, so that a city or account with few bookings stays close to the average.
+_PENALTY = 20
 
 
 def cancellation_scores(portfolio: Portfolio, cutoff: date) -> DataFrame:
@@ -46,7 +48,7 @@ def cancellation_scores(portfolio: Portfolio, cutoff: date) -> DataFrame:
         probability = F.lit(((cancelled or 0) + 1) / ((total or 0) + 2))
     else:
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = LogisticRegression(weightCol="count", regParam=1 / total, maxIter=30)
+        regression = LogisticRegression(weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=30)
         scored = regression.fit(hasher.transform(training)).transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     # Rounding hides the last digits, which depend on the order in which tasks finish.

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.models.availability import BY_LISTING
-from roomnights.models.occupancy import count_nights, spells
+from roomnights.models.occupancy import count_nights, monthly_pieces, spells
 from roomnights.models.staging import Portfolio
-from roomnights.operators import intervals
 from roomnights.scratch import materialize
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ TABLE_LIFETIME_HOURS = 87600
 def mart_rows(listing_spells: DataFrame) -> DataFrame:
     """Roll spells of the listing grain up to one row per month, property, name and city."""
     return (
-        count_nights(intervals.split_by(listing_spells, "month"), MART_KEY)
+        count_nights(monthly_pieces(listing_spells), MART_KEY)
         .withColumn("vacant_room_nights", F.col("available_room_nights") - F.col("occupied_room_nights"))
         .select(*MART_COLUMNS)
     )

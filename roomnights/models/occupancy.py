@@ -15,7 +15,7 @@ from roomnights.models.availability import BY_LISTING, BY_PROPERTY, room_availab
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import spread
+from roomnights.operators.joins import gather, spread
 
 ACTIVE = "active"
 CANCELLED = "cancelled"
@@ -93,6 +93,15 @@ def occupancy_rate() -> Column:
     return F.try_divide("occupied_room_nights", "available_room_nights")
 
 
+def monthly_pieces(room_spells: DataFrame) -> DataFrame:
+    """Cut spells at month ends, ready to be summed per property.
+
+    The spells of a property are gathered first. There are far fewer of them than of room-months,
+    which would otherwise be what is shuffled.
+    """
+    return intervals.split_by(gather(room_spells, BY_PROPERTY), "month")
+
+
 def count_nights(room_spells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum spells into available nights, occupied nights and their rate."""
     return (
@@ -107,7 +116,7 @@ def count_nights(room_spells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def property_months(portfolio: Portfolio) -> DataFrame:
     """Nights and rate per property and month, whatever names and cities the property is listed under."""
-    return count_nights(intervals.split_by(spells(portfolio), "month"), ["property_id", "month"])
+    return count_nights(monthly_pieces(spells(portfolio)), ["property_id", "month"])
 
 
 def _night_by_night(room_intervals: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that withstand hot keys, and unions."""
+"""Joins and shuffles that withstand hot keys, and unions."""
 
 from __future__ import annotations
 
@@ -72,6 +72,11 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, so that a later aggregation can combine them. A hot key is still split."""
+    return _hide_partitioning(rows.hint("rebalance", *keys))
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no data, but promises no partitioning."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)

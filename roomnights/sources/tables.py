@@ -36,7 +36,7 @@ class Table:
         return self.spark.table(self.name)
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
+        return self.read().where(F.col(self.partition_by).isin([str(value) for value in values]))
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text."""

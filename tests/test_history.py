@@ -126,3 +126,20 @@ def test_a_backfill_stays_within_its_months(spark, warehouse, folder_of):
         assert months_rewritten(files, warehouse) == [2]
     with pytest.raises(ValueError, match="after its last"):
         backfill(warehouse, read_portfolio(spark, corrected), date(2028, 3, 1), date(2028, 2, 1))
+
+
+def test_months_at_both_ends_of_the_calendar_can_be_refreshed_and_backfilled(spark, warehouse, folder_of):
+    months = {"first": "0001-01", "last": "9999-12"}
+    folder = folder_of(
+        raw_properties=[a_property(name, f"{month}-01", f"{month}-31") for name, month in months.items()],
+        raw_rooms=[a_room(name, name) for name in months],
+        tenancy_changes=delivered(
+            *[("2026-01-01", a_stay(name, f"{month}-01", f"{month}-04", name)) for name, month in months.items()]
+        ),
+    )
+    mart = IncrementalMart(warehouse)
+    mart.initialize({entity: read_raw(spark, folder, entity) for entity in ENTITIES})
+    mart.apply(1, {TENANCIES: read_changes(spark, folder, TENANCIES)})
+    assert [occupied_by_month(warehouse, name) for name in months] == [{1: 3}, {12: 3}]
+    backfill(warehouse, read_portfolio(spark, folder), date.min, date.max)
+    assert [occupied_by_month(warehouse, name) for name in months] == [{1: 0}, {12: 0}]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators.components import connected_components
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import salted_join, skew_join
+from roomnights.operators.joins import gather, salted_join, skew_join
 from roomnights.operators.ordering import sorted_by, with_rank
 from roomnights.operators.sampling import sample_days
 from roomnights.operators.versions import latest, version_history
@@ -48,6 +48,16 @@ def test_salted_join_shares_the_pairs_of_a_crowded_key_among_tasks(spark):
     assert max(Counter(task for _, _, task in found).values()) < len(found) / 3
 
 
+def test_gather_splits_a_hot_key_even_before_an_aggregation_on_it(spark, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, id % 300, -1) AS key", "xxhash64(id) AS payload")
+    placed = gather(rows, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("key").agg(F.size(F.collect_set("task")).alias("tasks"), F.max("payload").alias("payload"))
+    hot, *others = [row[1] for row in rows_of(tasks)]
+    assert hot >= 4 and others.count(1) > 0.7 * len(others)
+
+
 def test_null_keys_match_only_on_request(spark):
     left, right = table_of(spark, [(None, 1)], "key int, a int"), table_of(spark, [(None, 2)], "key int, b int")
     assert rows_of(skew_join(left, right, ["key"], "left")) == [(None, 1, None)]

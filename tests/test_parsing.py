@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from roomnights.functions.dates import first_midnight_from, next_month, utc_date
+from roomnights.functions.dates import first_midnight_from, month_literal, utc_date
 from roomnights.functions.parsing import date_sql, status_sql, timestamp_sql
 from tests.comparison import rows_of, table_of
 
@@ -66,6 +66,6 @@ def test_days_are_utc_days_also_before_1970(spark):
     ]
 
 
-def test_next_month_rolls_over_the_year():
-    assert next_month(date(2025, 11, 30)) == date(2025, 12, 1)
-    assert next_month(date(2025, 12, 1)) == date(2026, 1, 1)
+def test_any_month_of_the_calendar_can_be_a_literal(spark):
+    months = spark.range(1).select(month_literal(date(1, 1, 31)), month_literal(date.max))
+    assert rows_of(months) == [(date(1, 1, 1), date(9999, 12, 1))]
