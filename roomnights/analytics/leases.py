@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.models.availability import BY_PROPERTY, room_availability
-from roomnights.models.occupancy import count_nights, room_counts, spells_within, valid_stays
+from roomnights.models.occupancy import count_nights, distinct_stays, room_counts, spells_within
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
@@ -79,8 +79,9 @@ def expiry_exposure(portfolio: Portfolio, first_year: int, years: int = 2) -> Da
     windows = materialize(skew_join(all_windows, closures, ["property_id"]), "closing_windows")
     closing_rooms = windows.where(F.col(END) == F.col("closed_from")).drop(START, END)
     recent = portfolio.tenancies.where(F.col("check_out_date") > previous_year[0])
+    stays = distinct_stays(recent.where(F.col("check_out_date") > previous_year[1]), "tenancy_id", "tenant_id")
     stranded = (
-        skew_join(valid_stays(recent), closing_rooms, ["room_id"], condition=F.col(END) > F.col("closed_from"))
+        skew_join(stays, closing_rooms, ["room_id"], condition=F.col(END) > F.col("closed_from"))
         .groupBy("property_id")
         .agg(
             F.count_distinct("tenancy_id").alias("stranded_tenancies"),

@@ -89,7 +89,8 @@ def estimate_housed(portfolio: Portfolio) -> DataFrame:
     """
     windows = room_availability(portfolio.properties, portfolio.rooms, BY_CITY)
     # The id is hashed because the sketch would ignore an empty one.
-    stays = valid_stays(with_known_tenant(portfolio.tenancies)).withColumn("tenant", F.xxhash64("tenant_id"))
+    hashed = with_known_tenant(portfolio.tenancies).withColumn("tenant", F.xxhash64("tenant_id"))
+    stays = distinct_stays(hashed, "tenant")
     levels = F.lit(["city_year", "city", "year", "total"])
     return (
         intervals.split_by(intervals.intersect(stays, windows, ["room_id"]), "year")

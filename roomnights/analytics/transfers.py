@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomnights.analytics.tenants import with_known_tenant
 from roomnights.models.availability import room_listings
-from roomnights.models.occupancy import valid_stays
+from roomnights.models.occupancy import distinct_stays
 from roomnights.operators import intervals
 from roomnights.operators.components import connected_components
 from roomnights.operators.joins import salted_join, skew_join
@@ -64,13 +64,14 @@ def transfer_links(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
         .groupBy(F.least("origin", "target").alias("low"), F.greatest("origin", "target").alias("high"))
         .agg((F.min("tenant_id") != F.max("tenant_id")).alias("has_two"))
     )
+    moves = materialize(moves, "moves")
     seconded = _also_made_by_busiest(moves.where(~F.col("has_two")), busiest, visits)
     return moves.where("has_two").select("low", "high").unionByName(seconded)
 
 
 def _visits_on_moving_days(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
     """The properties that a tenant entered (``is_start``) or left, on days on which they did both."""
-    events = intervals.bounds(valid_stays(with_known_tenant(tenancies))).select(*_TENANT_DAY, "room_id", "is_start")
+    events = intervals.bounds(distinct_stays(with_known_tenant(tenancies), "tenant_id").dropna())
     days = events.groupBy(*_TENANT_DAY).agg((F.bool_or("is_start") & ~F.bool_and("is_start")).alias("did_both"))
     on_moving_days = skew_join(events, days.where("did_both"), _TENANT_DAY, "left_semi")
     return skew_join(on_moving_days, room_listings(rooms), ["room_id"]).drop("room_id").distinct()

@@ -14,10 +14,17 @@ from roomnights.operators.ordering import sorted_by
 from roomnights.operators.overlaps import contested, overlapping_pairs, repeat_rows, shared_dates
 from roomnights.scratch import materialize
 
+BOOKING = ["tenancy_id", "room_id", START, END]
+
 
 def active_bookings(tenancies: DataFrame) -> DataFrame:
     """Active tenancies with a room and both dates. Empty and reversed ones stay: they are worth a look."""
-    return as_intervals(tenancies.where(F.col("status") == ACTIVE)).select("tenancy_id", "room_id", START, END).dropna()
+    return as_intervals(tenancies.where(F.col("status") == ACTIVE)).select(*BOOKING).dropna()
+
+
+def contested_stays(tenancies: DataFrame) -> DataFrame:
+    """The distinct valid stays that share a night with another row of their room."""
+    return contested(valid_stays(tenancies).select(*BOOKING), ["room_id"]).select(*BOOKING)
 
 
 def pair_columns() -> list[Column]:
@@ -32,19 +39,18 @@ def overlapping_bookings(tenancies: DataFrame) -> DataFrame:
 
     Repeated rows repeat their pairs, but are joined once and multiplied afterwards.
     """
-    bookings = active_bookings(tenancies)
-    counted = materialize(contested(bookings, ["room_id"]).groupBy(*bookings.columns).count(), "contested")
+    counted = materialize(contested(active_bookings(tenancies), ["room_id"]), "contested")
     pairs = (
         overlapping_pairs(counted, ["room_id"])
         .where(F.col("first.tenancy_id") != F.col("second.tenancy_id"))
-        .select(*pair_columns(), (F.col("first.count") * F.col("second.count")).alias("copies"))
+        .select(*pair_columns(), (F.col("first.copies") * F.col("second.copies")).alias("copies"))
     )
     return sorted_by(repeat_rows(pairs, "copies"), "room_id", "overlap_start")
 
 
 def nights_booked_twice(portfolio: Portfolio) -> DataFrame:
     """Per property and month, the available room-nights that two or more tenancy ids cover."""
-    per_tenancy = intervals.merge(contested(valid_stays(portfolio.tenancies), ["room_id"]), ["room_id", "tenancy_id"])
+    per_tenancy = intervals.merge(contested_stays(portfolio.tenancies), ["room_id", "tenancy_id"])
     crowded = intervals.stack(per_tenancy, ["room_id"], depth=F.lit(1)).where(F.col("depth") >= 2)
     available = intervals.intersect(crowded, room_availability(portfolio.properties, portfolio.rooms), ["room_id"])
     return (

@@ -16,17 +16,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomnights.conflicts.double_bookings import BOOKING, contested_stays
 from roomnights.models.availability import room_availability
 from roomnights.models.occupancy import as_stay_dates, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, spread, union_all
-from roomnights.operators.overlaps import contested
 from roomnights.operators.versions import latest
 from roomnights.scratch import materialize
 
-_STAY = ["tenancy_id", "room_id", START, END]
 _CELL = ["property_id", "cell"]
 _MOVE_SCHEMA = f"tenancy_id string, room_id string, {START} date, {END} date, target_room_id string"
 
@@ -62,12 +61,11 @@ def displaced_stays(stays: DataFrame) -> DataFrame:
 
 def propose_relocations(portfolio: Portfolio, cell_size: int = 50_000) -> DataFrame:
     """One row per displaced stay with ``target_room_id``, null if every candidate went to another stay."""
-    stays = valid_stays(portfolio.tenancies)
-    rivals = materialize(contested(stays, ["room_id"]).select(*_STAY).distinct(), "contested")
+    rivals = materialize(contested_stays(portfolio.tenancies), "contested")
     displaced = materialize(displaced_stays(rivals), "displaced")
     windows = room_availability(portfolio.properties, portfolio.rooms)
     requests = skew_join(displaced, windows.select("room_id", "property_id").distinct(), ["room_id"])
-    vacancies = _uncovered(windows, stays)
+    vacancies = _uncovered(windows, valid_stays(portfolio.tenancies))
 
     moves = [displaced.withColumn("target_room_id", F.lit(None).cast("string"))]
     for attempt in itertools.count():
@@ -76,10 +74,10 @@ def propose_relocations(portfolio: Portfolio, cell_size: int = 50_000) -> DataFr
             break
         placed = materialize(_without_clashes(_match(market, attempt, cell_size)), "placed")
         moves.append(placed)
-        requests = market.where(_is_request()).join(placed, _STAY, "left_anti")
+        requests = market.where(_is_request()).join(placed, BOOKING, "left_anti")
         taken = placed.select(F.col("target_room_id").alias("room_id"), START, END)
         vacancies = _uncovered(market.where(~_is_request()), taken)
-    return as_stay_dates(union_all(moves).groupBy(*_STAY).agg(F.max("target_room_id").alias("target_room_id")))
+    return as_stay_dates(union_all(moves).groupBy(*BOOKING).agg(F.max("target_room_id").alias("target_room_id")))
 
 
 def _is_request() -> Column:
@@ -125,13 +123,13 @@ def _match(market: DataFrame, attempt: int, cell_size: int) -> DataFrame:
                 free_until, room_id = open_now.pop(place)
                 heapq.heappush(upcoming, (end, free_until, room_id))
             targets.append(room_id)
-        return stays[_STAY].assign(target_room_id=pd.array(targets, dtype=object)).dropna()
+        return stays[BOOKING].assign(target_room_id=pd.array(targets, dtype=object)).dropna()
 
     market = market.withColumn("lot", F.xxhash64(F.lit(attempt), *market.columns))
-    entrants = latest(market.where(_is_request()), _STAY, ["lot"]).unionByName(market.where(~_is_request()))
+    entrants = latest(market.where(_is_request()), BOOKING, ["lot"]).unionByName(market.where(~_is_request()))
     cell_counts = market.groupBy("property_id").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
     dealt = skew_join(entrants, cell_counts, ["property_id"]).withColumn("cell", F.pmod("lot", "cells"))
-    return spread(dealt.select(*_CELL, *_STAY), _CELL).groupBy(*_CELL).applyInPandas(best_fit, _MOVE_SCHEMA)
+    return spread(dealt.select(*_CELL, *BOOKING), _CELL).groupBy(*_CELL).applyInPandas(best_fit, _MOVE_SCHEMA)
 
 
 def _without_clashes(placed: DataFrame) -> DataFrame:

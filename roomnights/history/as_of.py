@@ -108,7 +108,7 @@ def _type_periods(room_edits: DataFrame) -> DataFrame:
         .where("differs")
         .withColumns({"next_start": F.lead(START).over(by_day), "is_first": F.lag(START).over(by_day).isNull()})
     )
-    dawn, end_of_time = F.to_date(F.lit("0001-01-01")), F.date_add(F.lit(date.max), 1)
+    dawn, end_of_time = intervals.all_time().values()
     typed = F.struct(START, F.coalesce("next_start", end_of_time).alias(END), "room_type")
     untyped = F.struct(dawn.alias(START), F.col(START).alias(END), F.lit(None).cast("string").alias("room_type"))
     periods = F.inline(F.array(typed, F.when(F.col("is_first"), untyped)))

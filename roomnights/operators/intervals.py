@@ -35,6 +35,11 @@ def sum_nights(where: Column | None = None) -> Column:
     return F.sum(nights() if where is None else F.when(where, nights()).otherwise(0))
 
 
+def all_time() -> dict[str, Column]:
+    """The bounds of the interval that holds every date."""
+    return {START: F.lit("0001-01-01").cast("date"), END: F.date_add(F.lit(date.max), 1)}
+
+
 def clip(intervals: DataFrame, start: Column | date | None = None, end: Column | date | None = None) -> DataFrame:
     """Cut intervals to ``[start, end)`` and drop those left empty. A null bound cuts nothing."""
     bounds = {START: F.greatest(START, F.lit(start)), END: F.least(END, F.lit(end))}

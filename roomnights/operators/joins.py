@@ -33,6 +33,8 @@ def skew_join(
     shape of a lookup table, silently turns that off. Hiding the partitioning on all three sides
     turns it back on. Whether to broadcast remains Spark's choice, by size.
 
+    Spark goes by compressed size, in which exact copies hardly show. Collapse them first if you can.
+
     The key columns of ``left`` are kept. With ``null_safe``, null keys match each other.
     """
     right_keys = {key: f"right_{key}" for key in keys}

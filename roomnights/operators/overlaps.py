@@ -24,9 +24,10 @@ _NUMBER_OF_1970 = 2**_DATE_BITS + date(1970, 1, 1).toordinal()
 
 
 def contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the intervals that stand alone, usually nearly all, and give the others their ``run_start``.
+    """Drop the intervals that stand alone, usually nearly all. Each other row comes once, with its ``copies``.
 
-    A run is a longest chain of overlaps; an interval that starts where the others end opens a new one.
+    ``run_start`` names its run, a longest chain of overlaps. An interval that starts where the others
+    end opens a new one.
     """
     by_start = Window.partitionBy(*keys).orderBy(START)
     reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -37,7 +38,8 @@ def contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("is_shared") | F.col("is_reached") | F.col("reaches_next"))
     )
     run_start = F.max(F.when(F.col("is_reached"), None).otherwise(F.col(START))).over(by_start)
-    return skew_join(intervals, starts.select(*keys, START, run_start.alias("run_start")), [*keys, START])
+    counted = intervals.groupBy(*intervals.columns).agg(F.count("*").alias("copies"))
+    return skew_join(counted, starts.select(*keys, START, run_start.alias("run_start")), [*keys, START])
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], involving: Column | None = None) -> DataFrame:

@@ -19,12 +19,13 @@ def disagreeing_copies(rows: DataFrame, key: str) -> DataFrame:
     one can keep a deleted room available or a cancelled stay occupied.
     """
     columns = [name for name in rows.columns if name != key]
-    copies = skew_join(rows, checks.repeated_values(rows, key), [key], "left_semi")
+    versions = rows.groupBy(*rows.columns).count()
     return (
-        copies.select(key, *[_comparable_text(rows, name).alias(name) for name in columns])
-        .unpivot(key, columns, "column_name", "value")
+        skew_join(versions, checks.repeated_values(rows, key), [key], "left_semi")
+        .select(key, "count", *[_comparable_text(rows, name).alias(name) for name in columns])
+        .unpivot([key, "count"], columns, "column_name", "value")
         .groupBy(key, "column_name", "value")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy(F.col(key).alias("id_value"), "column_name")
         .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_values"))
         .where(F.col("n_values") > 1)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.models.availability import BY_LISTING, room_availability, room_listings
-from roomnights.models.occupancy import distinct_stays
+from roomnights.models.occupancy import distinct_stays, monthly_pieces
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import skew_join, union_all
-from roomnights.scratch import materialize
+from roomnights.operators.joins import union_all
 from roomnights.sources.schemas import ENTITIES, Entity
 
 BOOKED_NIGHTS = "booked_room_nights"
@@ -82,26 +81,26 @@ def _loaded_records(portfolio: Portfolio) -> DataFrame:
 
 def _night_adjustments(portfolio: Portfolio) -> DataFrame:
     """Count nights at each step from bookings to the mart; the adjustments are the differences."""
-    stays = materialize(distinct_stays(portfolio.tenancies, "tenancy_id").drop("tenancy_id"), "stays")
-    occupied = intervals.merge(stays, ["room_id"])
-    windows = room_availability(portfolio.properties, portfolio.rooms)
-    listed_windows = room_availability(portfolio.properties, portfolio.rooms, BY_LISTING)
-    steps = {
-        "booked": skew_join(stays, room_listings(portfolio.rooms), ["room_id"]),
-        "available": intervals.intersect(stays, windows, ["room_id"]),
-        "occupied": intervals.intersect(occupied, windows, ["room_id"]),
-        "listed": intervals.intersect(occupied, listed_windows, ["room_id"]),
+    booked = intervals.stack(distinct_stays(portfolio.tenancies, "tenancy_id"), ["room_id"], bookings=F.lit(1))
+    scopes = {
+        "ever": room_listings(portfolio.rooms).withColumns(intervals.all_time()),
+        "property": room_availability(portfolio.properties, portfolio.rooms),
+        "listing": room_availability(portfolio.properties, portfolio.rooms, BY_LISTING),
     }
-    tagged = union_all(
-        rows.select("property_id", START, END, F.lit(step).alias("step")) for step, rows in steps.items()
+    windows = union_all(
+        rows.select(F.lit(scope).alias("scope"), "property_id", "room_id", START, END) for scope, rows in scopes.items()
     )
-    nights = {step: intervals.sum_nights(F.col("step") == step) for step in steps}
+
+    def nights_in(scope: str, weight: Column | int = 1) -> Column:
+        return F.sum(F.when(F.col("scope") == scope, intervals.nights() * weight).otherwise(0))
+
+    bookings = F.col("bookings")
     return (
-        intervals.split_by(tagged, "month")
+        monthly_pieces(intervals.intersect(booked.where(bookings > 0), windows, ["room_id"]))
         .groupBy(F.lit(BOOKED_NIGHTS).alias("measure"), "property_id", "month")
         .agg(
-            (nights["booked"] - nights["available"]).alias("outside_availability"),
-            (nights["available"] - nights["occupied"]).alias("overlapping"),
-            (nights["listed"] - nights["occupied"]).alias("repeated"),
+            (nights_in("ever", bookings) - nights_in("property", bookings)).alias("outside_availability"),
+            (nights_in("property", bookings) - nights_in("property")).alias("overlapping"),
+            (nights_in("listing") - nights_in("property")).alias("repeated"),
         )
     )

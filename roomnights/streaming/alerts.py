@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.conflicts.double_bookings import pair_columns
+from roomnights.conflicts.double_bookings import BOOKING, pair_columns
 from roomnights.functions.dates import is_later_by
 from roomnights.history.current import VersionLog
 from roomnights.models.occupancy import room_spans, touches_span, valid_stays
-from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.overlaps import overlapping_pairs
 from roomnights.operators.versions import latest
@@ -54,7 +53,7 @@ class DoubleBookingAlerts(StreamJob):
         nearby = (
             valid_stays(self.tenancies.read_matching(room_spans(valid_stays(changed)), "room_id", touches_span()))
             .join(changed.select("tenancy_id", F.lit(True).alias("is_changed")), "tenancy_id", "left")
-            .select("tenancy_id", "room_id", START, END, F.col("is_changed").isNotNull().alias("is_changed"))
+            .select(*BOOKING, F.col("is_changed").isNotNull().alias("is_changed"))
         )
         pairs = overlapping_pairs(materialize(nearby, "nearby_stays"), ["room_id"], involving=F.col("is_changed"))
         return pairs.select(*pair_columns())

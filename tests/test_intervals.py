@@ -131,14 +131,15 @@ def test_an_outline_counts_its_key_once_for_whatever_overlaps_it(spark, rows, pr
 @given(spans())
 def test_contested_keeps_exactly_the_intervals_that_overlap_another(spark, rows):
     expected = [one for one in rows if sum(one[0] == other[0] and overlap(one, other) for other in rows) > 1]
-    assert rows_of(contested(table_of(spark, rows, SCHEMA), ["key"]).drop("run_start")) == sorted(expected)
+    found = rows_of(contested(table_of(spark, rows, SCHEMA), ["key"]).drop("run_start"))
+    assert found == sorted((*row, copies) for row, copies in Counter(expected).items())
 
 
 def test_touching_intervals_share_a_run_of_days_but_not_of_overlaps(spark):
     first, second, third = date(2024, 1, 1), date(2024, 1, 10), date(2024, 1, 20)
     rows = table_of(spark, [(1, first, second), (1, second, third)] * 2, SCHEMA)
     assert rows_of(intervals.label_runs(rows, ["key"]))[1] == (1, second, first, None)
-    assert [row[-1] for row in rows_of(contested(rows, ["key"]))] == [first, first, second, second]
+    assert [row[-2:] for row in rows_of(contested(rows, ["key"]))] == [(2, first), (2, second)]
 
 
 def test_a_large_count_is_repeated_by_several_tasks(spark):
