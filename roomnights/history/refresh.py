@@ -22,6 +22,7 @@ from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
+from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last
     windows = intervals.clip(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), start, end)
     tenancies = portfolio.tenancies.where((F.col("check_in_date") < end) & (F.col("check_out_date") > start))
     months = [month for month in stored_months(warehouse) if first_month <= month <= last_month]
-    _replace_months(warehouse, mart_rows(spells_within(windows, tenancies)), months)
+    _replace_months(mart_table(warehouse), months, mart_rows(spells_within(windows, tenancies)), windows)
 
 
 class IncrementalMart:
@@ -90,7 +91,7 @@ class IncrementalMart:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
             backfill(self.warehouse, self._portfolio(), min(months), max(months))
         elif months:
-            _replace_months(self.warehouse, self._patched_rows(months, affected, windows), months)
+            _replace_months(self.table, months, self._patched_rows(months, affected, windows), windows)
         return months
 
     def _patched_rows(self, months: list[date], affected: DataFrame, windows: DataFrame) -> DataFrame:
@@ -124,9 +125,9 @@ def _affected_months(replacements: Mapping[Entity, DataFrame], properties: DataF
     return intervals.merge(whole_months, ["property_id"])
 
 
-def _replace_months(warehouse: Warehouse, rows: DataFrame, months: Collection[date]) -> None:
-    """Store ``rows`` as the whole content of their months, and drop those of ``months`` that have none."""
-    with scratch_scope(warehouse.spark):
-        table, rows = mart_table(warehouse), materialize(rows, "months")
-        table.overwrite_partitions(rows)
-        table.drop_partitions(set(months) - set(table.partitions_of(rows)))
+def _replace_months(table: Table, months: Collection[date], rows: DataFrame, windows: DataFrame) -> None:
+    """Store ``rows`` as the whole content of their months, and drop those of ``months`` that no window reaches."""
+    spans = intervals.widen_to_months(windows).select(START, END).distinct()
+    emptied = set(months) - set(table.partitions_of(intervals.split_by(spans, "month")))
+    table.overwrite_partitions(rows)
+    table.drop_partitions(emptied)

@@ -44,7 +44,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session's own shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def unique_name(label: str) -> str:
