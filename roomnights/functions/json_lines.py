@@ -36,7 +36,8 @@ def is_plain_record(line: Column, required: str, optional: Sequence[str]) -> Col
     colon = f"{_SPACE}:{_SPACE}"
     scalar = f"(?:{_STRING}|null|true|false|{_NUMBER})"
     field = f'{_SPACE}(?:"{required}"{colon}{_STRING}|"(?:{"|".join(optional)})"{colon}{scalar}){_SPACE}'
-    return line.contains(f'"{required}":') & line.rlike(rf"^{_SPACE}\{{{field}(?:,{field})*+\}}{_SPACE}\z")
+    is_flat_object = line.rlike(rf"^{_SPACE}\{{{field}(?:,{field})*+\}}{_SPACE}\z")
+    return line.contains(f'"{required}":') & F.is_valid_utf8(line) & is_flat_object
 
 
 def outline(line: Column) -> Column:
@@ -47,10 +48,10 @@ def outline(line: Column) -> Column:
 def field_types(line: Column) -> Column:
     """The top-level fields of a line as structs of ``field`` and ``json_type``.
 
-    The result is null unless the line is exactly one JSON object. Of a repeated key, the last value
-    counts. Parsing the outline keeps a string from being taken for another type. It is parsed inside
-    a list, followed by a seal that holds the line's hash: the parser finds the seal in second place
-    only if the line ends where its object does.
+    The result is null unless the line is exactly one JSON object in UTF-8. Of a repeated key, the last
+    value counts. Parsing the outline keeps a string from being taken for another type. It is parsed
+    inside a list, followed by a seal that holds the line's hash: the parser finds the seal in second
+    place only if the line ends where its object does.
     """
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit('{"items":['), outline(line), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
@@ -62,7 +63,7 @@ def field_types(line: Column) -> Column:
             F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
         )
         is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
-        return F.when(is_intact, F.transform(last_of_each, _typed_field))
+        return F.when(is_intact & F.is_valid_utf8(line), F.transform(last_of_each, _typed_field))
 
     return with_value(F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT), fields_of)
 

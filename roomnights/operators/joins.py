@@ -66,7 +66,12 @@ def salted_join(
         return spread(skew_join(rows, crowded, keys, "left").withColumn("salt", salt).drop("salts"), salted_keys)
 
     every_salt, one_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.xxhash64(*right.columns), salts)
-    return salted(left, every_salt).join(salted(right, one_salt), salted_keys).where(condition).drop("salt")
+    return shuffle_join(salted(left, every_salt), salted(right, one_salt), salted_keys).where(condition).drop("salt")
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that is never broadcast. It is for exploded rows, which Spark sizes as they were before."""
+    return left.join(right.hint("merge"), list(keys))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import salted_join, skew_join, spread
+from roomnights.operators.joins import salted_join, shuffle_join, skew_join, spread
 
 _BUCKET_DAYS = 128
 _COPIES_PER_CHUNK = 10_000
@@ -93,7 +93,7 @@ def overlap_sums(intervals: DataFrame, keys: Sequence[str], **weights: Column) -
         .select(*place, *[F.sum(name).over(later).alias(name) for name in weights])
     )
     return (
-        questions.join(answers, place)
+        shuffle_join(questions, answers, place)
         .groupBy(*keys, F.col("day").alias(START), END)
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weights])
     )

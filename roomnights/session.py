@@ -16,6 +16,7 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streaming state never expires here, so it must not live on the heap.

@@ -1,4 +1,4 @@
-"""Causes and repairs, on documents that are damaged on purpose."""
+"""Causes and repairs, on documents and damage that are made up for the tests."""
 
 from roomnights.quality import queries
 from tests.comparison import rows_of
@@ -41,9 +41,9 @@ def test_every_exclusion_gets_the_reason_of_the_copy_that_came_closest(spark, fo
 
 def test_a_reference_is_repaired_only_if_one_id_can_be_meant(spark, folder_of):
     rooms = [a_room(name) for name in ("r1", "r1", "twin", "Twin")]
-    stays = [a_stay("t", None, None, room) for room in ("r1", "R1", "R1", " r1 ", "TWIN", "r2", None)]
+    stays = [a_stay("t", None, None, room) for room in ("r1", "R1", "R1", "\u00a0r1 ", "TWIN", "r2", None)]
     repairs = queries.repairable_references(spark, folder_of(raw_rooms=rooms, raw_tenancies=stays))
-    assert [row[2:] for row in rows_of(repairs)] == [("R1", "r1", 2), (" r1 ", "r1", 1)]
+    assert [row[2:] for row in rows_of(repairs)] == [("R1", "r1", 2), ("\u00a0r1 ", "r1", 1)]
 
 
 def test_copies_conflict_by_staged_value_and_not_by_spelling(spark, folder_of):

@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from roomnights.ingest import load, quarantine
+from roomnights.ingest import load, quarantine, records
 from roomnights.ingest.archive import ExportArchive
 from roomnights.sources.dataset import read_export_lines, read_raw
 from roomnights.sources.export_files import read_export_files, write_export_files
@@ -82,6 +82,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
     ]
 
 
+def test_a_file_in_another_encoding_is_rejected_instead_of_garbled(spark, tmp_path):
+    line = '{"_id": "p", "city": "Malmö"}\r\n'
+    (tmp_path / "properties.jsonl").write_bytes(line.encode("utf-8-sig") + line.encode("latin-1"))
+    found = records.violations(read_export_files(spark, str(tmp_path)))
+    assert rows_of(found.select("line_no", "reason")) == [(2, "malformed")]
+
+
 def test_every_line_is_accepted_or_quarantined_once(spark, warehouse, folder_of):
     folder = folder_of(export_lines=exported(1, rooms=[a_room(), " {cut", " ", a_room(), "{}"], notes=["ignored"]))
     lines = read_export_lines(spark, folder)

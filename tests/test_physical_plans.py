@@ -11,7 +11,9 @@ from roomnights.history import queries as history
 from roomnights.ingest import queries as ingest
 from roomnights.models import queries as models
 from roomnights.models.mart import compute_mart
+from roomnights.models.occupancy import valid_stays
 from roomnights.models.staging import read_portfolio
+from roomnights.operators.overlaps import overlap_sums
 from roomnights.plans.queries import monthly_occupancy
 from roomnights.sources.export_files import read_export_files
 
@@ -62,6 +64,12 @@ def test_filters_on_the_stored_mart_reach_partitions_and_files(spark, awkward_di
     assert re.search(r"PushedFilters: .*EqualTo\(property_id,p1\)", plan)
 
 
+def test_exploded_rows_are_not_broadcast_however_small_their_source(spark, small_dir, capsys):
+    stays = valid_stays(read_portfolio(spark, small_dir).tenancies)
+    overlap_sums(stays, ["room_id"], overlaps=F.lit(1)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(analytics.city_property_ranking(spark, small_dir)))
 
