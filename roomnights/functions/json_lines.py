@@ -50,19 +50,20 @@ def field_types(line: Column) -> Column:
 
     The result is null unless the line is exactly one JSON object in UTF-8. Of a repeated key, the last
     value counts. Parsing the outline keeps a string from being taken for another type. It is parsed
-    inside a list, followed by a seal that holds the line's hash: the parser finds the seal in second
+    inside a list, between two seals that hold the line's hash: the parser finds them in first and third
     place only if the line ends where its object does.
     """
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit('{"items":['), outline(line), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    seal_object = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_object, outline(line), seal_object), F.lit("]}"))
 
     def fields_of(parsed: Column) -> Column:
-        document = F.get(parsed["items"], 0)
+        before, document, after = [F.get(parsed["items"], place) for place in range(3)]
         names, entries = F.reverse(F.map_keys(document)), F.reverse(F.map_entries(document))
         last_of_each = F.when(F.size(F.array_distinct(names)) == F.size(document), entries).otherwise(
             F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
         )
-        is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
+        is_intact = parsed["corrupt"].isNull() & (before["seal"] == seal) & (after["seal"] == seal)
         return F.when(is_intact & F.is_valid_utf8(line), F.transform(last_of_each, _typed_field))
 
     return with_value(F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT), fields_of)

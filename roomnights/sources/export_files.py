@@ -31,18 +31,21 @@ def as_export_lines(text: DataFrame) -> DataFrame:
     """Give the lines of whole files their number, batch and entity.
 
     A large file is still split among tasks. A line's number is its position in its split plus the
-    number of lines in the file's earlier splits.
+    number of lines in the file's earlier splits. Those are counted by a second scan, and the job fails
+    rather than misnumber lines if the two scans disagree.
     """
     lines = text.withColumn("position", F.monotonically_increasing_id())
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    shifts = (
+    splits = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select("file_name", "split", (lines_before + 1 - F.col("first_position")).alias("shift"))
+        .withColumn("lines_before", lines_before)
     )
-    return lines.join(shifts, ["file_name", "split"], "left").select(
+    place = F.col("position") - F.col("first_position") + 1
+    line_no = F.when(place.between(1, F.col("lines")), F.col("lines_before") + place)
+    return lines.join(splits, ["file_name", "split"], "left").select(
         "file_name",
-        (F.col("position") + F.col("shift")).alias("line_no"),
+        line_no.otherwise(F.raise_error("Two scans split the export files differently.")).alias("line_no"),
         _batch_of(F.col("file_name")).alias("batch_id"),
         _entity_of(F.col("file_name")).alias("entity"),
         "received_at",

@@ -28,7 +28,9 @@ SEEDS = [
     '{"_id":"r"}{"_id":"r"}',
     '{"_id":"r"},{"seal":""}]}',
     '{"_id":"r"}],"other":[1',
+    '{"_id":"r"}],"items":[{"_id":"r"}',
     '{"_id":"r",}',
+    '{"_id":"r","type":1e999}',
     '{"_id":"r","type":NaN}',
     '{"_id":"r","room_number":041}',
     '{"_id":"r" /* note */}',

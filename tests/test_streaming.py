@@ -1,5 +1,6 @@
 """Streaming jobs under crashes, other reading orders and a lagging feed."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roomnights.models.staging import read_portfolio
+from roomnights.sources.change_log import ChangeLog
 from roomnights.sources.dataset import read_changes, read_export_lines, read_raw
 from roomnights.sources.schemas import ROOMS, TENANCIES
 from roomnights.streaming import sql
@@ -17,6 +19,13 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.datasets import a_room, a_stay, delivered
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    """Compact change logs at every other step, so that these short streams get that far."""
+    in_warehouse = ChangeLog.in_warehouse
+    monkeypatch.setattr(ChangeLog, "in_warehouse", lambda *place: replace(in_warehouse(*place), compact_after=2))
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Land one chunk per stream and run a job until it has caught up, optionally through a crash."""
