@@ -51,7 +51,7 @@ def transfer_links(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
     visits = materialize(_visits_on_moving_days(rooms, tenancies), "visits")
     activity = visits.groupBy("tenant_id").agg(F.count("*").alias("activity"))
     busiest = materialize(
-        skew_join(visits, activity, ["tenant_id"])
+        skew_join(visits.select("tenant_id", "property_id").distinct(), activity, ["tenant_id"])
         .groupBy("property_id")
         .agg(F.max(F.struct("activity", "tenant_id"))["tenant_id"].alias("tenant_id")),
         "busiest",

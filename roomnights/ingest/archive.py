@@ -48,7 +48,7 @@ class ExportArchive:
             rows = rows.where(in_batch)
             return rows if is_first_offer else skew_join(rows, listed, FILE_KEY, "left_anti")
 
-        if is_first_offer or not unlisted(lines).isEmpty():
+        if is_first_offer or not unlisted(lines.select(*FILE_KEY).distinct()).isEmpty():
             self.lines.append_missing(unlisted(lines), [*FILE_KEY, "line_no"], [batch_id])
             self.ledger.append(file_checksums(unlisted(self.lines.read())))
 
