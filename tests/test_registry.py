@@ -4,9 +4,13 @@ from roomnights.registry import QUERY_PACKAGES, all_queries, queries_of
 
 ROOT = Path(__file__).parents[1]
 
+# The rest of the library works without these, so its registry does not import them.
+OPTIONAL_PACKAGES = {"llm"}
+
 
 def test_every_package_with_queries_is_listed_and_no_name_repeats():
-    assert {path.parent.name for path in ROOT.glob("roomnights/*/queries.py")} == set(QUERY_PACKAGES)
+    packages = {path.parent.name for path in ROOT.glob("roomnights/*/queries.py")}
+    assert packages - OPTIONAL_PACKAGES == set(QUERY_PACKAGES)
     assert len(all_queries()) == sum(len(queries_of(package)) for package in QUERY_PACKAGES)
 
 
