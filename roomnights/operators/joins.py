@@ -69,6 +69,11 @@ def salted_join(
     return shuffle_join(salted(left, every_salt), salted(right, one_salt), salted_keys).where(condition).drop("salt")
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if they are few. Otherwise its join shuffles."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast. It is for exploded rows, which Spark sizes as they were before."""
     return left.join(right.hint("merge"), list(keys))
