@@ -13,8 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+_FEW_ROWS = 512
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,12 +29,25 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow``, with workers that also look for this library where the session found it."""
     environment = rows.sparkSession.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: _merged(work(batches)), schema)
+
+
+def _merged(batches: Batches) -> Batches:
+    """Send tiny batches together, since each one has a fixed cost on its way out of the worker."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if max(rows, len(waiting)) >= _FEW_ROWS or batch.get_total_buffer_size() >= SLICE_BYTES // _FEW_ROWS:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomnights.llm.corpus import read_documents
+from roomnights.llm.corpus import read_documents, read_labels
 from roomnights.llm.exact_dedup import find_exact_copies
+from roomnights.llm.jaccard_join import similarity_classes
 from roomnights.llm.line_dedup import remove_repeated_chunks
 from roomnights.llm.packing import cut_into_pieces, pack_pieces
+from roomnights.llm.pii import find_pii, train_pii_tagger
+from roomnights.llm.pii_patterns import KINDS
+from roomnights.llm.quality_classifier import fit_neighbour_model, score_documents
 from roomnights.llm.quality_rules import BASE_RULES, apply_quality_rules
+from roomnights.llm.sentence_pieces import encode_documents
 from roomnights.llm.sharding import assign_shards, document_sizes, group_links
 from roomnights.llm.token_files import read_token_files, write_token_files
 from roomnights.llm.tokenizing import tokenizer_file
@@ -53,6 +58,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, whether both libraries agree on them, and whether they decode back."""
+    return encode_documents(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, folds: int = 5, cut_off: float = 0.3) -> DataFrame:
+    """How likely each document is to be of good quality. The labels of one fold are held out, to measure by."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+    labels = read_labels(spark, data_dir).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return score_documents(documents, fit_neighbour_model(documents, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= cut_off).cast("int").alias("predicted")
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of each document in training sequences of 4,096 tokens."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
@@ -79,3 +99,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "broken_rules").alias("broken_rules"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document and its number of links, at a similarity of 0.8 on shingles of five words."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spans of personal data in each document, and the counts and a digest of those that patterns found."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    documents, base = read_documents(spark, data_dir), F.filter("spans", lambda span: span["by_pattern"])
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    found = find_pii(documents, train_pii_tagger(documents))
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))

@@ -163,4 +163,6 @@ def _word_starts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_start[text_bounds[text_bounds < len(content)]] = False
     starts = np.flatnonzero(is_start)
     before = content[starts - 1]
-    return starts[np.where(is_blank[starts], ~_MAY_END_SPACE[before], _IS_LETTER[before])]
+    # Of the two-byte characters, only some that begin with 0xC2 are white space.
+    may_follow_space = _MAY_END_SPACE[before] & ((before < 0x80) | (content[starts - 2] <= 0xC2))
+    return starts[np.where(is_blank[starts], ~may_follow_space, _IS_LETTER[before])]
