@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomnights.functions.binding import bind
+
 # The tokens of JSON. Quantifiers are possessive, so that no line can make a match backtrack.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -66,7 +68,7 @@ def field_types(line: Column) -> Column:
         is_intact = parsed["corrupt"].isNull() & (before["seal"] == seal) & (after["seal"] == seal)
         return F.when(is_intact & F.is_valid_utf8(line), F.transform(last_of_each, _typed_field))
 
-    return with_value(F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT), fields_of)
+    return bind(F.from_json(sealed, "items array<map<string, string>>, corrupt string", _STRICT), fields_of)
 
 
 def field_values(line: Column, fields: Sequence[str]) -> Column:
@@ -75,11 +77,6 @@ def field_values(line: Column, fields: Sequence[str]) -> Column:
     return F.from_json(numbers_quoted.otherwise(line), ", ".join(f"`{name}` string" for name in fields))
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _typed_field(entry: Column) -> Column:
     value = entry["value"]
     json_type = (

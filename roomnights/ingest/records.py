@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.functions.json_lines import field_types, field_values, is_blank, is_plain_record, with_value
+from roomnights.functions.binding import bind
+from roomnights.functions.json_lines import field_types, field_values, is_blank, is_plain_record
 from roomnights.sources.schemas import ENTITIES, RAW_ID, Entity
 
 PROVENANCE = ("file_name", "line_no", "batch_id", "entity")
@@ -60,7 +61,7 @@ def _is_plain() -> Column:
 
 
 def _fault() -> Column:
-    return with_value(field_types(F.col("line")), _first_fault)
+    return bind(field_types(F.col("line")), _first_fault)
 
 
 def _first_fault(fields: Column) -> Column:
