@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +38,3 @@ def document_key() -> Column:
 def without_characters(text: Column, characters: str) -> Column:
     """Plain replacements work on the bytes, where a pattern would first decode the text."""
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once. Spark would compute it anew for each element inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.llm.corpus import WHITE_SPACE, bind, document_key, whole_text
+from roomnights.functions.binding import bind
+from roomnights.llm.corpus import WHITE_SPACE, document_key, whole_text
 from roomnights.operators.joins import skew_join
 from roomnights.scratch import materialize
 

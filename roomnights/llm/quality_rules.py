@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.llm.corpus import WHITE_SPACE, bind, whole_text, without_characters
+from roomnights.functions.binding import bind
+from roomnights.llm.corpus import WHITE_SPACE, whole_text, without_characters
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
