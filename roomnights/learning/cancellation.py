@@ -1,4 +1,4 @@
-"""How likely a booking is to be cancelled: a logistic regression on its length, room, place and account.
+"""How likely a booking is to be cancelled: a logistic regression on its length, room, place and tenant.
 
 Whether a booking overlaps another would predict very well, and is left out on purpose. The other
 booking was usually made because this one had been cancelled already.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ from roomnights.models.occupancy import ACTIVE, CANCELLED, has_nights
 from roomnights.models.staging import Portfolio
 from roomnights.scratch import materialize
 
-_FEATURES = ["log_nights", "room_type", "city", "account", "has_room"]
-_HASHED_FEATURES = 2**12
+_FEATURES = ["log_nights", "room_type", "city", "has_room"]
+_HASHED_FEATURES, _HASHED_TENANTS = 2**12, 2**16
 _TYPICAL_NIGHTS = 30
-# A fixed penalty, so that a city or account with few bookings stays close to the average.
+# A fixed penalty, so that a city or tenant with few bookings stays close to the average.
 _PENALTY = 20
 
 
@@ -30,16 +30,16 @@ def cancellation_scores(portfolio: Portfolio, cutoff: date) -> DataFrame:
     """Train on the bookings that check in before ``cutoff`` and score all later ones."""
     is_training = F.col("check_in_date") < cutoff
     bookings = unambiguous_bookings(portfolio.tenancies).where(F.col("status").isin(ACTIVE, CANCELLED) & has_nights())
-    examples = with_context(materialize(bookings, "bookings"), portfolio, is_training).withColumns(
+    examples = with_context(materialize(bookings, "bookings"), portfolio).withColumns(
         {
             "was_cancelled": F.col("status") == CANCELLED,
             "log_nights": F.round(F.log(F.col("nights") / _TYPICAL_NIGHTS), 1),
             "has_room": F.col("property_id").isNotNull(),
         }
     )
-    # Equal examples become one weighted row, so each pass of the optimiser reads a small table.
+    # Equal examples become one weighted row, so each pass of the optimiser reads fewer.
     label = F.col("was_cancelled").cast("double").alias("label")
-    weighted = examples.where(is_training).groupBy(label, *_FEATURES).count()
+    weighted = examples.where(is_training).groupBy(label, *_FEATURES, "tenant_id").count()
     training = materialize(weighted.sortWithinPartitions(*weighted.columns), "training")
     scored = examples.where(~is_training)
 
@@ -47,9 +47,15 @@ def cancellation_scores(portfolio: Portfolio, cutoff: date) -> DataFrame:
     if not cancelled or cancelled == total:
         probability = F.lit(((cancelled or 0) + 1) / ((total or 0) + 2))
     else:
-        hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=30)
-        scored = regression.fit(hasher.transform(training)).transform(hasher.transform(scored))
+        scored = regression.fit(_with_features(training)).transform(_with_features(scored))
         probability = vector_to_array(F.col("probability"))[1]
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     return scored.select("tenancy_id", "was_cancelled", F.round(probability, 6).alias("cancel_probability"))
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    """Tenants are hashed apart from the rest, so that their number does not blur cities and room types."""
+    for name, columns, size in (("booking", _FEATURES, _HASHED_FEATURES), ("tenant", ["tenant_id"], _HASHED_TENANTS)):
+        examples = FeatureHasher(inputCols=columns, outputCol=name, numFeatures=size).transform(examples)
+    return VectorAssembler(inputCols=["booking", "tenant"], outputCol="features").transform(examples)

@@ -9,9 +9,6 @@ from roomnights.models.staging import Portfolio
 from roomnights.operators.joins import skew_join
 from roomnights.operators.versions import latest
 
-# A tenant with this many training bookings is an account with habits of its own.
-_ACCOUNT_BOOKINGS = 100
-
 
 def unambiguous_bookings(tenancies: DataFrame) -> DataFrame:
     """One row per tenancy id whose rows all agree. An id with differing rows has no label to learn from."""
@@ -32,8 +29,8 @@ def property_cities(properties: DataFrame) -> DataFrame:
     return rows.select("property_id", _tidy("city"))
 
 
-def with_context(bookings: DataFrame, portfolio: Portfolio, is_training: Column) -> DataFrame:
-    """Add ``room_type``, ``property_id``, ``city`` and ``account``, each null where there is none."""
+def with_context(bookings: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """Add ``room_type``, ``property_id`` and ``city``, each null where there is none."""
     rooms = portfolio.rooms.select("room_id", "updated_at", "property_id", "room_type")
     places = skew_join(
         latest(rooms, ["room_id"], ["updated_at"]).select("room_id", "property_id", _tidy("room_type")),
@@ -41,14 +38,7 @@ def with_context(bookings: DataFrame, portfolio: Portfolio, is_training: Column)
         ["property_id"],
         "left",
     )
-    accounts = (
-        bookings.where(is_training)
-        .groupBy("tenant_id")
-        .count()
-        .where(F.col("count") >= _ACCOUNT_BOOKINGS)
-        .select("tenant_id", F.col("tenant_id").alias("account"))
-    )
-    return skew_join(skew_join(bookings, accounts, ["tenant_id"], "left"), places, ["room_id"], "left")
+    return skew_join(bookings, places, ["room_id"], "left")
 
 
 def _tidy(label: str) -> Column:

@@ -25,7 +25,6 @@ _FEATURES = ["city_season", "level", "own_season", "momentum", "opening", "settl
 # An average is shrunk towards its parent as if it had this many more room-nights at the parent's rate.
 _PRIOR_NIGHTS = 1_000
 _MOMENTUM_KEPT_PER_MONTH = 0.5
-_MIN_TRAINING_MONTHS = 50
 
 
 def backtest(portfolio: Portfolio, cutoff: date, horizon: int = 6) -> DataFrame:
@@ -44,7 +43,7 @@ def backtest(portfolio: Portfolio, cutoff: date, horizon: int = 6) -> DataFrame:
     )
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_describe(months, overall_rate))
     ahead = examples.where(F.col("block") == 0)
-    if training_months < _MIN_TRAINING_MONTHS:
+    if training_months == 0:
         ahead = ahead.withColumn("prediction", F.lit(overall_rate))
     else:
         regression = LinearRegression(labelCol="occupancy_rate", solver="normal", regParam=1e-3)

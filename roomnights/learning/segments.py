@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -9,12 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomnights.functions.binding import bind
 from roomnights.operators.joins import skew_join
 from roomnights.scratch import materialize
 
 _MONTHS = range(1, 13)
-_MIN_PARTITIONS = 4
-_PROFILES_PER_PARTITION = 200_000
+_SEED_PROFILES = 4096
+_MAX_PASSES, _SETTLED_DISTANCE = 100, 1e-3
 
 
 def seasonal_profiles(property_months: DataFrame, before: date) -> DataFrame:
@@ -51,21 +53,36 @@ def season_segments(property_months: DataFrame, before: date, segments: int = 4,
         clustered.groupBy("cluster")
         .agg(
             F.min("property_id").alias("least_id"),
-            F.array(*[F.avg(F.element_at("profile", month)) for month in _MONTHS]).alias("mean"),
+            _mean_profile().alias("mean"),
         )
         .withColumn("segment", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("least_id")) - 1)
     )
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    distance = F.sqrt(_squared_distance(F.col("mean"))).alias("distance")
     return skew_join(clustered, means, ["cluster"]).select("property_id", "peak_month", "segment", distance)
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    """Lloyd's passes over all profiles, starting from the k-means of those with the least hashes."""
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # Seeding samples partition by partition, so the layout must depend on nothing but the data.
-    partitions = max(_MIN_PARTITIONS, count // _PROFILES_PER_PARTITION)
-    laid_out = points.repartition(partitions, "property_id").sortWithinPartitions("property_id")
-    return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(laid_out).transform(points)
+    seeds = profiles.orderBy(F.xxhash64("property_id", F.lit(seed)), "property_id").limit(_SEED_PROFILES)
+    points = seeds.select(array_to_vector(F.col("profile")).alias("features"))
+    start = KMeans(k=segments, seed=seed, maxIter=_MAX_PASSES, tol=_SETTLED_DISTANCE).fit(points)
+    centres = {cluster: centre.tolist() for cluster, centre in enumerate(start.clusterCenters())}
+    for _ in range(_MAX_PASSES):
+        distances = F.array(*[_squared_distance(F.lit(centre)) for centre in centres.values()])
+        clustered = profiles.withColumn("cluster", bind(distances, lambda d: F.array_position(d, F.array_min(d)) - 1))
+        means = dict(clustered.groupBy("cluster").agg(_mean_profile()).collect())
+        if all(math.dist(mean, centres[cluster]) < _SETTLED_DISTANCE for cluster, mean in means.items()):
+            break
+        centres |= means
+    return clustered
+
+
+def _mean_profile() -> Column:
+    return F.array(*[F.avg(F.element_at("profile", month)) for month in _MONTHS])
+
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

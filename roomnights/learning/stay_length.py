@@ -1,6 +1,6 @@
-"""A typical length for a stay: additive effects of room type, account and property on its logarithm.
+"""A typical length for a stay: additive effects of room type, tenant and property on its logarithm.
 
-Effects are tables, not a coefficient vector, so any number of properties can have one of their own.
+Effects are tables, not a coefficient vector, so any number of tenants and properties can have one of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from roomnights.models.staging import Portfolio
 from roomnights.operators.joins import skew_join
 from roomnights.scratch import materialize
 
-_FACTORS = ("room_type", "account", "property_id")
+_FACTORS = ("room_type", "tenant_id", "property_id")
 # Each effect is shrunk as if this many more stays had shown none.
 _PRIOR_STAYS = 10
 
@@ -27,7 +27,7 @@ def predicted_lengths(portfolio: Portfolio, cutoff: date) -> DataFrame:
     stays = unambiguous_bookings(portfolio.tenancies).where(
         (F.col("status") == ACTIVE) & F.col("check_in_date").isNotNull() & F.coalesce(has_nights(), F.lit(True))
     )
-    stays = with_context(materialize(stays, "stays"), portfolio, is_training)
+    stays = with_context(materialize(stays, "stays"), portfolio)
     log_nights = F.log("nights").cast("decimal(12, 8)")
     totals = F.count("*").alias("stays"), F.sum(log_nights).alias("residual")
     cells = materialize(stays.where(is_training).groupBy(*_FACTORS).agg(*totals), "training")

@@ -6,7 +6,7 @@ import pytest
 from roomnights.learning import queries
 from roomnights.models.sql import PROPERTY_MONTHS, on_model
 from tests.comparison import assert_same_rows, run_sql
-from tests.datasets import Awkward, a_stay
+from tests.datasets import Awkward, a_property, a_room, a_stay
 
 CERTAIN = "FROM (SELECT DISTINCT * FROM tenancies) QUALIFY count(*) OVER (PARTITION BY tenancy_id) = 1"
 FORECAST_ROWS = on_model(
@@ -56,6 +56,17 @@ def test_the_right_rows_get_a_prediction_in_range(spark, request, folder, query,
     assert all(least <= prediction <= greatest for prediction in result.columns[-1].to_pylist())
 
 
+@pytest.mark.parametrize("opening", ["2023-07-01", "2024-07-01"])
+def test_a_short_history_already_tells_a_full_property_from_an_empty_one(spark, folder_of, opening):
+    folder = folder_of(
+        raw_properties=[a_property(name, opening, "2026-12-31") for name in ("full", "empty")],
+        raw_rooms=[a_room(name, name) for name in ("full", "empty")],
+        raw_tenancies=[a_stay("t", opening, "2027-01-01", "full")],
+    )
+    months = queries.occupancy_forecast(spark, folder).collect()
+    assert len(months) == 12 and all(abs(row.predicted_rate - row.actual_rate) < 0.25 for row in months)
+
+
 def test_bookings_are_scored_without_any_history(spark, folder_of):
     folder = folder_of(raw_tenancies=[a_stay("t", "2025-05-01", "2025-05-09", room=None)])
     assert queries.cancellation_risk(spark, folder).first().cancel_probability == 0.5
