@@ -118,8 +118,8 @@ def _type_periods(room_edits: DataFrame) -> DataFrame:
 def _known_stays(versions: DataFrame, as_of_dates: Sequence[date], period: tuple[date, date]) -> DataFrame:
     """Per ``as_of_date``, the nights in ``period`` of the versions that were winning then.
 
-    Each id is ranked once per date at which it has news, rather than once per date, and ids that
-    never had a night in the period are not ranked at all.
+    The versions of an id are first reduced to one per date at which it has news, so that no mass of
+    copies reaches a join or a window. Ids that never had a night in the period are not ranked.
     """
 
     def nights_in_period(rows: DataFrame, *keep: str) -> DataFrame:
@@ -130,10 +130,10 @@ def _known_stays(versions: DataFrame, as_of_dates: Sequence[date], period: tuple
     known_from = F.coalesce(*[F.when(arrived.isNull() | (arrived < midnight(day)), day) for day in as_of_dates])
     by_date = Window.partitionBy(RAW_ID).orderBy("known_from")
     winners = (
-        skew_join(versions, relevant, [RAW_ID], "left_semi")
-        .groupBy(RAW_ID, known_from.alias("known_from"))
+        versions.groupBy(RAW_ID, known_from.alias("known_from"))
         .agg(F.max(F.struct(*versions.columns)).alias("version"))
         .where(F.col("known_from").isNotNull())
+        .join(relevant, RAW_ID)
         .withColumns({"version": F.max("version").over(by_date), "known_until": F.lead("known_from").over(by_date)})
         .select("version.*", "known_from", "known_until")
     )

@@ -11,18 +11,19 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.functions.dates import midnight
 from roomnights.functions.parsing import timestamp_sql
+from roomnights.models.occupancy import room_spans, touches_span
 from roomnights.models.staging import ARRIVAL, stage_changes
 from roomnights.operators.joins import skew_join
 from roomnights.operators.versions import latest
-from roomnights.scratch import materialize
+from roomnights.scratch import materialize, scratch_scope
+from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP, ChangeLog
-from roomnights.sources.keyed_table import KeyedTable
-from roomnights.sources.schemas import RAW_ID, Entity
+from roomnights.sources.schemas import RAW_ID, TENANCIES, Entity
 from roomnights.sources.warehouse import Warehouse
 
 PRECEDENCE = ("updated_at", *ARRIVAL)
@@ -65,28 +66,8 @@ def increments(changes: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
     return parts
 
 
-class CurrentTable:
-    """Current versions as a plain table of one row per id, for a feed that is merged now and then."""
-
-    def __init__(self, warehouse: Warehouse, entity: Entity) -> None:
-        self.entity = entity
-        self.table = KeyedTable.in_warehouse(warehouse, f"current_{entity.name}", entity.key)
-
-    def exists(self) -> bool:
-        return self.table.exists()
-
-    def initialize(self, raw: DataFrame) -> None:
-        self.table.replace(current_versions(self.entity, raw))
-
-    def merge(self, changes: DataFrame) -> None:
-        self.table.upsert(replacements(self.entity, self.read(), changes).select("new.*"))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
 class VersionLog:
-    """Current versions as a base and numbered increments, for a feed that is merged all the time.
+    """Current versions as a base and numbered increments, clustered so that an increment reads few files.
 
     An increment writes only its winners, and the versions that they replace stay readable. Whatever
     is derived from the documents can therefore find what to redo, also when a step is run again.
@@ -94,26 +75,79 @@ class VersionLog:
 
     def __init__(self, warehouse: Warehouse, entity: Entity, owner: str) -> None:
         self.entity = entity
-        self.log = ChangeLog.in_warehouse(warehouse, f"{owner}_{entity.name}", [entity.key])
+        self.log = ChangeLog.in_warehouse(warehouse, f"{owner}_{entity.name}", [entity.key], entity.key)
 
     def exists(self) -> bool:
         return self.log.table.exists()
 
-    def initialize(self, raw: DataFrame) -> None:
-        self.log.reset(current_versions(self.entity, raw))
+    def initialize(self, raw: DataFrame, changes: DataFrame | None = None) -> None:
+        self.log.reset(current_versions(self.entity, raw, changes))
 
     def merge(self, step: int, changes: DataFrame) -> DataFrame:
         """Store the winners of one increment and return its ``replacements``."""
         if step <= BASE_STEP:
             raise ValueError(f"Increments are numbered from {BASE_STEP + 1}.")
         self.log.compact_if_due(step)
-        replaced = materialize(replacements(self.entity, self.log.history(before=step), changes), "replacements")
-        self.log.write(step, replaced.select("new.*"))
+        rivals = self.log.history(before=step, near=stage_changes(changes, self.entity))
+        replaced = materialize(replacements(self.entity, rivals, changes), "replacements")
+        self._write(step, replaced.select("new.*"))
         return replaced
 
     def read(self) -> DataFrame:
         return self.log.current()
 
-    def read_matching(self, wanted: DataFrame, column: str, condition: Column | None = None) -> DataFrame:
-        """The current versions that agree with a ``wanted`` row on a column and meet a condition with it."""
-        return self.log.current(only=lambda rows: skew_join(rows, wanted, [column], "left_semi", condition))
+    def _write(self, step: int, winners: DataFrame) -> None:
+        self.log.write(step, winners)
+
+
+class StayLog(VersionLog):
+    """The current tenancies, with a narrow copy that is clustered by room."""
+
+    _STAY = ("tenancy_id", "room_id", "check_in_date", "check_out_date", "status")
+
+    def __init__(self, warehouse: Warehouse, owner: str) -> None:
+        super().__init__(warehouse, TENANCIES, owner)
+        self.by_room = ChangeLog.in_warehouse(warehouse, f"{owner}_stays_by_room", ["tenancy_id"], "room_id")
+
+    def exists(self) -> bool:
+        return super().exists() and self.by_room.table.exists()
+
+    def initialize(self, raw: DataFrame, changes: DataFrame | None = None) -> None:
+        super().initialize(raw, changes)
+        self.by_room.reset(self.log.history().select(*self._STAY))
+
+    def touching(self, room_intervals: DataFrame) -> DataFrame:
+        """The current tenancies that may have a night in one of these intervals of their room."""
+        spans = room_spans(room_intervals)
+        return self.by_room.current(
+            near=room_intervals, only=lambda rows: skew_join(rows, spans, ["room_id"], "left_semi", touches_span())
+        )
+
+    def _write(self, step: int, winners: DataFrame) -> None:
+        self.by_room.compact_if_due(step)
+        concurrently(self.log.table.spark, lambda log: log.write(step, winners), [self.log, self.by_room])
+
+
+class CurrentTable:
+    """Current versions for a feed whose increments have no numbers. SQL reads them as ``current_<entity>``.
+
+    A merge only adds files, with the versions that beat all stored ones. Running a stopped merge again
+    therefore adds what is missing, and running a finished one again adds nothing.
+    """
+
+    def __init__(self, warehouse: Warehouse, entity: Entity) -> None:
+        self.warehouse, self.versions = warehouse, VersionLog(warehouse, entity, "merged")
+
+    def exists(self) -> bool:
+        return self.versions.exists()
+
+    def initialize(self, raw: DataFrame) -> None:
+        self.versions.initialize(raw)
+
+    def merge(self, changes: DataFrame) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.versions.merge(max(self.versions.log.next_step(), BASE_STEP + 1), changes)
+        self.versions.log.publish_view(self.warehouse, f"current_{self.versions.entity.name}")
+
+    def read(self) -> DataFrame:
+        return self.versions.read()

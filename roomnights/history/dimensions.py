@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomnights.models.staging import ARRIVAL, stage_changes
 from roomnights.operators.joins import skew_join
 from roomnights.operators.versions import latest, version_history
-from roomnights.sources.keyed_table import KeyedTable
+from roomnights.sources.change_log import ChangeLog
 from roomnights.sources.schemas import Entity
 from roomnights.sources.warehouse import Warehouse
 
@@ -28,19 +28,23 @@ class Dimension:
     """A stored dimension that is kept up increment by increment.
 
     The edits are kept beside it, because one that changed nothing starts a version after all when
-    an older edit arrives late. Each increment redoes the history of just the ids that it mentions.
+    an older edit arrives late. Each increment redoes the history of just the ids that it mentions,
+    and adds it as a step of a change log. SQL reads the dimension as the view ``<entity>_history``.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity) -> None:
-        self.entity = entity
+        self.warehouse, self.entity = warehouse, entity
         self.edits = warehouse.mart_table(f"{entity.singular}_edits")
-        self.versions = KeyedTable.in_warehouse(warehouse, f"{entity.singular}_history", entity.key)
+        self.versions = ChangeLog.in_warehouse(warehouse, f"{entity.singular}_versions", [entity.key])
 
     def merge(self, changes: DataFrame) -> None:
         edits, key = dated_edits(changes, self.entity), self.entity.key
         self.edits.append_missing(edits, ["change_id"])
         mentioned = skew_join(self.edits.read(), edits.select(key).distinct(), [key], "left_semi")
-        self.versions.upsert(dimension_rows(mentioned, self.entity))
+        step = self.versions.next_step()
+        self.versions.compact_if_due(step)
+        self.versions.write(step, dimension_rows(mentioned, self.entity))
+        self.versions.publish_view(self.warehouse, f"{self.entity.singular}_history")
 
     def read(self) -> DataFrame:
-        return self.versions.read()
+        return self.versions.current()

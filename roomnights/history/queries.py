@@ -12,7 +12,8 @@ from roomnights.history import as_of
 from roomnights.history.current import CurrentTable, current_versions, increments
 from roomnights.history.dimensions import Dimension, dated_edits
 from roomnights.history.refresh import IncrementalMart, backfill
-from roomnights.models.mart import read_mart
+from roomnights.history.schedule import run_until
+from roomnights.models.mart import PARTITION_RETENTION_DAYS, read_mart
 from roomnights.models.staging import read_portfolio
 from roomnights.operators.joins import skew_join
 from roomnights.plans.build import build_from_folder
@@ -80,6 +81,15 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, cutoffs: Sequen
     return mart.read()
 
 
+def scheduled_runs(
+    spark: SparkSession, data_dir: str, until: date = date(2026, 7, 1), retention_days: int = PARTITION_RETENTION_DAYS
+) -> DataFrame:
+    """Catch up on the monthly runs since the export, and return the ledger of what each did to each month."""
+    raw_tables = {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
+    feeds = {entity: read_changes(spark, data_dir, entity) for entity in ENTITIES}
+    return run_until(Warehouse.scratch(spark), raw_tables, feeds, EXPORT_DATE, until, retention_days)
+
+
 def mart_backfill(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 7, 1), last_month: date = date(2025, 12, 1)
 ) -> DataFrame:

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.functions.dates import month_literal
-from roomnights.history.current import VersionLog
-from roomnights.models.availability import BY_LISTING, lease_intervals, room_availability
-from roomnights.models.mart import mart_rows, mart_table, publish_mart, read_mart, stored_months
-from roomnights.models.occupancy import distinct_stays, room_spans, spells_within, touches_span
+from roomnights.functions.dates import month_literal, utc_date
+from roomnights.history.current import StayLog, VersionLog
+from roomnights.models.availability import BY_LISTING, BY_PROPERTY, lease_intervals, room_availability, room_listings
+from roomnights.models.mart import (
+    MART_KEY,
+    first_kept_month,
+    mart_rows,
+    mart_table,
+    publish_mart,
+    read_mart,
+    stored_months,
+)
+from roomnights.models.occupancy import spells_within, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
@@ -22,22 +30,43 @@ from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
-from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last_month: date) -> None:
-    """Recompute the months from ``first_month`` through ``last_month`` from ``portfolio``."""
+    """Recompute the months from ``first_month`` through ``last_month`` from ``portfolio``, unless expired."""
     first_month = first_month.replace(day=1)
     if first_month > last_month:
         raise ValueError(f"The first month of a backfill, {first_month}, lies after its last, {last_month}.")
+    first_month = max(first_month, first_kept_month(warehouse))
     start, end = month_literal(first_month), F.add_months(month_literal(last_month), 1)
     windows = intervals.clip(room_availability(portfolio.properties, portfolio.rooms, BY_LISTING), start, end)
     tenancies = portfolio.tenancies.where((F.col("check_in_date") < end) & (F.col("check_out_date") > start))
-    months = [month for month in stored_months(warehouse) if first_month <= month <= last_month]
-    _replace_months(mart_table(warehouse), months, mart_rows(spells_within(windows, tenancies)), windows)
+    table, spans = mart_table(warehouse), intervals.widen_to_months(windows).select(START, END).distinct()
+    stored = {month for month in stored_months(warehouse) if first_month <= month <= last_month}
+    emptied = stored - set(table.partitions_of(intervals.split_by(spans, "month")))
+    table.overwrite_partitions(mart_rows(spells_within(windows, tenancies)))
+    table.drop_partitions(emptied)
+
+
+def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month of either set of mart rows: how many rows differ, and its rows and nights afterwards."""
+    nights = ("available_room_nights", "occupied_room_nights")
+    sides = [rows.select(*MART_KEY, F.struct(*nights).alias(side)) for side, rows in (("old", before), ("new", after))]
+    return (
+        union_all(sides, allow_missing_columns=True)
+        .groupBy(*MART_KEY)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .groupBy("month")
+        .agg(
+            F.count("old").alias("rows_before"),
+            F.count("new").alias("row_count"),
+            F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed_rows"),
+            *[F.coalesce(F.sum(f"new.{name}"), F.lit(0)).alias(name) for name in nights],
+        )
+    )
 
 
 class IncrementalMart:
@@ -51,15 +80,22 @@ class IncrementalMart:
         self.warehouse = warehouse
         self.table = mart_table(warehouse)
         self.fixed = dict(fixed or {})
-        fed = [entity for entity in ENTITIES if entity not in self.fixed]
-        self.documents = {entity: VersionLog(warehouse, entity, "mart") for entity in fed}
+        self.stays = StayLog(warehouse, "mart")
+        fed = [entity for entity in (PROPERTIES, ROOMS) if entity not in self.fixed]
+        self.documents = {entity: VersionLog(warehouse, entity, "mart") for entity in fed} | {TENANCIES: self.stays}
 
     def is_initialized(self) -> bool:
         return self.table.exists() and "finished_increment" in self.table.stored_properties()
 
-    def initialize(self, raw_tables: Mapping[Entity, DataFrame]) -> None:
-        """Store the current documents of a full export, and the mart that they give."""
-        concurrently(self.warehouse.spark, lambda e: self.documents[e].initialize(raw_tables[e]), self.documents)
+    def initialize(
+        self, raw_tables: Mapping[Entity, DataFrame], changes: Mapping[Entity, DataFrame] | None = None
+    ) -> None:
+        """Store the current documents of a full export and any ``changes`` so far, and the mart that they give."""
+
+        def store(entity: Entity) -> None:
+            self.documents[entity].initialize(raw_tables[entity], (changes or {}).get(entity))
+
+        concurrently(self.warehouse.spark, store, self.documents)
         publish_mart(self.warehouse, self._portfolio())
         self.table.set_properties(started_increment=BASE_STEP, finished_increment=BASE_STEP)
 
@@ -77,30 +113,46 @@ class IncrementalMart:
             merged = concurrently(spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
             months = self._refresh(dict(zip(changes, merged, strict=True)), is_rerun=started == increment)
         self.table.set_properties(finished_increment=increment)
-        _log.info("Increment %d affected %d months of the mart.", increment, len(months))
+        _log.info("Increment %d changed %d months of the mart.", increment, len(months))
 
     def read(self) -> DataFrame:
         return read_mart(self.warehouse)
 
     def _refresh(self, replacements: Mapping[Entity, DataFrame], is_rerun: bool) -> list[date]:
-        properties = self._current(PROPERTIES)
-        windows = materialize(room_availability(properties, self._current(ROOMS), BY_LISTING), "windows")
-        affected = materialize(_affected_months(replacements, properties, windows), "affected")
-        months = self.table.partitions_of(intervals.split_by(affected, "month"))
-        if months and is_rerun:
+        properties, rooms = self._current(PROPERTIES), self._current(ROOMS)
+        spans = _affected_spans(replacements, properties, rooms)
+        spans = intervals.clip(intervals.widen_to_months(spans), month_literal(first_kept_month(self.warehouse)))
+        affected = materialize(intervals.merge(spans, BY_PROPERTY), "affected")
+        if affected.isEmpty():
+            return []
+        if is_rerun:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
+            months = self.table.partitions_of(intervals.split_by(affected, "month"))
             backfill(self.warehouse, self._portfolio(), min(months), max(months))
-        elif months:
-            _replace_months(self.table, months, self._patched_rows(months, affected, windows), windows)
-        return months
-
-    def _patched_rows(self, months: list[date], affected: DataFrame, windows: DataFrame) -> DataFrame:
-        """The new content of the affected partitions: recomputed where affected, as stored elsewhere."""
-        windows = intervals.intersect(windows, affected, ["property_id"])
-        tenancies = self.documents[TENANCIES].read_matching(room_spans(windows), "room_id", touches_span())
+            return months
+        inventory = [skew_join(rows, affected, BY_PROPERTY, "left_semi") for rows in (properties, rooms)]
+        windows = intervals.intersect(room_availability(*inventory, BY_LISTING), affected, BY_PROPERTY)
+        windows = materialize(windows, "windows")
+        recomputed = mart_rows(spells_within(windows, self.stays.touching(windows)))
+        return self._patch(affected, materialize(recomputed, "recomputed"))
+
+    def _patch(self, affected: DataFrame, recomputed: DataFrame) -> list[date]:
+        """Put recomputed rows in the place of the affected ones, in just the months where that changes any."""
         in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
-        kept = skew_join(self.table.read_partitions(months), affected, ["property_id"], "left_anti", in_span)
-        return kept.unionByName(mart_rows(spells_within(windows, tenancies)))
+
+        def unaffected(months: Sequence[date]) -> DataFrame:
+            return skew_join(self.table.read_partitions(months), affected, BY_PROPERTY, "left_anti", in_span)
+
+        reached = self.table.read_partitions(self.table.partitions_of(intervals.split_by(affected, "month")))
+        stale = skew_join(reached, affected, BY_PROPERTY, "left_semi", in_span)
+        changes = month_changes(stale, recomputed).where("changed_rows > 0").collect()
+        months, bare = [row.month for row in changes], [row.month for row in changes if not row.row_count]
+        emptied = set(bare) - set(self.table.partitions_of(unaffected(bare))) if bare else set()
+        if months:
+            new_rows = recomputed.where(F.col("month").isin([str(month) for month in months]))
+            self.table.overwrite_partitions(unaffected(months).unionByName(new_rows))
+        self.table.drop_partitions(emptied)
+        return months
 
     def _current(self, entity: Entity) -> DataFrame:
         return self.fixed[entity] if entity in self.fixed else self.documents[entity].read()
@@ -109,25 +161,32 @@ class IncrementalMart:
         return Portfolio(*map(self._current, ENTITIES))
 
 
-def _affected_months(replacements: Mapping[Entity, DataFrame], properties: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per property, the runs of whole months that an old or a new version has any bearing on."""
-    spans = []
+def _affected_spans(replacements: Mapping[Entity, DataFrame], properties: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per property, the dates on which an old and a new version differ in anything that the mart uses."""
+    spans, within_lease = [], []
     for entity, pairs in replacements.items():
-        versions = pairs.select(F.inline(F.array_compact(F.array("new", "old"))))
         if entity is PROPERTIES:
-            spans.append(lease_intervals(versions))
+            spans.append(_differences(pairs, lease_intervals, BY_LISTING))
         elif entity is ROOMS:
-            parents = versions.select("property_id").distinct()
-            spans.append(skew_join(lease_intervals(properties), parents, ["property_id"], "left_semi"))
+            within_lease.append(_differences(pairs, _room_lives, ["property_id", "room_id"]))
         else:
-            spans.append(intervals.intersect(distinct_stays(versions), windows, ["room_id"]))
-    whole_months = intervals.widen_to_months(union_all(span.select("property_id", START, END) for span in spans))
-    return intervals.merge(whole_months, ["property_id"])
-
-
-def _replace_months(table: Table, months: Collection[date], rows: DataFrame, windows: DataFrame) -> None:
-    """Store ``rows`` as the whole content of their months, and drop those of ``months`` that no window reaches."""
-    spans = intervals.widen_to_months(windows).select(START, END).distinct()
-    emptied = set(months) - set(table.partitions_of(intervals.split_by(spans, "month")))
-    table.overwrite_partitions(rows)
-    table.drop_partitions(emptied)
+            nights = _differences(pairs, valid_stays, ["room_id", "tenancy_id"])
+            within_lease.append(skew_join(nights, room_listings(rooms), ["room_id"]))
+    if within_lease:
+        dates = union_all(rows.select("property_id", START, END) for rows in within_lease)
+        leases = intervals.merge(lease_intervals(properties), BY_PROPERTY)
+        spans.append(intervals.intersect(dates, leases, BY_PROPERTY))
+    return union_all(span.select("property_id", START, END) for span in spans)
+
+
+def _differences(pairs: DataFrame, as_intervals: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The dates that the old version covers under a key and the new one does not, or the reverse."""
+    signed = union_all(
+        as_intervals(pairs.where(F.col(side).isNotNull()).select(f"{side}.*")).withColumn("sign", F.lit(sign))
+        for side, sign in (("new", 1), ("old", -1))
+    )
+    return intervals.stack(signed, keys, balance=F.col("sign")).where("balance != 0")
+
+
+def _room_lives(rooms: DataFrame) -> DataFrame:
+    return intervals.clip(rooms.withColumns(intervals.all_time()), end=utc_date("deleted_at"))

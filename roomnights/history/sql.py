@@ -100,3 +100,29 @@ BOOKING_PACE_SQL = on_model(
         for day in [f"2026-{month:02}-01" for month in range(1, 8)]
     ),
 )
+
+
+def _mart_of_run(day: str) -> str:
+    kept = f"SELECT DATE '{day}' AS run_date, * FROM mart WHERE last_day(month) + 1 + 3650 > DATE '{day}'"
+    return on_model(kept, **{entity.name: winners(entity, day) for entity in _STAGED})
+
+
+SCHEDULED_RUNS_SQL = f"""
+    WITH marts AS MATERIALIZED ({" UNION ALL ".join(f"({_mart_of_run(f'2026-{n:02}-01')})" for n in range(1, 8))}),
+    sides AS (
+        SELECT *, true AS is_after FROM marts
+        UNION ALL SELECT * REPLACE (last_day(run_date) + 1 AS run_date), false FROM marts
+                  WHERE marts.run_date < DATE '2026-07-01'),
+    compared AS (
+        SELECT run_date, month, bool_or(is_after) AS is_there, NOT bool_and(is_after) AS was_there,
+               count(*) = 1 OR count(DISTINCT (available_room_nights, occupied_room_nights)) = 2 AS differs,
+               sum(if(is_after, available_room_nights, 0)) AS available,
+               sum(if(is_after, occupied_room_nights, 0)) AS occupied
+        FROM sides GROUP BY run_date, month, property_id, property_name, city)
+    SELECT run_date, month,
+           CASE WHEN last_day(month) + 1 + 3650 <= run_date THEN 'expired' WHEN NOT bool_or(is_there) THEN 'emptied'
+                WHEN NOT bool_or(was_there) THEN 'created' WHEN bool_or(differs) THEN 'changed' ELSE 'unchanged'
+           END AS outcome,
+           count(*) FILTER (is_there) AS row_count, count(*) FILTER (differs) AS changed_rows,
+           sum(available)::BIGINT AS available_room_nights, sum(occupied)::BIGINT AS occupied_room_nights
+    FROM compared GROUP BY run_date, month"""

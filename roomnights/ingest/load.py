@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomnights.ingest.records import breaks_schema, decode, is_record
-from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, Entity
-from roomnights.sources.tables import report_rows
+from roomnights.sources.tables import Replacement, replace_in_order, report_rows
 from roomnights.sources.warehouse import Warehouse
 
 _REPORT_SCHEMA = (
@@ -55,24 +54,24 @@ def inspect_batches(lines: DataFrame) -> list[list[Export]]:
 
 
 def load_exports(warehouse: Warehouse, lines: DataFrame, exports: Iterable[Export]) -> None:
-    """Load the accepted exports in order. Raw tables that nothing was ever loaded into are empty."""
+    """Write the accepted exports at once and publish them in order. Tables that never got any are empty."""
+    accepted = {export.entity: _replacement(warehouse, lines, export) for export in exports if export.accepted}
     for entity in ENTITIES:
-        warehouse.raw_table(entity.raw_table).create_if_absent(entity.raw_schema)
-    for export in exports:
-        if export.accepted:
-            _load(warehouse, lines, export)
+        if entity not in accepted:
+            warehouse.raw_table(entity.raw_table).create_if_absent(entity.raw_schema)
+    replace_in_order(list(accepted.values()))
 
 
 def load_every_batch(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Run the strict load once per batch, then store and return the report of what became of each export."""
-    outcomes = []
+    outcomes, stored_rows = [], {}
     for exports in inspect_batches(lines):
         load_exports(warehouse, lines, exports)
-        stored = concurrently(warehouse.spark, lambda export: warehouse.read_raw(export.entity).count(), exports)
-        outcomes += [
-            (export.batch_id, export.entity.name, export.status, export.line_count, export.violation_count, rows)
-            for export, rows in zip(exports, stored, strict=True)
-        ]
+        for batch_id, entity, status, line_count, violation_count in exports:
+            # A table that was just loaded had its rows counted before it was published.
+            if status == "loaded" or entity not in stored_rows:
+                stored_rows[entity] = line_count if status == "loaded" else warehouse.read_raw(entity).count()
+            outcomes.append((batch_id, entity.name, status, line_count, violation_count, stored_rows[entity]))
     report = warehouse.raw_table("load_report")
     report.replace(report_rows(warehouse.spark, outcomes, _REPORT_SCHEMA))
     return report.read()
@@ -102,13 +101,13 @@ def _decide(batch_id: int, tallies: Mapping[str, Row]) -> list[Export]:
     return exports
 
 
-def _load(warehouse: Warehouse, lines: DataFrame, export: Export) -> None:
+def _replacement(warehouse: Warehouse, lines: DataFrame, export: Export) -> Replacement:
     table = warehouse.raw_table(export.entity.raw_table)
     own_lines = lines.where((F.col("batch_id") == export.batch_id) & (F.col("entity") == export.entity.name))
 
     def verify(written: DataFrame) -> None:
         if (rows := written.count()) != export.line_count:
             raise LoadError(f"Batch {export.batch_id} gave {table.name} {rows} rows instead of {export.line_count}.")
+        _log.info("Batch %d: wrote %d rows for %s.", export.batch_id, rows, table.name)
 
-    table.replace(decode(own_lines.where(is_record()), export.entity.raw_columns), verify)
-    _log.info("Batch %d: loaded %d rows into %s.", export.batch_id, export.line_count, table.name)
+    return Replacement(table, decode(own_lines.where(is_record()), export.entity.raw_columns), verify)

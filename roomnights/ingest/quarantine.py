@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, accepted_records, batch_ids, violations
+from roomnights.ingest.records import ALL_RAW_COLUMNS, PROVENANCE, batch_ids, decode, judged
 from roomnights.operators.joins import union_all
+from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, Entity
 from roomnights.sources.tables import Table
@@ -23,24 +24,34 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.raw_table("quarantine", partition_by="batch_id")
 
 
-def route_lines(warehouse: Warehouse, lines: DataFrame, may_repeat: bool = False) -> None:
-    """Append each line to its entity's table or, unchanged, to the quarantine.
+def declared_entities(warehouse: Warehouse) -> list[Entity]:
+    """The entities, each with the fields that have been added to its table."""
 
-    Each table is written straight from its own lines. Those that it already holds are left out, so a
-    rerun, also after a stop between two tables, adds only what is missing. With ``may_repeat``,
-    ``lines`` itself can hold a line twice.
-    """
-    routes = [(quarantine_table(warehouse), violations(lines, keep=["line"]))]
-    for entity in ENTITIES:
-        own_lines = lines.where(F.col("entity") == entity.name)
-        routes.append((accepted_table(warehouse, entity), accepted_records(own_lines, entity.raw_columns)))
-    batches = batch_ids(lines)
+    def added_fields(table: Table) -> list[str]:
+        return table.read().drop(*PROVENANCE).columns if table.exists() else []
+
+    return [entity.with_fields(added_fields(accepted_table(warehouse, entity))) for entity in ENTITIES]
 
-    def append(route: tuple[Table, DataFrame]) -> None:
-        table, rows = route
-        table.append_missing(rows.dropDuplicates(LINE_KEY) if may_repeat else rows, LINE_KEY, batches)
 
-    concurrently(warehouse.spark, append, routes)
+def route_lines(warehouse: Warehouse, lines: DataFrame, may_repeat: bool = False) -> None:
+    """Judge each line once, and append it to its entity's table or, unchanged, to the quarantine.
+
+    Lines that a table already holds are left out, so a rerun, also after a stop between two tables,
+    adds only what is missing. With ``may_repeat``, ``lines`` itself can hold a line twice.
+    """
+    entities = declared_entities(warehouse)
+    with scratch_scope(warehouse.spark):
+        verdicts = materialize(judged(lines.dropDuplicates(LINE_KEY) if may_repeat else lines, entities), "verdicts")
+        routes = [(quarantine_table(warehouse), verdicts.where(F.col("reason").isNotNull()))]
+        routes += [(accepted_table(warehouse, entity), records_of(verdicts, entity)) for entity in entities]
+        batches = batch_ids(verdicts)
+        concurrently(warehouse.spark, lambda route: Table.append_missing(*route, LINE_KEY, batches), routes)
+
+
+def records_of(verdicts: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's lines that were judged sound, decoded."""
+    sound = verdicts.where(F.col("reason").isNull() & (F.col("entity") == entity.name))
+    return decode(sound, entity.raw_columns, PROVENANCE)
 
 
 def stored_records(warehouse: Warehouse) -> DataFrame:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomnights.ingest import drift, load, quarantine, records
+from roomnights.ingest import drift, load, quarantine, records, replay
 from roomnights.ingest.archive import ExportArchive
 from roomnights.sources.dataset import read_export_lines
 from roomnights.sources.warehouse import Warehouse
 
+# The fields that the booking application has added since the schema was declared, and the entities that have them.
+NEW_FIELDS = {
+    "managed": ("properties",),
+    "floor": ("rooms",),
+    "channel": ("tenancies",),
+    "remarks": ("properties", "rooms", "tenancies"),
+}
+
 
 def load_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that breaks the strict load schema, with its place and reason."""
@@ -27,6 +37,16 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.stored_records(warehouse)
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, new_fields: Mapping[str, Sequence[str]] = NEW_FIELDS
+) -> DataFrame:
+    """Load all exports, declare new fields, and tell which quarantined lines that releases."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine.route_lines(warehouse, read_export_lines(spark, data_dir))
+    replay.replay_quarantine(warehouse, new_fields)
+    return replay.replay_report(warehouse, list(new_fields))
+
+
 def append_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every batch and return the ledger of files. The last batch is offered twice, as by a retry."""
     archive, lines = ExportArchive(Warehouse.scratch(spark)), read_export_lines(spark, data_dir)

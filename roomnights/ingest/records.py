@@ -29,9 +29,9 @@ def is_record() -> Column:
     return F.col("entity").isin([entity.name for entity in ENTITIES]) & ~is_blank(F.col("line"))
 
 
-def declared_fields() -> Column:
+def declared_fields(entities: Sequence[Entity] = ENTITIES) -> Column:
     """The fields that a line's entity may have."""
-    return _by_entity(lambda entity: F.lit(entity.raw_columns))
+    return _by_entity(entities, lambda entity: F.lit(entity.raw_columns))
 
 
 def breaks_schema() -> Column:
@@ -51,20 +51,26 @@ def violations(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return suspects.where(F.col("reason").isNotNull())
 
 
+def judged(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Every record with its ``line``, and the ``reason`` and ``field`` of ``violations`` or else nulls."""
+    verdicts = lines.where(is_record()).withColumn("fault", F.when(~_is_plain(entities), _fault(entities)))
+    return verdicts.select(*PROVENANCE, "fault.*", "line")
+
+
 def accepted_records(lines: DataFrame, fields: Sequence[str] = ALL_RAW_COLUMNS) -> DataFrame:
     """The lines that keep the load schema, decoded into ``fields``."""
     return decode(lines.where(is_record() & ~breaks_schema()), fields, PROVENANCE)
 
 
-def _is_plain() -> Column:
-    return _by_entity(lambda entity: is_plain_record(F.col("line"), RAW_ID, entity.raw_columns[1:]))
+def _is_plain(entities: Sequence[Entity] = ENTITIES) -> Column:
+    return _by_entity(entities, lambda entity: is_plain_record(F.col("line"), RAW_ID, entity.raw_columns[1:]))
 
 
-def _fault() -> Column:
-    return bind(field_types(F.col("line")), _first_fault)
+def _fault(entities: Sequence[Entity] = ENTITIES) -> Column:
+    return bind(field_types(F.col("line")), lambda fields: _first_fault(fields, declared_fields(entities)))
 
 
-def _first_fault(fields: Column) -> Column:
+def _first_fault(fields: Column, declared: Column) -> Column:
     def least_field(condition: Callable[[Column], Column]) -> Column:
         return F.array_min(F.filter(fields, condition))["field"]
 
@@ -72,7 +78,7 @@ def _first_fault(fields: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), field.cast("string").alias("field"))
 
     record_id = least_field(lambda entry: (entry["field"] == RAW_ID) & (entry["json_type"] != "null"))
-    unknown = least_field(lambda entry: ~F.array_contains(declared_fields(), entry["field"]))
+    unknown = least_field(lambda entry: ~F.array_contains(declared, entry["field"]))
     nested = least_field(lambda entry: entry["json_type"].isin("object", "array"))
     return (
         F.when(fields.isNull(), fault("malformed", F.lit(None)))
@@ -82,5 +88,5 @@ def _first_fault(fields: Column) -> Column:
     )
 
 
-def _by_entity(value_for: Callable[[Entity], Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("entity") == entity.name, value_for(entity)) for entity in ENTITIES])
+def _by_entity(entities: Sequence[Entity], value_for: Callable[[Entity], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("entity") == entity.name, value_for(entity)) for entity in entities])

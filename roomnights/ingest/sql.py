@@ -99,3 +99,18 @@ EXPORT_SNAPSHOT_DIFF_SQL = with_tables(
     USING (batch_id, previous_batch_id, entity, record_id)
     WHERE newer.contents IS DISTINCT FROM older.contents""",
 )
+
+_WIDER_ENTITIES = f"""
+    SELECT entity, load_order, allowed || ['remarks', ['managed', 'floor', 'channel'][load_order + 1]] AS allowed
+    {EXPORTS["entities"]}"""
+QUARANTINE_REPLAY_SQL = with_tables(
+    {"held": LOAD_CONTRACT_VIOLATIONS_SQL} | EXPORTS | {"entities": _WIDER_ENTITIES},
+    """
+    SELECT file_name, line_no, batch_id, entity, held.reason AS first_reason, verdicts.reason IS NULL AS released,
+           verdicts.reason, verdicts.field, record_id, managed, floor, channel, remarks
+    FROM held JOIN verdicts USING (file_name, line_no, batch_id, entity) LEFT JOIN (
+        SELECT file_name, line_no, min(text) FILTER (field = '_id') AS record_id,
+               min(text) FILTER (field = 'managed') AS managed, min(text) FILTER (field = 'floor') AS floor,
+               min(text) FILTER (field = 'channel') AS channel, min(text) FILTER (field = 'remarks') AS remarks
+        FROM fields SEMI JOIN records USING (file_name, line_no) GROUP BY ALL) USING (file_name, line_no)""",
+)

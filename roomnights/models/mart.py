@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomnights.functions.dates import month_literal
 from roomnights.models.availability import BY_LISTING
 from roomnights.models.occupancy import count_nights, monthly_pieces, spells
 from roomnights.models.staging import Portfolio
@@ -58,12 +60,33 @@ def stored_months(warehouse: Warehouse) -> list[date]:
     return [date.fromisoformat(value) for value in mart_table(warehouse).partitions()]
 
 
-def publish_mart(warehouse: Warehouse, portfolio: Portfolio) -> DataFrame:
-    """Replace the stored mart in full, so that no stale month survives, and return its rows."""
-    mart_table(warehouse).replace(compute_mart(portfolio))
+def publish_mart(warehouse: Warehouse, portfolio: Portfolio, restore_expired: bool = False) -> DataFrame:
+    """Replace the stored mart in full, so that no stale month survives, and return its rows.
+
+    Months that have expired stay away, unless ``restore_expired`` asks for them.
+    """
+    table, rows = mart_table(warehouse), compute_mart(portfolio)
+    if not restore_expired and (first_kept := first_kept_month(warehouse)) > date.min:
+        table = replace(table, properties={**table.properties, "first_kept_month": first_kept})
+        rows = rows.where(F.col("month") >= month_literal(first_kept))
+    table.replace(rows)
     return read_mart(warehouse)
 
 
+def first_kept_month(warehouse: Warehouse) -> date:
+    """The month before which all have expired. No refresh or backfill writes an earlier one."""
+    table = mart_table(warehouse)
+    recorded = table.exists() and table.stored_properties().get("first_kept_month")
+    return date.fromisoformat(recorded) if recorded else date.min
+
+
+def drop_expired_months(warehouse: Warehouse, as_of: date, retention_days: int = PARTITION_RETENTION_DAYS) -> None:
+    table = mart_table(warehouse)
+    first_kept = max((as_of - timedelta(days=retention_days)).replace(day=1), first_kept_month(warehouse))
+    table.set_properties(first_kept_month=first_kept)
+    table.drop_partitions(month for month in stored_months(warehouse) if month < first_kept)
+
+
 def expire_months(warehouse: Warehouse, as_of: date, retention_days: int = PARTITION_RETENTION_DAYS) -> DataFrame:
     """Drop the months that ended ``retention_days`` or more before ``as_of``, and report on each month.
 
@@ -71,8 +94,7 @@ def expire_months(warehouse: Warehouse, as_of: date, retention_days: int = PARTI
     """
     table = mart_table(warehouse)
     before = materialize(_rows_per_month(table, "rows_before"), "months")
-    first_kept = (as_of - timedelta(days=retention_days)).replace(day=1)
-    table.drop_partitions(month for month in stored_months(warehouse) if month < first_kept)
+    drop_expired_months(warehouse, as_of, retention_days)
     expires_on = F.date_add(F.add_months("month", 1), retention_days)
     return before.join(_rows_per_month(table, "rows_after"), "month", "left").select(
         "month",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomnights.functions.parsing import date_sql, status_sql, text_sql, timestamp_sql
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.schemas import ENTITIES, Entity, Field
+from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
 # The order in which the deliveries of a feed arrived.
@@ -60,13 +61,11 @@ def read_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
 
 def publish_staging_view(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Define an entity's staging view over its raw table and return the view."""
-    view = f"{warehouse.staging}.{entity.staging_view}"
-    warehouse.create_namespace(warehouse.staging)
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS "
-        f"SELECT {', '.join(_select_list(entity))} FROM {warehouse.raw}.{entity.raw_table}"
-    )
-    return warehouse.spark.table(view)
+    raw_table = Table(warehouse.spark, f"{warehouse.raw}.{entity.raw_table}")
+    if not raw_table.exists():
+        raise ValueError(f"There is no table {raw_table.name}. Load an export first.")
+    query = f"SELECT {', '.join(_select_list(entity))} FROM {raw_table.name}"
+    return warehouse.publish_view(warehouse.staging, entity.staging_view, query)
 
 
 def publish_staging(warehouse: Warehouse) -> Portfolio:

@@ -49,9 +49,9 @@ class BuildStep(NamedTuple):
     failures: int | None = None
 
 
-def build_models(warehouse: Warehouse) -> DataFrame:
+def build_models(warehouse: Warehouse, restore_expired: bool = False) -> DataFrame:
     """Publish the staging views over the raw tables, replace the mart and return its stored rows."""
-    return publish_mart(warehouse, publish_staging(warehouse))
+    return publish_mart(warehouse, publish_staging(warehouse), restore_expired)
 
 
 def build_from_folder(spark: SparkSession, data_dir: str) -> Warehouse:

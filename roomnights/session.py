@@ -44,6 +44,18 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with_new_catalog(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster whose in-memory catalog is empty, to open a warehouse as it is stored now.
+
+    A session's catalog does not see what other processes store later, and ``newSession`` would share it.
+    """
+    session = SparkSession(spark.sparkContext, spark._jvm.org.apache.spark.sql.classic.SparkSession(spark._jsc.sc()))
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's own shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -6,16 +6,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.operators.joins import skew_join
-from roomnights.operators.versions import latest
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
 BASE_STEP = 0
 
+_BUCKET, _BUCKETS = "lookup_bucket", 2**14
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -25,43 +26,76 @@ class ChangeLog:
 
     A step only ever writes its own partition. A stopped step can therefore be run again: it sees
     the same earlier state and overwrites whatever it left behind.
+
+    Rows are clustered by a hash of the column ``looked_up_by``, if there is one, so that a look-up of
+    a few values skips the rest of the files.
     """
 
     table: Table
     key: Sequence[str]
+    looked_up_by: str | None = None
     compact_after: int = 64
 
     @classmethod
-    def in_warehouse(cls, warehouse: Warehouse, name: str, key: Sequence[str]) -> Self:
-        return cls(warehouse.mart_table(name, partition_by="step"), key)
+    def in_warehouse(cls, warehouse: Warehouse, name: str, key: Sequence[str], looked_up_by: str | None = None) -> Self:
+        table = warehouse.mart_table(name, partition_by="step", cluster_by=[_BUCKET] if looked_up_by else [])
+        return cls(table, key, looked_up_by)
 
     def reset(self, rows: DataFrame) -> None:
         """Start afresh with ``rows`` as the base."""
-        self.table.replace(with_step(rows, BASE_STEP))
+        self.table.replace(self._stored(rows, BASE_STEP))
 
     def write(self, step: int, rows: DataFrame) -> None:
-        """Store the rows of one step, at most one per key."""
-        self.table.overwrite_partitions(with_step(rows, step))
+        """Store the rows of one step. They take the place of all earlier rows with one of their keys."""
+        self.table.overwrite_partitions(self._stored(rows, step))
+
+    def next_step(self) -> int:
+        """The first step that holds no rows yet, for jobs that don't number their own."""
+        steps = self.table.partitions() if self.table.exists() else []
+        return max(map(int, steps), default=BASE_STEP - 1) + 1
 
     def compact_if_due(self, step: int) -> None:
         """Call this as a step begins: now and then it folds all earlier steps into the base."""
         if step > BASE_STEP and step % self.compact_after == 0:
             self.reset(self.current(before=step))
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """Every stored row with its ``step``, superseded or not, optionally only those before a step."""
-        return self.table.read() if before is None else self.table.read().where(F.col("step") < before)
+    def history(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Every stored row with its ``step``, superseded or not, optionally only those before a step.
 
-    def current(self, before: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
-        """The latest row of each key, optionally as it stood before a step, and ``only`` if a filter keeps it.
-
-        Only the later steps are grouped. The base, which holds nearly all rows, is filtered first
-        and then loses the keys that those steps supersede.
+        With ``near``, rows may be left out if they agree with none of its rows on ``looked_up_by``.
+        """
+        rows = self.table.read() if before is None else self.table.read().where(F.col("step") < before)
+        if near is not None:
+            buckets = near.agg(F.array_join(F.collect_set(self._bucket()), ",")).first()[0]
+            rows = rows.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
+        return rows.drop(_BUCKET)
+
+    def current(
+        self, before: int | None = None, only: RowFilter = lambda rows: rows, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of each key's last step, out of those that ``history`` gives and ``only`` keeps.
+
+        Only the keys of the later steps are grouped. The base, which holds nearly all rows, is filtered
+        first and then loses the keys that those steps supersede.
         """
-        rows = self.history(before)
-        base, updates = rows.where(F.col("step") == BASE_STEP), rows.where(F.col("step") > BASE_STEP)
-        unchanged = skew_join(only(base), updates.select(*self.key), self.key, "left_anti", null_safe=True)
-        return unchanged.unionByName(only(latest(updates, self.key, ["step"]))).drop("step")
+        updates = self.history(before).where(F.col("step") > BASE_STEP)
+        last_steps = updates.groupBy(*self.key).agg(F.max("step").alias("last_step"))
+        rows, is_superseded = only(self.history(before, near)), F.col("step") < F.col("last_step")
+        return skew_join(rows, last_steps, self.key, "left_anti", is_superseded, null_safe=True).drop("step")
+
+    def publish_view(self, warehouse: Warehouse, name: str) -> None:
+        """Offer the ``current`` rows to SQL readers, as a view beside the log."""
+        columns = ", ".join(self.history().drop("step").columns)
+        same_key = " AND ".join(f"later.{column} <=> stored.{column}" for column in self.key)
+        later_rows = f"{self.table.name} later WHERE later.step > {BASE_STEP} AND later.step > stored.step"
+        current_rows = f"{self.table.name} stored WHERE NOT EXISTS (SELECT 1 FROM {later_rows} AND {same_key})"
+        warehouse.publish_view(warehouse.marts, name, f"SELECT {columns} FROM {current_rows}")
+
+    def _stored(self, rows: DataFrame, step: int) -> DataFrame:
+        return with_step(rows.withColumn(_BUCKET, self._bucket()) if self.looked_up_by else rows, step)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.looked_up_by), F.lit(_BUCKETS))
 
 
 def with_step(rows: DataFrame, step: int) -> DataFrame:

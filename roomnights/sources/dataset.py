@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roomnights.sources.schemas import EXPORT_LINE_SCHEMA, Entity
+from roomnights.sources.schemas import EXPORT_LINE_SCHEMA, REPORTED_TOTAL_SCHEMA, Entity
 
 NAMESPACE_PREFIX = "namespace:"
 
@@ -47,6 +47,11 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
 
 
+def read_reported_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking application's own counts of documents and nights."""
+    return _read(spark, data_dir, "reported_totals", REPORTED_TOTAL_SCHEMA)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     if namespace := namespace_of(data_dir):
         return spark.table(f"{namespace}.{table}").select(*schema.names)

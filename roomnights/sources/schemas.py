@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 RAW_ID = "_id"
 
@@ -59,6 +61,13 @@ class Entity:
         delivery = [StructField("change_id", LongType()), StructField("ingested_at", TimestampType())]
         return StructType(delivery + self.raw_schema.fields)
 
+    def with_fields(self, names: Iterable[str]) -> Entity:
+        """The entity with further optional text fields. Those that it has already are left as they are."""
+        new = [name for name in dict.fromkeys(names) if name not in self.raw_columns]
+        if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in new):
+            raise ValueError("A field needs a name of letters, digits and underscores.")
+        return replace(self, fields=(*self.fields, *[Field(name, name) for name in new]))
+
 
 # The fields of each export, in the order of its raw table.
 PROPERTIES = Entity(
@@ -113,3 +122,12 @@ EXPORT_LINE_SCHEMA = StructType(
         StructField("line", StringType()),
     ]
 )
+
+REPORTED_TOTAL_SCHEMA = StructType(
+    [
+        StructField("measure", StringType()),
+        StructField("property_id", StringType()),
+        StructField("month", DateType()),
+        StructField("reported_total", LongType()),
+    ]
+)

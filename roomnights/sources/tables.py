@@ -5,14 +5,19 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomnights.session import shuffle_partitions, sql_string, unique_name
+from roomnights.session import concurrently, shuffle_partitions, sql_string, unique_name
+from roomnights.sources.catalog_files import save_definition
+
+# What is added to a table's name for its new version while that is written, and for its old one during the swap.
+DRAFT, PREVIOUS = "__draft", "__previous"
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,8 @@ class Table:
 
     Rows are partitioned by ``partition_by``. Within a partition they are range-clustered by
     ``cluster_by``, so that a large partition is written by many tasks and filters can skip files.
+
+    With ``namespace_folder``, the table's definition is saved beside its files whenever it changes.
     """
 
     spark: SparkSession
@@ -28,11 +35,14 @@ class Table:
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     properties: Mapping[str, object] = field(default_factory=dict)
+    namespace_folder: str | None = None
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table is stored. One that a stopped replacement had moved aside is first brought back."""
+        return self._is_in_catalog() or self._restore_previous()
 
     def read(self) -> DataFrame:
+        self.exists()
         return self.spark.table(self.name)
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
@@ -40,29 +50,35 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text."""
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [spec.partition.split("=", 1)[1] for spec in specs]
+        return [spec.partition.split("=", 1)[1] for spec in self._show("PARTITIONS")]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def stored_properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return dict(self._show("TBLPROPERTIES"))
 
     def set_properties(self, **properties: object) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET {_properties_clause(properties)}")
+        self._save_definition()
+
+    def add_text_columns(self, names: Sequence[str]) -> None:
+        """Widen the table without touching its files. The stored rows have nulls in the new columns."""
+        if names:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(f'`{name}` string' for name in names)})")
+            self._save_definition()
 
     def create_if_absent(self, schema: StructType) -> None:
-        if self.exists() or self._restore_previous():
-            return
-        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
-        statement = f"CREATE TABLE {self.name} ({columns}) USING parquet"
-        if self.partition_by:
-            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by})"
-        if self.properties:
-            statement += f" {_properties_clause(self.properties)}"
-        self.spark.sql(statement)
+        if not self.exists():
+            self._create(schema)
+            self._save_definition()
+
+    def register(self, schema: StructType, folder: str) -> None:
+        """Make the files in ``folder`` this table. Created in place it would be external, and unfit for swaps."""
+        self._create(schema)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder)}")
+        self._find_partitions()
 
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
@@ -92,19 +108,26 @@ class Table:
         An overwrite in place would empty the table before writing. Instead the rows go to a draft
         table, which takes over the name only when it is complete and ``verify`` has not raised.
         """
-        draft, previous = self._sibling(unique_name("draft")), self._sibling("previous")
+        replace_in_order([Replacement(self, rows, verify)])
+
+    def publish(self, draft: Table) -> None:
+        """Swap a finished draft in. If that fails, the table is as it was."""
+        previous = self._sibling(PREVIOUS)
         try:
-            draft.append(rows)
-            if verify:
-                verify(draft.read())
             if self.exists():
-                previous._drop()
+                previous.drop()
                 self._rename_to(previous)
             draft._rename_to(self)
         except Exception:
-            draft._drop()
+            self.exists()
             raise
-        previous._drop()
+        previous.drop()
+
+    def new_draft(self) -> Table:
+        return self._sibling(unique_name(DRAFT))
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for writing."""
@@ -115,29 +138,78 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent(rows.schema)
-        self.arrange(rows).select(*self.read().columns).write.insertInto(self.name, overwrite)
+        self.arrange(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
         # Micro-batches write through a session of their own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
+    def _create(self, schema: StructType) -> None:
+        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+        statement = f"CREATE TABLE {self.name} ({columns}) USING parquet"
+        if self.partition_by:
+            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by})"
+        if self.properties:
+            statement += f" {_properties_clause(self.properties)}"
+        self.spark.sql(statement)
+
+    def _save_definition(self) -> None:
+        if self.namespace_folder:
+            properties = {key: value for key, value in self._show("TBLPROPERTIES") if not key.startswith("option.")}
+            layout = {"partition_by": self.partition_by, "properties": properties}
+            folder = f"{self.namespace_folder}/{self.name.rpartition('.')[2]}"
+            save_definition(self.spark, folder, {"schema": self.read().schema.jsonValue(), "layout": layout})
+
+    def _show(self, what: str) -> list[Row]:
+        self.exists()
+        return self.spark.sql(f"SHOW {what} {self.name}").collect()
+
+    def _is_in_catalog(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def _restore_previous(self) -> bool:
-        """Bring the old table back if a replacement was killed between its two renames."""
-        previous = self._sibling("previous")
-        if not previous.exists():
+        previous = self._sibling(PREVIOUS)
+        if not previous._is_in_catalog():
             return False
         previous._rename_to(self)
         return True
 
     def _sibling(self, suffix: str) -> Table:
-        return dataclasses.replace(self, name=f"{self.name}__{suffix}")
+        return dataclasses.replace(self, name=self.name + suffix)
 
     def _rename_to(self, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {target.name}")
-        if self.partition_by:
-            # Not every catalog updates the locations of partitions when their table moves.
-            self.spark.sql(f"MSCK REPAIR TABLE {target.name} SYNC PARTITIONS")
+        # Not every catalog updates the locations of partitions when their table moves.
+        target._find_partitions()
 
-    def _drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+    def _find_partitions(self) -> None:
+        if self.partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+
+class Replacement(NamedTuple):
+    table: Table
+    rows: DataFrame
+    verify: Callable[[DataFrame], None] | None = None
+
+
+def replace_in_order(replacements: Sequence[Replacement]) -> None:
+    """Replace several tables as ``Table.replace`` does: write all drafts at once, then publish one after another."""
+    drafted = [(replacement, replacement.table.new_draft()) for replacement in replacements]
+
+    def write(job: tuple[Replacement, Table]) -> None:
+        (_, rows, verify), draft = job
+        draft.append(rows)
+        if verify:
+            verify(draft.read())
+
+    try:
+        if drafted:
+            concurrently(replacements[0].table.spark, write, drafted)
+        for replacement, draft in drafted:
+            replacement.table.publish(draft)
+    except Exception:
+        for _, draft in drafted:
+            draft.drop()
+        raise
 
 
 def report_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

@@ -8,12 +8,14 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomnights.scratch import absolute, scratch_namespace, scratch_path
 from roomnights.session import sql_string
+from roomnights.sources.catalog_files import save_definition, saved_definitions
 from roomnights.sources.dataset import namespace_of, read_raw, table_path
 from roomnights.sources.schemas import ENTITIES, Entity
-from roomnights.sources.tables import Table
+from roomnights.sources.tables import DRAFT, PREVIOUS, Table
 
 _LAYERS = ("raw", "staging", "marts")
 
@@ -23,6 +25,7 @@ class Warehouse:
     """Three catalog namespaces: raw tables, staging views and published tables.
 
     Namespaces are created on first use, under ``location`` or else in the catalog's default folder.
+    With ``saves_definitions``, tables and views can be found again from their files alone.
     """
 
     spark: SparkSession
@@ -30,6 +33,7 @@ class Warehouse:
     staging: str
     marts: str
     location: str | None = None
+    saves_definitions: bool = False
 
     def __post_init__(self) -> None:
         for layer in _LAYERS:
@@ -37,11 +41,19 @@ class Warehouse:
                 raise ValueError(f"The {layer} namespace needs a name of letters, digits and underscores.")
 
     @classmethod
-    def named(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
-        """The warehouse made of ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``."""
+    def named(cls, spark: SparkSession, name: str, location: str | None = None, raw: str | None = None) -> Self:
+        """The warehouse made of ``<name>_staging``, ``<name>_marts`` and ``raw``, by default ``<name>_raw``.
+
+        If the session's catalog is only in memory, what earlier processes stored is registered with it.
+        """
         if not name:
             raise ValueError("The warehouse needs a name.")
-        return cls(spark, *[f"{name}_{layer}" for layer in _LAYERS], location)
+        forgets = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        warehouse = cls(spark, raw or f"{name}_raw", f"{name}_staging", f"{name}_marts", location, forgets)
+        for namespace in (warehouse.raw, warehouse.staging, warehouse.marts):
+            if forgets and not spark.catalog.databaseExists(namespace):
+                warehouse._register_saved(namespace)
+        return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -62,21 +74,52 @@ class Warehouse:
         return warehouse
 
     def create_namespace(self, namespace: str) -> None:
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
-        if self.location:
-            folder = f"{absolute(self.location).rstrip('/')}/{namespace}"
-            statement += f" LOCATION {sql_string(folder)}"
-        self.spark.sql(statement)
+        location = f" LOCATION {sql_string(self._folder(namespace))}" if self.location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{location}")
 
     def table(self, namespace: str, name: str, **layout) -> Table:
         self.create_namespace(namespace)
-        return Table(self.spark, f"{namespace}.{name}", **layout)
+        folder = self._folder(namespace) if self.saves_definitions else None
+        return Table(self.spark, f"{namespace}.{name}", namespace_folder=folder, **layout)
+
+    def publish_view(self, namespace: str, name: str, query: str) -> DataFrame:
+        self.create_namespace(namespace)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
+        if self.saves_definitions:
+            save_definition(self.spark, f"{self._folder(namespace)}/{name}", {"view": query})
+        return self.spark.table(f"{namespace}.{name}")
 
     def raw_table(self, name: str, **layout) -> Table:
         return self.table(self.raw, name, **layout)
 
     def read_raw(self, entity: Entity) -> DataFrame:
-        return self.spark.table(f"{self.raw}.{entity.raw_table}")
+        return Table(self.spark, f"{self.raw}.{entity.raw_table}").read()
 
     def mart_table(self, name: str, **layout) -> Table:
         return self.table(self.marts, name, **layout)
+
+    def _folder(self, namespace: str) -> str:
+        if self.location:
+            return f"{absolute(self.location).rstrip('/')}/{namespace}"
+        return f"{self.spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace.lower()}.db"
+
+    def _register_saved(self, namespace: str) -> None:
+        """Register the tables and views in a namespace's folder. No file is moved, save to undo a stopped swap."""
+        spark, folder = self.spark, self._folder(namespace)
+        found = saved_definitions(spark, folder)
+        # An old version that was being dropped may have lost its definition already.
+        saved = {name: found[name] or found.get(name.removesuffix(PREVIOUS)) for name in found if DRAFT not in name}
+        tables = {name: definition for name, definition in saved.items() if definition and "schema" in definition}
+        views = {name: definition["view"] for name, definition in saved.items() if definition and "view" in definition}
+        if not tables and not views:
+            return
+        # The catalog creates no table over existing files, so the namespace starts out in an empty folder.
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {sql_string(scratch_path(spark, 'namespace'))}")
+        for name, definition in tables.items():
+            table = Table(spark, f"{namespace}.{name}", **definition["layout"])
+            table.register(StructType.fromJson(definition["schema"]), f"{folder}/{name}")
+        spark.sql(f"ALTER NAMESPACE {namespace} SET LOCATION {sql_string(folder)}")
+        for name in tables:
+            Table(spark, f"{namespace}.{name.removesuffix(PREVIOUS)}", **tables[name]["layout"]).exists()
+        for name, query in views.items():
+            spark.sql(f"CREATE VIEW {namespace}.{name} AS {query}")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from roomnights.conflicts.double_bookings import BOOKING, pair_columns
 from roomnights.functions.dates import is_later_by
-from roomnights.history.current import VersionLog
-from roomnights.models.occupancy import room_spans, touches_span, valid_stays
+from roomnights.history.current import StayLog
+from roomnights.models.occupancy import valid_stays
 from roomnights.operators.joins import skew_join, union_all
 from roomnights.operators.overlaps import overlapping_pairs
 from roomnights.operators.versions import latest
 from roomnights.scratch import materialize
 from roomnights.sources.change_log import ChangeLog, with_step
-from roomnights.sources.schemas import RAW_ID, TENANCIES
+from roomnights.sources.schemas import RAW_ID
 from roomnights.sources.warehouse import Warehouse
 from roomnights.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ class DoubleBookingAlerts(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, raw_tenancies: DataFrame) -> None:
-        self.tenancies = VersionLog(warehouse, TENANCIES, "alerted")
+        self.tenancies = StayLog(warehouse, "alerted")
         self.alerts = ChangeLog.in_warehouse(warehouse, "double_booking_alerts", _PAIR)
         if not self.tenancies.exists():
             self.tenancies.initialize(raw_tenancies)
@@ -51,7 +51,7 @@ class DoubleBookingAlerts(StreamJob):
 
     def _collisions(self, changed: DataFrame) -> DataFrame:
         nearby = (
-            valid_stays(self.tenancies.read_matching(room_spans(valid_stays(changed)), "room_id", touches_span()))
+            valid_stays(self.tenancies.touching(valid_stays(changed)))
             .join(changed.select("tenancy_id", F.lit(True).alias("is_changed")), "tenancy_id", "left")
             .select(*BOOKING, F.col("is_changed").isNotNull().alias("is_changed"))
         )
@@ -100,6 +100,8 @@ class OrphanAlerts(StreamJob):
         self.waiting.drop_partitions([batch_no - 2])
 
     def close(self) -> None:
+        if not self.waiting.exists():
+            return
         last_step = int(self.waiting.stored_properties()["last_step"])
         self.alerts.append_missing(with_step(self._waiting_after(last_step), last_step), ["change_id"], [last_step])
         self.waiting.drop_partitions([last_step])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomnights.models.staging import publish_staging
@@ -33,12 +34,11 @@ FEED_JOBS: dict[str, Callable[[Warehouse], StreamJob]] = {
 
 
 def follow_feeds(
-    name: str, warehouse: Warehouse, data_dir: str, checkpoint: str, every: str | None = None
+    job: StreamJob, spark: SparkSession, data_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume one of ``FEED_JOBS`` on the change feeds of a data folder."""
-    job = FEED_JOBS[name](warehouse)
     entities = (TENANCIES, ROOMS) if isinstance(job, OrphanAlerts) else (TENANCIES,)
-    feeds = [stream_changes(warehouse.spark, data_dir, entity) for entity in entities]
+    feeds = [stream_changes(spark, data_dir, entity) for entity in entities]
     return job.start(*feeds, checkpoint=checkpoint, every=every)
 
 

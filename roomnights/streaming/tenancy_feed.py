@@ -1,7 +1,7 @@
 """Summaries of the tenancy feed, kept in Spark's state store.
 
-None has a watermark, because a redelivery or correction counts however late it comes. Each is a
-streaming aggregation, so the deliveries of a hot key are combined before they reach the state, and
+None has a watermark, because a redelivery or correction counts however late it comes. The keyed ones are
+streaming aggregations, so the deliveries of a hot key are combined before they reach the state, and
 each micro-batch writes only the keys that it changed.
 """
 
@@ -30,16 +30,10 @@ class DistinctVersions(StreamJob):
         self.log = warehouse.raw_table("tenancy_versions", partition_by="step")
 
     def transform(self, changes: DataFrame) -> DataFrame:
-        # In a stream the current time is that of the micro-batch, and stays the same in a retry.
-        # So a version is new if it was first and last seen at the same time.
-        return (
-            changes.withColumn("seen_at", F.current_timestamp())
-            .groupBy(*TENANCIES.raw_columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        )
+        return changes.select(*TENANCIES.raw_columns).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.log.overwrite_partitions(with_step(batch.where("is_new").drop("is_new"), batch_no))
+        self.log.overwrite_partitions(with_step(batch, batch_no))
 
     def read(self) -> DataFrame:
         return self.log.read().drop("step")

@@ -3,15 +3,25 @@ from __future__ import annotations
 import itertools
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from roomnights.session import create_session
+from roomnights.sources.change_log import ChangeLog
+from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 from tests.datasets import Awkward, write_folder
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC, so that every test also shows that the time zone does not matter."""
@@ -33,17 +43,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,3 +90,30 @@ def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def failing_renames(monkeypatch) -> Callable[[int], AbstractContextManager]:
+    """Expect a block to fail because, after so many renames of tables, no more succeed, not even to roll back."""
+
+    @contextmanager
+    def after(successes: int) -> Iterator[None]:
+        rename, attempts = Table._rename_to, itertools.count()
+
+        def rename_or_fail(table: Table, target: Table) -> None:
+            if next(attempts) >= successes:
+                raise OSError("rename failed")
+            rename(table, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="rename failed"):
+            patch.setattr(Table, "_rename_to", rename_or_fail)
+            yield
+
+    return after
+
+
+@pytest.fixture
+def frequent_compaction(monkeypatch) -> None:
+    """Compact change logs at every other step, so that short feeds get that far."""
+    in_warehouse = ChangeLog.in_warehouse
+    monkeypatch.setattr(ChangeLog, "in_warehouse", lambda *place: replace(in_warehouse(*place), compact_after=2))

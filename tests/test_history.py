@@ -7,7 +7,8 @@ import pytest
 from roomnights.history.current import CurrentTable, current_versions, increments
 from roomnights.history.dimensions import Dimension
 from roomnights.history.refresh import IncrementalMart, backfill
-from roomnights.models.mart import mart_table, publish_mart, read_mart
+from roomnights.history.schedule import run_until
+from roomnights.models.mart import expire_months, mart_table, publish_mart, read_mart
 from roomnights.models.staging import read_portfolio
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
@@ -40,6 +41,24 @@ def test_increments_can_come_in_any_order_and_twice(spark, warehouse, awkward_di
     assert_same_rows(table.read(), current_versions(ROOMS, raw, changes))
 
 
+def test_a_merge_only_adds_files_and_is_mended_by_a_rerun(spark, warehouse, awkward_dir, monkeypatch):
+    raw, changes = read_raw(spark, awkward_dir, TENANCIES), read_changes(spark, awkward_dir, TENANCIES)
+    table, overwrite = CurrentTable(warehouse, TENANCIES), Table.overwrite_partitions
+    table.initialize(raw)
+    base_files = set(table.read().inputFiles())
+
+    def commit_a_part_and_stop(stored, rows):
+        overwrite(stored, rows.where("hash(tenancy_id) > 0"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "overwrite_partitions", commit_a_part_and_stop)
+        table.merge(changes)
+    table.merge(changes)
+    assert base_files < set(table.read().inputFiles())
+    assert_same_rows(table.read(), current_versions(TENANCIES, raw, changes))
+
+
 def test_a_late_edit_splits_a_stored_version(spark, warehouse, folder_of):
     feed = delivered(
         ("2026-01-01", a_room(type="pod", updatedAt="2025-01-01")),
@@ -92,6 +111,62 @@ def test_a_refresh_rewrites_only_affected_months_and_drops_emptied_ones(warehous
     assert occupied_by_month(warehouse, "other") == {1: 0}
 
 
+def test_edits_that_change_no_night_rewrite_no_file(spark, warehouse, feeds, folder_of):
+    edited = {"updatedAt": "2026-03-01"}
+    folder = folder_of(
+        property_changes=delivered(("2026-03-01", LEASE | edited | {"lease_end_date": "2028-04-29"})),
+        room_changes=delivered(("2026-03-01", a_room(type="pod", **edited))),
+        tenancy_changes=delivered(("2026-03-01", a_stay("within_t", "2028-01-12", "2028-01-15"))),
+    )
+    files = read_mart(warehouse).inputFiles()
+    IncrementalMart(warehouse).apply(1, {entity: read_changes(spark, folder, entity) for entity in ENTITIES})
+    assert months_rewritten(files, warehouse) == [4]
+
+
+def test_an_expired_month_returns_only_when_asked_for(spark, warehouse, feeds, folder_of):
+    renaming = delivered(("2026-03-01", LEASE | {"name": "Hall"}))
+    folder = folder_of(raw_properties=[LEASE], raw_rooms=[a_room()], property_changes=renaming)
+    for as_of in (date(2028, 3, 1), date(2028, 1, 1)):
+        expire_months(warehouse, as_of, retention_days=0)
+    IncrementalMart(warehouse).apply(1, {PROPERTIES: read_changes(spark, folder, PROPERTIES)})
+    assert {row.property_name for row in read_mart(warehouse).collect()} == {"Hall"}
+    backfill(warehouse, read_portfolio(spark, folder), date(2028, 1, 1), date(2028, 1, 1))
+    assert occupied_by_month(warehouse) == {3: 0, 4: 0}
+    assert publish_mart(warehouse, read_portfolio(spark, folder)).count() == 2
+    assert publish_mart(warehouse, read_portfolio(spark, folder), restore_expired=True).count() == 4
+
+
+def test_a_refresh_survives_failed_swaps_of_its_logs(warehouse, feeds, frequent_compaction, failing_renames):
+    IncrementalMart(warehouse).apply(1, {TENANCIES: feeds[TENANCIES]})
+    for successes in (0, 1, 4):
+        with failing_renames(successes):
+            IncrementalMart(warehouse).apply(2, {TENANCIES: feeds[TENANCIES]})
+    IncrementalMart(warehouse).apply(2, feeds)
+    assert occupied_by_month(warehouse) == {1: 0, 2: 0, 3: 5}
+
+
+def test_a_stopped_or_late_run_leaves_the_same_ledger(spark, warehouse, folder_of, monkeypatch):
+    folder = folder_of(
+        raw_properties=[LEASE],
+        raw_rooms=[a_room()],
+        tenancy_changes=delivered(("2028-01-31", a_stay("t", "2028-02-01", "2028-02-06"))),
+        room_changes=delivered(("2028-01-02", a_room(deletedAt="2028-04-01")), ("2028-02-01", a_room("too_late"))),
+    )
+    tables = [{entity: read(spark, folder, entity) for entity in ENTITIES} for read in (read_raw, read_changes)]
+    run_until(warehouse, *tables, date(2028, 1, 1), date(2028, 1, 31), retention_days=0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("roomnights.history.schedule._ledger_rows", lambda *_: 1 / 0)
+        run_until(warehouse, *tables, date(2028, 1, 1), date(2028, 2, 1), retention_days=0)
+    ledger = run_until(warehouse, *tables, date(2028, 1, 1), date(2028, 2, 20), retention_days=0)
+    assert [row[2:] for row in rows_of(ledger)] == [
+        *[("created", 1, 1, nights, 0) for nights in (31, 29, 31, 30)],
+        ("expired", 0, 1, 0, 0),
+        ("changed", 1, 1, 29, 5),
+        ("unchanged", 1, 0, 31, 0),
+        ("emptied", 0, 1, 0, 0),
+    ]
+
+
 def test_an_increment_stopped_while_swapping_partitions_can_be_run_again(warehouse, feeds, monkeypatch):
     overwrite = Table.overwrite_partitions
 

@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from roomnights.ingest import load, quarantine, records
+from roomnights.ingest import load, quarantine, records, replay
 from roomnights.ingest.archive import ExportArchive
 from roomnights.sources.dataset import read_export_lines, read_raw
 from roomnights.sources.export_files import read_export_files, write_export_files
@@ -45,6 +45,20 @@ def test_a_refused_export_keeps_its_table_and_skips_the_later_ones(spark, wareho
     assert stored_ids(warehouse) == [["p2"], ["r1", "r1"], ["t"]]
 
 
+def test_a_load_whose_swaps_fail_leaves_each_table_whole(spark, warehouse, folder_of, failing_renames):
+    def export(name):
+        documents = {"properties": [a_property(name)], "rooms": [a_room(name)], "tenancies": [STAY | {"_id": name}]}
+        return read_export_lines(spark, folder_of(export_lines=exported(1, **documents)))
+
+    load.load_latest(warehouse, export("old"))
+    for successes in range(6):
+        with failing_renames(successes):
+            load.load_latest(warehouse, export("new"))
+        assert stored_ids(warehouse) == [["new" if place < successes // 2 else "old"] for place in range(3)]
+    load.load_latest(warehouse, export("new"))
+    assert stored_ids(warehouse) == [["new"]] * 3
+
+
 def test_an_export_that_lost_lines_after_it_was_judged_is_not_published(spark, warehouse, folder_of):
     first = exported(1, properties=[a_property("p1")], rooms=[a_room()], tenancies=[STAY])
     second = exported(2, properties=[a_property("p2"), a_property("p3")], rooms=[a_room()], tenancies=[STAY])
@@ -99,6 +113,24 @@ def test_every_line_is_accepted_or_quarantined_once(spark, warehouse, folder_of)
     assert rows_of(rejected) == [(2, "malformed", " {cut"), (5, "missing_id", "{}")]
 
 
+def test_a_stopped_or_repeated_replay_releases_each_line_once(spark, warehouse, folder_of, failing_renames):
+    rooms = [a_room("old"), a_room("new", floor=2), a_room("cased", Floor=2), a_room("nested", floor=[])]
+    lines = read_export_lines(spark, folder_of(export_lines=exported(1, rooms=rooms, properties=[a_property(floor=1)])))
+    quarantine.route_lines(warehouse, lines)
+    with failing_renames(1):
+        replay.replay_quarantine(warehouse, {"floor": ["rooms"]})
+    replay.replay_quarantine(warehouse, {"floor": ["rooms"]})
+    quarantine.route_lines(warehouse, lines)
+    assert rows_of(replay.replay_report(warehouse, ["floor"]).drop("file_name", "batch_id", "first_reason")) == [
+        (1, "properties", False, "unknown_field", "floor", None, None),
+        (2, "rooms", True, None, None, "new", "2"),
+        (3, "rooms", False, "unknown_field", "Floor", None, None),
+        (4, "rooms", False, "nested_value", "floor", None, None),
+    ]
+    stored = quarantine.accepted_table(warehouse, ENTITIES[1]).read()
+    assert rows_of(stored.select("_id", "floor")) == [("new", "2"), ("old", None)]
+
+
 def test_the_archive_is_appended_to_and_completes_a_stopped_batch(spark, warehouse, folder_of, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     texts = [f"línea {number}" for number in range(40)] + ["", "{"]

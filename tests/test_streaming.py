@@ -1,6 +1,5 @@
 """Streaming jobs under crashes, other reading orders and a lagging feed."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roomnights.models.staging import read_portfolio
-from roomnights.sources.change_log import ChangeLog
 from roomnights.sources.dataset import read_changes, read_export_lines, read_raw
 from roomnights.sources.schemas import ROOMS, TENANCIES
 from roomnights.streaming import sql
@@ -18,19 +16,14 @@ from roomnights.streaming.tenancy_feed import DailyActivity, DistinctVersions, T
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.datasets import a_room, a_stay, delivered
 
-
-@pytest.fixture(autouse=True)
-def frequent_compaction(monkeypatch):
-    """Compact change logs at every other step, so that these short streams get that far."""
-    in_warehouse = ChangeLog.in_warehouse
-    monkeypatch.setattr(ChangeLog, "in_warehouse", lambda *place: replace(in_warehouse(*place), compact_after=2))
+pytestmark = pytest.mark.usefixtures("frequent_compaction")
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
-    """Land one chunk per stream and run a job until it has caught up, optionally through a crash."""
+def feed(spark, tmp_path, failing_renames):
+    """Land one chunk per stream and run a job until it has caught up, optionally through a crash or failed swaps."""
 
-    def run(make_job, *chunks, crash=False):
+    def run(make_job, *chunks, crash=False, failed_swaps=False):
         streams = []
         for number, chunk in enumerate(chunks):
             chunk.write.mode("append").parquet(str(tmp_path / f"landing_{number}"))
@@ -39,6 +32,9 @@ def feed(spark, tmp_path):
         if crash:
             with pytest.raises(StreamingQueryException, match="crashed"):
                 crashing(make_job()).start(*streams, checkpoint=checkpoint).awaitTermination()
+        for successes in (0, 1) if failed_swaps else ():
+            with failing_renames(successes):
+                make_job().start(*streams, checkpoint=checkpoint).awaitTermination()
         job = make_job()
         job.start(*streams, checkpoint=checkpoint).awaitTermination()
         return job
@@ -67,23 +63,26 @@ def booking_alerts(warehouse, data_dir):
     return DoubleBookingAlerts(warehouse, read_raw(warehouse.spark, data_dir, TENANCIES))
 
 
-@pytest.mark.parametrize(
-    ("job_for", "statement"),
-    [
-        pytest.param(lambda warehouse, _: DistinctVersions(warehouse), sql.STREAM_DEDUPLICATE_CHANGES_SQL, id="log"),
-        pytest.param(lambda warehouse, _: TenancyState(warehouse), sql.STREAM_TENANCY_STATE_SQL, id="state"),
-        pytest.param(lambda warehouse, _: DailyActivity(warehouse), sql.STREAM_DAILY_ACTIVITY_SQL, id="activity"),
-        pytest.param(live_mart, sql.STREAM_MONTHLY_OCCUPANCY_SQL, id="mart"),
-        pytest.param(booking_alerts, sql.STREAM_DOUBLE_BOOKING_ALERTS_SQL, id="alerts"),
-    ],
-)
-def test_a_shuffled_feed_and_a_crash_change_nothing(spark, warehouse, awkward_dir, feed, job_for, statement):
+# For each job: how it is made, its result, and the micro-batch in which it first compacts a log.
+JOBS = {
+    "log": (lambda warehouse, _: DistinctVersions(warehouse), sql.STREAM_DEDUPLICATE_CHANGES_SQL, None),
+    "state": (lambda warehouse, _: TenancyState(warehouse), sql.STREAM_TENANCY_STATE_SQL, 2),
+    "activity": (lambda warehouse, _: DailyActivity(warehouse), sql.STREAM_DAILY_ACTIVITY_SQL, 2),
+    "mart": (live_mart, sql.STREAM_MONTHLY_OCCUPANCY_SQL, 1),
+    "alerts": (booking_alerts, sql.STREAM_DOUBLE_BOOKING_ALERTS_SQL, 1),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_shuffled_feed_a_crash_and_failed_swaps_change_nothing(spark, warehouse, awkward_dir, feed, name):
+    job_for, statement, compacts_in = JOBS[name]
     changes = read_changes(spark, awkward_dir, TENANCIES)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     in_use = {*shared.iterdir(), Path(warehouse.location)}
     for number in range(3):
         chunk = changes.where(F.col("change_id") % 3 == number)
-        job = feed(lambda: job_for(warehouse, awkward_dir), chunk, crash=number == 1)
+        mishaps = {"crash": number == 1, "failed_swaps": number == compacts_in}
+        job = feed(lambda: job_for(warehouse, awkward_dir), chunk, **mishaps)
     assert_same_rows(job.read(), run_sql(statement, awkward_dir))
     assert set(shared.iterdir()) == in_use
 
@@ -134,7 +133,7 @@ def test_a_delivery_waits_for_a_lagging_room_feed(spark, warehouse, folder_of, f
 
     assert alerted(feed(make_job, tenancy_feed, room_feed.limit(0))) == []
     assert alerted(feed(make_job, tenancy_feed.limit(0), room_feed.where("change_id <= 2"))) == []
-    job = feed(make_job, tenancy_feed.limit(0), room_feed.where("change_id > 2"), crash=True)
+    job = feed(make_job, tenancy_feed.limit(0), room_feed.where("change_id > 2"), crash=True, failed_swaps=True)
     assert alerted(job) == ["never", "too late"]
     for _ in range(2):
         job.close()

@@ -1,12 +1,12 @@
-"""Stored tables: whole replacement, keyed updates and the change log."""
+"""Stored tables: whole replacement, the change log, and finding them again from their files."""
 
 import dataclasses
 
 import pytest
 from pyspark.sql import functions as F
 
+from roomnights.session import session_with_new_catalog
 from roomnights.sources.change_log import ChangeLog
-from roomnights.sources.keyed_table import KeyedTable
 from roomnights.sources.warehouse import Warehouse
 from tests.comparison import rows_of, table_of
 
@@ -31,12 +31,42 @@ def test_a_failed_replacement_leaves_the_old_table(spark, warehouse, partition_b
     assert table_names(warehouse) == ["numbers"]
 
 
-def test_a_replacement_killed_between_its_renames_is_undone(spark, warehouse):
-    table, rows = warehouse.mart_table("numbers"), table_of(spark, [("a", 1)], SCHEMA)
-    table.replace(rows)
-    spark.sql(f"ALTER TABLE {table.name} RENAME TO {table.name}__previous")
-    table.create_if_absent(rows.schema)
-    assert rows_of(table.read()) == [("a", 1)]
+@pytest.mark.parametrize("first_use", ["exists", "read", "partitions", "stored_properties"])
+def test_a_replacement_killed_between_its_renames_is_undone(spark, warehouse, failing_renames, first_use):
+    table = warehouse.mart_table("numbers", partition_by="key")
+    table.replace(table_of(spark, [("a", 1)], SCHEMA))
+    with failing_renames(1):
+        table.replace(table_of(spark, [("b", 2)], SCHEMA))
+    getattr(table, first_use)()
+    assert rows_of(spark.table(table.name)) == [(1, "a")]
+
+
+def test_a_failed_swap_is_rolled_back_at_once(spark, warehouse):
+    table = warehouse.mart_table("numbers")
+    table.replace(table_of(spark, [("a", 1)], SCHEMA))
+    with pytest.raises(Exception, match="NOT_FOUND"):
+        table.publish(table.new_draft())
+    assert rows_of(spark.table(table.name)) == [("a", 1)]
+
+
+def test_a_new_catalog_finds_tables_views_and_progress_even_after_a_kill(spark, tmp_path, failing_renames):
+    def reopened():
+        warehouse = Warehouse.named(session_with_new_catalog(spark), "Kept", str(tmp_path / "it's kept"))
+        return warehouse, warehouse.mart_table("numbers", partition_by="key")
+
+    warehouse, table = reopened()
+    table.replace(table_of(table.spark, [("a", 1), ("b", 2)], SCHEMA))
+    table.set_properties(step=7)
+    warehouse.publish_view(warehouse.marts, "total", f"SELECT sum(value) AS total FROM {table.name}")
+    with failing_renames(1):
+        table.replace(table_of(table.spark, [("c", 9)], SCHEMA))
+    next(tmp_path.rglob("numbers__previous")).joinpath("_definition.json").unlink()
+
+    warehouse, table = reopened()
+    assert rows_of(table.spark.table(f"{warehouse.marts}.total")) == [(3,)]
+    assert table.partitions() == ["a", "b"] and table.stored_properties()["step"] == "7"
+    table.replace(table_of(table.spark, [("c", 9)], SCHEMA))
+    assert rows_of(reopened()[1].read()) == [(9, "c")]
 
 
 def test_a_large_partition_is_written_as_disjoint_key_ranges(spark, warehouse):
@@ -48,15 +78,16 @@ def test_a_large_partition_is_written_as_disjoint_key_ranges(spark, warehouse):
     assert len(ranges) > 4 and bounds == sorted(bounds)
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, warehouse):
-    table = KeyedTable.in_warehouse(warehouse, "numbers", "key", buckets=5)
-    table.replace(table_of(spark, [(str(number), 0) for number in range(50)], SCHEMA))
-    files = set(table.read().inputFiles())
-    reopened = KeyedTable.in_warehouse(warehouse, "numbers", "key", buckets=3)
-    reopened.upsert(table_of(spark, [("7", 1), ("7", 2)], SCHEMA))
-    assert rows_of(table.read().where("key = '7'")) == [("7", 1), ("7", 2)]
-    assert table.read().count() == 51
-    assert len(files - set(table.read().inputFiles())) == 1
+def test_a_step_replaces_all_rows_of_its_keys_and_leaves_the_base_files_alone(spark, warehouse):
+    log = ChangeLog.in_warehouse(warehouse, "numbers", ["key"], looked_up_by="key")
+    log.reset(table_of(spark, [(str(number), 0) for number in range(50)], SCHEMA))
+    files = set(log.history().inputFiles())
+    log.write(log.next_step(), update := table_of(spark, [("7", 1), ("7", 2)], SCHEMA))
+    assert rows_of(log.current(near=update)) == [("7", 1), ("7", 2)]
+    assert files < set(log.history().inputFiles())
+    log.publish_view(warehouse, "current_numbers")
+    assert rows_of(spark.table(f"{warehouse.marts}.current_numbers")) == rows_of(log.current())
+    assert log.current().count() == 51
 
 
 def test_a_change_log_reads_the_same_across_compaction_and_reruns(spark, warehouse):
