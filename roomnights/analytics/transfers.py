@@ -4,7 +4,8 @@ Two properties are linked when at least two tenants checked out of one and into
 same day. A company account leaves and enters hundreds of properties daily, and pairing those would
 be quadratic. But of any two tenants who made a move, at most one is the busiest mover at either
 end. So each property's busiest mover is never paired up there, and is only looked up as the second
-witness of moves that someone else made.
+witness of moves that someone else made. The other tenants are paired on bit masks of their dates,
+so that a further large account pairs two properties once in 64 days instead of daily.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from roomnights.operators.joins import salted_join, skew_join
 from roomnights.scratch import materialize
 
 _TENANT_DAY = ["tenant_id", "day"]
+_TENANT_PERIOD = ["tenant_id", "block", "period"]
 _DAYS_PER_MASK = 64
 
 
@@ -56,11 +58,16 @@ def transfer_links(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("activity", "tenant_id"))["tenant_id"].alias("tenant_id")),
         "busiest",
     )
-    others = skew_join(visits, busiest, ["property_id", "tenant_id"], "left_anti")
-    left = others.where(~F.col("is_start")).select(*_TENANT_DAY, F.col("property_id").alias("origin"))
-    entered = others.where("is_start").select(*_TENANT_DAY, F.col("property_id").alias("target"))
+    others = materialize(_periods(skew_join(visits, busiest, ["property_id", "tenant_id"], "left_anti")), "periods")
+    left, entered = (
+        others.where(F.col("is_start") == is_start).select(
+            *_TENANT_PERIOD, F.col("property_id").alias(end), F.col("days").alias(f"days_at_{end}")
+        )
+        for is_start, end in ((False, "origin"), (True, "target"))
+    )
+    same_day = F.col("days_at_origin").bitwiseAND(F.col("days_at_target")) != 0
     moves = (
-        salted_join(left, entered, _TENANT_DAY, F.col("origin") != F.col("target"))
+        salted_join(left, entered, _TENANT_PERIOD, same_day & (F.col("origin") != F.col("target")))
         .groupBy(F.least("origin", "target").alias("low"), F.greatest("origin", "target").alias("high"))
         .agg((F.min("tenant_id") != F.max("tenant_id")).alias("has_two"))
     )
@@ -77,17 +84,38 @@ def _visits_on_moving_days(rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
     return skew_join(on_moving_days, room_listings(rooms), ["room_id"]).drop("room_id").distinct()
 
 
+def _periods(visits: DataFrame) -> DataFrame:
+    """Visits as masks of ``days`` per ``period``: a tenant's whole block, or each day if that gives fewer pairs."""
+    visits = visits.withColumn("block", _block_of_day())
+    pairs = F.count_if("is_start") * F.count_if(~F.col("is_start"))
+    by_day = visits.groupBy("tenant_id", "block", "day").agg(pairs.alias("saving")).drop("day")
+    by_block = visits.drop("day").distinct().groupBy("tenant_id", "block").agg((-pairs).alias("saving"))
+    savings = by_day.unionByName(by_block).groupBy("tenant_id", "block").agg(F.sum("saving").alias("saving"))
+    period = F.when(F.col("saving").isNull(), _bit_of_day()).otherwise(0).alias("period")
+    return (
+        skew_join(visits, savings.where("saving > 0"), ["tenant_id", "block"], "left")
+        .groupBy("tenant_id", "block", period, "property_id", "is_start")
+        .agg(F.bit_or(_bit_of_day()).alias("days"))
+    )
+
+
+def _block_of_day() -> Column:
+    return F.floor(F.unix_date("day") / _DAYS_PER_MASK)
+
+
+def _bit_of_day() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date("day"), F.lit(_DAYS_PER_MASK)))
+
+
 def _also_made_by_busiest(moves: DataFrame, busiest: DataFrame, visits: DataFrame) -> DataFrame:
     """The moves that the busiest mover of either end made too, compared on bit masks of their dates."""
-    day = F.unix_date("day")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(_DAYS_PER_MASK)))
 
     def mask(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, bit).otherwise(0))
+        return F.bit_or(F.when(condition, _bit_of_day()).otherwise(0))
 
     calendars = (
         skew_join(visits, busiest.select("tenant_id").distinct(), ["tenant_id"], "left_semi")
-        .groupBy("tenant_id", "property_id", F.floor(day / _DAYS_PER_MASK).alias("block"))
+        .groupBy("tenant_id", "property_id", _block_of_day().alias("block"))
         .agg(F.struct(mask(F.col("is_start")).alias("entered"), mask(~F.col("is_start")).alias("left")).alias("days"))
     )
 

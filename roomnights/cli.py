@@ -15,34 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from roomnights.history.current import CurrentTable
 from roomnights.history.dimensions import Dimension
 from roomnights.history.refresh import IncrementalMart, backfill
-from roomnights.ingest import quarantine
+from roomnights.history.schedule import run_until
+from roomnights.ingest import quarantine, replay
 from roomnights.ingest.archive import ExportArchive
 from roomnights.ingest.load import load_every_batch
 from roomnights.models.mart import PARTITION_RETENTION_DAYS, expire_months, read_mart
 from roomnights.models.staging import published_portfolio
 from roomnights.plans import build
+from roomnights.plans.status import stored_figures
 from roomnights.quality import audits, reconciliation, suite
+from roomnights.quality.incidents import IncidentLog
 from roomnights.registry import all_queries
 from roomnights.scratch import scratch_scope
 from roomnights.session import create_session
 from roomnights.sources.dataset import NAMESPACE_PREFIX, read_changes
 from roomnights.sources.export_files import read_export_files
-from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS
+from roomnights.sources.schemas import ENTITIES, PROPERTIES, REPORTED_TOTAL_SCHEMA, ROOMS
 from roomnights.sources.warehouse import Warehouse
 from roomnights.streaming.deployment import FEED_JOBS, follow_exports, follow_feeds
 
 _SHOWN_ROWS = 100
 
-_log = logging.getLogger(__name__)
-
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roomnights").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or create_session()
+    spark = spark or SparkSession.getActiveSession() or create_session()
     with scratch_scope(spark):
         return 0 if options.command(spark, options) else 1
 
@@ -69,6 +70,22 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Declare new fields, and release the quarantined lines that then keep the schema."""
+    warehouse, new_fields = _warehouse(spark, options), {field: entities for field, *entities in options.field}
+    replay.replay_quarantine(warehouse, new_fields)
+    _show(replay.replay_report(warehouse, []).groupBy("entity", "first_reason", "released").count())
+    return True
+
+
+def _incidents(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Follow the records that fail staging tests from one JSONL export to the next."""
+    incidents = IncidentLog(_warehouse(spark, options))
+    incidents.follow(read_export_files(spark, options.exports))
+    _show(incidents.read().groupBy("relation_name", "check_name", "column_name", "state").count())
+    return True
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Keep JSONL exports unchanged, with a checksum of each file."""
     archive = ExportArchive(_warehouse(spark, options))
@@ -80,7 +97,7 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Publish the staging views and replace the mart."""
     if not options.gate:
-        build.build_models(_warehouse(spark, options))
+        build.build_models(_warehouse(spark, options), options.restore_expired)
         return True
     steps = build.build_behind_gate(_warehouse(spark, options))
     for step in steps:
@@ -107,7 +124,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Bridge the booking application's totals to the warehouse's, and show what stays unexplained."""
     warehouse = _warehouse(spark, options)
-    reported = spark.read.csv(options.totals, reconciliation.REPORTED_SCHEMA, header=True, mode="FAILFAST")
+    reported = spark.read.csv(options.totals, REPORTED_TOTAL_SCHEMA, header=True, mode="FAILFAST")
     table = warehouse.mart_table("totals_reconciliation")
     portfolio, mart = published_portfolio(warehouse), read_mart(warehouse)
     table.replace(reconciliation.against_reported_totals(portfolio, mart, reported))
@@ -122,6 +139,12 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Show how many rows, nights, test failures and audit findings are stored."""
+    _show(stored_figures(_warehouse(spark, options)))
+    return True
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Merge changes into the tables of current documents and the histories of properties and rooms."""
     warehouse = _warehouse(spark, options)
@@ -147,6 +170,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _schedule(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Make the monthly runs that are due: take in changes, refresh the mart and expire its old months."""
+    warehouse = _warehouse(spark, options)
+    raw_tables = {entity: warehouse.read_raw(entity) for entity in ENTITIES}
+    feeds = {entity: read_changes(spark, options.changes, entity) for entity in ENTITIES}
+    ledger = run_until(warehouse, raw_tables, feeds, options.first_run, options.until, options.retention_days)
+    _show(ledger.groupBy("run_date", "outcome").count().orderBy("run_date", "outcome"))
+    return True
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Recompute a range of the mart's months from the raw tables as they are now."""
     warehouse = _warehouse(spark, options)
@@ -168,14 +201,16 @@ def _stream_exports(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a streaming job on the change feeds."""
-    warehouse = _warehouse(spark, options)
-    follow_feeds(options.job, warehouse, options.changes, options.checkpoint, options.every).awaitTermination()
+    job = FEED_JOBS[options.job](_warehouse(spark, options))
+    follow_feeds(job, spark, options.changes, options.checkpoint, options.every).awaitTermination()
+    if options.final:
+        job.close()
     return True
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one query over a folder of Parquet tables, or over the raw tables of a warehouse."""
-    data = options.data or NAMESPACE_PREFIX + Warehouse.named(spark, options.warehouse).raw
+    data = options.data or NAMESPACE_PREFIX + _warehouse(spark, options).raw
     result = all_queries()[options.query](spark, data)
     if options.output:
         result.write.parquet(options.output)
@@ -187,9 +222,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomnights", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    target, exports, changes, stream = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    place, exports, changes, stream = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    place.add_argument("--raw-namespace", help="the namespace of the raw tables, instead of NAME_raw")
+    place.add_argument("--location", help="the folder that holds the namespaces, instead of the catalog's")
+    target = argparse.ArgumentParser(add_help=False, parents=[place])
     target.add_argument("--warehouse", required=True, help="NAME, for NAME_raw, NAME_staging and NAME_marts")
-    target.add_argument("--location", help="the folder for new namespaces, instead of the catalog's")
     exports.add_argument("--exports", required=True, help="a folder of JSONL export files")
     changes.add_argument("--changes", required=True, help="a folder with an <entity>_changes.parquet for each feed")
     stream.add_argument("--checkpoint", required=True, help="the shared folder that holds this job's progress")
@@ -204,18 +241,27 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, target, exports)
     command("load", _load, target, exports)
     command("quarantine", _quarantine, target, exports)
+    fields = command("replay", _replay, target)
+    fields.add_argument("--field", nargs="+", action="append", required=True, metavar=("NAME", "ENTITY"))
+    command("incidents", _incidents, target, exports)
     command("archive", _archive, target, exports)
-    models = command("build", _build, target)
+    models = command("build", _build, target).add_mutually_exclusive_group()
     models.add_argument("--gate", action="store_true", help="only if staging passes its tests")
+    models.add_argument("--restore-expired", action="store_true", help="also build the months that have expired")
     tests = command("test", _test, target)
     tests.add_argument("--store-failures", action="store_true", help="also store the offending records as tables")
     command("validate", _validate, target)
     totals = command("reconcile", _reconcile, target)
-    totals.add_argument("--totals", required=True, help=f"CSV with a header: {reconciliation.REPORTED_SCHEMA}")
+    totals.add_argument("--totals", required=True, help=f"CSV with a header: {','.join(REPORTED_TOTAL_SCHEMA.names)}")
     command("preview", _preview, target)
+    command("status", _status, target)
     command("merge", _merge, target, changes)
     refresh = command("refresh", _refresh, target, changes)
     refresh.add_argument("--increment", type=int, required=True, help="its number, from 1; a finished one is skipped")
+    runs = command("schedule", _schedule, target, changes)
+    runs.add_argument("--first-run", **day)
+    runs.add_argument("--until", **day)
+    runs.add_argument("--retention-days", type=int, default=PARTITION_RETENTION_DAYS)
     months = command("backfill", _backfill, target)
     months.add_argument("--first-month", **day)
     months.add_argument("--last-month", **day)
@@ -223,10 +269,13 @@ def _parser() -> argparse.ArgumentParser:
     retention.add_argument("--as-of", **day)
     retention.add_argument("--retention-days", type=int, default=PARTITION_RETENTION_DAYS)
     command("stream-exports", _stream_exports, target, exports, stream)
-    command("stream-changes", _stream_changes, target, changes, stream).add_argument("job", choices=FEED_JOBS)
+    feeds = command("stream-changes", _stream_changes, target, changes, stream)
+    feeds.add_argument("job", choices=FEED_JOBS)
+    feeds.add_argument("--final", action="store_true", help="the feeds have ended: settle whatever still waits")
 
     listing = "\n".join(f"  {name:36}{function.__doc__}" for name, function in all_queries().items())
-    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    layout = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawTextHelpFormatter}
+    query = command("query", _query, place, **layout)
     query.add_argument("query", choices=all_queries(), metavar="NAME", help="one of the queries below")
     tables = query.add_mutually_exclusive_group(required=True)
     tables.add_argument("--data", help="a folder of <table>.parquet files")
@@ -236,12 +285,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        _log.warning(
-            "This session's catalog is in memory, so it neither finds nor replaces the tables of other commands. "
-            "To keep a warehouse, submit with --conf spark.sql.catalogImplementation=hive."
-        )
-    return Warehouse.named(spark, options.warehouse, options.location)
+    return Warehouse.named(spark, options.warehouse, options.location, options.raw_namespace)
 
 
 def _show(rows: DataFrame) -> None:

@@ -10,7 +10,6 @@ from roomnights.models.occupancy import ACTIVE, as_intervals, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.ordering import sorted_by
 from roomnights.operators.overlaps import contested, overlapping_pairs, repeat_rows, shared_dates
 from roomnights.scratch import materialize
 
@@ -45,7 +44,7 @@ def overlapping_bookings(tenancies: DataFrame) -> DataFrame:
         .where(F.col("first.tenancy_id") != F.col("second.tenancy_id"))
         .select(*pair_columns(), (F.col("first.copies") * F.col("second.copies")).alias("copies"))
     )
-    return sorted_by(repeat_rows(pairs, "copies"), "room_id", "overlap_start")
+    return repeat_rows(pairs, "copies", order=["room_id", "overlap_start"])
 
 
 def nights_booked_twice(portfolio: Portfolio) -> DataFrame:

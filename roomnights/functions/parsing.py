@@ -7,7 +7,7 @@ Each cast is therefore guarded by the shape that the whole text must have.
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _TIME = "[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6})?"
-_ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 
 
 def _has_shape(column: str, pattern: str) -> str:
@@ -25,7 +25,7 @@ def date_sql(column: str) -> str:
 
 
 def timestamp_sql(column: str) -> str:
-    """A date with an optional time, fraction and offset. Without an offset it is UTC in any session."""
+    """A date with an optional time, fraction and offset of up to 18 hours. Without one it is UTC in any session."""
     return (
         f"try_cast(CASE WHEN {_has_shape(column, _DATE + _TIME + _ZONE)} THEN {column}"
         f" WHEN {_has_shape(column, _DATE + _TIME)} THEN {column} || 'Z'"

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 _SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _DATE = r"\d{4}-\d\d?-\d\d?"
 _TIME = r"[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+_ZONE = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
 
 
 def with_tables(tables: Mapping[str, str], statement: str) -> str:
@@ -23,7 +24,7 @@ def date_of(text: str) -> str:
 
 def timestamp_of(text: str) -> str:
     """The instant, as a plain timestamp in UTC."""
-    return rf"""CASE WHEN regexp_full_match({text}, '{_DATE}({_TIME}(Z|[+-]\d\d:\d\d)?)?') AND {text} >= '0001' THEN
+    return rf"""CASE WHEN regexp_full_match({text}, '{_DATE}({_TIME}{_ZONE}?)?') AND {text} >= '0001' THEN
         try_cast(regexp_extract({text}, '{_DATE}({_TIME})?') AS TIMESTAMP)
         - to_minutes(CASE WHEN regexp_matches({text}, '[+-]\d\d:\d\d$')
                      THEN ({text}[-6:-6] || '1')::INT * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT) ELSE 0 END) END"""
@@ -53,6 +54,7 @@ ROOM_COLUMNS = f"""_id AS room_id, propertyId AS property_id, room_number, type
 TENANCY_COLUMNS = f"""_id AS tenancy_id, roomId AS room_id, tenant_id,
     {date_of("checkInDate")} AS check_in_date, {date_of("checkOutDate")} AS check_out_date,
     {folded("status")} AS status, {timestamp_of("updatedAt")} AS updated_at"""
+STAGED_COLUMNS = {"properties": PROPERTY_COLUMNS, "rooms": ROOM_COLUMNS, "tenancies": TENANCY_COLUMNS}
 
 STG_PROPERTIES_SQL = f"SELECT {PROPERTY_COLUMNS} FROM raw_properties"
 STG_ROOMS_SQL = f"SELECT {ROOM_COLUMNS} FROM raw_rooms"
@@ -68,7 +70,7 @@ MODEL = {
     "leases": """
         SELECT property_id, property_name, city, lease_start_date,
                if(deleted_at::DATE <= lease_end_date, deleted_at::DATE - 1, lease_end_date) AS last_available_date
-        FROM properties WHERE lease_end_date - lease_start_date IS NOT NULL""",
+        FROM properties WHERE lease_start_date IS NOT NULL AND lease_end_date IS NOT NULL""",
     "leased_nights": f"""
         SELECT *, coalesce(night >= property_deleted::DATE, false) AS property_gone,
                coalesce(night >= room_deleted::DATE, false) AS room_gone
@@ -107,7 +109,7 @@ def on_model(statement: str, **tables: str) -> str:
 
 _BOUNDS = """
     SELECT min(lease_start_date) AS min_date, max(last_available_date) AS max_date
-    FROM leases WHERE NOT lease_start_date > last_available_date"""
+    FROM leases WHERE last_available_date >= lease_start_date"""
 
 PROPERTY_WINDOWS_SQL = on_model("FROM leases")
 DATE_BOUNDS_SQL = on_model(_BOUNDS)

@@ -96,10 +96,11 @@ def tile(windows: DataFrame, cover: DataFrame, keys: Sequence[str], flag: str) -
 
     Pieces keep the window's other columns, get ``flag`` and remember ``window_start`` and
     ``window_end``. Each run of ``cover`` answers for itself and the gap after it, and the first one
-    also for the time before it, so one join yields every piece.
+    also for the time before it, so one join yields every piece. The calendar bounds the runs of a
+    key, so they stay in the partitions in which they were merged.
     """
     runs = _runs(cover, keys).select(
-        *keys,
+        *[F.col(key).alias(f"run_{key}") for key in keys],
         F.col(START).alias("run_start"),
         F.col(END).alias("run_end"),
         "next_start",
@@ -125,7 +126,7 @@ def tile(windows: DataFrame, cover: DataFrame, keys: Sequence[str], flag: str) -
         piece(run_start.isNotNull(), run_end, next_start, covered=False),
     )
     return (
-        skew_join(windows, runs, keys, "left", reaches_window)
+        windows.join(runs, [*[F.col(key) == F.col(f"run_{key}") for key in keys], reaches_window], "left")
         .select(*windows.columns, F.inline(pieces))
         .where(F.col(START) < F.col(END))
     )

@@ -12,6 +12,7 @@ from roomnights.scratch import materialize
 from roomnights.session import shuffle_partitions
 
 _MORE_PARTITIONS_THAN_ANY_PLAN = 2**31 - 1
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
@@ -69,11 +70,25 @@ def salted_join(
     return shuffle_join(salted(left, every_salt), salted(right, one_salt), salted_keys).where(condition).drop("salt")
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_few(stored: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of narrow rows, and have it broadcast if they are few. Otherwise its join shuffles."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame, key: str, salts: int = 64) -> DataFrame:
+    """The rows whose ``key`` is among the distinct ``keys``, which are stored and counted first.
+
+    Few keys are broadcast, and the rows stay where they are. Otherwise the rows are salted by their
+    input partition, which spreads even exact copies.
+    """
+    stored = materialize(keys, "keys")
+    if stored.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, "left_semi").select(*rows.columns)
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+    every_salt = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return skew_join(salted, every_salt.hint("merge"), [key, "salt"], "left_semi").drop("salt")
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast. It is for exploded rows, which Spark sizes as they were before."""
     return left.join(right.hint("merge"), list(keys))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import salted_join, shuffle_join, skew_join, spread
+from roomnights.operators.joins import salted_join, shuffle_join, skew_join
+from roomnights.session import shuffle_partitions
 
 _BUCKET_DAYS = 128
 _COPIES_PER_CHUNK = 10_000
@@ -118,12 +119,14 @@ def signed_outline(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Expand counted rows into their copies, sharing out a very large count among tasks."""
+def repeat_rows(rows: DataFrame, times: str, order: Sequence[str] = ()) -> DataFrame:
+    """Expand counted rows into their copies, sorted by ``order``, sharing out a very large count among tasks."""
     first_copies = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_CHUNK))
     copies = F.sequence("first_copy", F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), times))
     chunks = rows.withColumn("first_copy", F.explode(first_copies))
-    return spread(chunks, chunks.columns).withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
+    ranges = [*order, "first_copy", *rows.drop(*order).columns]
+    laid_out = chunks.repartitionByRange(shuffle_partitions(rows.sparkSession), *ranges).sortWithinPartitions(*ranges)
+    return laid_out.withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
 
 
 def _bucket(day: Column) -> Column:

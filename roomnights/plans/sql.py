@@ -1,25 +1,27 @@
 """The end-to-end jobs stated in DuckDB SQL, against which the Spark queries are tested."""
 
 from roomnights.ingest.sql import EXPORTS
-from roomnights.models.sql import MODEL, PROPERTY_COLUMNS, ROOM_COLUMNS, TENANCY_COLUMNS, on_model, with_tables
+from roomnights.models.sql import MODEL, STAGED_COLUMNS, on_model, with_tables
 from roomnights.quality.sql import TEST_FAILURES
 
-_STAGED_COLUMNS = {"properties": PROPERTY_COLUMNS, "rooms": ROOM_COLUMNS, "tenancies": TENANCY_COLUMNS}
-
 
 def _on_exports(statement: str, batch_id: str) -> str:
     """A statement over the model of one batch. ``batch_id`` may refer to the entity as ``records.entity``."""
     staged = {
         entity: f"SELECT {columns} FROM records WHERE entity = '{entity}' AND batch_id = ({batch_id})"
-        for entity, columns in _STAGED_COLUMNS.items()
+        for entity, columns in STAGED_COLUMNS.items()
     }
     return with_tables(EXPORTS | MODEL | staged, statement)
 
 
+def on_loaded_exports(statement: str) -> str:
+    """A statement over the model of each entity's last loaded export."""
+    last_loaded = "SELECT max(batch_id) FROM loads WHERE loads.status = 'loaded' AND loads.entity = records.entity"
+    return _on_exports(statement, last_loaded)
+
+
 MONTHLY_OCCUPANCY_SQL = on_model("FROM mart")
-EXPORTS_TO_MART_SQL = _on_exports(
-    "FROM mart", "SELECT max(batch_id) FROM loads WHERE loads.status = 'loaded' AND loads.entity = records.entity"
-)
+EXPORTS_TO_MART_SQL = on_loaded_exports("FROM mart")
 MART_RETENTION_SQL = on_model("""
     SELECT month, last_day(month) + 1 + 3650 AS expires_on, expires_on > DATE '2027-01-01' AS retained,
            count(*) AS rows_before, if(retained, rows_before, 0) AS rows_after

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,13 +99,13 @@ def store_validation_report(warehouse: Warehouse) -> DataFrame:
     """Store the seven audits in full as ``validation_<section>`` tables and return their sizes."""
     portfolio, mart = published_portfolio(warehouse), read_mart(warehouse)
     sections = {
-        "row_counts": layer_row_counts(warehouse),
-        "soft_deleted": soft_deletions(portfolio),
-        "cancelled": cancellations(portfolio.tenancies),
-        "overlaps": overlapping_bookings(portfolio.tenancies),
-        "monthly_report": sorted_by(mart, *REPORT_ORDER),
-        "over_capacity": mart.where(mart_checks.over_capacity()),
-        "rate_out_of_range": mart.where(mart_checks.rate_out_of_range()),
+        "row_counts": lambda: layer_row_counts(warehouse),
+        "soft_deleted": lambda: soft_deletions(portfolio),
+        "cancelled": lambda: cancellations(portfolio.tenancies),
+        "overlaps": lambda: overlapping_bookings(portfolio.tenancies),
+        "monthly_report": lambda: sorted_by(mart, *REPORT_ORDER),
+        "over_capacity": lambda: mart.where(mart_checks.over_capacity()),
+        "rate_out_of_range": lambda: mart.where(mart_checks.rate_out_of_range()),
     }
     return _store_sections(warehouse, "validation", sections)
 
@@ -114,20 +114,21 @@ def store_failing_records(warehouse: Warehouse) -> DataFrame:
     """Store the records that break each kind of check as ``failing_<section>`` tables and return their sizes."""
     portfolio, mart = published_portfolio(warehouse), read_mart(warehouse)
     sections = {
-        "not_null": staging_checks.missing_required_values(portfolio),
-        "unique": staging_checks.repeated_ids(portfolio),
-        "relationships": staging_checks.broken_references(portfolio),
-        "accepted_values": staging_checks.unknown_statuses(portfolio.tenancies),
-        "mart_rows": mart_checks.invalid_rows(mart),
-        "accounting_identity": mart_checks.unbalanced_rows(mart),
-        "mart_completeness": mart_checks.incomplete_rows(portfolio.properties, portfolio.rooms, mart),
+        "not_null": lambda: staging_checks.missing_required_values(portfolio),
+        "unique": lambda: staging_checks.repeated_ids(portfolio),
+        "relationships": lambda: staging_checks.broken_references(portfolio),
+        "accepted_values": lambda: staging_checks.unknown_statuses(portfolio.tenancies),
+        "mart_rows": lambda: mart_checks.invalid_rows(mart),
+        "accounting_identity": lambda: mart_checks.unbalanced_rows(mart),
+        "mart_completeness": lambda: mart_checks.incomplete_rows(portfolio.properties, portfolio.rooms, mart),
     }
     return _store_sections(warehouse, "failing", sections)
 
 
-def _store_sections(warehouse: Warehouse, prefix: str, sections: Mapping[str, DataFrame]) -> DataFrame:
+def _store_sections(warehouse: Warehouse, prefix: str, sections: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Each section is built by its own worker, since building one can already run jobs."""
     tables = {section: warehouse.mart_table(f"{prefix}_{section}") for section in sections}
-    concurrently(warehouse.spark, lambda section: tables[section].replace(sections[section]), sections)
+    concurrently(warehouse.spark, lambda section: tables[section].replace(sections[section]()), sections)
     return row_counts({section: table.read() for section, table in tables.items()}).select(
         F.array_position(F.lit(list(sections)), F.col("relation_name")).cast("int").alias("section_no"),
         F.col("relation_name").alias("section"),

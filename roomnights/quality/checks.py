@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomnights.operators.joins import skew_join
+from roomnights.operators.joins import matching_rows
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) -> DataFrame:
@@ -35,8 +35,9 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose non-null key no parent has."""
-    return skew_join(children.where(F.col(key).isNotNull()), parents.select(key).distinct(), [key], "left_anti")
+    """The children whose non-null key no parent has. The missing keys are found among the distinct ones."""
+    missing = children.select(key).dropna().distinct().join(parents.select(key).distinct(), key, "left_anti")
+    return matching_rows(children, missing, key)
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:

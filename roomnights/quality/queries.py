@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.dates import midnight
 from roomnights.models.availability import BY_CITY
-from roomnights.models.mart import read_mart
+from roomnights.models.mart import compute_mart, read_mart
 from roomnights.models.occupancy import property_months, spells
 from roomnights.models.staging import publish_staging, read_portfolio, read_staged, read_staged_changes
 from roomnights.operators.joins import union_all
 from roomnights.operators.sampling import sample_days
 from roomnights.plans.build import build_from_folder
 from roomnights.quality import audits, diagnosis, monitoring, profiling, reconciliation, staging_checks, suite
-from roomnights.sources.dataset import EXPORT_DATE, read_changes, read_raw
+from roomnights.quality.incidents import IncidentLog
+from roomnights.quality.lineage import tenancy_shares
+from roomnights.sources.dataset import EXPORT_DATE, read_changes, read_export_lines, read_raw, read_reported_totals
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
 from roomnights.sources.warehouse import Warehouse
 
@@ -156,6 +158,24 @@ def occupancy_anomalies(spark: SparkSession, data_dir: str, export_date: date =
     return monitoring.unusual_months(property_months(read_portfolio(spark, data_dir)), export_date.replace(day=1))
 
 
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of exports in which a record failed a staging test, and whether it is open, fixed or gone."""
+    incidents = IncidentLog(Warehouse.scratch(spark))
+    incidents.follow(read_export_lines(spark, data_dir))
+    return incidents.read()
+
+
+def occupancy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenancies behind each mart row, with shares of double-booked nights that add up to its figure."""
+    return tenancy_shares(read_portfolio(spark, data_dir))
+
+
+def operational_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge from the booking application's own totals to the warehouse's, and what it leaves unexplained."""
+    portfolio, reported = read_portfolio(spark, data_dir), read_reported_totals(spark, data_dir)
+    return reconciliation.against_reported_totals(portfolio, compute_mart(portfolio), reported)
+
+
 def snapshot_feed_reconciliation(spark: SparkSession, data_dir: str, export_date: date = EXPORT_DATE) -> DataFrame:
     """Properties and rooms on which the full export and the change feed disagree: lost documents and edits."""
     return union_all(

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomnights.functions.parsing import folded_sql
 from roomnights.models.availability import BY_LISTING, room_availability, room_listings
-from roomnights.models.occupancy import distinct_stays, monthly_pieces
+from roomnights.models.occupancy import monthly_pieces, spells, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import union_all
+from roomnights.operators.joins import skew_join, union_all
+from roomnights.operators.versions import latest
+from roomnights.scratch import materialize
 from roomnights.sources.schemas import ENTITIES, Entity
 
-BOOKED_NIGHTS = "booked_room_nights"
-REPORTED_SCHEMA = "measure string, property_id string, month date, reported_total bigint"
+AVAILABLE_NIGHTS, BOOKED_NIGHTS = "available_nights", "booked_nights"
 
 
 def snapshot_against_feed(snapshot: DataFrame, feed: DataFrame, entity: Entity, taken_at: datetime) -> DataFrame:
@@ -44,27 +46,35 @@ def snapshot_against_feed(snapshot: DataFrame, feed: DataFrame, entity: Entity,
 def against_reported_totals(portfolio: Portfolio, mart: DataFrame, reported: DataFrame) -> DataFrame:
     """Bridge the totals of the booking application to those of the warehouse.
 
-    ``reported`` has the columns of ``REPORTED_SCHEMA``. A measure is an entity's name, for its number
-    of documents, or ``booked_room_nights`` of a property and month.
+    ``reported`` has the columns of ``REPORTED_TOTAL_SCHEMA``, and its entries add up. A measure is an entity's
+    name, for its number of documents, or ``available_nights`` or ``booked_nights`` of a property and month.
 
-    The two systems rightly differ. The warehouse has ``repeated`` records, and repeated nights where
-    a property is listed under two names. It leaves out nights ``outside_availability`` and counts
-    ``overlapping`` bookings once. What these do not account for is ``unexplained``.
+    The two systems rightly differ. The warehouse has ``repeated`` records, and repeated nights where a
+    property is listed under two names. It counts the nights of ``superseded`` copies, where the application
+    knows only the latest. It leaves out booked nights ``outside_availability`` and counts ``overlapping``
+    bookings once. What these do not account for is ``unexplained``, and ``finding`` says where to look.
     """
-    stored = mart.select(
-        F.lit(BOOKED_NIGHTS).alias("measure"),
-        "property_id",
-        "month",
-        F.col("occupied_room_nights").alias("warehouse_total"),
+    reported = reported.select(F.expr(folded_sql("measure")).alias("measure"), "property_id", "month", "reported_total")
+    nights = F.lit(AVAILABLE_NIGHTS), "available_room_nights", F.lit(BOOKED_NIGHTS), "occupied_room_nights"
+    stored = mart.select("property_id", "month", F.stack(F.lit(2), *nights).alias("measure", "warehouse_total"))
+    stored = stored.where("warehouse_total != 0")
+    figures = ("reported_total", "warehouse_total", "repeated", "superseded", "outside_availability", "overlapping")
+    explained = F.expr("warehouse_total - repeated - superseded + outside_availability + overlapping")
+    is_known = F.col("measure").isin(AVAILABLE_NIGHTS, BOOKED_NIGHTS, *[entity.name for entity in ENTITIES])
+    finding = (
+        F.when(F.col("unexplained") == 0, None)
+        .when(~F.coalesce(is_known, F.lit(False)), "unknown_measure")
+        .when(F.col("reported_total") == 0, "not_reported")
+        .when(explained == 0, "not_in_warehouse")
+        .when(F.col("unexplained") > 0, "warehouse_lower")
+        .otherwise("warehouse_higher")
     )
-    figures = ("reported_total", "warehouse_total", "repeated", "outside_availability", "overlapping")
-    explained = F.col("warehouse_total") - F.col("repeated") + F.col("outside_availability") + F.col("overlapping")
     return (
         union_all([reported, stored, _loaded_records(portfolio), _night_adjustments(portfolio)], True)
         .groupBy("measure", "property_id", "month")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
         .withColumn("unexplained", F.col("reported_total") - explained)
-        .withColumn("reconciled", F.col("unexplained") == 0)
+        .withColumns({"reconciled": F.col("unexplained") == 0, "finding": finding})
     )
 
 
@@ -80,27 +90,35 @@ def _loaded_records(portfolio: Portfolio) -> DataFrame:
 
 
 def _night_adjustments(portfolio: Portfolio) -> DataFrame:
-    """Count nights at each step from bookings to the mart; the adjustments are the differences."""
-    booked = intervals.stack(distinct_stays(portfolio.tenancies, "tenancy_id"), ["room_id"], bookings=F.lit(1))
-    scopes = {
-        "ever": room_listings(portfolio.rooms).withColumns(intervals.all_time()),
-        "property": room_availability(portfolio.properties, portfolio.rooms),
-        "listing": room_availability(portfolio.properties, portfolio.rooms, BY_LISTING),
+    """Count nights at each step from the latest documents to the mart; the adjustments are the differences."""
+    current = Portfolio(
+        *[materialize(latest(portfolio.of(entity), [entity.key], ["updated_at"]), entity.name) for entity in ENTITIES]
+    )
+    stays, windows = valid_stays(current.tenancies), room_availability(current.properties, current.rooms)
+    of_spell = F.explode(F.slice(F.lit([AVAILABLE_NIGHTS, BOOKED_NIGHTS]), 1, 1 + F.col("is_occupied").cast("int")))
+    steps = {
+        "booked": (skew_join(stays, room_listings(current.rooms), ["room_id"]), F.lit(BOOKED_NIGHTS)),
+        "within_availability": (intervals.intersect(stays, windows, ["room_id"]), F.lit(BOOKED_NIGHTS)),
+        "latest_copies": (spells(current), of_spell),
+        "all_copies": (spells(portfolio), of_spell),
+        "all_names": (spells(portfolio, BY_LISTING), of_spell),
     }
-    windows = union_all(
-        rows.select(F.lit(scope).alias("scope"), "property_id", "room_id", START, END) for scope, rows in scopes.items()
+    counted = union_all(
+        rows.select(F.lit(step).alias("step"), measure.alias("measure"), "property_id", START, END)
+        for step, (rows, measure) in steps.items()
     )
 
-    def nights_in(scope: str, weight: Column | int = 1) -> Column:
-        return F.sum(F.when(F.col("scope") == scope, intervals.nights() * weight).otherwise(0))
+    def change(step: str, since: str) -> Column:
+        return intervals.sum_nights(F.col("step") == step) - intervals.sum_nights(F.col("step") == since)
 
-    bookings = F.col("bookings")
+    is_booked = F.col("measure") == BOOKED_NIGHTS
     return (
-        monthly_pieces(intervals.intersect(booked.where(bookings > 0), windows, ["room_id"]))
-        .groupBy(F.lit(BOOKED_NIGHTS).alias("measure"), "property_id", "month")
+        monthly_pieces(counted)
+        .groupBy("measure", "property_id", "month")
         .agg(
-            (nights_in("ever", bookings) - nights_in("property", bookings)).alias("outside_availability"),
-            (nights_in("property", bookings) - nights_in("property")).alias("overlapping"),
-            (nights_in("listing") - nights_in("property")).alias("repeated"),
+            F.when(is_booked, change("booked", since="within_availability")).alias("outside_availability"),
+            F.when(is_booked, change("within_availability", since="latest_copies")).alias("overlapping"),
+            change("all_copies", since="latest_copies").alias("superseded"),
+            change("all_names", since="all_copies").alias("repeated"),
         )
     )

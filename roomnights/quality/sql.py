@@ -3,8 +3,20 @@
 from collections.abc import Iterable
 
 from roomnights.conflicts.sql import OVERLAPS
-from roomnights.models.sql import PROPERTY_MONTHS, date_of, dates_from, folded, month_of, on_model, timestamp_of, utc
-from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
+from roomnights.ingest.sql import EXPORTS
+from roomnights.models.sql import (
+    PROPERTY_MONTHS,
+    STAGED_COLUMNS,
+    date_of,
+    dates_from,
+    folded,
+    month_of,
+    on_model,
+    timestamp_of,
+    utc,
+    with_tables,
+)
+from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 
 _REQUIRED = [
     ("properties", "property_id", "property_id"),
@@ -50,7 +62,7 @@ _ORPHANS = """
 _STATUSES = "SELECT status, count(*) AS n_records FROM tenancies WHERE status NOT IN ('active', 'cancelled') GROUP BY 1"
 _DELETED = _union(
     f"""SELECT '{entity.singular}' AS entity_type, {entity.key} AS entity_id, deleted_at
-        FROM {entity.name} WHERE isfinite(deleted_at)"""
+        FROM {entity.name} WHERE deleted_at IS NOT NULL"""
     for entity in (PROPERTIES, ROOMS)
 )
 _CANCELLED = "FROM tenancies WHERE status = 'cancelled'"
@@ -60,7 +72,7 @@ _ROW_COUNTS = _union(
     for name, table in ((entity.raw_table, entity.raw_table), (entity.staging_view, entity.name))
 )
 _OVER_CAPACITY = "FROM mart WHERE available_room_nights < occupied_room_nights"
-_IMPOSSIBLE_RATE = "FROM mart WHERE abs(occupancy_rate - 0.5) > 0.5"
+_IMPOSSIBLE_RATE = "FROM mart WHERE occupancy_rate NOT BETWEEN 0 AND 1"
 
 # Relation, check and column of each declared test, with the statement that lists its failures.
 _TESTS = [
@@ -79,7 +91,7 @@ TEST_FAILURES = _union(
         count(*) AS failures FROM ({failing})"""
     for relation, check, column, failing in _TESTS
 )
-_SECTIONS = {
+AUDIT_SECTIONS = {
     "row_counts": _ROW_COUNTS,
     "soft_deleted": _DELETED,
     "cancelled": _CANCELLED,
@@ -114,7 +126,7 @@ MONTHLY_PREVIEW_SQL = on_model("""
 VALIDATION_REPORT_SQL = on_model(
     _union(
         f"SELECT {number} AS section_no, '{section}' AS section, count(*) AS row_count FROM ({rows})"
-        for number, (section, rows) in enumerate(_SECTIONS.items(), start=1)
+        for number, (section, rows) in enumerate(AUDIT_SECTIONS.items(), start=1)
     )
 )
 UNPARSEABLE_VALUES_SQL = _union(
@@ -228,3 +240,119 @@ MART_EXCLUSIONS_SQL = on_model(
     FROM rooms ANTI JOIN nights USING (room_id) GROUP BY room_id""",
     opened="SELECT property_id FROM leases WHERE lease_start_date <= last_available_date",
 )
+OCCUPANCY_LINEAGE_SQL = on_model(
+    f"""
+    SELECT {month_of("night")} AS month, property_id, property_name, city, tenancy_id, count(*) AS covered_nights,
+           count(*) FILTER (depth = 1) AS sole_nights, sum(1 / depth) AS credited_nights
+    FROM nights JOIN covers USING (room_id, night) GROUP BY ALL""",
+    covers="""
+        SELECT *, count(*) OVER (PARTITION BY room_id, night) AS depth
+        FROM (SELECT DISTINCT tenancy_id, room_id, night FROM stay_nights)""",
+)
+
+# Entity, check and column of each staging test, with the rows of all batches that fail it.
+_RECORD_TESTS = [
+    *[
+        (entity, "not_null", column, f"WHERE {column} IS NULL")
+        for entity in ENTITIES
+        for table, _, column in _REQUIRED
+        if table == entity.name
+    ],
+    *[(e, "unique", e.key, f"QUALIFY count(*) OVER (PARTITION BY batch_id, {e.key}) > 1") for e in ENTITIES],
+    *[
+        (child, "relationships", e.key, f"ANTI JOIN {e.name} USING (batch_id, {e.key}) WHERE {e.key} IS NOT NULL")
+        for child, e in ((ROOMS, PROPERTIES), (TENANCIES, ROOMS))
+    ],
+    (TENANCIES, "accepted_values", "status", "WHERE status NOT IN ('active', 'cancelled')"),
+]
+QUALITY_INCIDENTS_SQL = with_tables(
+    EXPORTS
+    | {name: f"SELECT batch_id, {row} FROM records WHERE entity = '{name}'" for name, row in STAGED_COLUMNS.items()}
+    | {
+        "batches": "SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place FROM export_lines GROUP BY 1",
+        "failures": _union(
+            f"""SELECT DISTINCT '{entity.name}' AS entity, '{check}' AS check_name, '{column}' AS column_name,
+                {entity.key} AS record_id, batch_id FROM {entity.name} {failing}"""
+            for entity, check, column, failing in _RECORD_TESTS
+        ),
+        "runs": """
+            SELECT entity, check_name, column_name, record_id, island, min(batch_id) AS opened_batch_id,
+                   count(*) AS batch_count, max(place) + 1 AS place
+            FROM (SELECT *, place - row_number() OVER (PARTITION BY entity, check_name, column_name, record_id
+                                                       ORDER BY place) AS island
+                  FROM failures JOIN batches USING (batch_id))
+            GROUP BY ALL""",
+    },
+    """
+    SELECT 'stg_' || entity AS relation_name, check_name, column_name, record_id, opened_batch_id,
+           batch_id AS closed_batch_id, batch_count,
+           row_number() OVER (PARTITION BY entity, check_name, column_name, record_id ORDER BY place)::INT
+               AS occurrence,
+           CASE WHEN batch_id IS NULL THEN 'open' WHEN is_present THEN 'fixed' ELSE 'vanished' END AS state
+    FROM runs LEFT JOIN batches USING (place)
+    LEFT JOIN (SELECT DISTINCT batch_id, entity, _id AS record_id, true AS is_present FROM records)
+        USING (batch_id, entity, record_id)""",
+)
+
+
+def _latest(entity: Entity) -> str:
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in ["updated_at", *entity.staged_columns])
+    return f"FROM {entity.name} QUALIFY row_number() OVER (PARTITION BY {entity.key} ORDER BY {order}) = 1"
+
+
+def _total(step: str) -> str:
+    return f"coalesce(sum(amount) FILTER (step = '{step}'), 0)::BIGINT"
+
+
+_NIGHT_STEPS = [
+    ("booked_nights", "booked", "latest_booked"),
+    ("booked_nights", "within", "latest_booked SEMI JOIN latest_offered USING (room_id, night)"),
+    ("booked_nights", "latest", "latest_offered SEMI JOIN latest_booked USING (room_id, night)"),
+    ("booked_nights", "once", "property_nights WHERE is_occupied"),
+    ("booked_nights", "stored", "nights WHERE is_occupied"),
+    *[("available_nights", step, "latest_offered") for step in ("booked", "within", "latest")],
+    ("available_nights", "once", "property_nights"),
+    ("available_nights", "stored", "nights"),
+]
+OPERATIONAL_TOTALS_RECONCILIATION_SQL = on_model(
+    f"""
+    SELECT *, reported_total - warehouse_total + repeated + superseded - outside_availability - overlapping
+                  AS unexplained,
+           unexplained = 0 AS reconciled,
+           CASE WHEN reconciled THEN NULL
+                WHEN (measure IN ('available_nights', 'booked_nights', 'properties', 'rooms', 'tenancies')) IS NOT TRUE
+                THEN 'unknown_measure'
+                WHEN reported_total = 0 THEN 'not_reported' WHEN unexplained = reported_total THEN 'not_in_warehouse'
+                WHEN unexplained > 0 THEN 'warehouse_lower' ELSE 'warehouse_higher' END AS finding
+    FROM (SELECT measure, property_id, month, {_total("reported")} AS reported_total,
+                 {_total("stored")} AS warehouse_total, {_total("stored")} - {_total("once")} AS repeated,
+                 {_total("once")} - {_total("latest")} AS superseded,
+                 {_total("booked")} - {_total("within")} AS outside_availability,
+                 {_total("within")} - {_total("latest")} AS overlapping
+          FROM counted GROUP BY measure, property_id, month)""",
+    **{f"latest_{entity.name}": _latest(entity) for entity in ENTITIES},
+    latest_booked=f"""
+        SELECT property_id, room_id, {dates_from("check_in_date", "check_out_date")} AS night
+        FROM latest_tenancies JOIN latest_rooms USING (room_id) WHERE status = 'active' AND property_id IS NOT NULL""",
+    latest_offered=f"""
+        FROM (SELECT property_id, room_id, least(r.deleted_at, p.deleted_at)::DATE AS deleted_on,
+                     {dates_from("lease_start_date", "lease_end_date + 1")} AS night
+              FROM latest_rooms r JOIN latest_properties p USING (property_id))
+        WHERE deleted_on IS NULL OR night < deleted_on""",
+    counted=_union(
+        [
+            f"""SELECT {folded("measure")} AS measure, 'reported' AS step, property_id, month, reported_total AS amount
+                FROM reported_totals""",
+            *[
+                f"SELECT '{measure}', '{step}', property_id, {month_of('night')}, 1 FROM {rows}"
+                for measure, step, rows in _NIGHT_STEPS
+            ],
+            *[f"SELECT '{entity.name}', 'stored', NULL, NULL, count(*) FROM {entity.name}" for entity in ENTITIES],
+            *[
+                f"SELECT '{entity.name}', '{step}', NULL, NULL, count(*) FROM latest_{entity.name}"
+                for entity in ENTITIES
+                for step in ("once", "latest", "within", "booked")
+            ],
+        ]
+    ),
+)

@@ -9,6 +9,7 @@ from roomnights.models.occupancy import ACTIVE, CANCELLED
 from roomnights.models.staging import Portfolio
 from roomnights.operators.joins import union_all
 from roomnights.quality import checks
+from roomnights.session import concurrently
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 
 REQUIRED_COLUMNS = {
@@ -43,20 +44,43 @@ def repeated_ids(portfolio: Portfolio) -> DataFrame:
 
 def broken_references(portfolio: Portfolio) -> DataFrame:
     """Rooms without a property and tenancies without a room. A soft-deleted parent is still a parent."""
-    return union_all(
-        checks.orphans(portfolio.of(child), portfolio.of(parent), parent.key).select(
+
+    def of(child: Entity) -> DataFrame:
+        key = PARENT_OF[child].key
+        return checks.orphans(portfolio.of(child), portfolio.of(PARENT_OF[child]), key).select(
             relation_name(child),
-            F.lit(parent.key).alias("column_name"),
+            F.lit(key).alias("column_name"),
             F.col(child.key).alias("record_id"),
-            F.col(parent.key).alias("missing_key"),
+            F.col(key).alias("missing_key"),
         )
-        for child, parent in PARENT_OF.items()
-    )
+
+    return union_all(concurrently(portfolio.rooms.sparkSession, of, PARENT_OF))
 
 
 def unknown_statuses(tenancies: DataFrame) -> DataFrame:
     return checks.unaccepted_values(tenancies, "status", ACCEPTED_STATUSES)
 
 
+def has_unknown_status() -> Column:
+    return ~F.col("status").isin(*ACCEPTED_STATUSES)
+
+
+def failing_records(portfolio: Portfolio) -> DataFrame:
+    """Each staging test with each id that has a row failing it, once."""
+    statuses = portfolio.tenancies.where(has_unknown_status()).select(
+        relation_name(TENANCIES), F.lit("status").alias("column_name"), F.col("tenancy_id").alias("record_id")
+    )
+    failures = {
+        "not_null": missing_required_values(portfolio),
+        "unique": repeated_ids(portfolio).withColumnRenamed("id_value", "record_id"),
+        "relationships": broken_references(portfolio),
+        "accepted_values": statuses,
+    }
+    return union_all(
+        rows.select("relation_name", F.lit(check).alias("check_name"), "column_name", "record_id")
+        for check, rows in failures.items()
+    ).distinct()
+
+
 def relation_name(entity: Entity) -> Column:
     return F.lit(entity.staging_view).alias("relation_name")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from roomnights.models.mart import MART_NAME, read_mart
 from roomnights.models.staging import Portfolio, published_portfolio
-from roomnights.operators.joins import union_all
-from roomnights.quality import checks, mart_checks, staging_checks
-from roomnights.sources.schemas import TENANCIES
+from roomnights.operators.joins import skew_join, union_all
+from roomnights.quality import mart_checks, staging_checks
+from roomnights.sources.schemas import ENTITIES, TENANCIES, Entity
 from roomnights.sources.warehouse import Warehouse
 
 # A test of a relation is named by its check and, if it has one, its column.
@@ -30,19 +30,9 @@ class SuiteOutcome(NamedTuple):
 
 
 def staging_report(portfolio: Portfolio) -> DataFrame:
-    parts = []
-    for entity, required in staging_checks.REQUIRED_COLUMNS.items():
-        rows, relation = portfolio.of(entity), entity.staging_view
-        repeated = checks.repeated_values(rows, entity.key)
-        parts.append(_tally(relation, rows, _null_counts(required)))
-        parts.append(_tally(relation, repeated, {("unique", entity.key): F.count("*")}))
-    for child, parent in staging_checks.PARENT_OF.items():
-        references = checks.value_counts(portfolio.of(child), parent.key)
-        orphans = checks.orphans(references, portfolio.of(parent), parent.key)
-        parts.append(_tally(child.staging_view, orphans, {("relationships", parent.key): F.sum("n_records")}))
-    unknown = staging_checks.unknown_statuses(portfolio.tenancies)
-    parts.append(_tally(TENANCIES.staging_view, unknown, {("accepted_values", "status"): F.count("*")}))
-    return union_all(parts)
+    """Each relation is counted once by its id, and once by its reference and status."""
+    by_id = [_tests_by_id(portfolio.of(entity), entity) for entity in ENTITIES]
+    return union_all([*by_id, *[_tests_by_reference(portfolio, child) for child in staging_checks.PARENT_OF]])
 
 
 def mart_report(properties: DataFrame, mart: DataFrame) -> DataFrame:
@@ -65,6 +55,28 @@ def run_suite(warehouse: Warehouse) -> SuiteOutcome:
     return SuiteOutcome(table.read(), passed=table.read().where(~F.col("passed")).isEmpty())
 
 
+def _tests_by_id(rows: DataFrame, entity: Entity) -> DataFrame:
+    required = staging_checks.REQUIRED_COLUMNS[entity]
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in required]
+    tests = {("not_null", name): F.sum(f"null_{name}") for name in required}
+    tests["unique", entity.key] = F.count_if("is_repeated")
+    per_id = rows.groupBy(entity.key).agg((F.count(entity.key) > 1).alias("is_repeated"), *nulls)
+    return _tally(entity.staging_view, per_id, tests)
+
+
+def _tests_by_reference(portfolio: Portfolio, child: Entity) -> DataFrame:
+    parent = staging_checks.PARENT_OF[child]
+    is_orphan = F.col(parent.key).isNotNull() & F.col("has_parent").isNull()
+    groups, tests = [parent.key], {("relationships", parent.key): F.sum(F.when(is_orphan, F.col("count")))}
+    if child is TENANCIES:
+        groups.append("status")
+        unknown = F.when(staging_checks.has_unknown_status(), F.col("status"))
+        tests["accepted_values", "status"] = F.count_distinct(unknown)
+    parents = portfolio.of(parent).select(parent.key).distinct().withColumn("has_parent", F.lit(True))
+    references = skew_join(portfolio.of(child).groupBy(*groups).count(), parents, [parent.key], "left")
+    return _tally(child.staging_view, references, tests)
+
+
 def _mart_row_tests() -> dict[CheckKey, Column]:
     value_tests = {(name, None): F.count_if(condition) for name, condition in mart_checks.value_rules().items()}
     return _null_counts(mart_checks.REQUIRED_COLUMNS) | value_tests

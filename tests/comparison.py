@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roomnights.sources.dataset import table_path
-from roomnights.sources.schemas import ENTITIES
 from roomnights.sources.tables import report_rows
-
-TABLES = [*[entity.raw_table for entity in ENTITIES], *[entity.feed for entity in ENTITIES], "export_lines"]
+from tests.datasets import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
         return connection.sql(statement).to_arrow_table()
 

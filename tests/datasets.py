@@ -13,12 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from roomnights.sources.dataset import table_path
-from roomnights.sources.schemas import ENTITIES, EXPORT_LINE_SCHEMA
+from roomnights.sources.schemas import ENTITIES, EXPORT_LINE_SCHEMA, REPORTED_TOTAL_SCHEMA
 
 SCHEMAS = {
     **{entity.raw_table: entity.raw_schema for entity in ENTITIES},
     **{entity.feed: entity.feed_schema for entity in ENTITIES},
     "export_lines": EXPORT_LINE_SCHEMA,
+    "reported_totals": REPORTED_TOTAL_SCHEMA,
 }
 
 
@@ -88,6 +89,7 @@ class Awkward:
             "room_changes": self.feed(self.room, 160),
             "tenancy_changes": self.feed(self.tenancy, 300),
             "export_lines": self.export_lines(),
+            "reported_totals": self.documents(self.total, 60),
         }
 
     def property(self) -> dict:
@@ -125,6 +127,14 @@ class Awkward:
             "updatedAt": self.instant_text(),
         }
 
+    def total(self) -> dict:
+        return {
+            "measure": self.pick("available_nights", "booked_nights", "BOOKED_NIGHTS", "rooms", "viewings", None),
+            "property_id": self.reference("p", 15),
+            "month": self.rarely(self.day().replace(day=1), None),
+            "reported_total": self.pick(-3, 0, 15, 31, 400, None),
+        }
+
     def documents(self, make, count: int) -> list[dict]:
         rows = [make() for _ in range(count)]
         return rows + self.random.sample(rows, count // 10)

@@ -22,4 +22,6 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_sql(spark, request, folder, query, statement):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+    expected = run_sql(statement, data_dir)
+    assert expected.num_rows or folder == "small_dir", "The awkward folder should give every query some rows."
+    assert_same_rows(query(spark, data_dir), expected)

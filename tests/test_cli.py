@@ -1,6 +1,10 @@
 """The commands, end to end. The exports and their bad lines are made up for the tests."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +50,28 @@ def test_the_commands_take_an_export_to_a_tested_mart(spark, tmp_path, capsys):
     assert occupied_nights() == []
 
 
+def test_each_command_can_be_a_process_of_its_own(spark, tmp_path):
+    inventory = {"properties": [a_property()], "rooms": [a_room()]}
+    first = write_export(tmp_path / "first", **inventory, tenancies=[FOUR_NIGHTS])
+    second = write_export(tmp_path / "second", **inventory, tenancies=[a_stay("t", "2028-02-01", "2028-02-09")])
+    target = ["--warehouse", "hotel", "--raw-namespace", "landing", "--location", "stored"]
+    quick_start = "--driver-java-options -XX:TieredStopAtLevel=1 --conf spark.sql.shuffle.partitions=2"
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"--master local[2] {quick_start} pyspark-shell",
+    }
+
+    def occupied_nights_after(*commands):
+        for command in commands:
+            arguments = [sys.executable, "-m", "roomnights", *command, *target]
+            subprocess.run(arguments, cwd=tmp_path, env=environment, check=True, timeout=600)
+        return spark.read.parquet(f"{tmp_path}/stored/hotel_marts/monthly_occupancy").first().occupied_room_nights
+
+    assert occupied_nights_after(["load", "--exports", first], ["build"], ["test"], ["validate"]) == 4
+    assert occupied_nights_after(["run", "--exports", second]) == 8
+    assert (tmp_path / "stored" / "landing" / "raw_tenancies").is_dir()
+
+
 def test_a_query_is_found_by_name_and_leaves_no_scratch(spark, small_dir, tmp_path):
     namespaces = spark.sql("SHOW NAMESPACES").collect()
     assert main(["query", "stg_rooms", "--data", small_dir, "--output", str(tmp_path / "rooms")]) == 0
@@ -114,7 +140,8 @@ def test_totals_that_the_rules_do_not_explain_fail_the_reconciliation(loaded, tm
     assert main(["build", "--warehouse", loaded]) == 0
     for nights, exit_code in ((4, 0), (5, 1)):
         totals = tmp_path / f"totals_{nights}.csv"
-        rows = [f"booked_room_nights,p,2028-02-01,{nights}", *[f"{entity.name},,,1" for entity in ENTITIES]]
+        rows = [f"booked_nights,p,2028-02-01,{nights}", "available_nights,p,2028-02-01,29"]
+        rows += [f"{entity.name},,,1" for entity in ENTITIES]
         totals.write_text("\n".join(["measure,property_id,month,reported_total", *rows]))
         assert main(["reconcile", "--warehouse", loaded, "--totals", str(totals)]) == exit_code
 
@@ -131,3 +158,13 @@ def test_a_streaming_job_follows_the_feeds(spark, loaded, changes, tmp_path, job
     checkpoint = str(tmp_path / "checkpoint")
     assert main(["stream-changes", job, "--warehouse", loaded, "--changes", changes, "--checkpoint", checkpoint]) == 0
     assert rows_of(spark.table(f"{loaded}_marts.{table}").select(column)) == [(value,)]
+
+
+def test_ending_the_feeds_alerts_on_the_deliveries_that_still_wait(spark, loaded, tmp_path, folder_of):
+    folder = folder_of(tenancy_changes=delivered(("2026-01-01", a_stay("lost", None, None, "nowhere"))))
+    for entity in ENTITIES:
+        read_changes(spark, folder, entity).write.parquet(table_path(str(tmp_path), entity.feed))
+    places = ["--warehouse", loaded, "--changes", str(tmp_path), "--checkpoint", str(tmp_path / "checkpoint")]
+    for flags, alerts in (([], 0), (["--final"], 1)):
+        assert main(["stream-changes", "orphans", *places, *flags]) == 0
+        assert spark.table(f"{loaded}_marts.orphan_alerts").count() == alerts

@@ -6,16 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomnights.analytics import queries as analytics
+from roomnights.analytics import transfers
 from roomnights.conflicts import queries as conflicts
 from roomnights.history import queries as history
+from roomnights.history.current import StayLog
 from roomnights.ingest import queries as ingest
 from roomnights.models import queries as models
 from roomnights.models.mart import compute_mart
 from roomnights.models.occupancy import valid_stays
 from roomnights.models.staging import read_portfolio
+from roomnights.operators import joins
 from roomnights.operators.overlaps import overlap_sums
 from roomnights.plans.queries import monthly_occupancy
+from roomnights.quality import checks, suite
+from roomnights.sources.dataset import read_raw
 from roomnights.sources.export_files import read_export_files
+from roomnights.sources.schemas import TENANCIES
+from tests.comparison import rows_of
+from tests.datasets import a_room, a_stay
 
 
 @pytest.fixture
@@ -79,3 +87,54 @@ def test_one_export_is_read_from_its_own_files_without_numbering_lines(spark, tm
     lines = read_export_files(spark, str(tmp_path)).where(F.col("entity") == "tenancies").select("line")
     assert "Join" not in plan_of(lines)
     assert lines.rdd.getNumPartitions() == 0
+
+
+def test_the_mart_shuffles_the_stays_twice(spark, small_dir, plan_of):
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(compute_mart(read_portfolio(spark, small_dir))))
+    by_room = [re.sub(r"#\d+", "", keys) for keys in shuffle_keys if "room_id" in keys and "property_id" not in keys]
+    stays_then_windows = ["room_id, starts_on", "room_id", "room_id"]
+    assert sorted(by_room) == sorted(stays_then_windows)
+
+
+def test_the_staging_tests_scan_the_tenancies_twice(spark, small_dir, plan_of):
+    assert plan_of(suite.staging_report(read_portfolio(spark, small_dir))).count("raw_tenancies.parquet") == 2
+
+
+def test_look_ups_of_stored_tenancies_by_id_and_by_room_are_pushed_to_the_files(spark, warehouse, small_dir, plan_of):
+    stays = StayLog(warehouse, "test")
+    stays.initialize(read_raw(spark, small_dir, TENANCIES))
+    one = valid_stays(stays.read()).limit(1)
+    for found in (stays.log.history(near=one), stays.touching(one)):
+        assert re.search(r"PushedFilters: .*EqualTo\(lookup_bucket,", plan_of(found))
+    files = stays.by_room.history(near=one).select(F.input_file_name()).distinct()
+    assert files.count() == 1 < len(stays.by_room.history().inputFiles())
+
+
+def test_exact_copies_of_an_orphan_stay_spread_over_tasks(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    children = spark.range(9_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    for most_broadcast in (1, 0):
+        monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", most_broadcast)
+        per_task = checks.orphans(children, spark.range(9_000), "id").groupBy(F.spark_partition_id()).count()
+        counts = [count for _, count in rows_of(per_task)]
+        assert sum(counts) == 3_000 and max(counts) < 1_500
+
+
+def test_versions_are_reduced_before_they_are_shuffled_by_id(spark, small_dir, plan_of):
+    plan = plan_of(history.booking_pace(spark, small_dir))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(_id", plan)
+    assert shuffled and not any("checkInDate" in columns for columns in shuffled)
+
+
+def test_a_second_large_account_pairs_its_properties_once_per_mask(spark, folder_of):
+    rooms = [a_room(f"r{number}", f"p{number}") for number in range(5)]
+    nightly = [
+        a_stay("t", f"2028-02-{day:02}", f"2028-02-{day + 1:02}", room["_id"], tenant_id=account)
+        for account in ("first", "second")
+        for room in rooms
+        for day in range(1, 28)
+    ]
+    _, *tables = read_portfolio(spark, folder_of(raw_rooms=rooms, raw_tenancies=nightly))
+    periods = transfers._periods(transfers._visits_on_moving_days(*tables))
+    assert periods.select("block", "period").distinct().count() <= 2
+    assert transfers.transfer_links(*tables).count() == 10

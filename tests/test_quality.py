@@ -9,8 +9,10 @@ from roomnights.models.mart import compute_mart
 from roomnights.models.staging import read_portfolio
 from roomnights.plans.build import build_from_folder
 from roomnights.quality import audits, mart_checks, monitoring, queries, reconciliation, suite
+from roomnights.quality.incidents import IncidentLog
+from roomnights.sources.dataset import read_export_lines
 from tests.comparison import rows_of, table_of
-from tests.datasets import a_property, a_room, a_stay
+from tests.datasets import a_property, a_room, a_stay, exported
 
 MART_SCHEMA = (
     "month date, property_id string, property_name string, city string, available_room_nights bigint, "
@@ -134,21 +136,40 @@ def test_a_steady_feed_makes_any_difference_an_anomaly(spark):
     ]
 
 
-def test_reported_totals_are_bridged_and_a_stale_mart_is_noticed(spark, folder_of):
-    stays = [a_stay("t1", "2028-02-01", "2028-02-11"), a_stay("t2", "2028-02-08", "2028-02-25")]
-    portfolio = read_portfolio(
-        spark,
-        folder_of(raw_properties=[a_property(end="2028-02-20")], raw_rooms=[a_room()], raw_tenancies=stays + stays[:1]),
-    )
+def test_reported_totals_are_bridged_and_a_dropped_booking_is_noticed(spark, folder_of):
+    stays = [a_stay("t1", "2028-02-03", "2028-02-11", updatedAt="2028-01-02"), a_stay("t2", "2028-02-08", "2028-02-25")]
+    outdated = a_stay("t1", "2028-02-01", "2028-02-05", updatedAt="2028-01-01")
+    inventory = {"raw_properties": [a_property(end="2028-02-20")], "raw_rooms": [a_room()]}
+    portfolio = read_portfolio(spark, folder_of(**inventory, raw_tenancies=[*stays, stays[0], outdated]))
     totals = [("properties", None, None, 1), ("rooms", None, None, 2), ("tenancies", None, None, 2)]
-    totals.append((reconciliation.BOOKED_NIGHTS, "p", FEB, 27))
+    totals += [("available_nights", "p", FEB, 20), ("booked_nights", "p", FEB, 30), ("BOOKED_NIGHTS", "p", FEB, -5)]
     reported = table_of(spark, totals, "measure string, property_id string, month date, reported_total bigint")
-    mart = compute_mart(portfolio)
-    assert rows_of(reconciliation.against_reported_totals(portfolio, mart, reported).drop("property_id", "month")) == [
-        ("booked_room_nights", 27, 20, 0, 4, 3, 0, True),
-        ("properties", 1, 1, 0, 0, 0, 0, True),
-        ("rooms", 2, 1, 0, 0, 0, 1, False),
-        ("tenancies", 2, 3, 1, 0, 0, 0, True),
+    bridge = reconciliation.against_reported_totals(portfolio, compute_mart(portfolio), reported)
+    assert rows_of(bridge.drop("property_id", "month")) == [
+        ("available_nights", 20, 20, 0, 0, 0, 0, 0, True, None),
+        ("booked_nights", 25, 20, 0, 2, 4, 3, 0, True, None),
+        ("properties", 1, 1, 0, 0, 0, 0, 0, True, None),
+        ("rooms", 2, 1, 0, 0, 0, 0, 1, False, "warehouse_lower"),
+        ("tenancies", 2, 4, 2, 0, 0, 0, 0, True, None),
     ]
-    stale = reconciliation.against_reported_totals(portfolio, mart.limit(0), reported)
-    assert stale.where("month IS NOT NULL").first().unexplained == 20
+    lacking = compute_mart(portfolio.with_tenancies(portfolio.tenancies.where("tenancy_id = 't1'")))
+    stale = reconciliation.against_reported_totals(portfolio, lacking, reported)
+    assert stale.where("measure = 'booked_nights'").first().unexplained == 10
+
+
+def test_double_booked_nights_are_shared_among_their_tenancies(spark, folder_of):
+    stays = [a_stay("a", "2028-01-20", "2028-02-07"), a_stay("a", "2028-02-02", "2028-02-04")]
+    stays.append(a_stay("b", "2028-02-04", "2028-02-09"))
+    folder = folder_of(raw_properties=[a_property()], raw_rooms=[a_room()], raw_tenancies=stays)
+    assert [row[4:] for row in rows_of(queries.occupancy_lineage(spark, folder))] == [("a", 6, 3, 4.5), ("b", 5, 2, 3.5)]
+
+
+def test_incidents_open_close_and_recur_and_a_batch_counts_once(spark, warehouse, folder_of):
+    orphan = a_room(parent="nobody")
+    rooms = {1: [orphan], 3: [orphan], 4: [a_room()], 8: [orphan], 9: []}
+    batches = [line for batch in rooms for line in exported(batch, properties=[a_property()], rooms=rooms[batch])]
+    lines = read_export_lines(spark, folder_of(export_lines=batches))
+    for offered in (lines.where("batch_id <= 3"), lines):
+        IncidentLog(warehouse).follow(offered)
+    test = ("stg_rooms", "relationships", "property_id", "r")
+    assert rows_of(IncidentLog(warehouse).read()) == [(*test, 1, 4, 2, 1, "fixed"), (*test, 8, 9, 1, 2, "vanished")]
