@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomnights.llm.corpus import read_documents
+from roomnights.llm.corpus import read_documents, whole_text
 from roomnights.llm.exact_dedup import drop_exact_copies
 from roomnights.llm.jaccard_join import drop_near_duplicates
 from roomnights.llm.pii import redact_pii, train_pii_tagger
@@ -36,10 +36,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with placeholders for its personal data and with ``n_chars``, if it has that, up to date."""
-    redacted = redact_pii(docs, train_pii_tagger(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    tagger = train_pii_tagger(docs)
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
+        return redact_pii(docs, tagger)
+    # The count moves by the change in length, so a document without personal data stays exactly as it is.
+    count, length = F.col("n_chars"), F.length(whole_text())
+    return redact_pii(docs.withColumn("n_chars", count - length), tagger).withColumn("n_chars", count + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
