@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -26,10 +27,14 @@ EDGE = [(400 + n, " ".join(prose(54, seed=9).split()[:length])) for n, length in
 ROWS = ODD_ROWS + CROWD + CHAIN + EDGE
 
 
+def jaccard(left, right):
+    return Fraction(shared := len(left & right), len(left) + len(right) - shared)
+
+
 def brute_force(rows):
     words = [(text or "").encode().split() for _, text in rows]
     sets = [{tuple(own[first : first + 5]) for first in range(max(1, len(own) - 4))} for own in words]
-    partners = [{n for n, other in enumerate(sets) if 9 * len(own & other) >= 4 * (len(own) + len(other))} for own in sets]
+    partners = [{n for n, other in enumerate(sets) if jaccard(own, other) >= Fraction(4, 5)} for own in sets]
     for (doc_id, _), own in zip(rows, partners, strict=True):
         members = own
         while (wider := set().union(*[partners[member] for member in members])) != members:

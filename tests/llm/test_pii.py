@@ -59,7 +59,8 @@ def test_the_patterns_cope_with_long_runs():
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: w + random.normal(0, 0.3, w.shape) for name, w in lstm_crf.initial_weights(3, 4, 3, random).items()}
+    weights = lstm_crf.initial_weights(tags=3, hidden=4, embedding=3, random=random)
+    weights = {name: values + random.normal(0, 0.3, values.shape) for name, values in weights.items()}
     codes, tags = random.integers(90, 100, (6, 2)), random.integers(3, size=(6, 2))
     loss, gradients = lstm_crf.loss_and_gradients(weights, codes, tags)
     for name, values in weights.items():

@@ -27,7 +27,7 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
     read_documents(spark, small_dir).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     read_labels(spark, small_dir).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    before, after = (quality_scores(spark, folder).orderBy("doc_id").toPandas() for folder in (small_dir, str(tmp_path)))
+    before, after = (quality_scores(spark, folder).orderBy("doc_id").toPandas() for folder in (small_dir, tmp_path))
     assert np.allclose(before.score, after.score)
 
 
@@ -50,5 +50,6 @@ def test_scores_match_brute_force_on_odd_rows(spark):
 
 def test_without_labels_or_documents_nothing_fails(spark):
     no_labels, documents, nothing = table_of(spark, [], LABELS), documents_of(spark, GOOD), documents_of(spark, [])
-    assert {row.score for row in score_documents(documents, fit_neighbour_model(documents, no_labels)).collect()} == {0.5}
+    unguided = score_documents(documents, fit_neighbour_model(documents, no_labels))
+    assert {row.score for row in unguided.collect()} == {0.5}
     assert score_documents(nothing, fit_neighbour_model(nothing, no_labels)).isEmpty()

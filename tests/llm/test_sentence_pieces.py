@@ -79,10 +79,10 @@ def test_a_disagreement_is_reported_for_the_texts_that_it_affects(monkeypatch):
     assert PieceCodec(model).encode(pa.array(["a 12", "a a", "The 12"]))[1].tolist() == [False, True, False]
 
 
-@pytest.mark.parametrize("model", [b"", b"\xff" * 20, unigram_model(True, False, [("<tag>", 0.0, Kind.USER_DEFINED)])], ids=len)
-def test_a_model_that_cannot_be_matched_is_refused(model):
-    with pytest.raises(ValueError):
-        PieceModel.parse(model)
+def test_a_model_that_cannot_be_matched_is_refused():
+    for model in (b"", b"\xff" * 20, unigram_model(True, False, [("<tag>", 0.0, Kind.USER_DEFINED)])):
+        with pytest.raises(ValueError):
+            PieceModel.parse(model)
 
 
 def test_odd_rows_make_the_round_trip(spark):

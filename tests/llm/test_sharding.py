@@ -39,9 +39,9 @@ def test_propagation_cuts_far_fewer_links_than_the_start(spark):
 
 
 def test_a_group_with_a_third_of_the_rows_is_split_rather_than_overfilling_a_shard(spark):
-    sizes = with_clashes(table_of(spark, [(n, 5) for n in range(1200)] + [(None, None)], SIZES), ["shard", "row", "lot"])
+    sizes = table_of(spark, [(n, 5) for n in range(1200)] + [(None, None)], SIZES)
     links = table_of(spark, [(n, 0) for n in range(400)] + [(1, None), (2, 9999)], LINKS)
-    placed = assign_shards(sizes, links, 8).toPandas()
+    placed = assign_shards(with_clashes(sizes, ["shard", "row", "lot"]), links, 8).toPandas()
     assert len(placed) == 1201 and set(placed.lot) == {"mine"}
     assert placed.groupby("shard")["size"].sum().max() <= 1.01 * 750 + 5
     assert placed[placed.doc_id < 400].shard.value_counts().max() >= 145

@@ -69,7 +69,8 @@ def test_a_file_is_plain_zstandard_and_any_damage_to_it_is_noticed():
     plain = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read()
     assert np.frombuffer(plain, "<u2").tolist() == [1, 2, 3, 65_535]
     # A cut file, a changed token and a changed id, all made up for the test.
-    for damaged in (content[:-1], content.replace(b"\x02\x00\x03", b"\x02\x00\x04"), content.replace(b"\x02\x07", b"\x02\x08")):
+    changed = [content.replace(b"\x02\x00\x03", b"\x02\x00\x04"), content.replace(b"\x02\x07", b"\x02\x08")]
+    for damaged in (content[:-1], *changed):
         with pytest.raises(CorruptTokenFile):
             TokenFileReader(io.BytesIO(damaged), len(damaged)).ids(0)
 

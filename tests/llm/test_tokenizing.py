@@ -30,7 +30,8 @@ def encoders(name):
 @given(texts=TEXTS)
 def test_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     encoder, tokenizer = encoders(name)
-    assert as_lists(encoder(pa.array(texts))) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert as_lists(encoder(pa.array(texts))) == expected
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
