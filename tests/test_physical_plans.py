@@ -90,7 +90,8 @@ def test_one_export_is_read_from_its_own_files_without_numbering_lines(spark, tm
 
 
 def test_the_mart_shuffles_the_stays_twice(spark, small_dir, plan_of):
-    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(compute_mart(read_portfolio(spark, small_dir))))
+    plan = plan_of(compute_mart(read_portfolio(spark, small_dir)))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     by_room = [re.sub(r"#\d+", "", keys) for keys in shuffle_keys if "room_id" in keys and "property_id" not in keys]
     stays_then_windows = ["room_id, starts_on", "room_id", "room_id"]
     assert sorted(by_room) == sorted(stays_then_windows)

@@ -161,7 +161,8 @@ def test_double_booked_nights_are_shared_among_their_tenancies(spark, folder_of)
     stays = [a_stay("a", "2028-01-20", "2028-02-07"), a_stay("a", "2028-02-02", "2028-02-04")]
     stays.append(a_stay("b", "2028-02-04", "2028-02-09"))
     folder = folder_of(raw_properties=[a_property()], raw_rooms=[a_room()], raw_tenancies=stays)
-    assert [row[4:] for row in rows_of(queries.occupancy_lineage(spark, folder))] == [("a", 6, 3, 4.5), ("b", 5, 2, 3.5)]
+    shares = rows_of(queries.occupancy_lineage(spark, folder))
+    assert [row[4:] for row in shares] == [("a", 6, 3, 4.5), ("b", 5, 2, 3.5)]
 
 
 def test_incidents_open_close_and_recur_and_a_batch_counts_once(spark, warehouse, folder_of):
