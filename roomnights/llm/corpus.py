@@ -38,3 +38,12 @@ def document_key() -> Column:
 def without_characters(text: Column, characters: str) -> Column:
     """Plain replacements work on the bytes, where a pattern would first decode the text."""
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
+
+
+def bounded_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by a hash of one column.
+
+    The rows are first thinned to about twice that many, or else every task would send ``size`` of them to one place.
+    """
+    lot, stride = F.xxhash64(column), rows.count() // (2 * size) + 1
+    return rows.where(F.pmod(lot, F.lit(stride)) == 0).distinct().orderBy(lot, column).limit(size)

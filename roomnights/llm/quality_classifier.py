@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.llm.batches import Batches, Words, bytes_of, hashes_of, map_batches, scramble, split_words, text_slices
-from roomnights.llm.corpus import ids_and_texts
+from roomnights.llm.corpus import bounded_sample, ids_and_texts
 from roomnights.scratch import materialize
 
 _WORD_TERMS, _SHAPE_TERMS = 512, 256
@@ -66,14 +66,13 @@ def fit_neighbour_model(
     """
     texts = ids_and_texts(documents)
     projection = _latent_projection(texts, dimensions)
-    chosen = (
+    known = (
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
     )
+    chosen = bounded_sample(materialize(known, "labels"), "doc_id", max_labelled)
 
     def place(batches: Batches) -> Batches:
         for batch in text_slices(batches):
