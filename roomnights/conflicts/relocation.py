@@ -4,6 +4,7 @@ Stays and vacancies are matched greedily within cells of bounded size. Most prop
 a large one is dealt out over many. After each pass, the stays that no vacancy can take and the
 vacancies that no stay fits are dropped, and the rest is dealt out anew. This ends only when no stay
 has a candidate left, so the assignment is maximal although no task sees all of a large property.
+Which maximal assignment comes out depends on the size of the cells.
 """
 
 from __future__ import annotations

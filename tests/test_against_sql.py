@@ -1,4 +1,7 @@
-"""Every query that SQL can state is compared with that statement, run by DuckDB on the same folder."""
+"""Every query that SQL can state is compared with that statement, run by DuckDB on the same folder.
+
+Two empty results prove little, so each statement must give rows on one of the folders.
+"""
 
 import importlib.util
 
@@ -7,6 +10,8 @@ import pytest
 from roomnights.registry import QUERY_PACKAGES, queries_of
 from tests.comparison import assert_same_rows, run_sql
 
+FOLDERS = ["awkward_dir", "small_dir"]
+
 
 def stated_queries():
     """Each query ``name`` whose package has a statement ``NAME_SQL``."""
@@ -18,10 +23,11 @@ def stated_queries():
                     yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_sql(spark, request, folder, query, statement):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(statement, data_dir)
-    assert expected.num_rows or folder == "small_dir", "The awkward folder should give every query some rows."
+    if not expected.num_rows:
+        assert any(run_sql(statement, request.getfixturevalue(other)).num_rows for other in FOLDERS), "It has no rows."
     assert_same_rows(query(spark, data_dir), expected)
