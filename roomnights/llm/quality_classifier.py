@@ -144,7 +144,7 @@ def _latent_projection(texts: DataFrame, dimensions: int) -> np.ndarray:
 def _corpus_totals(texts: DataFrame) -> np.ndarray:
     """The term-by-term products, then a row of document frequencies and a row of document counts.
 
-    Each task adds up its own matrix. Their rows are summed in parallel, so the driver receives one matrix.
+    Each task adds up its own matrix. Their rows are summed in parallel, so only one matrix is collected.
     """
 
     def of_task(batches: Batches) -> Batches:

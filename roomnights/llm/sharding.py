@@ -52,8 +52,8 @@ def assign_shards(
 
     ``links`` has ``doc_id`` and ``neighbour_id``, in either order. Moves fill a shard to at most ``slack`` above
     the mean size, give or take single documents, so a group that is too large for one shard is split. All rows
-    are placed whatever ``max_steps`` is; more steps only cut fewer links. The driver sees one total per pair
-    of shards.
+    are placed whatever ``max_steps`` is; more steps only cut fewer links. Only one total per pair of
+    shards is collected.
 
     Repeated links count once, and links to null or unknown ids not at all. The rows of a linked id move
     together; other rows, also with null ids, are placed one by one. A null size is 0, and ties go by a hash of
