@@ -111,40 +111,40 @@ class IncrementalMart:
         self.table.set_properties(started_increment=increment)
         with scratch_scope(spark):
             merged = concurrently(spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
-            months = self._refresh(dict(zip(changes, merged, strict=True)), is_rerun=started == increment)
+            self._refresh(dict(zip(changes, merged, strict=True)), is_rerun=started == increment)
         self.table.set_properties(finished_increment=increment)
-        _log.info("Increment %d changed %d months of the mart.", increment, len(months))
+        _log.info("The mart is at increment %d.", increment)
 
     def read(self) -> DataFrame:
         return read_mart(self.warehouse)
 
-    def _refresh(self, replacements: Mapping[Entity, DataFrame], is_rerun: bool) -> list[date]:
+    def _refresh(self, replacements: Mapping[Entity, DataFrame], is_rerun: bool) -> None:
         properties, rooms = self._current(PROPERTIES), self._current(ROOMS)
-        spans = _affected_spans(replacements, properties, rooms)
-        spans = intervals.clip(intervals.widen_to_months(spans), month_literal(first_kept_month(self.warehouse)))
+        spans = intervals.widen_to_months(_affected_spans(replacements, rooms))
+        spans = intervals.clip(spans, month_literal(first_kept_month(self.warehouse)))
         affected = materialize(intervals.merge(spans, BY_PROPERTY), "affected")
-        if affected.isEmpty():
-            return []
+        if not (month_ranges := _month_ranges(affected)):
+            return
         if is_rerun:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
-            months = self.table.partitions_of(intervals.split_by(affected, "month"))
-            backfill(self.warehouse, self._portfolio(), min(months), max(months))
-            return months
+            backfill(self.warehouse, self._portfolio(), min(month_ranges), max(month_ranges.values()))
+            return
         inventory = [skew_join(rows, affected, BY_PROPERTY, "left_semi") for rows in (properties, rooms)]
         windows = intervals.intersect(room_availability(*inventory, BY_LISTING), affected, BY_PROPERTY)
         windows = materialize(windows, "windows")
         recomputed = mart_rows(spells_within(windows, self.stays.touching(windows)))
-        return self._patch(affected, materialize(recomputed, "recomputed"))
+        stored = stored_months(self.warehouse)
+        reached = [month for month in stored if any(first <= month <= last for first, last in month_ranges.items())]
+        self._patch(reached, affected, materialize(recomputed, "recomputed"))
 
-    def _patch(self, affected: DataFrame, recomputed: DataFrame) -> list[date]:
+    def _patch(self, reached: Sequence[date], affected: DataFrame, recomputed: DataFrame) -> None:
         """Put recomputed rows in the place of the affected ones, in just the months where that changes any."""
         in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
 
         def unaffected(months: Sequence[date]) -> DataFrame:
             return skew_join(self.table.read_partitions(months), affected, BY_PROPERTY, "left_anti", in_span)
 
-        reached = self.table.read_partitions(self.table.partitions_of(intervals.split_by(affected, "month")))
-        stale = skew_join(reached, affected, BY_PROPERTY, "left_semi", in_span)
+        stale = skew_join(self.table.read_partitions(reached), affected, BY_PROPERTY, "left_semi", in_span)
         changes = month_changes(stale, recomputed).where("changed_rows > 0").collect()
         months, bare = [row.month for row in changes], [row.month for row in changes if not row.row_count]
         emptied = set(bare) - set(self.table.partitions_of(unaffected(bare))) if bare else set()
@@ -152,7 +152,7 @@ class IncrementalMart:
             new_rows = recomputed.where(F.col("month").isin([str(month) for month in months]))
             self.table.overwrite_partitions(unaffected(months).unionByName(new_rows))
         self.table.drop_partitions(emptied)
-        return months
+        _log.info("Replaced %d months of the mart and dropped %d.", len(months) - len(emptied), len(emptied))
 
     def _current(self, entity: Entity) -> DataFrame:
         return self.fixed[entity] if entity in self.fixed else self.documents[entity].read()
@@ -161,32 +161,28 @@ class IncrementalMart:
         return Portfolio(*map(self._current, ENTITIES))
 
 
-def _affected_spans(replacements: Mapping[Entity, DataFrame], properties: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per property, the dates on which an old and a new version differ in anything that the mart uses."""
-    spans, within_lease = [], []
+def _affected_spans(replacements: Mapping[Entity, DataFrame], rooms: DataFrame) -> DataFrame:
+    """Per property, the dates that the old version of a document covers and the new one does not, or the reverse."""
+    signed = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
+    covers = []
     for entity, pairs in replacements.items():
+        versions = pairs.select(F.inline(F.array_compact(signed)))
         if entity is PROPERTIES:
-            spans.append(_differences(pairs, lease_intervals, BY_LISTING))
+            dates, labels = lease_intervals(versions, keep=["sign"]), ["property_name", "city"]
         elif entity is ROOMS:
-            within_lease.append(_differences(pairs, _room_lives, ["property_id", "room_id"]))
+            lives = versions.withColumns(intervals.all_time())
+            dates, labels = intervals.clip(lives, end=utc_date("deleted_at")), ["room_id"]
         else:
-            nights = _differences(pairs, valid_stays, ["room_id", "tenancy_id"])
-            within_lease.append(skew_join(nights, room_listings(rooms), ["room_id"]))
-    if within_lease:
-        dates = union_all(rows.select("property_id", START, END) for rows in within_lease)
-        leases = intervals.merge(lease_intervals(properties), BY_PROPERTY)
-        spans.append(intervals.intersect(dates, leases, BY_PROPERTY))
-    return union_all(span.select("property_id", START, END) for span in spans)
-
-
-def _differences(pairs: DataFrame, as_intervals: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The dates that the old version covers under a key and the new one does not, or the reverse."""
-    signed = union_all(
-        as_intervals(pairs.where(F.col(side).isNotNull()).select(f"{side}.*")).withColumn("sign", F.lit(sign))
-        for side, sign in (("new", 1), ("old", -1))
-    )
-    return intervals.stack(signed, keys, balance=F.col("sign")).where("balance != 0")
-
-
-def _room_lives(rooms: DataFrame) -> DataFrame:
-    return intervals.clip(rooms.withColumns(intervals.all_time()), end=utc_date("deleted_at"))
+            stays = valid_stays(versions)
+            dates, labels = skew_join(stays, room_listings(rooms), ["room_id"]), ["room_id", "tenancy_id"]
+        document = F.array(F.lit(entity.name), *labels).alias("document")
+        covers.append(dates.select("property_id", document, START, END, "sign"))
+    balances = intervals.stack(union_all(covers), ["property_id", "document"], balance=F.col("sign"))
+    return balances.where("balance != 0").select("property_id", START, END)
+
+
+def _month_ranges(spans: DataFrame) -> dict[date, date]:
+    """For each month in which a span starts, the last month that any of those reaches."""
+    ranges = spans.groupBy(START).agg(F.trunc(F.date_sub(F.max(END), 1), "month").alias("last"))
+    as_text = ranges.selectExpr(f"string({START})", "string(last)").collect()
+    return {date.fromisoformat(first): date.fromisoformat(last) for first, last in as_text}

@@ -20,23 +20,21 @@ BY_CITY = ("city",)
 WHOLE_PORTFOLIO = ()
 
 
-def lease_windows(properties: DataFrame) -> DataFrame:
+def lease_windows(properties: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One inclusive window per property row with both lease dates. Empty windows are kept."""
     day_before_deletion = F.date_sub(utc_date("deleted_at"), 1)
     return properties.where(F.col("lease_start_date").isNotNull() & F.col("lease_end_date").isNotNull()).select(
         *BY_LISTING,
         "lease_start_date",
         F.least("lease_end_date", day_before_deletion).alias("last_available_date"),
+        *keep,
     )
 
 
-def lease_intervals(properties: DataFrame) -> DataFrame:
-    """The non-empty lease windows, as half-open intervals."""
-    return (
-        lease_windows(properties)
-        .select(*BY_LISTING, F.col("lease_start_date").alias(START), F.date_add("last_available_date", 1).alias(END))
-        .where(F.col(START) < F.col(END))
-    )
+def lease_intervals(properties: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The non-empty lease windows, as half-open intervals, with the columns in ``keep``."""
+    bounds = F.col("lease_start_date").alias(START), F.date_add("last_available_date", 1).alias(END)
+    return lease_windows(properties, keep).select(*BY_LISTING, *bounds, *keep).where(F.col(START) < F.col(END))
 
 
 def calendar_bounds(properties: DataFrame) -> DataFrame:
