@@ -53,6 +53,7 @@ def against_reported_totals(portfolio: Portfolio, mart: DataFrame, reported: Dat
     property is listed under two names. It counts the nights of ``superseded`` copies, where the application
     knows only the latest. It leaves out booked nights ``outside_availability`` and counts ``overlapping``
     bookings once. What these do not account for is ``unexplained``, and ``finding`` says where to look.
+    Exported stays with nights that neither system counts, as placeholder dates give, have their dates in doubt.
     """
     reported = reported.select(F.expr(folded_sql("measure")).alias("measure"), "property_id", "month", "reported_total")
     nights = F.lit(AVAILABLE_NIGHTS), "available_room_nights", F.lit(BOOKED_NIGHTS), "occupied_room_nights"
@@ -64,6 +65,7 @@ def against_reported_totals(portfolio: Portfolio, mart: DataFrame, reported: Dat
     finding = (
         F.when(F.col("unexplained") == 0, None)
         .when(~F.coalesce(is_known, F.lit(False)), "unknown_measure")
+        .when((F.col("reported_total") == 0) & (F.col("warehouse_total") == 0), "stay_dates_in_doubt")
         .when(F.col("reported_total") == 0, "not_reported")
         .when(explained == 0, "not_in_warehouse")
         .when(F.col("unexplained") > 0, "warehouse_lower")

@@ -322,6 +322,7 @@ OPERATIONAL_TOTALS_RECONCILIATION_SQL = on_model(
            CASE WHEN reconciled THEN NULL
                 WHEN (measure IN ('available_nights', 'booked_nights', 'properties', 'rooms', 'tenancies')) IS NOT TRUE
                 THEN 'unknown_measure'
+                WHEN reported_total = 0 AND warehouse_total = 0 THEN 'stay_dates_in_doubt'
                 WHEN reported_total = 0 THEN 'not_reported' WHEN unexplained = reported_total THEN 'not_in_warehouse'
                 WHEN unexplained > 0 THEN 'warehouse_lower' ELSE 'warehouse_higher' END AS finding
     FROM (SELECT measure, property_id, month, {_total("reported")} AS reported_total,
