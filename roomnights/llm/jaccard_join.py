@@ -14,10 +14,12 @@ Similarity Search" (VLDB 2012).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.llm.batches import Batches, bytes_of, map_batches, text_slices, whole_groups
@@ -31,8 +33,12 @@ DEFAULT_SIMILARITY = Similarity()
 DEFAULT_BLOCK_SETS = 1024
 
 _BLOCK_SHINGLES = 1 << 19
+_BUCKET = ["band", "bucket"]
 _DOCUMENT = "document struct<no_id boolean, doc_id long, text_hash long>"
 
+# Finds the links of bucket members, given each member's block and the blocks that it is to be compared with.
+Compare = Callable[[DataFrame, Column, Column], DataFrame]
+
 
 def similarity_classes(
     documents: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, block_sets: int = DEFAULT_BLOCK_SETS
@@ -48,7 +54,7 @@ def similarity_classes(
     null ids count like any other, though a class of null ids alone has a null name. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    return _classified(documents, similarity, block_sets).select(
+    return _classified(documents, similarity, block_sets, count_links=True).select(
         F.col("document.doc_id").alias("doc_id"), F.col("keeper.doc_id").alias("class_id"), "class_size", "n_links"
     )
 
@@ -56,8 +62,11 @@ def similarity_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, block_sets: int = DEFAULT_BLOCK_SETS
 ) -> DataFrame:
-    """One row of each of the ``similarity_classes``, that with the least id, with all its columns unchanged."""
-    grouped = _classified(documents, similarity, block_sets).where("class_size > 1")
+    """One row of each of the ``similarity_classes``, that with the least id, with all its columns unchanged.
+
+    Links within a group that is already connected are not looked for, so a crowd of near copies takes linear time.
+    """
+    grouped = _classified(documents, similarity, block_sets, count_links=False).where("class_size > 1")
     verdicts = grouped.select("document", (F.col("document") == F.col("keeper")).alias("stays")).distinct()
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     judged = skew_join(keyed, broadcast_if_few(materialize(verdicts, "verdicts")), ["document"], "left")
@@ -66,8 +75,8 @@ def drop_near_duplicates(
     return judged.where("stays IS NULL").select("row").union(keepers.select("row")).select("row.*")
 
 
-def _classified(documents: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Per row: its ``document`` key, ``n_links``, ``class_size`` and the least key of its class, the ``keeper``."""
+def _classified(documents: DataFrame, similarity: Similarity, block_sets: int, count_links: bool) -> DataFrame:
+    """Per row: its ``document`` key, ``class_size``, the least key of its class as ``keeper``, and the links found."""
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     sketches = materialize(_sketches(texts, similarity), "sketches")
     sets = sketches.groupBy("digest", "n_shingles", "signature").agg(
@@ -75,10 +84,13 @@ def _classified(documents: DataFrame, similarity: Similarity, block_sets: int) -
     )
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    candidates = materialize(_candidates(_tiles(sets, similarity, block_sets), similarity), "candidates")
-    links = materialize(_links(candidates, _texts_of(candidates, sets, texts), similarity), "links")
+    def compare(members: DataFrame, block: Column, other_blocks: Column) -> DataFrame:
+        candidates = materialize(_candidates(_tiles(members, sets, block, other_blocks), similarity), "candidates")
+        return materialize(_links(candidates, _texts_of(candidates, sets, texts), similarity), "links")
 
-    roots = connected_components(links, "set_id", "root_id").withColumnRenamed("node", "set_id")
+    in_buckets = _bucket_members(sets, similarity, block_sets)
+    links = _all_links(in_buckets, compare) if count_links else _connecting_links(in_buckets, compare, block_sets)
+    roots = _roots_of(links)
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     members = (
         sets.join(partners.join(roots, "set_id", "left"), "set_id", "left")
@@ -113,28 +125,72 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sketch, f"{_DOCUMENT}, digest binary, n_shingles long, signature binary")
 
 
-def _tiles(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Each set, with its signature, once for each ``tile`` that it is in, on the left side, the right or both."""
+def _bucket_members(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Each set once for each bucket that it shares with another, with the number of ``blocks`` of that bucket."""
     width = similarity.band_values * SIGNATURE_TYPE.itemsize
     bucket = F.xxhash64(F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     banded = banded.select("band", bucket, "set_id", "n_shingles")
 
-    needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES))
     membership = F.struct(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("membership")
     # A bucket with the very members of an earlier one has no pair of its own.
     buckets = (
-        banded.groupBy("band", "bucket")
-        .agg(F.count("*").alias("members"), F.least(needed, F.count("*")).alias("blocks"), membership)
+        banded.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("members"), _blocks_needed(block_sets).alias("blocks"), membership)
         .where("members > 1")
         .groupBy("membership", "blocks")
         .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
     )
-    sharing = skew_join(banded, broadcast_if_few(materialize(buckets, "buckets")), ["band", "bucket"])
-    block, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.col("other_block")
+    return skew_join(banded, broadcast_if_few(materialize(buckets, "buckets")), _BUCKET).drop("membership")
+
+
+def _blocks_needed(block_sets: int) -> Column:
+    """An aggregate: among how many blocks to deal the sets, so that none has too many or too long ones."""
+    return F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES)))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
+
+
+def _all_links(members: DataFrame, compare: Compare) -> DataFrame:
+    return compare(members, _block_among("blocks"), F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
+def _connecting_links(members: DataFrame, compare: Compare, block_sets: int) -> DataFrame:
+    """Enough links to give the classes of ``_all_links``.
+
+    Blocks first meet only their neighbours, which covers a bucket of two blocks and connects a crowd of near
+    copies. In a larger bucket, the *strays* outside its largest group so far then meet all of its sets.
+    """
+    block, last = _block_among("blocks"), F.col("blocks") - 1
+    links = compare(members, block, F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last)))
+    crowded = materialize(members.where("blocks > 2"), "crowded")
+    if crowded.isEmpty():
+        return links
+
+    grouped = crowded.join(_roots_of(links), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    groups = grouped.groupBy(*_BUCKET, "root").count()
+    largest = groups.groupBy(*_BUCKET).agg(F.max(F.struct("count", "root")).alias("top"))
+    marked = skew_join(grouped, largest, _BUCKET).withColumn("is_stray", F.col("root") != F.col("top.root"))
+    marked = materialize(marked, "strays")
+    strays = marked.where("is_stray").groupBy(*_BUCKET).agg(_blocks_needed(block_sets).alias("stray_blocks"))
+    is_stray, stray_blocks = F.col("is_stray"), F.col("stray_blocks")
+    own_block = F.when(is_stray, _block_among("stray_blocks")).otherwise(stray_blocks + block)
+    other_blocks = F.sequence(F.lit(0), F.when(is_stray, stray_blocks + last).otherwise(stray_blocks - 1))
+    return links.union(compare(skew_join(marked, strays, _BUCKET), own_block, other_blocks))
+
+
+def _roots_of(links: DataFrame) -> DataFrame:
+    return connected_components(links, "set_id", "root_id").withColumnRenamed("node", "set_id")
+
+
+def _tiles(members: DataFrame, sets: DataFrame, block: Column, other_blocks: Column) -> DataFrame:
+    """Each member, with its signature, once for each ``tile`` that it is in, on the left side, the right or both."""
+    other = F.col("other_block")
     return (
-        sharing.join(sets.select("set_id", "signature"), "set_id")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(sets.select("set_id", "signature"), "set_id")
+        .withColumn("other_block", F.explode(other_blocks))
         .select(
             F.concat_ws(":", "band", "bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
             (block <= other).alias("is_left"),
@@ -178,7 +234,7 @@ def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
             links = verify(pairs, shingle_sets(tile["text"], similarity.shingle_words), similarity.threshold)
             links |= links.T
             set_ids, partners = tile["set_id"].to_numpy(), links @ tile["copies"].to_numpy()
-            found = {"set_id": set_ids, "root_id": set_ids[_roots(links)], "partners": partners}
+            found = {"set_id": set_ids, "root_id": set_ids[_first_of_component(links)], "partners": partners}
             yield pa.record_batch({name: values[partners > 0] for name, values in found.items()})
 
     with_texts = skew_join(candidates, texts.drop("document"), ["set_id"])
@@ -186,7 +242,7 @@ def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return map_batches(ordered, confirm, "set_id long, root_id long, partners long")
 
 
-def _roots(links: np.ndarray) -> np.ndarray:
+def _first_of_component(links: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node of its component."""
     roots = np.full(len(links), -1)
     for node in range(len(links)):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roomnights.llm import jaccard_join
 from roomnights.llm.corpus import read_documents
 from roomnights.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from roomnights.llm.queries import near_duplicate_classes
@@ -54,14 +55,23 @@ def test_the_query_matches_brute_force(spark, small_dir):
     assert Counter(near_duplicate_classes(spark, small_dir).collect()) == expected
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("block_sets", [2, 1024])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, block_sets):
     documents = with_clashes(documents_of(spark, ROWS), ["document", "row", "stays", "repeat"])
-    kept = drop_near_duplicates(documents)
+    kept = drop_near_duplicates(documents, block_sets=block_sets)
     assert kept.columns == documents.columns
     classes = {(class_id, size) for _, class_id, size, _ in brute_force(ROWS)}
     assert Counter(row.doc_id for row in kept.collect()) == Counter(class_id for class_id, _ in classes)
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_pairing_all_its_blocks(spark, monkeypatch):
+    tiles, candidates = [], jaccard_join._candidates
+    monkeypatch.setattr(jaccard_join, "_candidates", lambda rows, rule: tiles.append(rows) or candidates(rows, rule))
+    crowd = [(n, edited(prose(600), 1, seed=n)) for n in range(200)]
+    assert [row.doc_id for row in drop_near_duplicates(documents_of(spark, crowd), block_sets=10).collect()] == [0]
+    assert sum(rows.count() for rows in tiles) <= 3 * Similarity().bands * len(crowd)
+
+
 def test_pruning_drops_hopeless_pairs_and_no_pair_at_the_threshold():
     similarity, pair = Similarity(), np.array([[False, True], [False, False]])
 
