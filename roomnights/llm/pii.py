@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.llm.batches import Batches, map_batches, text_slices
-from roomnights.llm.corpus import ids_and_texts, whole_text
+from roomnights.llm.corpus import bounded_sample, ids_and_texts, whole_text
 from roomnights.llm.pii_examples import planted_examples
 from roomnights.llm.pii_patterns import KINDS, is_plausible, pattern_spans
 from roomnights.llm.span_tagger import Example, Span, SpanTagger
@@ -33,7 +33,7 @@ def train_pii_tagger(documents: DataFrame, annotated: Sequence[Example] = (), n_
     """
     start = F.pmod(F.xxhash64(whole_text()), F.greatest(F.length(whole_text()) - _EXCERPT_LENGTH, F.lit(1))) + 1
     excerpts = documents.select(F.substring(whole_text(), start.cast("int"), _EXCERPT_LENGTH).alias("excerpt"))
-    sample = excerpts.orderBy(F.xxhash64("excerpt"), "excerpt").limit(n_examples).collect()
+    sample = bounded_sample(excerpts, "excerpt", n_examples).collect()
     words = [word for (excerpt,) in sample for word in excerpt.split() if set(word).isdisjoint("0123456789@")]
     return SpanTagger.train([*planted_examples(words, n_examples), *annotated])
 
