@@ -35,6 +35,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, divisor: int =
     """
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     chunks = _chunks(whole_text(), window, divisor)
+    # Hidden from column pruning, so that both joins below need the same rows and share one shuffle of them.
+    text_of_row = bind(F.col("row"), lambda row: row["text"])
 
     def beside(spared: DataFrame) -> DataFrame:
         """Each document with the numbers of its ``suspects``: the removable chunks that are not spared."""
@@ -42,7 +44,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, divisor: int =
         removable = F.filter("chunks", lambda chunk: chunk["removable"])["number"]
         return (
             skew_join(keyed, listed, ["document"], "left")
-            .withColumn("text", F.col("row.text"))
+            .withColumn("text", text_of_row)
             .withColumn("chunks", chunks)
             .withColumn("suspects", F.array_except(removable, F.coalesce("spared", F.array())))
         )

@@ -70,5 +70,11 @@ def test_the_query_returns_every_document_without_python(spark, small_dir, capsy
     assert Counter((row.doc_id, row.text) for row in result.collect()) == brute_force(rows)
 
 
+def test_the_documents_are_shuffled_once(spark, small_dir, capsys, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (result := deduplicated_lines(spark, small_dir)).collect()
+    assert "ReusedExchange [document" in plan_of(result, capsys)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_chunks(documents_of(spark, [])).isEmpty()
