@@ -63,9 +63,14 @@ def load_exports(warehouse: Warehouse, lines: DataFrame, exports: Iterable[Expor
 
 
 def load_every_batch(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Run the strict load once per batch, then store and return the report of what became of each export."""
-    outcomes, stored_rows = [], {}
-    for exports in inspect_batches(lines):
+    """Run the strict load once per batch, then store and return the report of what became of each export.
+
+    All raw tables exist afterwards, even if there was no batch.
+    """
+    batches, outcomes, stored_rows = inspect_batches(lines), [], {}
+    if not batches:
+        load_exports(warehouse, lines, [])
+    for exports in batches:
         load_exports(warehouse, lines, exports)
         for batch_id, entity, status, line_count, violation_count in exports:
             # A table that was just loaded had its rows counted before it was published.

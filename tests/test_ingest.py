@@ -21,6 +21,12 @@ def stored_ids(warehouse):
     return [[row[0] for row in rows_of(warehouse.raw_table(e.raw_table).read().select("_id"))] for e in ENTITIES]
 
 
+@pytest.mark.parametrize("load_lines", [load.load_every_batch, load.load_latest])
+def test_a_load_without_any_batch_leaves_empty_raw_tables(spark, warehouse, empty_dir, load_lines):
+    load_lines(warehouse, read_export_lines(spark, empty_dir))
+    assert stored_ids(warehouse) == [[], [], []]
+
+
 def test_a_refused_export_keeps_its_table_and_skips_the_later_ones(spark, warehouse, folder_of):
     folder = folder_of(
         export_lines=[
