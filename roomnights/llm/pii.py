@@ -42,7 +42,8 @@ def find_pii(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans``, ordered by start and then as in ``KINDS``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``by_pattern``. Every span of
-    a pattern is reported. One of the tagger is added if it passes the check of its kind and overlaps none of them.
+    a pattern is reported. One of the tagger is added if it passes the check of its kind and reaches beyond them,
+    as it does for an address of which the pattern matches only the part after an accented letter.
 
     Texts of any length are read whole; a null or empty one has no spans. Repeated rows and null ids are read like
     any other, other columns are ignored, and an empty table gives an empty result.
@@ -85,7 +86,7 @@ def _spans(texts: Sequence[str], tagger: SpanTagger) -> Iterator[dict[Span, bool
         for span in spans:
             is_taken[span.start : span.end] = True
         for span in proposed:
-            if not is_taken[span.start : span.end].any() and is_plausible(span.kind, text[span.start : span.end]):
+            if not is_taken[span.start : span.end].all() and is_plausible(span.kind, text[span.start : span.end]):
                 spans[span] = False
         yield {span: spans[span] for span in sorted(spans, key=lambda span: (span.start, rank[span.kind]))}
 

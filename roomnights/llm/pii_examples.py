@@ -15,7 +15,7 @@ from roomnights.llm.span_tagger import Example, Span
 # In these forms # is a digit, ~ a number up to 255, ^ a hexadecimal digit, N a name and T a top-level domain.
 FORMS = {
     "email": [
-        *["N@N.T", "N.N@N.T", "N.##@N#.N.T", "N_N##@N-N.T", "N+N@N.T", "N @ N.T"],
+        *["N@N.T", "N.N@N.T", "N.##@N#.N.T", "N_N##@N-N.T", "N+N@N.T", "N @ N.T", "Né.N@N.T", "NüN@N.T"],
         *["N [at] N [dot] T", "N.N [at] N.T", "N(at)N(dot)T", "N[at]N[dot]T", "N## (at) N.T", "N@N[.]T"],
     ],
     "ip": ["~.~.~.~", "~.~.~.~", "~[.]~[.]~[.]~", "^^^^:^^^:^^^^::^^^:^^^^", "^^^^:^^^^:^:^^:^^^^:^^^:^:^^^^"],

@@ -111,6 +111,14 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger
     assert [row.text for row in redacted.collect()] == list(cases.values())
 
 
+def test_an_address_that_the_pattern_matches_in_part_is_redacted_whole(spark, tagger):
+    texts = [f"write to {name}@example.org today" for name in ("josé.lo", "müller", "ana.muñoz")]
+    documents = documents_of(spark, enumerate(texts))
+    assert {row.text for row in redact_pii(documents, tagger).collect()} == {"write to [EMAIL] today"}
+    for row in find_pii(documents, tagger).collect():
+        assert [span[:3] for span in row.spans if span.by_pattern] == plain_spans(texts[row.doc_id])
+
+
 def test_odd_rows_without_personal_data_are_left_alone(spark, tagger):
     documents = with_clashes(documents_of(spark, ODD_ROWS), ["row", "spans"])
     assert Counter(redact_pii(documents, tagger).collect()) == Counter(documents.collect())
