@@ -50,6 +50,16 @@ def test_classes_and_links_match_brute_force_however_buckets_are_tiled(spark, bl
     assert Counter(similarity_classes(documents, block_sets=block_sets).collect()) == Counter(brute_force(ROWS))
 
 
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(jaccard_join, "broadcast_if_few", lambda stored: stored)
+    documents, expected = documents_of(spark, ROWS), Counter(brute_force(ROWS))
+    assert Counter(similarity_classes(documents).collect()) == expected
+    classes = {(class_id, size) for _, class_id, size, _ in expected}
+    kept = drop_near_duplicates(documents).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(class_id for class_id, _ in classes)
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     expected = Counter(brute_force(read_documents(spark, small_dir)["doc_id", "text"].collect()))
     assert Counter(near_duplicate_classes(spark, small_dir).collect()) == expected
