@@ -38,13 +38,28 @@ def initial_weights(tags: int, hidden: int, embedding: int, random: np.random.Ge
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+@np.errstate(over="ignore")
 def emissions(weights: Weights, codes: np.ndarray) -> np.ndarray:
-    """The score of each tag at each position of ``codes``, without keeping what only training needs."""
-    scores = np.tile(weights["bias"], (len(codes), 1, codes.shape[1]))
-    for step, (_, _, _, hidden) in enumerate(_steps(weights, codes)):
-        forward, backward = weights["output"] @ hidden
-        scores[step] += forward
-        scores[-1 - step] += backward
+    """The score of each tag at each position of ``codes``.
+
+    This is ``_steps`` in place and with exp, which is cheaper than tanh. With d = 1 + exp(-2x), a gate is 1 / d
+    and tanh is 2 / d - 1. Both are still right if d overflows.
+    """
+    size, width = weights["output"].shape[2], codes.shape[1]
+    vectors = weights["families"][_FAMILY] + weights["characters"]
+    scores = np.tile(weights["bias"], (len(codes), 1, width))
+    for matrix, output, order in zip(-2 * weights["gates"], weights["output"], (1, -1), strict=True):
+        inputs, gates, cell = (np.zeros((rows, width), vectors.dtype) for rows in (matrix.shape[1], 4 * size, size))
+        (entry, forget, release, candidate), hidden = np.split(gates, 4), inputs[:size]
+        inputs[-1] = 1
+        for characters, totals in zip(codes[::order], scores[::order], strict=True):
+            inputs[size:-1] = vectors.take(characters, axis=0).T
+            np.exp(np.matmul(matrix, inputs, out=gates), out=gates)
+            gates += 1
+            cell /= forget
+            cell += (2 / candidate - 1) / entry
+            np.divide(2 / (1 + np.exp(-2 * cell)) - 1, release, out=hidden)
+            totals += output @ hidden
     return scores
 
 

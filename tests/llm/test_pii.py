@@ -69,6 +69,17 @@ def test_gradients_match_finite_differences():
         assert nudged - loss == pytest.approx((gradients[name] * nudge).sum(), rel=1e-3), name
 
 
+@pytest.mark.parametrize("bias", [0, 1000])
+def test_tagging_scores_as_training_does_even_with_saturated_gates(bias):
+    random = np.random.default_rng(2)
+    weights = lstm_crf.initial_weights(tags=3, hidden=4, embedding=3, random=random)
+    weights["gates"][:, ::3, -1] -= bias
+    codes = random.integers(lstm_crf.ALPHABET, size=(40, 5))
+    halves = weights["output"] @ np.stack([hidden for *_, hidden in lstm_crf._steps(weights, codes)])
+    expected = halves[:, 0] + halves[::-1, 1] + weights["bias"]
+    assert lstm_crf.emissions(weights, codes) == pytest.approx(expected, abs=1e-5)
+
+
 def test_decoding_finds_the_best_of_all_paths():
     random = np.random.default_rng(1)
     scores, transitions = random.normal(0, 2, (5, 3, 300)), random.normal(0, 1, (3, 3)) + 3 * np.eye(3)
