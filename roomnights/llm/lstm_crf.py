@@ -3,6 +3,8 @@
 The architecture is that of Lample et al., "Neural Architectures for Named Entity Recognition" (NAACL 2016),
 made small enough to read every character of a corpus. Arrays are laid out as position, direction, feature and
 then sequence, so that each step is a few long vector operations. Tag 0 means "outside any span".
+
+The activations are the hard sigmoid and the hard tanh, since clipping costs a tenth of an exponential.
 """
 
 from __future__ import annotations
@@ -38,27 +40,31 @@ def initial_weights(tags: int, hidden: int, embedding: int, random: np.random.Ge
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-@np.errstate(over="ignore")
 def emissions(weights: Weights, codes: np.ndarray) -> np.ndarray:
     """The score of each tag at each position of ``codes``.
 
-    This is ``_steps`` in place and with exp, which is cheaper than tanh. With d = 1 + exp(-2x), a gate is 1 / d
-    and tanh is 2 / d - 1. Both are still right if d overflows.
+    This is ``_steps`` in place, with the slope and shift of the hard sigmoid folded into the gates' matrix.
     """
     size, width = weights["output"].shape[2], codes.shape[1]
     vectors = weights["families"][_FAMILY] + weights["characters"]
     scores = np.tile(weights["bias"], (len(codes), 1, width))
-    for matrix, output, order in zip(-2 * weights["gates"], weights["output"], (1, -1), strict=True):
+    matrices = weights["gates"].copy()
+    matrices[:, : 3 * size] *= 0.5
+    matrices[:, : 3 * size, -1] += 0.5
+    for matrix, output, order in zip(matrices, weights["output"], (1, -1), strict=True):
         inputs, gates, cell = (np.zeros((rows, width), vectors.dtype) for rows in (matrix.shape[1], 4 * size, size))
-        (entry, forget, release, candidate), hidden = np.split(gates, 4), inputs[:size]
+        (entry, forget, release, candidate), sigmoids, hidden = np.split(gates, 4), gates[: 3 * size], inputs[:size]
         inputs[-1] = 1
         for characters, totals in zip(codes[::order], scores[::order], strict=True):
             inputs[size:-1] = vectors.take(characters, axis=0).T
-            np.exp(np.matmul(matrix, inputs, out=gates), out=gates)
-            gates += 1
-            cell /= forget
-            cell += (2 / candidate - 1) / entry
-            np.divide(2 / (1 + np.exp(-2 * cell)) - 1, release, out=hidden)
+            np.matmul(matrix, inputs, out=gates)
+            sigmoids.clip(0, 1, out=sigmoids)
+            candidate.clip(-1, 1, out=candidate)
+            candidate *= entry
+            cell *= forget
+            cell += candidate
+            cell.clip(-1, 1, out=hidden)
+            hidden *= release
             totals += output @ hidden
     return scores
 
@@ -131,13 +137,13 @@ def _steps(weights: Weights, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ..
     for characters in both_ways:
         inputs = np.concatenate([hidden, vectors.take(characters, axis=0).mT, ones], axis=1)
         gates = weights["gates"] @ inputs
-        # A logistic function is a shifted tanh, so one call serves all four gates.
-        np.tanh(gates, out=gates)
+        # A hard sigmoid is a shifted hard tanh, so one call serves all four gates.
+        gates.clip(-1, 1, out=gates)
         gates[:, : 3 * size] *= 0.5
         gates[:, : 3 * size] += 0.5
         cell = gates[:, size : 2 * size] * cell
         cell += gates[:, :size] * gates[:, 3 * size :]
-        hidden = np.tanh(cell)
+        hidden = cell.clip(-1, 1)
         hidden *= gates[:, 2 * size : 3 * size]
         yield inputs, gates, cell, hidden
 
@@ -145,14 +151,14 @@ def _steps(weights: Weights, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ..
 def _gate_gradients(matrix: np.ndarray, gates: np.ndarray, cells: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
     """The gradients of the gates' arguments at every step, given those of the hidden states from above."""
     entry, forget, output, candidate = np.split(gates, 4, axis=2)
-    squashed, earlier_cells = np.tanh(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
+    squashed, earlier_cells = cells.clip(-1, 1), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
     slopes = [
-        2 * entry * (1 - entry) * candidate,
-        2 * forget * (1 - forget) * earlier_cells,
-        2 * output * (1 - output) * squashed,
-        entry * (1 - candidate**2),
+        ((entry > 0) & (entry < 1)) * candidate / 2,
+        ((forget > 0) & (forget < 1)) * earlier_cells / 2,
+        ((output > 0) & (output < 1)) * squashed / 2,
+        entry * (abs(candidate) < 1),
     ]
-    d_gates, into_cell = np.concatenate(slopes, axis=2), output * (1 - squashed**2)
+    d_gates, into_cell = np.concatenate(slopes, axis=2), output * (abs(cells) < 1)
     recurrent, from_later, d_cell = matrix[:, :, : cells.shape[2]].mT.copy(), 0, 0
     for step in reversed(range(len(gates))):
         d_state = d_hidden[step] + from_later

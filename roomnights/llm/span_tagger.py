@@ -49,7 +49,7 @@ class SpanTagger:
 
     @classmethod
     def train(
-        cls, examples: Sequence[Example], steps: int = 700, hidden: int = 12, length: int = 80, seed: int = 0
+        cls, examples: Sequence[Example], steps: int = 1400, hidden: int = 16, length: int = 80, seed: int = 0
     ) -> SpanTagger:
         """Learn the kinds of span that the examples have, from stretches of ``length`` characters."""
         kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))
