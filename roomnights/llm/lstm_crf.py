@@ -4,7 +4,9 @@ The architecture is that of Lample et al., "Neural Architectures for Named Entit
 made small enough to read every character of a corpus. Arrays are laid out as position, direction, feature and
 then sequence, so that each step is a few long vector operations. Tag 0 means "outside any span".
 
-The activations are the hard sigmoid and the hard tanh, since clipping costs a tenth of an exponential.
+The activations are the hard sigmoid and the hard tanh, since clipping costs a tenth of an exponential. A cell
+forgets as much as it lets in, which saves a gate and keeps the cell between -1 and 1; see Greff et al., "LSTM: A
+Search Space Odyssey" (2017).
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ for _members in (string.ascii_lowercase + chr(128), string.ascii_uppercase, stri
 
 
 def initial_weights(tags: int, hidden: int, embedding: int, random: np.random.Generator) -> Weights:
-    """The last column of ``gates`` is their bias. The gates are input, forget, output and candidate."""
-    gates = random.normal(0, 1 / np.sqrt(hidden + embedding), (2, 4 * hidden, hidden + embedding + 1))
-    gates[:, hidden : 2 * hidden, -1] = np.linspace(0.25, 1.5, hidden)
+    """The last column of ``gates`` is their bias. The gates are input, output and candidate."""
+    gates = random.normal(0, 1 / np.sqrt(hidden + embedding), (2, 3 * hidden, hidden + embedding + 1))
+    gates[:, :hidden, -1] = np.linspace(0, -0.75, hidden)
     weights = {
         "families": random.normal(0, 1, (ALPHABET, embedding)),
         "characters": np.zeros((ALPHABET, embedding)),
@@ -49,35 +51,29 @@ def emissions(weights: Weights, codes: np.ndarray) -> np.ndarray:
     vectors = weights["families"][_FAMILY] + weights["characters"]
     scores = np.tile(weights["bias"], (len(codes), 1, width))
     matrices = weights["gates"].copy()
-    matrices[:, : 3 * size] *= 0.5
-    matrices[:, : 3 * size, -1] += 0.5
+    matrices[:, : 2 * size] *= 0.5
+    matrices[:, : 2 * size, -1] += 0.5
     for matrix, output, order in zip(matrices, weights["output"], (1, -1), strict=True):
-        inputs, gates, cell = (np.zeros((rows, width), vectors.dtype) for rows in (matrix.shape[1], 4 * size, size))
-        (entry, forget, release, candidate), sigmoids, hidden = np.split(gates, 4), gates[: 3 * size], inputs[:size]
+        inputs, gates, cell = (np.zeros((rows, width), vectors.dtype) for rows in (matrix.shape[1], 3 * size, size))
+        (entry, release, candidate), sigmoids, hidden = np.split(gates, 3), gates[: 2 * size], inputs[:size]
         inputs[-1] = 1
         for characters, totals in zip(codes[::order], scores[::order], strict=True):
             inputs[size:-1] = vectors.take(characters, axis=0).T
             np.matmul(matrix, inputs, out=gates)
             sigmoids.clip(0, 1, out=sigmoids)
             candidate.clip(-1, 1, out=candidate)
+            candidate -= cell
             candidate *= entry
-            cell *= forget
             cell += candidate
-            cell.clip(-1, 1, out=hidden)
-            hidden *= release
+            np.multiply(cell, release, out=hidden)
             totals += output @ hidden
     return scores
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi decoding: the likeliest tag at each position of each sequence.
-
-    The search is spared where all that other tags could gain would not pay for one change from or to tag 0.
-    """
+    """Viterbi decoding: the likeliest tag at each position of each sequence."""
     paths = np.zeros((len(scores), scores.shape[2]), np.int8)
-    gains = scores[:, 1:].max(axis=1) - scores[:, 0] + (transitions.max() - transitions[0, 0])
-    toll = transitions[0, 0] - max(transitions[0, 1:].max(), transitions[1:, 0].max())
-    doubtful = np.flatnonzero((gains.clip(0).sum(axis=0) >= toll) | (gains.sum(axis=0) >= 0))
+    doubtful = np.flatnonzero(_may_hold_spans(scores, transitions))
     totals = scores.take(doubtful, axis=2)
     for step in range(1, len(totals)):
         totals[step] += (totals[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
@@ -127,6 +123,16 @@ def loss_and_gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) ->
     }
 
 
+def _may_hold_spans(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False where tag 0 throughout is provably the best path: no run of other tags pays for its transitions."""
+    moves = transitions - transitions[0, 0]
+    enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+    gains = scores[:, 1:].max(axis=1) - scores[:, 0]
+    for step in range(1, len(gains)):
+        gains[step] += np.maximum(gains[step - 1] + stay, enter)
+    return (gains.max(axis=0) + leave >= 0) | (gains[-1] >= 0)
+
+
 def _steps(weights: Weights, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Run both directions at once, yielding each step's inputs, gates, cell state and hidden state."""
     size = weights["output"].shape[2]
@@ -137,33 +143,30 @@ def _steps(weights: Weights, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ..
     for characters in both_ways:
         inputs = np.concatenate([hidden, vectors.take(characters, axis=0).mT, ones], axis=1)
         gates = weights["gates"] @ inputs
-        # A hard sigmoid is a shifted hard tanh, so one call serves all four gates.
+        # A hard sigmoid is a shifted hard tanh, so one call serves all gates.
         gates.clip(-1, 1, out=gates)
-        gates[:, : 3 * size] *= 0.5
-        gates[:, : 3 * size] += 0.5
-        cell = gates[:, size : 2 * size] * cell
-        cell += gates[:, :size] * gates[:, 3 * size :]
-        hidden = cell.clip(-1, 1)
-        hidden *= gates[:, 2 * size : 3 * size]
+        gates[:, : 2 * size] *= 0.5
+        gates[:, : 2 * size] += 0.5
+        cell = cell + gates[:, :size] * (gates[:, 2 * size :] - cell)
+        hidden = cell * gates[:, size : 2 * size]
         yield inputs, gates, cell, hidden
 
 
 def _gate_gradients(matrix: np.ndarray, gates: np.ndarray, cells: np.ndarray, d_hidden: np.ndarray) -> np.ndarray:
     """The gradients of the gates' arguments at every step, given those of the hidden states from above."""
-    entry, forget, output, candidate = np.split(gates, 4, axis=2)
-    squashed, earlier_cells = cells.clip(-1, 1), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
+    entry, release, candidate = np.split(gates, 3, axis=2)
+    earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
     slopes = [
-        ((entry > 0) & (entry < 1)) * candidate / 2,
-        ((forget > 0) & (forget < 1)) * earlier_cells / 2,
-        ((output > 0) & (output < 1)) * squashed / 2,
-        entry * (abs(candidate) < 1),
+        ((entry > 0) & (entry < 1)) * (candidate - earlier_cells) / 2,
+        ((release > 0) & (release < 1)) * cells / 2,
+        (abs(candidate) < 1) * entry,
     ]
-    d_gates, into_cell = np.concatenate(slopes, axis=2), output * (abs(cells) < 1)
+    d_gates, forget = np.concatenate(slopes, axis=2), 1 - entry
     recurrent, from_later, d_cell = matrix[:, :, : cells.shape[2]].mT.copy(), 0, 0
     for step in reversed(range(len(gates))):
         d_state = d_hidden[step] + from_later
-        d_cell = d_cell + d_state * into_cell[step]
-        d_gates[step] *= np.concatenate([d_cell, d_cell, d_state, d_cell], axis=1)
+        d_cell = d_cell + d_state * release[step]
+        d_gates[step] *= np.concatenate([d_cell, d_state, d_cell], axis=1)
         from_later, d_cell = recurrent @ d_gates[step], d_cell * forget[step]
     return d_gates
 

@@ -15,6 +15,7 @@ from roomnights.llm.batches import runs
 
 _PADDING = ord("\n")
 _WINDOWS_AT_ONCE = 1024
+_WINDOW_LENGTHS = 4
 
 
 class Span(NamedTuple):
@@ -44,7 +45,7 @@ class SpanTagger:
 
     kinds: tuple[str, ...]
     weights: lstm_crf.Weights
-    window: int = 512
+    window: int = 1024
     overlap: int = 64
 
     @classmethod
@@ -78,11 +79,12 @@ class SpanTagger:
         by_text = [_windows(_codes(text), self.window, stride, _PADDING) for text in texts]
         origins = [(number, place * stride) for number, own in enumerate(by_text) for place in range(len(own))]
         windows = np.concatenate(by_text) if by_text else []
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            scores = lstm_crf.emissions(self.weights, windows[first : first + _WINDOWS_AT_ONCE].T.copy())
+        rests = np.array([len(texts[number]) - offset for number, offset in origins])
+        for length, rows in _batches_by_length(rests, self.window):
+            scores = lstm_crf.emissions(self.weights, windows[rows, :length].T.copy())
             paths = lstm_crf.best_paths(scores, self.weights["transitions"])
             for column in np.flatnonzero(paths.any(axis=0)):
-                number, offset = origins[first + column]
+                number, offset = origins[rows[column]]
                 rest = len(texts[number]) - offset
                 for start, end in runs(paths[:rest, column]):
                     if tag := paths[start, column]:
@@ -121,6 +123,19 @@ def _joined(candidates: Sequence[Candidate]) -> list[Candidate]:
     return joined
 
 
+def _batches_by_length(rests: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Batches of window numbers, each with a length that covers their text and little of their padding.
+
+    A window's length follows from the rest of its own text, so its tags do not depend on the other texts.
+    """
+    unit = -(-window // _WINDOW_LENGTHS)
+    lengths = np.minimum((rests // unit + 1) * unit, window)
+    for length in np.unique(lengths):
+        numbers = np.flatnonzero(lengths == length)
+        for batch in np.array_split(numbers, -(-len(numbers) // _WINDOWS_AT_ONCE)):
+            yield length, batch
+
+
 def _codes(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), lstm_crf.ALPHABET - 1).astype(np.uint8)
 

@@ -108,6 +108,14 @@ def test_a_span_is_found_wherever_the_windows_cut(tagger):
     assert found == [[("phone", length + 1, length + 15)] for length in range(1, 200)]
 
 
+def test_a_span_that_ends_a_text_is_found_whatever_the_length_and_the_other_texts(tagger):
+    lengths = [end - 15 + shift for end in range(256, 2049, 256) for shift in (-1, 0, 1)]
+    texts = [f"{prose(500)[:length]} (202) 555-0147" for length in lengths]
+    expected = [[("phone", length + 1, length + 15)] for length in lengths]
+    assert tagger.find(texts) == [tagger.find([text])[0] for text in texts] == expected
+    assert tagger.find([]) == []
+
+
 def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger):
     cases = {
         "write to kim.lo@example.org today": "write to [EMAIL] today",
