@@ -1,11 +1,12 @@
 """Remove runs of lines that repeat anywhere in the corpus.
 
 A rolling hash over line hashes cuts each text into chunks. A cut depends only on the few lines before it, so a
-passage is cut alike wherever it stands, save for its edges. Chunks are first counted by hash. Only those whose
-hash repeats are shuffled and compared byte by byte.
+repeat is cut alike wherever it stands, save for its edges. Those edges, and repeats too short to hold a chunk,
+are found by taking the pair of neighbouring lines at every position as well. Both kinds of passage are first
+counted by hash. Only those whose hash repeats are shuffled and compared byte by byte.
 
-Both steps are aggregations that name the chunks to spare. Nothing is ever joined on a chunk, so one that stands
-in a third of the corpus leaves each task as a single row.
+Both steps are aggregations that name the passages to spare. Nothing is ever joined on a passage, so one that
+stands in a third of the corpus leaves each task as a single row.
 """
 
 from __future__ import annotations
@@ -26,51 +27,62 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, divisor: int =
 
     A line is marked when ``divisor`` divides the rolling hash of the last ``window`` lines, and a chunk ends at
     a marked line that follows an unmarked one. The defaults give chunks of four lines on average. Of chunks
-    with equal bytes, the first one in the document with the smallest id stays; null ids come last. A chunk of
-    one line, or of white space only, always stays.
+    with equal bytes, the first one in the document with the smallest id stays; null ids come last. The same
+    holds for pairs of neighbouring lines, so a repeat of two or more lines goes whole, wherever the cuts fall.
+    A single line, or a chunk or pair of white space only, is no repeat by itself. ``removed_lines`` counts all
+    lines that go, and ``removed_chunks`` the chunks that equal an earlier chunk.
 
     Texts of any length are chunked whole, and a null text stays null. Rows with the same id and text are one
     document, and each gets its result. Other columns pass through, unless a result column replaces them. An
     empty table gives an empty result.
     """
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    chunks = _chunks(whole_text(), window, divisor)
+    passages = _passages(whole_text(), window, divisor)
     # Hidden from column pruning, so that both joins below need the same rows and share one shuffle of them.
     text_of_row = bind(F.col("row"), lambda row: row["text"])
 
     def beside(spared: DataFrame) -> DataFrame:
-        """Each document with the numbers of its ``suspects``: the removable chunks that are not spared."""
+        """Each document with the numbers of its ``suspects``: the removable passages that are not spared."""
         listed = spared.groupBy("document").agg(F.flatten(F.collect_list("numbers")).alias("spared"))
-        removable = F.filter("chunks", lambda chunk: chunk["removable"])["number"]
+        removable = F.filter("passages", lambda passage: passage["removable"])["number"]
         return (
             skew_join(keyed, listed, ["document"], "left")
             .withColumn("text", text_of_row)
-            .withColumn("chunks", chunks)
+            .withColumn("passages", passages)
             .withColumn("suspects", F.array_except(removable, F.coalesce("spared", F.array())))
         )
 
-    every_chunk = documents.select(document_key().alias("document"), F.inline(chunks)).where("removable")
-    by_hash = every_chunk.groupBy(_chunk_hash(F.col("content"))).agg(*_first_and_count())
-    unique = materialize(_numbers_by_document(by_hash.where(F.col("copies") == 1)), "unique_chunks")
+    # Keyed in a step of its own, or else the whole text would be hashed again for each of its passages.
+    texts = documents.select(document_key().alias("document"), "text")
+    every_passage = texts.select("document", F.inline(passages)).where("removable")
+    by_hash = every_passage.groupBy("is_chunk", _chunk_hash(F.col("content"))).agg(*_first_and_count())
+    unique = materialize(_numbers_by_document(by_hash.where(F.col("copies") == 1)), "unique_passages")
 
-    suspects = beside(unique).select("document", F.inline(_numbered("chunks", F.col("suspects"))))
-    originals = _numbers_by_document(suspects.groupBy("content").agg(*_first_and_count()))
+    suspects = beside(unique).select("document", F.inline(_numbered(F.col("passages"), F.col("suspects"))))
+    originals = _numbers_by_document(suspects.groupBy("is_chunk", "content").agg(*_first_and_count()))
     return _without_suspects(beside(unique.unionByName(originals)))
 
 
-def _chunks(text: Column, window: int, divisor: int) -> Column:
-    """The chunks of a text in order, each with its ``number``, ``content``, ``lines`` and ``removable``."""
+def _passages(text: Column, window: int, divisor: int) -> Column:
+    """The chunks of a text and then its pairs of lines, numbered in that order. Each spans ``start`` up to ``end``."""
 
-    def chunk(lines: Column, first: Column, end: Column, number: Column) -> Column:
+    def passage(lines: Column, start: Column, end: Column, number: Column, is_chunk: bool) -> Column:
         def described(content: Column) -> Column:
-            removable = (end - first > 1) & (F.btrim(content, F.lit(WHITE_SPACE)) != "")
-            fields = {"number": number, "content": content, "lines": end - first, "removable": removable}
+            removable = (end - start > 1) & (F.ltrim(content, F.lit(WHITE_SPACE)) != "")
+            place = {"number": number, "is_chunk": F.lit(is_chunk), "start": start, "end": end}
+            fields = place | {"content": content, "removable": removable}
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        return bind(F.concat_ws("\n", F.slice(lines, first + 1, end - first)), described)
+        return bind(F.concat_ws("\n", _numbered(lines, F.sequence(start, end - 1))), described)
 
     def cut(lines: Column, ends: Column) -> Column:
-        return F.transform(ends, lambda end, n: chunk(lines, F.coalesce(F.get(ends, n - 1), F.lit(0)), end, n))
+        def chunk(end: Column, n: Column) -> Column:
+            return passage(lines, F.coalesce(F.get(ends, n - 1), F.lit(0)), end, n, is_chunk=True)
+
+        def pair(_: Column, n: Column) -> Column:
+            return passage(lines, n, n + 2, F.size(ends) + n, is_chunk=False)
+
+        return F.concat(F.transform(ends, chunk), F.transform(F.slice(lines, 1, F.size(lines) - 1), pair))
 
     return bind(F.split(text, "\n"), lambda lines: bind(_ends(lines, window, divisor), lambda ends: cut(lines, ends)))
 
@@ -108,21 +120,32 @@ def _numbers_by_document(groups: DataFrame) -> DataFrame:
     return groups.select("first.*").groupBy("document").agg(F.collect_list("number").alias("numbers"))
 
 
-def _numbered(chunks: str, numbers: Column) -> Column:
-    return bind(F.col(chunks), lambda bound: F.transform(numbers, lambda number: F.get(bound, number)))
+def _numbered(items: Column, numbers: Column) -> Column:
+    return bind(items, lambda bound: F.transform(numbers, lambda number: F.get(bound, number)))
 
 
 def _without_suspects(judged: DataFrame) -> DataFrame:
-    def lines_of(chunks: Column) -> Column:
-        return F.aggregate(chunks["lines"], F.lit(0).cast("long"), lambda total, lines: total + lines)
-
-    remaining = _numbered("chunks", F.array_except("chunks.number", "suspects"))
+    def places(lines: Column, copy: Column) -> Column:
+        """The lines that go with a copy. A line shared by two equal pairs belongs to the earlier, which may stay."""
+        before, first, second = (F.get(lines, copy["start"] + step) for step in (-1, 0, 1))
+        overlaps = ~copy["is_chunk"] & (before == first) & (first == second)
+        return F.sequence(copy["start"] + F.when(overlaps, 1).otherwise(0), copy["end"] - 1)
+
+    def remaining(lines: Column) -> Column:
+        removed = F.flatten(F.transform("copies", lambda copy: places(lines, copy)))
+        return _numbered(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
+
+    judged = (
+        judged.withColumn("lines", F.split(whole_text(), "\n"))
+        .withColumn("copies", _numbered(F.col("passages"), F.col("suspects")))
+        .withColumn("remaining", bind(F.col("lines"), remaining))
+    )
     results = {
-        "text": F.when(F.col("text").isNotNull(), F.concat_ws("\n", remaining["content"])),
-        "n_lines": lines_of(F.col("chunks")),
-        "n_chunks": F.size("chunks").cast("long"),
-        "removed_lines": lines_of(_numbered("chunks", F.col("suspects"))),
-        "removed_chunks": F.size("suspects").cast("long"),
+        "text": F.when(F.col("text").isNotNull(), F.concat_ws("\n", "remaining")),
+        "n_lines": F.size("lines").cast("long"),
+        "n_chunks": F.size(F.array_remove("passages.is_chunk", False)).cast("long"),
+        "removed_lines": (F.size("lines") - F.size("remaining")).cast("long"),
+        "removed_chunks": F.size(F.array_remove("copies.is_chunk", False)).cast("long"),
     }
     row = reduce(lambda fields, result: fields.withField(*result), results.items(), F.col("row"))
     return judged.select(row.alias("row")).select("row.*")

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -29,13 +30,19 @@ def chunks_of(text):
 
 
 def brute_force(rows):
-    seen, cleaned = set(), {}
+    seen, first_pairs, cleaned = set(), {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0], spark_hash(row[1] or "") ^ 1 << 63)):
-        remaining = []
+        lines, removed = (text or "").split("\n"), []
         for chunk in chunks_of(text or ""):
-            if chunk not in seen or "\n" not in chunk or not chunk.encode().strip():
-                remaining.append(chunk)
+            stays = chunk not in seen or "\n" not in chunk or not chunk.encode().strip()
+            removed += [not stays] * len(chunk.split("\n"))
             seen.add(chunk)
+        for start, pair in enumerate(pairwise(lines)):
+            if "".join(pair).encode().strip():
+                places = {(doc_id, text, start), (doc_id, text, start + 1)}
+                for *_, place in places - first_pairs.setdefault(pair, places):
+                    removed[place] = True
+        remaining = [line for line, is_removed in zip(lines, removed, strict=True) if not is_removed]
         cleaned[doc_id, text] = None if text is None else "\n".join(remaining)
     return Counter((doc_id, cleaned[doc_id, text]) for doc_id, text in rows)
 
@@ -63,6 +70,26 @@ def test_a_passage_is_found_at_any_shift_and_its_first_copy_stays(spark):
         assert lost <= set(passage.split("\n")) and len(lost) >= 35
 
 
+@pytest.mark.parametrize("length", [2, 3, 4, 5])
+def test_a_short_passage_goes_whole_in_any_surroundings(spark, length):
+    rows, expected = [], {}
+    for n in range(90):
+        topic, copy = divmod(n, 9)
+        before = [f"before {n} {line}" for line in range(copy % 3)]
+        passage = [f"shared {topic} {line}" for line in range(length)]
+        after = [f"after {n} {line}" for line in range(2 - copy // 3)]
+        rows.append((n, "\n".join(before + passage + after)))
+        expected[n] = ("\n".join(before + after), length) if copy else (rows[n][1], 0)
+    result = remove_repeated_chunks(documents_of(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in result} == expected
+
+
+def test_repeats_within_a_text_go_but_single_lines_and_white_space_stay(spark):
+    rows = [(1, "a\nb\nc\na\nb\nd"), (2, "x\ny\n" * 5 + "x"), (3, "b\na\ne\n\n \nf"), (4, "c\n\n \nd")]
+    result = remove_repeated_chunks(documents_of(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in result} == dict(rows) | {1: "a\nb\nc\nd", 2: "x\ny"}
+
+
 def test_the_query_returns_every_document_without_python(spark, small_dir, capsys):
     result = deduplicated_lines(spark, small_dir)
     assert_no_python(plan_of(result, capsys))
