@@ -26,11 +26,13 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, divisor: int =
     """Every row with its ``text`` cleaned, and ``n_lines``, ``n_chunks``, ``removed_lines`` and ``removed_chunks``.
 
     A line is marked when ``divisor`` divides the rolling hash of the last ``window`` lines, and a chunk ends at
-    a marked line that follows an unmarked one. The defaults give chunks of four lines on average. Of chunks
-    with equal bytes, the first one in the document with the smallest id stays; null ids come last. The same
-    holds for pairs of neighbouring lines, so a repeat of two or more lines goes whole, wherever the cuts fall.
+    a marked line that follows an unmarked one. The defaults give chunks of four lines on average. A run of equal
+    lines that are not blank is cut instead at both its ends and every two lines from its start.
+
+    Of chunks with equal bytes, the first one in the document with the smallest id stays; null ids come last. The
+    same holds for pairs of neighbouring lines, so a repeat of two or more lines goes whole, wherever the cuts fall.
     A single line, or a chunk or pair of white space only, is no repeat by itself. ``removed_lines`` counts all
-    lines that go, and ``removed_chunks`` the chunks that equal an earlier chunk.
+    lines that go, and ``removed_chunks`` the chunks that go as copies of an earlier chunk.
 
     Texts of any length are chunked whole, and a null text stays null. Rows with the same id and text are one
     document, and each gets its result. Other columns pass through, unless a result column replaces them. An
@@ -68,7 +70,7 @@ def _passages(text: Column, window: int, divisor: int) -> Column:
 
     def passage(lines: Column, start: Column, end: Column, number: Column, is_chunk: bool) -> Column:
         def described(content: Column) -> Column:
-            removable = (end - start > 1) & (F.ltrim(content, F.lit(WHITE_SPACE)) != "")
+            removable = (end - start > 1) & _has_words(content)
             place = {"number": number, "is_chunk": F.lit(is_chunk), "start": start, "end": end}
             fields = place | {"content": content, "removable": removable}
             return F.struct(*[value.alias(name) for name, value in fields.items()])
@@ -77,7 +79,7 @@ def _passages(text: Column, window: int, divisor: int) -> Column:
 
     def cut(lines: Column, ends: Column) -> Column:
         def chunk(end: Column, n: Column) -> Column:
-            return passage(lines, F.coalesce(F.get(ends, n - 1), F.lit(0)), end, n, is_chunk=True)
+            return passage(lines, _start(ends, n), end, n, is_chunk=True)
 
         def pair(_: Column, n: Column) -> Column:
             return passage(lines, n, n + 2, F.size(ends) + n, is_chunk=False)
@@ -99,11 +101,32 @@ def _ends(lines: Column, window: int, divisor: int) -> Column:
         def is_end(count: Column) -> Column:
             return (count == F.size(hashes)) | (is_marked(hashes, count - 1) & ~is_marked(hashes, count - 2))
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
+        def cuts(start: Column, end: Column) -> Column:
+            """Along equal lines the rolling hash is constant and gives no cut, so they are cut by count."""
+            is_run = (end - start > 1) & _has_words(F.get(lines, start))
+            by_count = F.array_append(F.sequence(start, end, F.lit(2)), end)
+            return F.when(is_run, by_count).otherwise(F.filter(F.sequence(start + 1, end), is_end))
+
+        def all_cuts(changes: Column) -> Column:
+            return F.flatten(F.transform(changes, lambda end, n: cuts(_start(changes, n), end)))
+
+        def is_change(count: Column) -> Column:
+            return ~F.get(lines, count - 1).eqNullSafe(F.get(lines, count))
+
+        changes = F.filter(F.sequence(F.lit(1), F.size(lines)), is_change)
+        return F.array_distinct(F.array_remove(bind(changes, all_cuts), 0))
 
     return bind(F.transform(lines, lambda line: F.xxhash64(line)), ends)
 
 
+def _start(ends: Column, number: Column) -> Column:
+    return F.coalesce(F.get(ends, number - 1), F.lit(0))
+
+
+def _has_words(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -20,12 +20,17 @@ def spark_hash(text):
 
 def chunks_of(text):
     chunks, before, was_marked = [[]], 0, True
-    for line in text.split("\n"):
-        is_marked = (spark_hash(line) ^ before >> 63) % 2 == 0
-        chunks[-1].append(line)
-        if is_marked and not was_marked:
-            chunks.append([])
-        before, was_marked = spark_hash(line), is_marked
+    for line, equals in groupby(text.split("\n")):
+        length = len(list(equals))
+        is_run = length > 1 and bool(line.encode().strip())
+        for place in range(length):
+            if is_run and place % 2 == 0:
+                chunks.append([])
+            is_marked = (spark_hash(line) ^ before >> 63) % 2 == 0
+            chunks[-1].append(line)
+            if (place == length - 1) if is_run else (is_marked and not was_marked):
+                chunks.append([])
+            before, was_marked = spark_hash(line), is_marked
     return ["\n".join(chunk) for chunk in chunks if chunk]
 
 
@@ -90,6 +95,17 @@ def test_repeats_within_a_text_go_but_single_lines_and_white_space_stay(spark):
     assert {row.doc_id: row.text for row in result} == dict(rows) | {1: "a\nb\nc\nd", 2: "x\ny"}
 
 
+@pytest.mark.parametrize("length", [100, 101])
+def test_a_line_repeated_in_a_row_falls_into_equal_chunks_of_which_the_first_stays(spark, length):
+    def text(n, repeats):
+        before, after = [f"before {n} {line}" for line in range(n // 2)], [f"after {n}"] * (n % 2)
+        return "\n".join(before + [f"again {n}"] * repeats + after)
+
+    result = remove_repeated_chunks(documents_of(spark, [(n, text(n, length)) for n in range(12)])).collect()
+    expected = {n: (text(n, 2), length - 2, 49) for n in range(12)}
+    assert {row.doc_id: (row.text, row.removed_lines, row.removed_chunks) for row in result} == expected
+
+
 def test_the_query_returns_every_document_without_python(spark, small_dir, capsys):
     result = deduplicated_lines(spark, small_dir)
     assert_no_python(plan_of(result, capsys))
