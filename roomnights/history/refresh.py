@@ -30,8 +30,13 @@ from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
+from roomnights.sources.tables import report_rows
 from roomnights.sources.warehouse import Warehouse
 
+CHANGED_ROWS_SCHEMA = "month date, changed_rows bigint"
+
+Announcer = Callable[[DataFrame], None]
+
 _log = logging.getLogger(__name__)
 
 
@@ -52,7 +57,7 @@ def backfill(warehouse: Warehouse, portfolio: Portfolio, first_month: date, last
 
 
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month of either set of mart rows: how many rows differ, and its rows and nights afterwards."""
+    """Per month of either set of mart rows: how many rows differ, and how many it has afterwards."""
     nights = ("available_room_nights", "occupied_room_nights")
     sides = [rows.select(*MART_KEY, F.struct(*nights).alias(side)) for side, rows in (("old", before), ("new", after))]
     return (
@@ -61,10 +66,8 @@ def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .groupBy("month")
         .agg(
-            F.count("old").alias("rows_before"),
             F.count("new").alias("row_count"),
             F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed_rows"),
-            *[F.coalesce(F.sum(f"new.{name}"), F.lit(0)).alias(name) for name in nights],
         )
     )
 
@@ -97,10 +100,15 @@ class IncrementalMart:
 
         concurrently(self.warehouse.spark, store, self.documents)
         publish_mart(self.warehouse, self._portfolio())
-        self.table.set_properties(started_increment=BASE_STEP, finished_increment=BASE_STEP)
+        self.table.set_properties(
+            started_increment=BASE_STEP, rewriting_increment=BASE_STEP, finished_increment=BASE_STEP
+        )
+
+    def apply(self, increment: int, changes: Mapping[Entity, DataFrame], announce: Announcer | None = None) -> None:
+        """Merge one increment, numbered from 1, and refresh the mart.
 
-    def apply(self, increment: int, changes: Mapping[Entity, DataFrame]) -> None:
-        """Merge one increment, numbered from 1, and refresh the mart."""
+        If any row changes, ``announce`` gets rows of ``CHANGED_ROWS_SCHEMA`` before a partition is touched.
+        """
         spark, progress = self.warehouse.spark, self.table.stored_properties()
         started, finished = int(progress["started_increment"]), int(progress["finished_increment"])
         if increment <= finished:
@@ -108,24 +116,31 @@ class IncrementalMart:
             return
         if finished < started != increment:
             raise ValueError(f"Increment {started} was stopped and must be run again first.")
+        was_rewriting = int(progress.get("rewriting_increment", started)) == increment
         self.table.set_properties(started_increment=increment)
+
+        def begin_rewrite(changed_rows: Mapping[date, int]) -> None:
+            if announce:
+                announce(report_rows(spark, changed_rows.items(), CHANGED_ROWS_SCHEMA))
+            self.table.set_properties(rewriting_increment=increment)
+
         with scratch_scope(spark):
             merged = concurrently(spark, lambda e: self.documents[e].merge(increment, changes[e]), changes)
-            self._refresh(dict(zip(changes, merged, strict=True)), is_rerun=started == increment)
+            self._refresh(dict(zip(changes, merged, strict=True)), was_rewriting, begin_rewrite)
         self.table.set_properties(finished_increment=increment)
         _log.info("The mart is at increment %d.", increment)
 
     def read(self) -> DataFrame:
         return read_mart(self.warehouse)
 
-    def _refresh(self, replacements: Mapping[Entity, DataFrame], is_rerun: bool) -> None:
+    def _refresh(self, replacements: Mapping[Entity, DataFrame], was_rewriting: bool, begin_rewrite: Callable) -> None:
         properties, rooms = self._current(PROPERTIES), self._current(ROOMS)
         spans = intervals.widen_to_months(_affected_spans(replacements, rooms))
         spans = intervals.clip(spans, month_literal(first_kept_month(self.warehouse)))
         affected = materialize(intervals.merge(spans, BY_PROPERTY), "affected")
         if not (month_ranges := _month_ranges(affected)):
             return
-        if is_rerun:
+        if was_rewriting:
             # The stop may have come while partitions were being swapped, so their rows are not relied on.
             backfill(self.warehouse, self._portfolio(), min(month_ranges), max(month_ranges.values()))
             return
@@ -135,9 +150,11 @@ class IncrementalMart:
         recomputed = mart_rows(spells_within(windows, self.stays.touching(windows)))
         stored = stored_months(self.warehouse)
         reached = [month for month in stored if any(first <= month <= last for first, last in month_ranges.items())]
-        self._patch(reached, affected, materialize(recomputed, "recomputed"))
+        self._patch(reached, affected, materialize(recomputed, "recomputed"), begin_rewrite)
 
-    def _patch(self, reached: Sequence[date], affected: DataFrame, recomputed: DataFrame) -> None:
+    def _patch(
+        self, reached: Sequence[date], affected: DataFrame, recomputed: DataFrame, begin_rewrite: Callable
+    ) -> None:
         """Put recomputed rows in the place of the affected ones, in just the months where that changes any."""
         in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
 
@@ -149,6 +166,7 @@ class IncrementalMart:
         months, bare = [row.month for row in changes], [row.month for row in changes if not row.row_count]
         emptied = set(bare) - set(self.table.partitions_of(unaffected(bare))) if bare else set()
         if months:
+            begin_rewrite({row.month: row.changed_rows for row in changes})
             new_rows = recomputed.where(F.col("month").isin([str(month) for month in months]))
             self.table.overwrite_partitions(unaffected(months).unionByName(new_rows))
         self.table.drop_partitions(emptied)

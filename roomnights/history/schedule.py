@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomnights.history.current import increments
-from roomnights.history.refresh import IncrementalMart, month_changes
+from roomnights.history.refresh import IncrementalMart
 from roomnights.models.mart import PARTITION_RETENTION_DAYS, drop_expired_months, first_kept_month
+from roomnights.operators.joins import union_all
 from roomnights.sources.schemas import Entity
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
+# What a run notes per month before it alters the mart: the rows that it found, and those that it will change.
+_NOTES = ("rows_before_run", "rows_changed_by_run")
+
 
 def run_ledger(warehouse: Warehouse) -> Table:
     return warehouse.mart_table("run_ledger", partition_by="run_date")
@@ -43,10 +47,13 @@ def run_until(
         changes = {entity: parts[number] for entity, parts in arrivals.items()}
         if number == 0:
             mart.initialize(raw_tables, changes)
-        before = _mart_before(warehouse, mart, number) if number else mart.read().limit(0)
+        before, changed = [warehouse.mart_table(name, properties={"run": number}) for name in _NOTES]
+        if number > 0 and not _is_noted(before):
+            before.replace(mart.read().groupBy("month").agg(F.count("*").alias("rows_before")))
         drop_expired_months(warehouse, run_date, retention_days)
-        mart.apply(number, changes)
-        ledger.overwrite_partitions(_ledger_rows(run_date, before, mart.read(), first_kept_month(warehouse)))
+        mart.apply(number, changes, announce=changed.replace)
+        notes = [note.read() for note in (before, changed) if _is_noted(note)]
+        ledger.overwrite_partitions(_ledger_rows(run_date, notes, mart.read(), first_kept_month(warehouse)))
         ledger.set_properties(finished_runs=number + 1)
     return ledger.read().select("run_date", *ledger.read().drop("run_date").columns)
 
@@ -58,22 +65,29 @@ def _month_starts(first: date, last: date) -> Iterator[date]:
         day = (day + timedelta(days=31)).replace(day=1)
 
 
-def _mart_before(warehouse: Warehouse, mart: IncrementalMart, number: int) -> DataFrame:
-    """The mart as a run found it. A stopped run finds this copy again, so its ledger comes out the same."""
-    copy = warehouse.mart_table("mart_before_run", properties={"run": number})
-    if not copy.exists() or copy.stored_properties()["run"] != str(number):
-        copy.replace(mart.read())
-    return copy.read()
+def _is_noted(note: Table) -> bool:
+    """Whether the stored note is this run's. A stopped run finds it again, so its ledger comes out the same."""
+    return note.exists() and note.stored_properties()["run"] == str(note.properties["run"])
 
 
-def _ledger_rows(run_date: date, before: DataFrame, after: DataFrame, first_kept: date) -> DataFrame:
+def _ledger_rows(run_date: date, notes: Sequence[DataFrame], after: DataFrame, first_kept: date) -> DataFrame:
+    nights = ("available_room_nights", "occupied_room_nights")
+    counts = {"row_count": F.lit(1), "changed_rows": F.lit(0), "rows_before": F.lit(0)}
+    is_expired = F.col("month") < first_kept
+    changes_whole = is_expired | (F.col("rows_before") == 0)
+    changed_rows = F.when(changes_whole, F.col("rows_before") + F.col("row_count")).otherwise(F.col("changed_rows"))
+    months = (
+        union_all([after.select("month", *nights).withColumns(counts), *notes], allow_missing_columns=True)
+        .groupBy("month")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*counts, *nights)])
+        .withColumn("changed_rows", changed_rows)
+    )
     outcome = (
-        F.when(F.col("month") < first_kept, "expired")
+        F.when(is_expired, "expired")
         .when(F.col("row_count") == 0, "emptied")
         .when(F.col("rows_before") == 0, "created")
         .when(F.col("changed_rows") > 0, "changed")
         .otherwise("unchanged")
     )
-    figures = ("row_count", "changed_rows", "available_room_nights", "occupied_room_nights")
     run = F.lit(run_date).alias("run_date")
-    return month_changes(before, after).select(run, "month", outcome.alias("outcome"), *figures)
+    return months.select(run, "month", outcome.alias("outcome"), "row_count", "changed_rows", *nights)

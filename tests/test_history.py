@@ -218,3 +218,27 @@ def test_months_at_both_ends_of_the_calendar_can_be_refreshed_and_backfilled(spa
     assert [occupied_by_month(warehouse, name) for name in months] == [{1: 3}, {12: 3}]
     backfill(warehouse, read_portfolio(spark, folder), date.min, date.max)
     assert [occupied_by_month(warehouse, name) for name in months] == [{1: 0}, {12: 0}]
+
+
+@pytest.mark.parametrize("stopped_at", ["mart_tenancies", "monthly_occupancy"])
+def test_a_run_keeps_only_monthly_counts_for_its_ledger(spark, warehouse, folder_of, monkeypatch, stopped_at):
+    folder = folder_of(
+        raw_properties=[a_property(name) for name in "abc"],
+        raw_rooms=[a_room(name, name) for name in "abc"],
+        tenancy_changes=delivered(*[("2028-01-31", a_stay(name, "2028-02-01", "2028-02-06", name)) for name in "ab"]),
+    )
+    raw = {entity: read_raw(spark, folder, entity) for entity in ENTITIES}
+    schedule = warehouse, raw, {TENANCIES: read_changes(spark, folder, TENANCIES)}, date(2028, 1, 1), date(2028, 2, 1)
+    overwrite = Table.overwrite_partitions
+
+    def write_and_stop(table, rows):
+        overwrite(table, rows)
+        if table.name.endswith(stopped_at):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "overwrite_partitions", write_and_stop)
+        run_until(*schedule)
+    assert [row[2:] for row in rows_of(run_until(*schedule))] == [("created", 3, 3, 87, 0), ("changed", 3, 2, 87, 10)]
+    notes = [table.name for table in spark.catalog.listTables(warehouse.marts, "*_run")]
+    assert {spark.table(f"{warehouse.marts}.{name}").count() for name in notes} == {1}
