@@ -25,7 +25,7 @@ from roomnights.models.occupancy import spells_within, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import skew_join, union_all
+from roomnights.operators.joins import sift, skew_join, union_all
 from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP
@@ -156,19 +156,19 @@ class IncrementalMart:
         self, reached: Sequence[date], affected: DataFrame, recomputed: DataFrame, begin_rewrite: Callable
     ) -> None:
         """Put recomputed rows in the place of the affected ones, in just the months where that changes any."""
-        in_span = (F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))
-
-        def unaffected(months: Sequence[date]) -> DataFrame:
-            return skew_join(self.table.read_partitions(months), affected, BY_PROPERTY, "left_anti", in_span)
-
-        stale = skew_join(self.table.read_partitions(reached), affected, BY_PROPERTY, "left_semi", in_span)
+        key = [*BY_PROPERTY, "month"]
+        each_month = affected.withColumn("month", F.explode(F.lit([*map(str, reached)]).cast("array<date>")))
+        outdated = each_month.where((F.col("month") >= F.col(START)) & (F.col("month") < F.col(END))).select(*key)
+        suspects, others = sift(self.table.read_partitions(reached), outdated, key)
+        suspects = materialize(skew_join(suspects, outdated.withColumn("is_stale", F.lit(True)), key, "left"), "stale")
+        stale, cleared = suspects.where("is_stale"), suspects.where(F.col("is_stale").isNull()).drop("is_stale")
         changes = month_changes(stale, recomputed).where("changed_rows > 0").collect()
         months, bare = [row.month for row in changes], [row.month for row in changes if not row.row_count]
-        emptied = set(bare) - set(self.table.partitions_of(unaffected(bare))) if bare else set()
+        left_over = others.unionByName(cleared).where(F.col("month").isin([str(month) for month in bare]))
+        emptied = set(bare) - set(self.table.partitions_of(left_over)) if bare else set()
         if months:
             begin_rewrite({row.month: row.changed_rows for row in changes})
-            new_rows = recomputed.where(F.col("month").isin([str(month) for month in months]))
-            self.table.overwrite_partitions(unaffected(months).unionByName(new_rows))
+            self.table.rewrite_partitions(months, kept=others, added=cleared.unionByName(recomputed))
         self.table.drop_partitions(emptied)
         _log.info("Replaced %d months of the mart and dropped %d.", len(months) - len(emptied), len(emptied))
 

@@ -13,6 +13,7 @@ from roomnights.session import shuffle_partitions
 
 _MORE_PARTITIONS_THAN_ANY_PLAN = 2**31 - 1
 _MAX_BROADCAST_ROWS = 500_000
+_SIEVE_WORDS = 2**20
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
@@ -89,6 +90,26 @@ def matching_rows(rows: DataFrame, keys: DataFrame, key: str, salts: int = 64) -
     return skew_join(salted, every_salt.hint("merge"), [key, "salt"], "left_semi").drop("salt")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be ``wanted`` and those whose key surely is not.
+
+    The wanted keys are folded into a Bloom filter of bounded size, which can be broadcast however many
+    they are. More keys only let more unwanted rows into the first part. Null keys match each other,
+    and both sides must have the same key types.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places],
+    )
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    probed = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    passes = F.coalesce(F.col("sieve_bits").bitwiseAND(bits) == bits, F.lit(False))
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast. It is for exploded rows, which Spark sizes as they were before."""
     return left.join(right.hint("merge"), list(keys))

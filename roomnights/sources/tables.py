@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -19,6 +20,9 @@ from roomnights.sources.catalog_files import save_definition
 # What is added to a table's name for its new version while that is written, and for its old one during the swap.
 DRAFT, PREVIOUS = "__draft", "__previous"
 
+# A partition is clustered anew once it has this many times the files that a full write gives it.
+_MAX_SCATTER = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -97,6 +101,21 @@ class Table:
         """Replace the partitions that ``rows`` fall into, once all are written. Others are untouched."""
         self._insert(rows, overwrite=True)
 
+    def rewrite_partitions(self, values: Sequence[object], kept: DataFrame, added: DataFrame) -> None:
+        """Replace these partitions by their rows among ``kept``, which were read from them, and ``added``.
+
+        Kept rows are clustered already, so they are written back without a shuffle. The added ones get files
+        of their own, until a partition has so many that it is worth clustering as a whole.
+        """
+        files = Counter(path.split("/")[-2].partition("=")[2] for path in self.read().inputFiles())
+        most_files = _MAX_SCATTER * max(1, shuffle_partitions(self.spark) / max(1, len(files)))
+        partition = F.col(self.partition_by)
+        is_scattered = partition.isin([value for value, count in files.items() if count >= most_files])
+        kept, added = [rows.where(partition.isin([str(value) for value in values])) for rows in (kept, added)]
+        rows = kept.where(~is_scattered).unionByName(self.arrange(added.unionByName(kept.where(is_scattered))))
+        in_order = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        dataclasses.replace(self, cluster_by=()).overwrite_partitions(in_order)
+
     def drop_partitions(self, values: Iterable[object]) -> None:
         specs = ", ".join(f"PARTITION ({self.partition_by} = {sql_string(value)})" for value in values)
         if specs:

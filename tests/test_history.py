@@ -242,3 +242,10 @@ def test_a_run_keeps_only_monthly_counts_for_its_ledger(spark, warehouse, folder
     assert [row[2:] for row in rows_of(run_until(*schedule))] == [("created", 3, 3, 87, 0), ("changed", 3, 2, 87, 10)]
     notes = [table.name for table in spark.catalog.listTables(warehouse.marts, "*_run")]
     assert {spark.table(f"{warehouse.marts}.{name}").count() for name in notes} == {1}
+
+
+def test_a_refresh_keeps_the_rows_that_only_seemed_to_be_affected(warehouse, feeds, monkeypatch):
+    monkeypatch.setattr("roomnights.history.refresh.sift", lambda rows, *_: (rows, rows.limit(0)))
+    IncrementalMart(warehouse).apply(1, {TENANCIES: feeds[TENANCIES]})
+    assert occupied_by_month(warehouse) == {1: 0, 2: 0, 3: 5, 4: 0}
+    assert occupied_by_month(warehouse, "other") == {1: 0}

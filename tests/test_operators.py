@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomnights.operators.components import connected_components
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import gather, salted_join, skew_join
+from roomnights.operators.joins import gather, salted_join, sift, skew_join
 from roomnights.operators.ordering import sorted_by, with_rank
 from roomnights.operators.sampling import sample_days
 from roomnights.operators.versions import latest, version_history
@@ -125,3 +125,12 @@ def test_every_day_is_equally_likely_to_be_drawn(spark):
     assert Counter((stratum, weight) for stratum, _, weight in drawn[:-2]) == {(n, 23 / 5): 5 for n in range(3_000)}
     frequencies = Counter(day for _, day, _ in drawn[:-2])
     assert [count / 3_000 for count in frequencies.values()] == pytest.approx([5 / 23] * 23, abs=0.03)
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 3_000), (2**20, 110)])
+def test_sifting_loses_no_row_and_misses_no_wanted_key(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr("roomnights.operators.joins._SIEVE_WORDS", words)
+    rows = spark.range(3_000).selectExpr("nullif(id, 0) AS key", "id")
+    passing, others = map(rows_of, sift(rows, rows.where("id % 30 = 0"), ["key"]))
+    assert sorted(number for _, number in passing + others) == list(range(3_000))
+    assert all(number % 30 for _, number in others) and len(passing) <= most_passing

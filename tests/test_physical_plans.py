@@ -10,6 +10,7 @@ from roomnights.analytics import transfers
 from roomnights.conflicts import queries as conflicts
 from roomnights.history import queries as history
 from roomnights.history.current import StayLog
+from roomnights.history.refresh import IncrementalMart
 from roomnights.ingest import queries as ingest
 from roomnights.models import queries as models
 from roomnights.models.mart import compute_mart
@@ -19,11 +20,11 @@ from roomnights.operators import joins
 from roomnights.operators.overlaps import overlap_sums
 from roomnights.plans.queries import monthly_occupancy
 from roomnights.quality import checks, suite
-from roomnights.sources.dataset import read_raw
+from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.export_files import read_export_files
-from roomnights.sources.schemas import TENANCIES
+from roomnights.sources.schemas import ENTITIES, TENANCIES
 from tests.comparison import rows_of
-from tests.datasets import a_room, a_stay
+from tests.datasets import a_property, a_room, a_stay, delivered
 
 
 @pytest.fixture
@@ -139,3 +140,54 @@ def test_a_second_large_account_pairs_its_properties_once_per_mask(spark, folder
     periods = transfers._periods(transfers._visits_on_moving_days(*tables))
     assert periods.select("block", "period").distinct().count() <= 2
     assert transfers.transfer_links(*tables).count() == 10
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch, set_conf):
+    """The plans of all rows that a test stores, as they would be for tables too large to broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, frame = [], type(spark.range(0))
+    write = frame.write.fget
+
+    def note_and_write(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(note_and_write))
+    return plans
+
+
+def steps_before_shuffle(plans, table):
+    """For each scan of a table whose rows reach a shuffle, the operators that they pass on the way."""
+    found = []
+    for plan in plans:
+        path = []
+        for indent, operator, details in re.findall(r"^([ :+-]*)(\w+)(.*)", plan, re.MULTILINE):
+            path[len(indent) // 3 :] = [operator]
+            if operator == "FileScan" and re.search(rf"\.{table}\[", details) and "Exchange" in path:
+                upwards = path[-2::-1]
+                found.append(" ".join(upwards[: upwards.index("Exchange")]))
+    return found
+
+
+@pytest.fixture
+def moved_stay(folder_of):
+    return folder_of(
+        raw_properties=[a_property()],
+        raw_rooms=[a_room(), a_room("next door")],
+        raw_tenancies=[a_stay("t", "2028-02-01", "2028-02-10"), a_stay("u", "2028-02-05", "2028-02-07", "next door")],
+        tenancy_changes=delivered(("2026-01-01", a_stay("t", "2028-02-03", "2028-02-06", "next door"))),
+    )
+
+
+def refreshed_mart(warehouse, folder):
+    mart = IncrementalMart(warehouse)
+    mart.initialize({entity: read_raw(warehouse.spark, folder, entity) for entity in ENTITIES})
+    mart.apply(1, {TENANCIES: read_changes(warehouse.spark, folder, TENANCIES)})
+    return mart.read()
+
+
+def test_a_refresh_does_not_shuffle_whole_months_to_find_the_stale_rows(warehouse, moved_stay, written_plans):
+    assert refreshed_mart(warehouse, moved_stay).first().occupied_room_nights == 4
+    scans = steps_before_shuffle(written_plans, "monthly_occupancy")
+    assert scans and all("BroadcastHashJoin" in steps for steps in scans)

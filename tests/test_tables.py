@@ -112,3 +112,14 @@ def test_a_filter_on_a_change_log_never_revives_a_superseded_row(spark, warehous
 def test_a_warehouse_needs_a_usable_name(spark, name):
     with pytest.raises(ValueError, match="name"):
         Warehouse.named(spark, name)
+
+
+def test_rewriting_a_partition_again_and_again_does_not_pile_up_files(spark, warehouse, set_conf, monkeypatch):
+    set_conf("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr("roomnights.sources.tables._MAX_SCATTER", 2)
+    table = warehouse.mart_table("numbers", partition_by="key", cluster_by=["value"])
+    table.replace(table_of(spark, [("a", 0), ("b", 0)], SCHEMA))
+    for value in (1, 2, 3):
+        table.rewrite_partitions(["a"], table.read(), table_of(spark, [("a", value), ("b", value)], SCHEMA))
+        assert sum("/key=a/" in path for path in table.read().inputFiles()) <= 2
+    assert rows_of(table.read().select("key", "value")) == [("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 0)]
