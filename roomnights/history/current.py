@@ -19,7 +19,7 @@ from roomnights.functions.parsing import timestamp_sql
 from roomnights.models.occupancy import room_spans, touches_span
 from roomnights.models.staging import ARRIVAL, stage_changes
 from roomnights.operators.joins import skew_join
-from roomnights.operators.versions import latest
+from roomnights.operators.versions import latest_of_mostly_unique
 from roomnights.scratch import materialize, scratch_scope
 from roomnights.session import concurrently
 from roomnights.sources.change_log import BASE_STEP, ChangeLog
@@ -39,13 +39,12 @@ def ranked_versions(raw: DataFrame, changes: DataFrame | None = None) -> DataFra
 
 def current_versions(entity: Entity, raw: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """The winning version of every id, staged, with its arrival if it came from the feed."""
-    return stage_changes(latest(ranked_versions(raw, changes), [RAW_ID], PRECEDENCE), entity)
+    return stage_changes(latest_of_mostly_unique(ranked_versions(raw, changes), [RAW_ID], PRECEDENCE), entity)
 
 
-def replacements(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def replacements(entity: Entity, rivals: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per id that the changes bring or win: its ``new`` version, and the ``old`` one or null."""
     key, incoming = entity.key, stage_changes(changes, entity)
-    rivals = stored.join(incoming.select(key).distinct(), key, "left_semi")
     version = F.struct(*PRECEDENCE, *[name for name in incoming.columns if name not in PRECEDENCE])
     return (
         incoming.select(key, version.alias("new"))
@@ -67,7 +66,7 @@ def increments(changes: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
 
 
 class VersionLog:
-    """Current versions as a base and numbered increments, clustered so that an increment reads few files.
+    """Current versions as a base and numbered increments, bucketed by id so that only the increments are shuffled.
 
     An increment writes only its winners, and the versions that they replace stay readable. Whatever
     is derived from the documents can therefore find what to redo, also when a step is run again.
@@ -81,14 +80,14 @@ class VersionLog:
         return self.log.table.exists()
 
     def initialize(self, raw: DataFrame, changes: DataFrame | None = None) -> None:
-        self.log.reset(current_versions(self.entity, raw, changes))
+        self.log.reset(current_versions(self.entity, raw, changes), sized_like=ranked_versions(raw, changes))
 
     def merge(self, step: int, changes: DataFrame) -> DataFrame:
         """Store the winners of one increment and return its ``replacements``."""
         if step <= BASE_STEP:
             raise ValueError(f"Increments are numbered from {BASE_STEP + 1}.")
         self.log.compact_if_due(step)
-        rivals = self.log.history(before=step, near=stage_changes(changes, self.entity))
+        rivals = self.log.look_up(stage_changes(changes, self.entity), before=step)
         replaced = materialize(replacements(self.entity, rivals, changes), "replacements")
         self._write(step, replaced.select("new.*"))
         return replaced

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomnights.operators.joins import sift
+
 _SLICE_SECONDS = 3_600
 
 
@@ -21,6 +23,13 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
+def latest_of_mostly_unique(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest`` for stored rows whose keys seldom repeat. Of the others, only the key is shuffled."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+    contested, unrivalled = sift(rows, repeated, keys)
+    return unrivalled.unionByName(latest(contested, keys, order))
+
+
 def version_history(edits: DataFrame, key: str, edited_at: str, attributes: Sequence[str]) -> DataFrame:
     """Number the versions of each key, given at most one edit per key and instant.
 

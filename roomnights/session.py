@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -12,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_ROWS_PER_TASK = 1_000_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +64,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep every core busy, and to let each sort or group its share of narrow rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_TASK))
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 

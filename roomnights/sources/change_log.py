@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.joins import skew_join
+from roomnights.session import tasks_for
 from roomnights.sources.tables import Table
 from roomnights.sources.warehouse import Warehouse
 
@@ -27,8 +28,8 @@ class ChangeLog:
     A step only ever writes its own partition. A stopped step can therefore be run again: it sees
     the same earlier state and overwrites whatever it left behind.
 
-    Rows are clustered by a hash of the column ``looked_up_by``, if there is one, so that a look-up of
-    a few values skips the rest of the files.
+    Rows are bucketed by the column ``looked_up_by``, if there is one, and sorted by a finer hash of it.
+    A look-up of a few values skips the rest of the files, and one of many values shuffles no stored row.
     """
 
     table: Table
@@ -38,12 +39,21 @@ class ChangeLog:
 
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse, name: str, key: Sequence[str], looked_up_by: str | None = None) -> Self:
-        table = warehouse.mart_table(name, partition_by="step", cluster_by=[_BUCKET] if looked_up_by else [])
-        return cls(table, key, looked_up_by)
+        layout = {}
+        if looked_up_by:
+            layout = {"bucket_by": looked_up_by, "cluster_by": [_BUCKET], "properties": _sized_for(warehouse.spark, 0)}
+        return cls(warehouse.mart_table(name, partition_by="step", **layout), key, looked_up_by)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start afresh with ``rows`` as the base."""
-        self.table.replace(self._stored(rows, BASE_STEP))
+    def reset(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Start afresh with ``rows`` as the base.
+
+        The buckets are sized by counting ``rows``, or ``sized_like`` if that is about as large and cheaper to count.
+        """
+        table = self.table
+        if self.looked_up_by:
+            row_count = (rows if sized_like is None else sized_like).count()
+            table = replace(table, properties=_sized_for(table.spark, row_count))
+        table.replace(self._stored(rows, BASE_STEP))
 
     def write(self, step: int, rows: DataFrame) -> None:
         """Store the rows of one step. They take the place of all earlier rows with one of their keys."""
@@ -57,7 +67,7 @@ class ChangeLog:
     def compact_if_due(self, step: int) -> None:
         """Call this as a step begins: now and then it folds all earlier steps into the base."""
         if step > BASE_STEP and step % self.compact_after == 0:
-            self.reset(self.current(before=step))
+            self.reset(self.current(before=step), sized_like=self.history(before=step))
 
     def history(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Every stored row with its ``step``, superseded or not, optionally only those before a step.
@@ -70,14 +80,26 @@ class ChangeLog:
             rows = rows.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
         return rows.drop(_BUCKET)
 
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``history`` that agree with one of ``wanted`` on ``looked_up_by``."""
+        values = self.table.into_buckets(wanted.select(self.looked_up_by).distinct())
+        return self.history(before, near=wanted).join(values, self.looked_up_by, "left_semi")
+
+    def last_steps(self, rows: DataFrame) -> DataFrame:
+        """Of these rows of ``history``, those of each key's last step. Bucketed rows are compared where they lie."""
+        last_step = F.max("step").over(Window.partitionBy(*self.key))
+        return rows.withColumn("last_step", last_step).where("step = last_step").drop("last_step")
+
     def current(
         self, before: int | None = None, only: RowFilter = lambda rows: rows, near: DataFrame | None = None
     ) -> DataFrame:
         """The rows of each key's last step, out of those that ``history`` gives and ``only`` keeps.
 
-        Only the keys of the later steps are grouped. The base, which holds nearly all rows, is filtered
-        first and then loses the keys that those steps supersede.
+        If the rows of a key share a bucket, nothing is shuffled. Otherwise only the keys of the later steps are
+        grouped. The base, which holds nearly all rows, is filtered first and then loses the keys that they supersede.
         """
+        if self.looked_up_by in self.key:
+            return only(self.last_steps(self.history(before, near))).drop("step")
         updates = self.history(before).where(F.col("step") > BASE_STEP)
         last_steps = updates.groupBy(*self.key).agg(F.max("step").alias("last_step"))
         rows, is_superseded = only(self.history(before, near)), F.col("step") < F.col("last_step")
@@ -100,3 +122,8 @@ class ChangeLog:
 
 def with_step(rows: DataFrame, step: int) -> DataFrame:
     return rows.withColumn("step", F.lit(step).cast("bigint"))
+
+
+def _sized_for(spark: SparkSession, row_count: int) -> dict[str, int]:
+    """The number of buckets is a power of two, so that each value of the finer hash lies in just one of them."""
+    return {"buckets": min(2 ** max(1, (tasks_for(spark, row_count) - 1).bit_length()), _BUCKETS)}

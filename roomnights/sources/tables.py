@@ -31,6 +31,9 @@ class Table:
     Rows are partitioned by ``partition_by``. Within a partition they are range-clustered by
     ``cluster_by``, so that a large partition is written by many tasks and filters can skip files.
 
+    With ``bucket_by``, they are instead hashed by that column into as many buckets as the property
+    ``buckets`` says, and sorted by ``cluster_by`` there. Joining or grouping by it then needs no shuffle.
+
     With ``namespace_folder``, the table's definition is saved beside its files whenever it changes.
     """
 
@@ -40,6 +43,7 @@ class Table:
     cluster_by: Sequence[str] = ()
     properties: Mapping[str, object] = field(default_factory=dict)
     namespace_folder: str | None = None
+    bucket_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table is stored. One that a stopped replacement had moved aside is first brought back."""
@@ -150,11 +154,18 @@ class Table:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for writing."""
+        if self.bucket_by:
+            return self.into_buckets(rows)
         if not self.cluster_by:
             return rows
         order = [self.partition_by, *self.cluster_by] if self.partition_by else list(self.cluster_by)
         return rows.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
 
+    def into_buckets(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the stored ones are, so that in a join only they have to move."""
+        buckets = self.stored_properties().get("buckets") or shuffle_partitions(self.spark)
+        return rows.repartition(int(buckets), self.bucket_by)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent(rows.schema)
         self.arrange(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
@@ -166,6 +177,9 @@ class Table:
         statement = f"CREATE TABLE {self.name} ({columns}) USING parquet"
         if self.partition_by:
             statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by})"
+        if self.bucket_by:
+            order, buckets = ", ".join(self.cluster_by), self.properties["buckets"]
+            statement += f" CLUSTERED BY ({self.bucket_by}) SORTED BY ({order}) INTO {buckets} BUCKETS"
         if self.properties:
             statement += f" {_properties_clause(self.properties)}"
         self.spark.sql(statement)
@@ -174,6 +188,8 @@ class Table:
         if self.namespace_folder:
             properties = {key: value for key, value in self._show("TBLPROPERTIES") if not key.startswith("option.")}
             layout = {"partition_by": self.partition_by, "properties": properties}
+            if self.bucket_by and "buckets" in properties:
+                layout |= {"bucket_by": self.bucket_by, "cluster_by": list(self.cluster_by)}
             folder = f"{self.namespace_folder}/{self.name.rpartition('.')[2]}"
             save_definition(self.spark, folder, {"schema": self.read().schema.jsonValue(), "layout": layout})
 

@@ -13,7 +13,7 @@ from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import gather, salted_join, sift, skew_join
 from roomnights.operators.ordering import sorted_by, with_rank
 from roomnights.operators.sampling import sample_days
-from roomnights.operators.versions import latest, version_history
+from roomnights.operators.versions import latest, latest_of_mostly_unique, version_history
 from tests.comparison import rows_of, table_of
 
 
@@ -134,3 +134,9 @@ def test_sifting_loses_no_row_and_misses_no_wanted_key(spark, monkeypatch, words
     passing, others = map(rows_of, sift(rows, rows.where("id % 30 = 0"), ["key"]))
     assert sorted(number for _, number in passing + others) == list(range(3_000))
     assert all(number % 30 for _, number in others) and len(passing) <= most_passing
+
+
+def test_skipping_the_unique_keys_picks_the_same_versions(spark):
+    rows = spark.range(1_100).selectExpr("nullif(id % 1000, 7) AS key", "nullif(id % 3, 0) AS edit", "id")
+    rows = rows.union(rows.where("id = 500"))
+    assert rows_of(latest_of_mostly_unique(rows, ["key"], ["edit"])) == rows_of(latest(rows, ["key"], ["edit"]))

@@ -20,6 +20,7 @@ from roomnights.operators import joins
 from roomnights.operators.overlaps import overlap_sums
 from roomnights.plans.queries import monthly_occupancy
 from roomnights.quality import checks, suite
+from roomnights.scratch import materialize
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.export_files import read_export_files
 from roomnights.sources.schemas import ENTITIES, TENANCIES
@@ -191,3 +192,13 @@ def test_a_refresh_does_not_shuffle_whole_months_to_find_the_stale_rows(warehous
     assert refreshed_mart(warehouse, moved_stay).first().occupied_room_nights == 4
     scans = steps_before_shuffle(written_plans, "monthly_occupancy")
     assert scans and all("BroadcastHashJoin" in steps for steps in scans)
+
+
+@pytest.mark.parametrize("partitions", ["3", "50"])
+def test_stored_documents_are_merged_and_read_where_they_lie(spark, moved_stay, written_plans, set_conf, partitions):
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    merged = materialize(history.tenancy_upsert(spark, moved_stay, cutoffs=()), "merged")
+    assert rows_of(merged.select("tenancy_id", "room_id")) == [("t", "next door"), ("u", "next door")]
+    scans = steps_before_shuffle(written_plans, "merged_tenancies")
+    assert scans and all("Join" in steps for steps in scans)
+    assert "Exchange" not in written_plans[-1]

@@ -123,3 +123,20 @@ def test_rewriting_a_partition_again_and_again_does_not_pile_up_files(spark, war
         table.rewrite_partitions(["a"], table.read(), table_of(spark, [("a", value), ("b", value)], SCHEMA))
         assert sum("/key=a/" in path for path in table.read().inputFiles()) <= 2
     assert rows_of(table.read().select("key", "value")) == [("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 0)]
+
+
+def test_buckets_follow_the_size_of_a_log_and_outlive_the_catalog(spark, tmp_path, monkeypatch, capsys):
+    def reopened():
+        warehouse = Warehouse.named(session_with_new_catalog(spark), "kept", str(tmp_path))
+        return ChangeLog.in_warehouse(warehouse, "numbers", ["id"], looked_up_by="id")
+
+    monkeypatch.setattr("roomnights.session._ROWS_PER_TASK", 50)
+    log, row_count = reopened(), 200 * spark.sparkContext.defaultParallelism
+    log.reset(log.table.spark.range(row_count).withColumn("value", F.lit(0)))
+    assert len(log.history().inputFiles()) >= row_count / 50
+
+    log = reopened()
+    log.write(1, log.table.spark.range(5).withColumn("value", F.lit(1)))
+    assert rows_of(log.current().groupBy("value").count()) == [(0, row_count - 5), (1, 5)]
+    log.current().explain()
+    assert "Exchange" not in capsys.readouterr().out
