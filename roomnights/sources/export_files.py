@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from roomnights.sources.schemas import ENTITIES, Entity
 
-_ENTITY_PREFIX = "^(" + "|".join(entity.name for entity in ENTITIES) + ")(?![a-z])"
-
 
 def read_export_files(spark: SparkSession, location: str) -> DataFrame:
     """Read export files as unparsed lines, in the shape of ``EXPORT_LINE_SCHEMA``."""
@@ -74,10 +72,16 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _batch_of(path: Column) -> Column:
-    return F.coalesce(F.regexp_extract(path, "/batch_id=([0-9]+)/", 1).try_cast("bigint"), F.lit(1))
+    """This runs for every line, and a cast that fails costs Spark an exception. So only digits are ever cast."""
+    digits = F.get(F.regexp_extract_all(path, F.lit("/batch_id=([0-9]+)/"), 1), 0)
+    return F.coalesce(F.when(path.contains("/batch_id="), digits.try_cast("bigint")), F.lit(1))
 
 
 def _entity_of(path: Column) -> Column:
-    parts = F.split(path, "/")
-    by_name = F.regexp_extract(F.element_at(parts, -1), _ENTITY_PREFIX, 1)
-    return F.when(by_name != "", by_name).otherwise(F.element_at(parts, -2))
+    """This runs for every line, so it neither splits the path nor matches a pattern."""
+    name, folder = F.substring_index(path, "/", -1), F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+
+    def starts_with_word(word: str) -> Column:
+        return name.startswith(word) & ~F.substring(name, len(word) + 1, 1).between("a", "z")
+
+    return F.coalesce(*[F.when(starts_with_word(entity.name), entity.name) for entity in ENTITIES], folder)

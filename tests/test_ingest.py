@@ -155,3 +155,21 @@ def test_the_archive_is_appended_to_and_completes_a_stopped_batch(spark, warehou
     assert rows_of(ledger) == [(1, *entry), (2, *entry)]
     assert_same_rows(archive.lines.read().select(*lines.columns), lines)
     assert first_files < set(archive.lines.read().inputFiles())
+
+
+def test_batch_and_entity_are_read_off_a_path_without_splitting_it(spark, tmp_path, capsys):
+    origins = {
+        "rooms": (1, "rooms"),
+        "batch_id=7/rooms-00001.jsonl": (7, "rooms"),
+        "batch_id=7/tenancies/roomsy.jsonl": (7, "tenancies"),
+        "batch_id=x/batch_id=08/properties/part-0": (8, "properties"),
+        "batch_id=/tenancies/rooms_2": (1, "rooms"),
+        f"batch_id={10**20}/other/Rooms.jsonl": (1, "other"),
+    }
+    for name in origins:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n")
+    lines = read_export_files(spark, str(tmp_path)).select("line", "batch_id", "entity")
+    assert {line: (batch_id, entity) for line, batch_id, entity in rows_of(lines)} == origins
+    lines.explain()
+    assert "split(" not in capsys.readouterr().out
