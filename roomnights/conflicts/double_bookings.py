@@ -10,8 +10,7 @@ from roomnights.models.occupancy import ACTIVE, as_intervals, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
 from roomnights.operators.intervals import END, START
-from roomnights.operators.overlaps import contested, overlapping_pairs, repeat_rows, shared_dates
-from roomnights.scratch import materialize
+from roomnights.operators.overlaps import contested, overlapping_pairs, repeat_rows, shared_dates, stored_contested
 
 BOOKING = ["tenancy_id", "room_id", START, END]
 
@@ -38,7 +37,7 @@ def overlapping_bookings(tenancies: DataFrame) -> DataFrame:
 
     Repeated rows repeat their pairs, but are joined once and multiplied afterwards.
     """
-    counted = materialize(contested(active_bookings(tenancies), ["room_id"]), "contested")
+    counted = stored_contested(active_bookings(tenancies), ["room_id"])
     pairs = (
         overlapping_pairs(counted, ["room_id"])
         .where(F.col("first.tenancy_id") != F.col("second.tenancy_id"))

@@ -19,6 +19,10 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
+# The same strings as ``_STRING``. Java scans a class of listed characters much faster than one with ranges.
+_PLAIN_ASCII = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+_USUAL_STRING = f'"(?>[{_PLAIN_ASCII}]*)(?>"|{_STRING[1:]})'
+
 _ANY_NUMERIC_FIELD = rf'"{_SPACE}:{_SPACE}[-0-9]'
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
 _NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?={_SPACE}:)|[^"]++)*+){_STRING}'
@@ -36,8 +40,8 @@ def is_plain_record(line: Column, required: str, optional: Sequence[str]) -> Col
     It misses unusual spellings of such an object, so false only means that ``field_types`` must tell.
     """
     colon = f"{_SPACE}:{_SPACE}"
-    scalar = f"(?:{_STRING}|null|true|false|{_NUMBER})"
-    field = f'{_SPACE}(?:"{required}"{colon}{_STRING}|"(?:{"|".join(optional)})"{colon}{scalar}){_SPACE}'
+    scalar = f"(?:{_USUAL_STRING}|null|true|false|{_NUMBER})"
+    field = f'{_SPACE}(?:"{required}"{colon}{_USUAL_STRING}|"(?:{"|".join(optional)})"{colon}{scalar}){_SPACE}'
     is_flat_object = line.rlike(rf"^{_SPACE}\{{{field}(?:,{field})*+\}}{_SPACE}\z")
     return line.contains(f'"{required}":') & F.is_valid_utf8(line) & is_flat_object
 

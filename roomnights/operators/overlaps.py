@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.operators.intervals import END, START
-from roomnights.operators.joins import salted_join, shuffle_join, skew_join
+from roomnights.operators.joins import salted_join, shuffle_join, sift, skew_join
+from roomnights.scratch import materialize
 from roomnights.session import shuffle_partitions
 
 _BUCKET_DAYS = 128
@@ -30,6 +31,17 @@ def contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``run_start`` names its run, a longest chain of overlaps. An interval that starts where the others
     end opens a new one.
     """
+    return _copies_starting_at(intervals, _contested_starts(intervals, keys), keys)
+
+
+def stored_contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``contested``, computed at once. The starts are found first, so that lone intervals are never shuffled whole."""
+    starts = materialize(_contested_starts(intervals, keys), "starts")
+    suspects, _ = sift(intervals, starts, [*keys, START])
+    return materialize(_copies_starting_at(suspects, starts, keys), "contested")
+
+
+def _contested_starts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_start = Window.partitionBy(*keys).orderBy(START)
     reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts = (
@@ -39,8 +51,12 @@ def contested(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("is_shared") | F.col("is_reached") | F.col("reaches_next"))
     )
     run_start = F.max(F.when(F.col("is_reached"), None).otherwise(F.col(START))).over(by_start)
+    return starts.select(*keys, START, run_start.alias("run_start"))
+
+
+def _copies_starting_at(intervals: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted = intervals.groupBy(*intervals.columns).agg(F.count("*").alias("copies"))
-    return skew_join(counted, starts.select(*keys, START, run_start.alias("run_start")), [*keys, START])
+    return skew_join(counted, starts, [*keys, START])
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], involving: Column | None = None) -> DataFrame:

@@ -202,3 +202,9 @@ def test_stored_documents_are_merged_and_read_where_they_lie(spark, moved_stay,
     scans = steps_before_shuffle(written_plans, "merged_tenancies")
     assert scans and all("Join" in steps for steps in scans)
     assert "Exchange" not in written_plans[-1]
+
+
+def test_the_overlap_audit_shuffles_only_the_dates_of_stays_that_overlap_nothing(spark, moved_stay, written_plans):
+    assert conflicts.overlapping_tenancies(spark, moved_stay).isEmpty()
+    whole_stays = [plan for plan in written_plans if "hashpartitioning(tenancy_id" in plan]
+    assert whole_stays and all("sieve_word" in plan for plan in whole_stays)
