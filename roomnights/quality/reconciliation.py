@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.parsing import folded_sql
 from roomnights.models.availability import BY_LISTING, room_availability, room_listings
-from roomnights.models.occupancy import monthly_pieces, spells, valid_stays
+from roomnights.models.occupancy import count_nights, monthly_pieces, spells, valid_stays
 from roomnights.models.staging import Portfolio
 from roomnights.operators import intervals
-from roomnights.operators.intervals import END, START
 from roomnights.operators.joins import skew_join, union_all
-from roomnights.operators.versions import latest
+from roomnights.operators.versions import latest_of_mostly_unique
 from roomnights.scratch import materialize
+from roomnights.session import concurrently, tasks_for
 from roomnights.sources.schemas import ENTITIES, Entity
 
 AVAILABLE_NIGHTS, BOOKED_NIGHTS = "available_nights", "booked_nights"
 
+_PROPERTY_MONTH = ("property_id", "month")
+
 
 def snapshot_against_feed(snapshot: DataFrame, feed: DataFrame, entity: Entity, taken_at: datetime) -> DataFrame:
     """The ids whose last edit before ``taken_at`` differs between a staged export and its staged feed."""
@@ -71,9 +74,14 @@ def against_reported_totals(portfolio: Portfolio, mart: DataFrame, reported: Dat
         .when(F.col("unexplained") > 0, "warehouse_lower")
         .otherwise("warehouse_higher")
     )
+    by_step = _nights_by_step(portfolio)
+    tasks = tasks_for(mart.sparkSession, by_step.count() + reported.count())
+    reported = reported.groupBy("measure", *_PROPERTY_MONTH).agg(F.sum("reported_total").alias("reported_total"))
+    totals = _each_stored([reported, stored, _loaded_records(portfolio)])
     return (
-        union_all([reported, stored, _loaded_records(portfolio), _night_adjustments(portfolio)], True)
-        .groupBy("measure", "property_id", "month")
+        union_all([*totals, _night_adjustments(by_step, tasks)], True)
+        .repartition(tasks, "measure", *_PROPERTY_MONTH)
+        .groupBy("measure", *_PROPERTY_MONTH)
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
         .withColumn("unexplained", F.col("reported_total") - explained)
         .withColumns({"reconciled": F.col("unexplained") == 0, "finding": finding})
@@ -91,36 +99,57 @@ def _loaded_records(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def _night_adjustments(portfolio: Portfolio) -> DataFrame:
-    """Count nights at each step from the latest documents to the mart; the adjustments are the differences."""
-    current = Portfolio(
-        *[materialize(latest(portfolio.of(entity), [entity.key], ["updated_at"]), entity.name) for entity in ENTITIES]
-    )
-    stays, windows = valid_stays(current.tenancies), room_availability(current.properties, current.rooms)
-    of_spell = F.explode(F.slice(F.lit([AVAILABLE_NIGHTS, BOOKED_NIGHTS]), 1, 1 + F.col("is_occupied").cast("int")))
+def _each_stored(parts: Sequence[DataFrame]) -> list[DataFrame]:
+    """Compute each part as a job of its own. As branches of one union, each would get only a few large tasks."""
+    return concurrently(parts[0].sparkSession, lambda rows: materialize(rows, "reconciliation"), parts)
+
+
+def _nights_by_step(portfolio: Portfolio) -> DataFrame:
+    """The nights of each property and month at each ``step`` from the latest documents to the mart."""
+    newest = [latest_of_mostly_unique(portfolio.of(entity), [entity.key], ["updated_at"]) for entity in ENTITIES]
+    current = Portfolio(*_each_stored([rows.drop("tenancy_id", "tenant_id", "updated_at") for rows in newest]))
+    stays = valid_stays(current.tenancies).withColumn("is_occupied", F.lit(True))
+    windows = room_availability(current.properties, current.rooms)
     steps = {
-        "booked": (skew_join(stays, room_listings(current.rooms), ["room_id"]), F.lit(BOOKED_NIGHTS)),
-        "within_availability": (intervals.intersect(stays, windows, ["room_id"]), F.lit(BOOKED_NIGHTS)),
-        "latest_copies": (spells(current), of_spell),
-        "all_copies": (spells(portfolio), of_spell),
-        "all_names": (spells(portfolio, BY_LISTING), of_spell),
+        "booked": skew_join(stays, room_listings(current.rooms), ["room_id"]),
+        "within_availability": intervals.intersect(stays, windows, ["room_id"]),
+        "latest_copies": spells(current),
+        "all_copies": spells(portfolio),
+        "all_names": spells(portfolio, BY_LISTING),
     }
-    counted = union_all(
-        rows.select(F.lit(step).alias("step"), measure.alias("measure"), "property_id", START, END)
-        for step, (rows, measure) in steps.items()
-    )
-
-    def change(step: str, since: str) -> Column:
-        return intervals.sum_nights(F.col("step") == step) - intervals.sum_nights(F.col("step") == since)
+    monthly = [count_nights(monthly_pieces(rows), _PROPERTY_MONTH).drop("occupancy_rate") for rows in steps.values()]
+    counted = _each_stored(monthly)
+    return union_all(rows.withColumn("step", F.lit(step)) for step, rows in zip(steps, counted, strict=True))
+
+
+def _night_adjustments(by_step: DataFrame, tasks: int) -> DataFrame:
+    """The differences from step to step, for each measure of which any step counts a night."""
+
+    def at(step: str, nights: str) -> Column:
+        return F.sum(F.when(F.col("step") == step, F.col(nights)).otherwise(0))
+
+    def adjustments(measure: str, nights: str, first_steps: Sequence[str]) -> Column:
+        steps = (*first_steps, "latest_copies", "all_copies", "all_names")
+        booked, within_availability, latest_copies, all_copies, all_names = counts = [at(s, nights) for s in steps]
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            (F.greatest(*counts) > 0).alias("has_nights"),
+            (booked - within_availability).alias("outside_availability"),
+            (within_availability - latest_copies).alias("overlapping"),
+            (all_copies - latest_copies).alias("superseded"),
+            (all_names - all_copies).alias("repeated"),
+        )
 
-    is_booked = F.col("measure") == BOOKED_NIGHTS
+    # Available nights do not depend on the bookings, so their first two steps change nothing.
+    measures = F.array(
+        adjustments(AVAILABLE_NIGHTS, "available_room_nights", ["latest_copies", "latest_copies"]),
+        adjustments(BOOKED_NIGHTS, "occupied_room_nights", ["booked", "within_availability"]),
+    )
     return (
-        monthly_pieces(counted)
-        .groupBy("measure", "property_id", "month")
-        .agg(
-            F.when(is_booked, change("booked", since="within_availability")).alias("outside_availability"),
-            F.when(is_booked, change("within_availability", since="latest_copies")).alias("overlapping"),
-            change("all_copies", since="latest_copies").alias("superseded"),
-            change("all_names", since="all_copies").alias("repeated"),
-        )
+        by_step.repartition(tasks, *_PROPERTY_MONTH)
+        .groupBy(*_PROPERTY_MONTH)
+        .agg(measures.alias("measures"))
+        .select(*_PROPERTY_MONTH, F.inline("measures"))
+        .where("has_nights")
+        .drop("has_nights")
     )

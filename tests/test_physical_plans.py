@@ -20,6 +20,7 @@ from roomnights.operators import joins
 from roomnights.operators.overlaps import overlap_sums
 from roomnights.plans.queries import monthly_occupancy
 from roomnights.quality import checks, suite
+from roomnights.quality import queries as quality
 from roomnights.scratch import materialize
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.export_files import read_export_files
@@ -208,3 +209,11 @@ def test_the_overlap_audit_shuffles_only_the_dates_of_stays_that_overlap_nothing
     assert conflicts.overlapping_tenancies(spark, moved_stay).isEmpty()
     whole_stays = [plan for plan in written_plans if "hashpartitioning(tenancy_id" in plan]
     assert whole_stays and all("sieve_word" in plan for plan in whole_stays)
+
+
+def test_the_reconciliation_gets_more_tasks_as_it_gets_more_rows(spark, folder_of, monkeypatch):
+    monkeypatch.setattr("roomnights.session._ROWS_PER_TASK", 30)
+    folder = folder_of(raw_properties=[a_property("p", "2011-01-01", "2030-12-31")], raw_rooms=[a_room()])
+    bridge = quality.operational_totals_reconciliation(spark, folder)
+    counts = [count for _, count in rows_of(bridge.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 243 and max(counts) <= 30
