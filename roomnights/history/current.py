@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roomnights.functions.dates import midnight
 from roomnights.functions.parsing import timestamp_sql
-from roomnights.models.occupancy import room_spans, touches_span
+from roomnights.models.occupancy import ACTIVE, has_nights, room_spans, touches_span
 from roomnights.models.staging import ARRIVAL, stage_changes
 from roomnights.operators.joins import skew_join
 from roomnights.operators.versions import latest_of_mostly_unique
@@ -89,42 +89,72 @@ class VersionLog:
         self.log.compact_if_due(step)
         rivals = self.log.look_up(stage_changes(changes, self.entity), before=step)
         replaced = materialize(replacements(self.entity, rivals, changes), "replacements")
-        self._write(step, replaced.select("new.*"))
+        self._write(step, replaced)
         return replaced
 
     def read(self) -> DataFrame:
         return self.log.current()
 
-    def _write(self, step: int, winners: DataFrame) -> None:
-        self.log.write(step, winners)
+    def _write(self, step: int, replaced: DataFrame) -> None:
+        self.log.write(step, replaced.select("new.*"))
 
 
 class StayLog(VersionLog):
-    """The current tenancies, with a narrow copy that is clustered by room."""
+    """The current tenancies, with a narrow copy of their stays that is bucketed by room.
 
-    _STAY = ("tenancy_id", "room_id", "check_in_date", "check_out_date", "status")
+    A tenancy that moves leaves a row without dates in its old room. All that is known about a room
+    therefore lies in its bucket, and its nights are worked out there, without shuffling any stay.
+    """
+
+    _KEY = ("room_id", "tenancy_id")
+    _STAY = (*_KEY, "check_in_date", "check_out_date", "status")
 
     def __init__(self, warehouse: Warehouse, owner: str) -> None:
         super().__init__(warehouse, TENANCIES, owner)
-        self.by_room = ChangeLog.in_warehouse(warehouse, f"{owner}_stays_by_room", ["tenancy_id"], "room_id")
-
-    def exists(self) -> bool:
-        return super().exists() and self.by_room.table.exists()
+        self.by_room = ChangeLog.in_warehouse(warehouse, f"{owner}_stays_per_room", self._KEY, "room_id")
 
     def initialize(self, raw: DataFrame, changes: DataFrame | None = None) -> None:
         super().initialize(raw, changes)
-        self.by_room.reset(self.log.history().select(*self._STAY))
+        self._copy_by_room(self.log.history())
+
+    def initial_stays(self) -> DataFrame:
+        """The stays as ``initialize`` stored them, for use before the first merge."""
+        return self.by_room.history(before=BASE_STEP + 1).drop("step")
 
     def touching(self, room_intervals: DataFrame) -> DataFrame:
-        """The current tenancies that may have a night in one of these intervals of their room."""
-        spans = room_spans(room_intervals)
-        return self.by_room.current(
-            near=room_intervals, only=lambda rows: skew_join(rows, spans, ["room_id"], "left_semi", touches_span())
+        """The current tenancies that may have a night in one of these intervals of their room, with their ``step``."""
+        spans = self.by_room.table.into_buckets(room_spans(room_intervals))
+        in_rooms = self.by_room.history(near=room_intervals).join(spans, "room_id")
+        may_matter = in_rooms.where(touches_span() | (F.col("step") > BASE_STEP))
+        return self.by_room.last_steps(may_matter).where(touches_span()).select(*self._STAY, "step")
+
+    def _copy_by_room(self, tenancies: DataFrame) -> None:
+        self.by_room.reset(_occupying(tenancies).select(*self._STAY), sized_like=self.log.history())
+
+    def _write(self, step: int, replaced: DataFrame) -> None:
+        if not self.by_room.table.exists():
+            self._copy_by_room(self.log.current(before=step))
+        self.by_room.compact_if_due(step, only=_occupying)
+        winners = replaced.select("new.*")
+        stays = winners.select(*self._STAY).unionByName(self._rooms_left(step, replaced), allowMissingColumns=True)
+        writes = [(self.log, winners), (self.by_room, stays)]
+        concurrently(self.log.table.spark, lambda write: write[0].write(step, write[1]), writes)
+
+    def _rooms_left(self, step: int, replaced: DataFrame) -> DataFrame:
+        """The rooms that tenancies move out of. One without an id has no ``old`` version, yet supersedes its like."""
+        new_room, has_no_id = F.col("new.room_id").alias("new_room_id"), F.col("tenancy_id").isNull()
+        earlier = self.by_room.history(before=step).select(*self._KEY).where(has_no_id)
+        later = replaced.select("new.tenancy_id", new_room).where(has_no_id)
+        return (
+            replaced.select("old.room_id", "old.tenancy_id", new_room)
+            .unionByName(skew_join(earlier, later, ["tenancy_id"], null_safe=True))
+            .where(F.col("room_id").isNotNull() & ~F.col("room_id").eqNullSafe(F.col("new_room_id")))
+            .select(*self._KEY)
         )
 
-    def _write(self, step: int, winners: DataFrame) -> None:
-        self.by_room.compact_if_due(step)
-        concurrently(self.log.table.spark, lambda log: log.write(step, winners), [self.log, self.by_room])
+
+def _occupying(tenancies: DataFrame) -> DataFrame:
+    return tenancies.where((F.col("status") == ACTIVE) & has_nights() & F.col("room_id").isNotNull())
 
 
 class CurrentTable:

@@ -99,7 +99,7 @@ class IncrementalMart:
             self.documents[entity].initialize(raw_tables[entity], (changes or {}).get(entity))
 
         concurrently(self.warehouse.spark, store, self.documents)
-        publish_mart(self.warehouse, self._portfolio())
+        publish_mart(self.warehouse, self._portfolio().with_tenancies(self.stays.initial_stays()))
         self.table.set_properties(
             started_increment=BASE_STEP, rewriting_increment=BASE_STEP, finished_increment=BASE_STEP
         )

@@ -64,10 +64,10 @@ class ChangeLog:
         steps = self.table.partitions() if self.table.exists() else []
         return max(map(int, steps), default=BASE_STEP - 1) + 1
 
-    def compact_if_due(self, step: int) -> None:
-        """Call this as a step begins: now and then it folds all earlier steps into the base."""
+    def compact_if_due(self, step: int, only: RowFilter = lambda rows: rows) -> None:
+        """Call this as a step begins: now and then it folds what ``only`` keeps of all earlier steps into the base."""
         if step > BASE_STEP and step % self.compact_after == 0:
-            self.reset(self.current(before=step), sized_like=self.history(before=step))
+            self.reset(self.current(before=step, only=only), sized_like=self.history(before=step))
 
     def history(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Every stored row with its ``step``, superseded or not, optionally only those before a step.

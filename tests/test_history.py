@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from roomnights.history.current import CurrentTable, current_versions, increments
+from roomnights.history.current import CurrentTable, StayLog, current_versions, increments
 from roomnights.history.dimensions import Dimension
 from roomnights.history.refresh import IncrementalMart, backfill
 from roomnights.history.schedule import run_until
@@ -13,7 +13,7 @@ from roomnights.models.staging import read_portfolio
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.schemas import ENTITIES, PROPERTIES, ROOMS, TENANCIES
 from roomnights.sources.tables import Table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, table_of
 from tests.datasets import a_property, a_room, a_stay, delivered
 
 LEASE = a_property("p", "2028-01-01", "2028-04-30")
@@ -249,3 +249,20 @@ def test_a_refresh_keeps_the_rows_that_only_seemed_to_be_affected(warehouse, fee
     IncrementalMart(warehouse).apply(1, {TENANCIES: feeds[TENANCIES]})
     assert occupied_by_month(warehouse) == {1: 0, 2: 0, 3: 5, 4: 0}
     assert occupied_by_month(warehouse, "other") == {1: 0}
+
+
+@pytest.mark.parametrize("tenancy", ["t", None])
+def test_a_stay_that_moves_away_and_back_is_only_ever_in_one_room(spark, warehouse, folder_of, tenancy):
+    rooms = ["b", None, "a"]
+    folder = folder_of(
+        raw_tenancies=[a_stay(tenancy, "2028-02-01", "2028-02-05", "a")],
+        tenancy_changes=delivered(*[("2026-01-01", a_stay(tenancy, "2028-02-01", "2028-02-05", r)) for r in rooms]),
+    )
+    february = [(room, date(2028, 2, 1), date(2028, 3, 1)) for room in "ab"]
+    both_rooms = table_of(spark, february, "room_id string, starts_on date, ends_before date")
+    stays = StayLog(warehouse, "test")
+    stays.initialize(read_raw(spark, folder, TENANCIES))
+    stays.by_room.table.drop()
+    for step, room in enumerate(rooms, start=1):
+        stays.merge(step, read_changes(spark, folder, TENANCIES).where(f"change_id = {step}"))
+        assert rows_of(stays.touching(both_rooms).select("room_id")) == ([(room,)] if room else [])

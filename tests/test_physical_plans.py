@@ -217,3 +217,10 @@ def test_the_reconciliation_gets_more_tasks_as_it_gets_more_rows(spark, folder_o
     bridge = quality.operational_totals_reconciliation(spark, folder)
     counts = [count for _, count in rows_of(bridge.groupBy(F.spark_partition_id()).count())]
     assert sum(counts) == 243 and max(counts) <= 30
+
+
+def test_the_nights_of_a_room_are_worked_out_where_its_stays_lie(warehouse, moved_stay, written_plans):
+    assert refreshed_mart(warehouse, moved_stay).first().occupied_room_nights == 4
+    marts = [plan for plan in written_plans if "is_occupied" in plan]
+    scans = steps_before_shuffle(marts, r"mart_(tenancies|stays\w+)")
+    assert len(scans) == 2 and all("Window" in steps and "Join" in steps for steps in scans)
