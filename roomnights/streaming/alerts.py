@@ -38,7 +38,7 @@ class DoubleBookingAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         changed = self.tenancies.merge(batch_no + 1, batch).select("new.*")
-        verdicts = [self._collisions(changed).withColumn("is_open", F.lit(True))]
+        verdicts = [self._collisions(changed, batch_no + 1).withColumn("is_open", F.lit(True))]
         if batch_no > 0:
             self.alerts.compact_if_due(batch_no)
             open_alerts = self.alerts.current(before=batch_no).where("is_open").withColumn("is_open", F.lit(False))
@@ -49,12 +49,10 @@ class DoubleBookingAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.current().where("is_open").drop("is_open")
 
-    def _collisions(self, changed: DataFrame) -> DataFrame:
-        nearby = (
-            valid_stays(self.tenancies.touching(valid_stays(changed)))
-            .join(changed.select("tenancy_id", F.lit(True).alias("is_changed")), "tenancy_id", "left")
-            .select(*BOOKING, F.col("is_changed").isNotNull().alias("is_changed"))
-        )
+    def _collisions(self, changed: DataFrame, step: int) -> DataFrame:
+        is_changed = (F.col("step") == step) & F.col("tenancy_id").isNotNull()
+        nearby = valid_stays(self.tenancies.touching(valid_stays(changed)))
+        nearby = nearby.select(*BOOKING, is_changed.alias("is_changed"))
         pairs = overlapping_pairs(materialize(nearby, "nearby_stays"), ["room_id"], involving=F.col("is_changed"))
         return pairs.select(*pair_columns())
 

@@ -25,6 +25,7 @@ from roomnights.scratch import materialize
 from roomnights.sources.dataset import read_changes, read_raw
 from roomnights.sources.export_files import read_export_files
 from roomnights.sources.schemas import ENTITIES, TENANCIES
+from roomnights.streaming.alerts import DoubleBookingAlerts
 from tests.comparison import rows_of
 from tests.datasets import a_property, a_room, a_stay, delivered
 
@@ -224,3 +225,11 @@ def test_the_nights_of_a_room_are_worked_out_where_its_stays_lie(warehouse, move
     marts = [plan for plan in written_plans if "is_occupied" in plan]
     scans = steps_before_shuffle(marts, r"mart_(tenancies|stays\w+)")
     assert len(scans) == 2 and all("Window" in steps and "Join" in steps for steps in scans)
+
+
+def test_the_neighbours_of_a_changed_booking_are_found_without_a_shuffle(spark, warehouse, moved_stay, written_plans):
+    job = DoubleBookingAlerts(warehouse, read_raw(spark, moved_stay, TENANCIES))
+    job.store(read_changes(spark, moved_stay, TENANCIES), 0)
+    assert rows_of(job.read().select("tenancy_id_a", "tenancy_id_b")) == [("t", "u")]
+    searches = [plan for plan in written_plans if "AS is_changed" in plan and "alerted_stays" in plan]
+    assert searches and steps_before_shuffle(searches, r"alerted_stays\w+") == []
