@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomnights.models.staging import staged_value_sql
+from roomnights.operators.joins import union_all
 from roomnights.quality.checks import rule_violations
 from roomnights.sources.schemas import RAW_ID, Entity
 
@@ -28,28 +29,27 @@ def unreadable_values(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, relation_name: str) -> DataFrame:
-    """Exact statistics of every text column, all derived from one count per column and value."""
-    cells = rows.unpivot([], rows.columns, "column_name", "value").withColumn("weight", F.lit(1))
-    # One weightless cell per column gives an empty table its rows too.
-    seeds = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("weight")
-    )
+    """Exact statistics of every text column, all derived from one count per value.
+
+    Each column is read and counted on its own. A task then holds values of one column only, and sums
+    them up as they come, without sorting them by column first.
+    """
     value, frequency = F.col("value"), F.col("frequency")
     most_common = F.min(F.when(value.isNotNull(), F.struct((-frequency).alias("rarity"), value)))
-    return (
-        cells.unionByName(seeds, allowMissingColumns=True)
-        .groupBy("column_name", "value")
-        .agg(F.sum("weight").alias("frequency"))
-        .groupBy(F.lit(relation_name).alias("relation_name"), "column_name")
-        .agg(
-            F.sum(frequency).alias("row_count"),
-            F.sum(F.when(value.isNull(), frequency).otherwise(0)).alias("null_count"),
-            F.sum(F.when(value == "", frequency).otherwise(0)).alias("empty_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-            most_common["value"].alias("top_value"),
-            F.coalesce(-most_common["rarity"], F.lit(0)).alias("top_count"),
-        )
+    statistics = [
+        F.coalesce(F.sum(frequency), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(value.isNull(), frequency)), F.lit(0)).alias("null_count"),
+        F.coalesce(F.sum(F.when(value == "", frequency)), F.lit(0)).alias("empty_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+        most_common["value"].alias("top_value"),
+        F.coalesce(-most_common["rarity"], F.lit(0)).alias("top_count"),
+    ]
+    return union_all(
+        rows.groupBy(F.col(name).alias("value"))
+        .agg(F.count("*").alias("frequency"))
+        .agg(F.lit(relation_name).alias("relation_name"), F.lit(name).alias("column_name"), *statistics)
+        for name in rows.columns
     )
 
 

@@ -233,3 +233,9 @@ def test_the_neighbours_of_a_changed_booking_are_found_without_a_shuffle(spark,
     assert rows_of(job.read().select("tenancy_id_a", "tenancy_id_b")) == [("t", "u")]
     searches = [plan for plan in written_plans if "AS is_changed" in plan and "alerted_stays" in plan]
     assert searches and steps_before_shuffle(searches, r"alerted_stays\w+") == []
+
+
+def test_a_profile_counts_one_column_at_a_time_and_sorts_nothing(spark, moved_stay, plan_of):
+    plan = plan_of(quality.raw_column_profile(spark, moved_stay))
+    assert [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", plan)] == [1] * 20
+    assert not re.search(r"\bSort\b", plan)
