@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -15,11 +16,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from roomnights.session import unique_name
+
 SLICE_BYTES = 2 << 20
 _FEW_ROWS = 512
 
 Batches = Iterator[pa.RecordBatch]
 
+# Per worker process: how to drop each thing that it keeps between tasks, and the work of its latest task.
+_releases: list[Callable[[], None]] = []
+_last_work: str | None = None
+
 
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -30,11 +37,40 @@ class Words(NamedTuple):
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow``, with workers that also look for this library where the session found it."""
+    """``mapInArrow``, with workers that also look for this library where the session found it.
+
+    Spark reuses its workers for the whole session. So that the memory of successive operators does not add up,
+    a task first drops what other work has kept in its worker, and in the end gives back what it has freed.
+    """
     environment = rows.sparkSession.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-    return rows.mapInArrow(lambda batches: _merged(work(batches)), schema)
+    name = unique_name("work")
+    return rows.mapInArrow(lambda batches: _run_task(name, work, batches), schema)
+
+
+def kept_between_tasks[Loaded](load: Callable[..., Loaded]) -> Callable[..., Loaded]:
+    """Let a worker keep the last result of ``load`` until ``map_batches`` gives it other work."""
+    cached = lru_cache(maxsize=1)(load)
+    _releases.append(cached.cache_clear)
+    return cached
+
+
+def _run_task(name: str, work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    global _last_work
+    if name != _last_work:
+        _last_work = name
+        for release in _releases:
+            release()
+        _return_freed_memory()
+    yield from _merged(work(batches))
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Allocators hold on to freed pages. The system pool is the C heap, which numpy and the tokenizers use too."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _merged(batches: Batches) -> Batches:

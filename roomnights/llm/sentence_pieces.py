@@ -7,7 +7,6 @@ Where the model allows it, that is done once for each word, and documents are pu
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roomnights.llm.batches import Batches, binary_array, bounds_of, bytes_of, map_batches, runs, text_slices
+from roomnights.llm.batches import (
+    Batches,
+    binary_array,
+    bounds_of,
+    bytes_of,
+    kept_between_tasks,
+    map_batches,
+    runs,
+    text_slices,
+)
 from roomnights.llm.corpus import ids_and_texts
 from roomnights.llm.piece_model import PieceModel, without_prefix
 from roomnights.llm.tokenizing import Encode, TokenIds, WordEncoder, batch_encoder, broadcast_file
@@ -108,7 +116,7 @@ class PieceCodec:
         return TokenIds(ids & (_DISPUTED - 1), bounds), disputes == 0
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _load_codec(model_file: bytes, threads: int) -> PieceCodec:
     return PieceCodec(model_file, threads)
 

@@ -79,6 +79,7 @@ class SpanTagger:
         by_text = [_windows(_codes(text), self.window, stride, _PADDING) for text in texts]
         origins = [(number, place * stride) for number, own in enumerate(by_text) for place in range(len(own))]
         windows = np.concatenate(by_text) if by_text else []
+        del by_text
         rests = np.array([len(texts[number]) - offset for number, offset in origins])
         for length, rows in _batches_by_length(rests, self.window):
             scores = lstm_crf.emissions(self.weights, windows[rows, :length].T.copy())
@@ -91,6 +92,8 @@ class SpanTagger:
                         span = Span(self.kinds[tag - 1], offset + start, offset + end)
                         evidence = float((scores[start:end, tag, column] - scores[start:end, 0, column]).sum())
                         yield number, Candidate(span, evidence, start == 0 < offset or end == self.window < rest)
+            # The scores are the largest array here, so they go before those of the next batch are made.
+            del scores
 
 
 def reconcile(candidates: Sequence[Candidate]) -> list[Span]:

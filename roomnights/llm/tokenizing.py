@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Sequence
-from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from roomnights.llm.batches import binary_array, bounds_of, bytes_of, ranges, scramble
+from roomnights.llm.batches import binary_array, bounds_of, bytes_of, kept_between_tasks, ranges, scramble
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
 ID_TYPE = np.dtype("<u4")
 
+# The library's result for a word is many times the size of its ids, so only so many are alive at a time.
+_TEXTS_AT_ONCE = 2048
+
 # Unicode white space, and the marker that stands for a space in some vocabularies.
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace() or character == "▁"]
 _MAY_END_SPACE = np.isin(np.arange(256), [space[-1] for space in _SPACES])
@@ -141,12 +143,16 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
 def batch_encoder(tokenizer: Tokenizer, threads: int = 1) -> Encode:
     """Encode without special tokens. The library sizes its thread pool once per process, on first use."""
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return lambda texts: [
+        encoding.ids
+        for some in batched(texts, _TEXTS_AT_ONCE)
+        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    ]
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def load_encoder(definition: bytes) -> WordEncoder:
-    """The encoder for a JSON file of the tokenizers library. A worker keeps it from task to task."""
+    """The encoder for a JSON file of the tokenizers library. A worker keeps it while it goes on encoding."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
